@@ -3,7 +3,7 @@
 Unlike ``rand()``, they give a row the same value under any partitioning and after a task retry.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -30,6 +30,10 @@ class Draws:
         """A whole number from ``low`` up to, but not including, ``high``."""
         return F.floor(self.uniform(name, 0, high - low)) + low
 
+    def one_of(self, name: str, options: Sequence) -> Column:
+        """One of ``options``, all being equally likely."""
+        return F.lit(list(options))[self.integer(name, 0, len(options))]
+
     def choice(self, name: str, weights: Mapping) -> Column:
         """One of the keys of ``weights``, each with a chance in proportion to its weight."""
         edges = list(accumulate(weights.values()))

@@ -11,9 +11,8 @@ from tillwise.functions.draws import Draws
 from tillwise.functions.money import to_amount
 from tillwise.operators.joins import lookup
 from tillwise.operators.restaurant import CUSTOMER_DAY
-from tillwise.rules import ADDON_CATEGORIES, SEED
+from tillwise.rules import ADDON_CATEGORIES, AFTERNOON_FROM_HOUR, SEED
 
-AFTERNOON_FROM_HOUR = 14
 VISITED = "visited_restaurant"
 RESTAURANT_FEATURES = (
     "basket_value",

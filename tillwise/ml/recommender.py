@@ -1,7 +1,7 @@
 """Personal add-on suggestions from what sells together with a member's past purchases.
 
-A product's score for a member is its share of all buyers' purchases, plus, for each product that
-the member owns, the confidence of the rule that leads from that one to it.
+A product's score for a member is the share of members who have bought it, plus the confidence of
+every co-purchase rule that leads to it from a product which the member owns.
 """
 
 import datetime as dt
@@ -13,101 +13,115 @@ from tillwise.functions.aggregates import any_row, only
 from tillwise.functions.clock import date_of
 from tillwise.functions.ratios import ratio
 from tillwise.operators.joins import lookup
+from tillwise.operators.lines import product_roles
 from tillwise.operators.ordering import with_rank
-from tillwise.operators.pairs import frequent_pairs
-from tillwise.rules import ADDON_CLASS
+from tillwise.operators.pairs import frequent_pairs, side_counts, two_sided_baskets
 from tillwise.sources.workspace import materialize
 
+# Confidences are added as whole millionths, so that a score does not depend on row order.
+_POINTS = 1_000_000
 
-def member_purchases(receipt_lines: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
+
+def member_purchases(
+    receipt_lines: DataFrame, products: DataFrame, members: DataFrame
+) -> DataFrame:
     """Members' dated lines with a positive quantity of a known product, marked ``is_addon``."""
-    catalog = products.groupBy("product_id").agg(
-        any_row(F.col("size_class") == ADDON_CLASS).alias("is_addon")
-    )
-    bought = receipt_lines.where((F.col("qty") > 0) & F.isnotnull("ts")).join(catalog, "product_id")
-    return lookup(bought, members, ["loyalty_id"], "semi").select(
+    bought = receipt_lines.where((F.col("qty") > 0) & F.isnotnull("ts"))
+    known = bought.join(product_roles(products), "product_id")
+    return lookup(known, members, ["loyalty_id"], "semi").select(
         "loyalty_id", "receipt_id", "product_id", "is_addon", date_of("ts").alias("date")
     )
 
 
-def recommend(
-    history: DataFrame, k: int = 10, min_baskets: int = 2, min_confidence: float = 0.02
+def purchase_rules(
+    history: DataFrame, min_baskets: int = 3, min_confidence: float = 0.05
 ) -> DataFrame:
+    """``confidence``: the share of the baskets with ``owned_id`` that hold ``product_id`` too."""
+    baskets = two_sided_baskets(history, F.lit(True), F.col("is_addon"))
+    return (
+        frequent_pairs(baskets, F.col("left") != F.col("right"), min_baskets)
+        .join(side_counts(baskets, "left"), "left")
+        .select("left", "right", ratio("baskets", "left_baskets"))
+        .toDF("owned_id", "product_id", "confidence")
+        .where(F.col("confidence") >= min_confidence)
+    )
+
+
+def recommend(history: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
     """Each member's ``k`` best add-ons among those that others have bought and they have not.
 
     The ranking is exact although most products are never scored. A product that no rule leads to
-    has only its popularity, so it can win only if it is among the most popular ``k`` plus as many
-    as the member owns. Those, and the rules' targets, are the only candidates.
+    has only its popularity, so it can win only from one of the first ``k`` places, plus one for
+    each add-on that the member owns. A member's rows cannot outgrow the catalog, and while the
+    rules are small enough to broadcast they never leave the member's partition.
     """
-    owners = history.groupBy("loyalty_id").agg(
+    holdings = history.groupBy("loyalty_id").agg(
         F.collect_set("product_id").alias("owned"),
         F.collect_set(only("is_addon", "product_id")).alias("addons"),
     )
-    owners = materialize(owners, "owners")
-    popular = materialize(_popularity(owners), "popularity")
-    rules = materialize(_purchase_rules(history, min_baskets, min_confidence), "purchase-rules")
-
-    owned = owners.select("loyalty_id", F.explode("owned").alias("product_id"))
-    from_rules = owned.withColumnRenamed("product_id", "owned_id").join(rules, "owned_id")
-    places = F.explode(F.sequence(F.lit(1), F.size("addons") + k)).alias("rank")
-    from_popularity = owners.select("loyalty_id", places).join(popular, "rank")
+    members = materialize(holdings, "holdings")
+    leads = materialize(_leads(rules, _popularity(members)), "leads")
+
+    places = F.sequence(F.lit(1), F.size("addons") + k)
+    cues = F.concat(F.transform("owned", _product_cue), F.transform(places, _place_cue))
+    # Naming the count keeps Spark from merging partitions that are small only until they fan out.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     candidates = (
-        _evidence(from_rules, F.col("confidence"))
-        .unionByName(_evidence(from_popularity, F.lit(0)))
-        .unionByName(_evidence(owned, F.lit(None)))
-        .repartition("loyalty_id")
+        members.repartition(partitions, "loyalty_id")
+        .select("loyalty_id", F.inline(cues))
+        .join(leads, ["cue", "cue_is_place"])
         .groupBy("loyalty_id", "product_id")
-        .agg(F.sum("points").alias("points"), F.bool_or(F.isnull("points")).alias("is_owned"))
+        .agg(
+            (F.sum("points") / _POINTS + F.max("popularity")).alias("score"),
+            F.bool_or(F.isnull("points")).alias("is_owned"),
+        )
         .where(~F.col("is_owned"))
-        .join(popular, "product_id")
-        .withColumn("score", F.col("points") / _POINTS + F.col("popularity"))
     )
     order = Window.partitionBy("loyalty_id").orderBy(F.desc("score"), "product_id")
-    ranked = candidates.withColumn("position", F.row_number().over(order))
-    return ranked.where(F.col("position") <= k).select("loyalty_id", "position", "product_id", "score")
+    best = candidates.withColumn("position", F.row_number().over(order))
+    return best.where(F.col("position") <= k).select(
+        "loyalty_id", "position", "product_id", "score"
+    )
 
 
 def backtest(purchases: DataFrame, cutoff: dt.date, k: int = 10) -> DataFrame:
     """Recommend from the purchases before ``cutoff``, and mark what was ``bought_later``."""
-    later = purchases.where((F.col("date") >= cutoff) & F.col("is_addon"))
-    bought = later.groupBy("loyalty_id").agg(F.collect_set("product_id").alias("later"))
+    history = purchases.where(F.col("date") < cutoff)
+    later = (
+        purchases.where((F.col("date") >= cutoff) & F.col("is_addon"))
+        .groupBy("loyalty_id")
+        .agg(F.collect_set("product_id").alias("later"))
+    )
     hit = F.coalesce(F.array_contains("later", F.col("product_id")), F.lit(False))
-    suggestions = recommend(purchases.where(F.col("date") < cutoff), k)
-    return suggestions.join(bought, "loyalty_id", "left").withColumn("bought_later", hit).drop("later")
+    suggestions = recommend(history, purchase_rules(history), k).join(later, "loyalty_id", "left")
+    return suggestions.withColumn("bought_later", hit).drop("later")
 
 
-# Confidences are added as whole millionths, so that a score does not depend on row order.
-_POINTS = 1_000_000
+def _popularity(members: DataFrame) -> DataFrame:
+    """Each add-on's ``rank`` by its buyers, and their share of all members as ``popularity``."""
+    buyers = members.select(F.explode("addons").alias("product_id")).groupBy("product_id").count()
+    share = ratio("count", members.agg(F.count("*")).scalar()).alias("popularity")
+    return with_rank(buyers, [F.desc("count"), "product_id"]).select("product_id", "rank", share)
 
 
-def _evidence(rows: DataFrame, confidence: Column) -> DataFrame:
-    points = (confidence * _POINTS).cast("bigint").alias("points")
-    return rows.select("loyalty_id", "product_id", points)
+def _leads(rules: DataFrame, popular: DataFrame) -> DataFrame:
+    """From cues to products, with the ``points`` they bring.
 
+    An owned product leads to its rules' targets, and with null points to itself, which rules it
+    out. A place in the popularity ranking leads to the product in that place.
+    """
+    points = (F.col("confidence") * _POINTS).cast("bigint")
+    ruled = rules.join(popular, "product_id").select(
+        _product_cue(F.col("owned_id")).alias("cue"), points.alias("points"), *popular.columns
+    )
+    owned = popular.select(_product_cue(F.col("product_id")), F.lit(None), "*")
+    placed = popular.select(_place_cue(F.col("rank")), F.lit(0), "*")
+    return ruled.union(owned).union(placed).select("cue.*", "product_id", "points", "popularity")
 
-def _popularity(owners: DataFrame) -> DataFrame:
-    """Each add-on's ``rank`` by its buyers, and their share of all members as ``popularity``."""
-    buyers = owners.select(F.explode("addons").alias("product_id")).groupBy("product_id").count()
-    popularity = ratio("count", owners.agg(F.count("*")).scalar()).alias("popularity")
-    return with_rank(buyers, [F.desc("count"), "product_id"]).select("product_id", "rank", popularity)
 
+def _product_cue(product_id: Column) -> Column:
+    return F.struct(product_id.alias("cue"), F.lit(False).alias("cue_is_place"))
 
-def _purchase_rules(history: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
-    """The share of ``owned_id``'s baskets that also hold the add-on ``product_id``."""
-    receipts = (
-        history.where(F.isnotnull("receipt_id"))
-        .groupBy("receipt_id")
-        .agg(
-            F.collect_set("product_id").alias("lefts"),
-            F.collect_set(only("is_addon", "product_id")).alias("rights"),
-        )
-    )
-    baskets = materialize(receipts.drop("receipt_id"), "history-baskets")
-    totals = baskets.select(F.explode("lefts").alias("left")).groupBy("left").count()
-    pairs = frequent_pairs(baskets, F.col("left") != F.col("right"), min_baskets)
-    return (
-        pairs.join(totals, "left")
-        .select("left", "right", ratio("baskets", "count"))
-        .toDF("owned_id", "product_id", "confidence")
-        .where(F.col("confidence") >= min_confidence)
-    )
+
+def _place_cue(place: Column) -> Column:
+    return F.struct(place.cast("bigint").alias("cue"), F.lit(True).alias("cue_is_place"))

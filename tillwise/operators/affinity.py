@@ -12,12 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import any_row, only
 from tillwise.functions.ratios import lift, ratio
 from tillwise.operators.components import both_directions, connected_components
 from tillwise.operators.joins import lookup
-from tillwise.operators.pairs import frequent_pairs
-from tillwise.rules import ADDON_CLASS, ANCHOR_CLASS
+from tillwise.operators.lines import product_roles
+from tillwise.operators.pairs import frequent_pairs, side_counts, two_sided_baskets
 from tillwise.sources.workspace import materialize
 
 
@@ -109,17 +108,14 @@ def bundle_rules(
     baskets: ProductBaskets, products: DataFrame, min_confidence: float = 0.1
 ) -> DataFrame:
     """Rules from a set of products that includes an anchor to the next add-on to offer."""
-    roles = products.groupBy("product_id").agg(
-        any_row(F.col("size_class") == ANCHOR_CLASS).cast("int").alias("anchor"),
-        any_row(F.col("size_class") == ADDON_CLASS).alias("is_addon"),
-    )
     itemsets = materialize(mine_itemsets(baskets), "itemsets")
     singles = baskets.product_counts()
     supports = itemsets.unionByName(singles.select(F.array("product_id").alias("items"), "baskets"))
-    other_anchors = F.sum("anchor").over(Window.partitionBy("items")) - F.col("anchor")
+    anchor = F.col("is_anchor").cast("int")
+    other_anchors = F.sum(anchor).over(Window.partitionBy("items")) - anchor
     rules = (
         itemsets.withColumn("product_id", F.explode("items"))
-        .join(roles, "product_id")
+        .join(product_roles(products), "product_id")
         .withColumn("other_anchors", other_anchors)
         .where(F.col("is_addon") & (F.col("other_anchors") > 0))
         .withColumn("given", F.array_remove("items", F.col("product_id")))
@@ -166,33 +162,20 @@ def product_pair_lift(lines: DataFrame, min_receipts: int = 3) -> DataFrame:
 
     The baseline is taken over all the receipts of ``lines``, so these should keep unknown products.
     """
-    receipts = (
-        lines.where(F.isnotnull("receipt_id"))
-        .groupBy("receipt_id")
-        .agg(
-            F.collect_set(only("is_anchor", "product_id")).alias("lefts"),
-            F.collect_set(only("is_addon", "product_id")).alias("rights"),
-        )
-    )
-    baskets = materialize(receipts.drop("receipt_id"), "role-baskets")
-
-    def receipts_with(side: str, name: str) -> DataFrame:
-        held = baskets.select(F.explode(f"{side}s").alias(side))
-        return held.groupBy(side).agg(F.count("*").alias(name))
-
-    everything = baskets.agg(F.count("*")).scalar()
+    baskets = two_sided_baskets(lines, F.col("is_anchor"), F.col("is_addon"))
+    receipts = baskets.agg(F.count("*")).scalar()
     return (
         frequent_pairs(baskets, F.col("left") != F.col("right"), min_receipts)
-        .join(receipts_with("left", "anchor_receipts"), "left")
-        .join(receipts_with("right", "addon_receipts"), "right")
+        .join(side_counts(baskets, "left"), "left")
+        .join(side_counts(baskets, "right"), "right")
         .select(
             F.col("left").alias("anchor_product_id"),
             F.col("right").alias("addon_product_id"),
             F.col("baskets").alias("pair_receipts"),
-            "anchor_receipts",
-            "addon_receipts",
-            ratio("baskets", "anchor_receipts").alias("confidence"),
-            lift("baskets", "anchor_receipts", "addon_receipts", everything).alias("lift"),
+            F.col("left_baskets").alias("anchor_receipts"),
+            F.col("right_baskets").alias("addon_receipts"),
+            ratio("baskets", "left_baskets").alias("confidence"),
+            lift("baskets", "left_baskets", "right_baskets", receipts).alias("lift"),
         )
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.aggregates import any_row
 from tillwise.functions.clock import clock_second, date_of
 from tillwise.functions.money import to_cents
 from tillwise.rules import ADDON_CLASS, ANCHOR_CLASS
@@ -17,6 +18,16 @@ def product_dimension(products: DataFrame) -> DataFrame:
     return products.select(RECORDS["products"].names)
 
 
+def product_roles(
+    products: DataFrame, anchor_class: str = ANCHOR_CLASS, addon_class: str = ADDON_CLASS
+) -> DataFrame:
+    """One row per product_id, which ``is_anchor`` or ``is_addon`` if any of its listings is."""
+    return products.groupBy("product_id").agg(
+        any_row(F.col("size_class") == anchor_class).alias("is_anchor"),
+        any_row(F.col("size_class") == addon_class).alias("is_addon"),
+    )
+
+
 def enrich_lines(
     receipt_lines: DataFrame,
     products: DataFrame,

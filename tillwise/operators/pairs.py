@@ -8,10 +8,32 @@ asked about those that can still reach the threshold, one product at a time and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.aggregates import only
+from tillwise.sources.workspace import materialize
+
 # A basket with at most this many products is short. The limit moves work, and changes no result.
 SHORT_BASKET = 32
 
 
+def two_sided_baskets(lines: DataFrame, is_left: Column, is_right: Column) -> DataFrame:
+    """A stored table with, per receipt, the distinct products of its left and its right lines."""
+    receipts = (
+        lines.where(F.isnotnull("receipt_id"))
+        .groupBy("receipt_id")
+        .agg(
+            F.collect_set(only(is_left, "product_id")).alias("lefts"),
+            F.collect_set(only(is_right, "product_id")).alias("rights"),
+        )
+    )
+    return materialize(receipts.drop("receipt_id"), "two-sided-baskets")
+
+
+def side_counts(baskets: DataFrame, side: str) -> DataFrame:
+    """For the side "left", each ``left`` product with its ``left_baskets``; likewise "right"."""
+    products = baskets.select(F.explode(f"{side}s").alias(side))
+    return products.groupBy(side).agg(F.count("*").alias(f"{side}_baskets"))
+
+
 def frequent_pairs(
     baskets: DataFrame, wanted: Column, threshold: int, short_basket: int = SHORT_BASKET
 ) -> DataFrame:

@@ -39,13 +39,13 @@ class ReceiptHistory:
         self.table = AppendTable(spark, location)
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch, and return all the lines so far of the receipts that it touches.
-
-        The batch's lines without a receipt_id are returned too.
-        """
+        """Store a batch, and return its lines together with the earlier ones of its receipts."""
         arrived = self.table.append(batch, batch_id)
-        whole_receipts = touched_rows(self.table.read(), arrived, "receipt_id")
-        return whole_receipts.unionByName(arrived.where(F.isnull("receipt_id")))
+        earlier = self.table.read_others(batch_id)
+        if earlier is None:
+            return arrived
+        reopened = materialize(touched_rows(earlier, arrived, "receipt_id"), "reopened")
+        return arrived.unionByName(reopened)
 
 
 class BasketMerge:

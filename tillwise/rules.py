@@ -12,6 +12,9 @@ IMPULSE_FAMILIES = ("DECOR", "KITCHENWARE", "LAMPS")
 # An add-on attaches if it is bought at most this long after the receipt's first anchor.
 ATTACH_MINUTES = 120
 
+# Purchases from this hour on count as made in the afternoon.
+AFTERNOON_FROM_HOUR = 14
+
 # A receipt whose chance of a restaurant visit reaches this score gets a coupon.
 COUPON_THRESHOLD = 0.6
 

@@ -68,6 +68,11 @@ class AppendTable(_BatchedTable):
         """All the stored rows."""
         return self._read(self._commits())
 
+    def read_others(self, batch_id: int) -> DataFrame | None:
+        """The rows of all the batches but one, or None if there are no others."""
+        others = [commit for commit in self._commits() if commit.batch_id != batch_id]
+        return self._read(others) if others else None
+
 
 class KeyedTable(_BatchedTable):
     """A table with one current row per key, null being a key value like any other.

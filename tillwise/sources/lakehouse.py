@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources.workspace import application_folder, list_names
+from tillwise.sources.workspace import application_folder, list_names, qualified
 
 ROOT_SETTING = "spark.tillwise.lakehouse"
 NAMESPACES = ("bronze", "silver", "gold")
@@ -95,6 +95,7 @@ def open_lakehouse(
     of this application's own.
     """
     root = root or spark.conf.get(ROOT_SETTING, None) or f"{application_folder(spark)}/lakehouse"
+    root = qualified(spark, root)
     layers = [Layer(spark, namespace, f"{root}/{namespace}") for namespace in namespaces]
     for layer in layers:
         spark.sql(

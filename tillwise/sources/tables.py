@@ -1,11 +1,12 @@
 """The typed Parquet tables of a data folder: whole, as a stream, or load by load."""
 
+import datetime as dt
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.clock import clock_second
 from tillwise.sources.schemas import TABLES
 
 
@@ -36,10 +37,12 @@ def stream_table(
 
 def replay_loads(rows: DataFrame, batches: int = 3) -> Iterator[tuple[int, DataFrame]]:
     """Cut a fact table into numbered batches that cover equal spans of ``loaded_at``, in order."""
-    loaded = clock_second("loaded_at")
-    first, last = rows.agg(clock_second(F.min("loaded_at")), clock_second(F.max("loaded_at"))).first()
-    first, last = first or 0, last or 0
-    span = (last - first) // batches + 1
-    for batch_id in range(batches):
-        start = first + batch_id * span
-        yield batch_id, rows.where((loaded >= start) & (loaded < start + span))
+    loaded = F.col("loaded_at")
+    first, last = rows.agg(F.min(loaded), F.max(loaded)).first()
+    if first is None:
+        yield 0, rows
+        return
+    span = (last - first) / batches + dt.timedelta(seconds=1)
+    cuts = [F.lit((first + n * span).isoformat()).cast("timestamp_ntz") for n in range(batches + 1)]
+    for batch_id, (start, end) in enumerate(pairwise(cuts)):
+        yield batch_id, rows.where((loaded >= start) & (loaded < end))

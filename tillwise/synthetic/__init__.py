@@ -1,0 +1 @@
+"""Synthetic input tables of any size, with known patterns, for demos and load tests."""

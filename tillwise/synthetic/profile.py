@@ -1,0 +1,81 @@
+"""The distributions of the demo retailer. Dictionaries map outcomes to their weights."""
+
+# Catalog: whole-number prices from the first bound up to the second, and the margin's share.
+FIRST_PRODUCT_ID = 1001
+ANCHOR_PRICES = (49, 9999)
+ADDON_PRICES = (9, 1499)
+MARGIN_SHARE = (0.2, 0.6)
+
+# Members: home distance follows a gamma distribution of shape 2 with this scale.
+DISTANCE_SCALE_KM = 5
+HOUSEHOLD_SIZES = {1: 0.25, 2: 0.35, 3: 0.2, 4: 0.15, 5: 0.05}
+
+# Traffic per store and day, and the hours at which people check out.
+DAILY_VISITS = (800, 1600)
+WEEKEND_FACTOR = 1.3
+BUYING_SHARE = (0.4, 0.7)
+CHECKOUT_HOURS = {
+    10: 0.04,
+    11: 0.05,
+    12: 0.06,
+    13: 0.08,
+    14: 0.12,
+    15: 0.15,
+    16: 0.16,
+    17: 0.14,
+    18: 0.10,
+    19: 0.10,
+}
+
+# A planned trip buys one anchor, some add-ons and some impulse items.
+PLANNED_TRIP_SHARE = 0.35
+ADDON_LINES = {1: 0.2, 2: 0.4, 3: 0.3, 4: 0.1}
+IMPULSE_LINES = {1: 0.7, 2: 0.3}
+QUANTITIES = {1: 0.92, 2: 0.08}
+
+# Each anchor family's taste for CHAIRS, LAMPS, TEXTILES, KITCHENWARE, DECOR and STORAGE, and the
+# shares of add-on and impulse lines that follow it rather than being picked blindly.
+ADDON_TASTE = {
+    "SOFAS": (0.5, 10, 9, 0.5, 7, 3),
+    "BEDS": (0.3, 8, 15, 0.2, 2, 6),
+    "WARDROBES": (5, 2, 4, 0.3, 1, 12),
+    "TABLES": (15, 1, 2, 10, 5, 0.5),
+}
+ADDONS_BY_TASTE = 0.95
+IMPULSES_BY_TASTE = 0.90
+
+# Any other trip buys a few lines from the whole range, so it may hold anchors too.
+CASUAL_LINES = {1: 0.3, 2: 0.3, 3: 0.2, 4: 0.15, 5: 0.05}
+CASUAL_FAMILIES = {
+    "SOFAS": 0.04,
+    "BEDS": 0.05,
+    "WARDROBES": 0.05,
+    "TABLES": 0.05,
+    "CHAIRS": 0.15,
+    "LAMPS": 0.18,
+    "TEXTILES": 0.20,
+    "KITCHENWARE": 0.12,
+    "DECOR": 0.10,
+    "STORAGE": 0.06,
+}
+
+# The chance of a meal. On planned trips it rises by these steps; a pair is a step and its limit.
+CASUAL_MEAL_CHANCE = 0.14
+PLANNED_MEAL_CHANCE = 0.30
+MEAL_CHANCE_PER_LINE = (0.04, 0.25)
+MEAL_CHANCE_PER_COMPANION = (0.05, 0.15)
+MEAL_CHANCE_AFTERNOON = 0.15
+MEAL_CHANCE_WEEKEND = 0.10
+MAX_MEAL_CHANCE = 0.85
+
+# Meals: minutes after checkout, number of dishes, the menu and the bill.
+MEAL_DELAY_MINUTES = (30, 181)
+DISHES_PER_MEAL = {1: 0.6, 2: 0.3, 3: 0.1}
+MENU = ("SOUP", "SALAD", "PASTA", "CURRY", "TEA", "CAKE")
+MEAL_VALUE = (6, 35)
+
+# Campaigns: who gets them, how many, the days from start to end, and the offers.
+PROMOTED_FAMILIES = ("LAMPS", "TEXTILES", "KITCHENWARE", "DECOR")
+CAMPAIGNS_PER_FAMILY = 4
+CAMPAIGN_DAYS = (3, 10)
+OFFERS = ("BOGO", "%OFF10", "%OFF20")

@@ -1,0 +1,190 @@
+"""The five input tables of the demo retailer, each as a Spark plan over ``spark.range``.
+
+Every value is a hash of the seed and the row's key. Tables therefore agree with each other without
+being joined, and come out the same on any cluster.
+"""
+
+import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwise.functions.clock import is_weekend
+from tillwise.functions.draws import Draws
+from tillwise.rules import (
+    ADDON_CATEGORIES,
+    ADDON_CLASS,
+    AFTERNOON_FROM_HOUR,
+    ANCHOR_CLASS,
+    ANCHOR_FAMILIES,
+    IMPULSE_FAMILIES,
+    SEED,
+)
+from tillwise.synthetic import profile
+
+_FAMILIES = [*ANCHOR_FAMILIES, *ADDON_CATEGORIES]
+_FIRST_STORE_ID = 1101
+_RECEIPT_IDS_PER_STORE_DAY = 10_000
+
+
+@dataclass(frozen=True)
+class DemoRetailer:
+    """A retailer of a chosen size, whose shoppers behave as :mod:`.profile` says."""
+
+    spark: SparkSession
+    start: dt.date
+    days: int = 60
+    stores: int = 1
+    members: int = 6000
+    products_per_family: int = 50
+    seed: int = SEED
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All five tables by name."""
+        return {
+            "receipt_lines": self.receipt_lines(),
+            "products": self.products(),
+            "loyalty_members": self.loyalty_members(),
+            "restaurant_orders": self.restaurant_orders(),
+            "campaigns": self.campaigns(),
+        }
+
+    def products(self) -> DataFrame:
+        """The catalog, in which each family has a block of consecutive ids."""
+        draw, size = self._draws("id"), self.products_per_family
+        family = F.lit(_FAMILIES)[F.floor(F.col("id") / size)]
+        is_anchor = family.isin(*ANCHOR_FAMILIES)
+        price = F.when(is_anchor, draw.integer("price", *profile.ANCHOR_PRICES)).otherwise(
+            draw.integer("price", *profile.ADDON_PRICES)
+        )
+        return self.spark.range(len(_FAMILIES) * size).select(
+            (F.col("id") + profile.FIRST_PRODUCT_ID).alias("product_id"),
+            family.alias("family"),
+            F.when(is_anchor, ANCHOR_CLASS).otherwise(ADDON_CLASS).alias("size_class"),
+            F.format_string("%.3s-%03d", family, F.col("id") % size + 1).alias("sku"),
+            price.cast("double").alias("price"),
+            F.round(price * draw.uniform("margin", *profile.MARGIN_SHARE), 2).alias("margin"),
+        )
+
+    def loyalty_members(self) -> DataFrame:
+        """The members, numbered from 1."""
+        draw = self._draws("loyalty_id")
+        # The sum of two exponential draws has a gamma distribution of shape 2.
+        distance = -profile.DISTANCE_SCALE_KM * F.log(draw.uniform("out") * draw.uniform("back"))
+        return (
+            self.spark.range(1, self.members + 1)
+            .toDF("loyalty_id")
+            .withColumn("home_distance_km", F.round(distance, 1))
+            .withColumn("household_size", self._household_size())
+        )
+
+    def trips(self) -> DataFrame:
+        """One row per receipt. ``anchor`` is the family that a planned trip came for."""
+        day, trip = self._draws("id"), self._draws("receipt_id")
+        weekend = F.when(is_weekend("date"), profile.WEEKEND_FACTOR).otherwise(1)
+        visits = day.integer("visits", *profile.DAILY_VISITS) * weekend
+        receipts = F.floor(visits * day.uniform("buyers", *profile.BUYING_SHARE))
+        base_id = F.col("id") * _RECEIPT_IDS_PER_STORE_DAY
+        minute = trip.choice("hour", profile.CHECKOUT_HOURS) * 60 + trip.integer("minute", 0, 60)
+        planned = trip.uniform("planned") < profile.PLANNED_TRIP_SHARE
+        addons = trip.choice("addons", profile.ADDON_LINES)
+        lines = F.when(planned, 1 + addons + trip.choice("impulses", profile.IMPULSE_LINES))
+        return (
+            self.spark.range(self.days * self.stores)
+            .withColumn("date", F.lit(self.start) + (F.col("id") / self.stores).cast("int"))
+            .withColumn("receipt_id", F.explode(F.sequence(base_id + 1, base_id + receipts)))
+            .select(
+                "receipt_id",
+                (F.col("id") % self.stores + _FIRST_STORE_ID).alias("store_id"),
+                _minutes_after(F.col("date").cast("timestamp_ntz"), minute).alias("ts"),
+                trip.integer("member", 1, self.members + 1).alias("loyalty_id"),
+                F.when(planned, trip.one_of("anchor", ANCHOR_FAMILIES)).alias("anchor"),
+                addons.alias("addons"),
+                lines.otherwise(trip.choice("casual", profile.CASUAL_LINES)).alias("lines"),
+            )
+        )
+
+    def receipt_lines(self) -> DataFrame:
+        """The till lines. A planned trip has its anchor first, then add-ons, then impulse items."""
+        draw, line = self._draws("receipt_id", "line"), F.col("line")
+        addon = _by_taste(draw, ADDON_CATEGORIES, profile.ADDONS_BY_TASTE)
+        family = (
+            F.when(F.isnull("anchor"), draw.choice("family", profile.CASUAL_FAMILIES))
+            .when(line == 0, F.col("anchor"))
+            .when(line <= F.col("addons"), addon)
+            .otherwise(_by_taste(draw, IMPULSE_FAMILIES, profile.IMPULSES_BY_TASTE))
+        )
+        block = (F.array_position(F.lit(_FAMILIES), family) - 1) * self.products_per_family
+        product = block + draw.integer("product", 0, self.products_per_family)
+        return (
+            self.trips()
+            .withColumn("line", F.explode(F.sequence(F.lit(0), F.col("lines") - 1)))
+            .withColumn("product_id", product + profile.FIRST_PRODUCT_ID)
+            .withColumn("qty", draw.choice("qty", profile.QUANTITIES))
+            .drop("anchor", "addons", "lines", "line")
+        )
+
+    def restaurant_orders(self) -> DataFrame:
+        """The meals that follow some of the trips. An order is numbered after its receipt."""
+        draw = self._draws("receipt_id")
+        delay = draw.integer("delay", *profile.MEAL_DELAY_MINUTES)
+        tray = [draw.one_of(f"dish {n}", profile.MENU) for n in profile.DISHES_PER_MEAL]
+        dishes = F.slice(F.array(*tray), 1, draw.choice("dishes", profile.DISHES_PER_MEAL))
+        diners = self.trips().where(draw.uniform("hungry") < self._meal_chance())
+        return diners.select(
+            F.col("receipt_id").alias("order_id"),
+            "store_id",
+            _minutes_after(F.col("ts"), delay).alias("ts"),
+            "loyalty_id",
+            F.array_join(dishes, ";").alias("menu_items"),
+            F.round(draw.uniform("bill", *profile.MEAL_VALUE), 2).alias("basket_value"),
+        )
+
+    def campaigns(self) -> DataFrame:
+        """The campaign calendar. No campaign starts in the last week."""
+        draw, families = self._draws("id"), list(profile.PROMOTED_FAMILIES)
+        start = F.lit(self.start) + draw.integer("start", 0, max(1, self.days - 7)).cast("int")
+        end = start + draw.integer("length", *profile.CAMPAIGN_DAYS).cast("int")
+        return self.spark.range(len(families) * profile.CAMPAIGNS_PER_FAMILY).select(
+            F.lit(families)[F.col("id") % len(families)].alias("family"),
+            start.cast("string").alias("start_date"),
+            end.cast("string").alias("end_date"),
+            draw.one_of("offer", profile.OFFERS).alias("campaign_type"),
+        )
+
+    def _draws(self, *keys: str) -> Draws:
+        return Draws(self.seed, keys)
+
+    def _household_size(self) -> Column:
+        return self._draws("loyalty_id").choice("household", profile.HOUSEHOLD_SIZES)
+
+    def _meal_chance(self) -> Column:
+        def steps(count: Column, step: float, limit: float = 1.0) -> Column:
+            return F.least(count.cast("int") * step, F.lit(limit))
+
+        planned = profile.PLANNED_MEAL_CHANCE + (
+            steps(F.col("lines"), *profile.MEAL_CHANCE_PER_LINE)
+            + steps(self._household_size() - 1, *profile.MEAL_CHANCE_PER_COMPANION)
+            + steps(F.hour("ts") >= AFTERNOON_FROM_HOUR, profile.MEAL_CHANCE_AFTERNOON)
+            + steps(is_weekend("ts"), profile.MEAL_CHANCE_WEEKEND)
+        )
+        capped = F.least(planned, F.lit(profile.MAX_MEAL_CHANCE))
+        return F.when(F.isnull("anchor"), profile.CASUAL_MEAL_CHANCE).otherwise(capped)
+
+
+def _minutes_after(ts: Column, minutes: Column) -> Column:
+    return ts + F.make_dt_interval(mins=minutes.cast("int"))
+
+
+def _by_taste(draw: Draws, families: Sequence[str], share_by_taste: float) -> Column:
+    """One of ``families``, from a blend of the trip's anchor's taste and a blind pick."""
+    blind = (1 - share_by_taste) / len(families)
+    picks = []
+    for anchor, weights in profile.ADDON_TASTE.items():
+        taste = dict(zip(ADDON_CATEGORIES, weights, strict=True))
+        scale = share_by_taste / sum(taste[name] for name in families)
+        blend = {name: blind + scale * taste[name] for name in families}
+        picks.append(F.when(F.col("anchor") == anchor, draw.choice("family", blend)))
+    return F.coalesce(*picks)
