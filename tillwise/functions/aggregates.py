@@ -1,5 +1,7 @@
 """Aggregates with the null handling that the reports need."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def any_row(condition: ColumnOrName) -> Column:
     return F.coalesce(F.bool_or(condition), F.lit(False))
 
 
+def by_name(values: Mapping[str, Column]) -> Column:
+    """A map of several results of one pass. Exploding it gives each a row, in the same order."""
+    return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+
+
 def first_row(condition: ColumnOrName, *order: str) -> Column:
     """A struct with the ``order`` columns of the first row that meets the condition.
 

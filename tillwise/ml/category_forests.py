@@ -46,7 +46,9 @@ def family_encoder() -> Pipeline:
 
     Null and unseen families share a position of their own.
     """
-    indexer = StringIndexer(inputCol="anchor_family", outputCol="family_index", handleInvalid="keep")
+    indexer = StringIndexer(
+        inputCol="anchor_family", outputCol="family_index", handleInvalid="keep"
+    )
     encoder = OneHotEncoder(inputCol="family_index", outputCol="family_vector", dropLast=False)
     return Pipeline(stages=[indexer, encoder])
 
@@ -132,8 +134,8 @@ def evaluate_category_forests(models: Mapping[str, PipelineModel], cells: DataFr
 
 
 def category_model_report(performance: DataFrame) -> DataFrame:
-    """The performance table for display: rounded metrics and a grade."""
-    return performance.select(
+    """The performance table for display: rounded metrics and a grade, best model first."""
+    return performance.orderBy(F.desc("auc"), "category").select(
         "category",
         *(F.round(name, 3).alias(name) for name in ("auc", "accuracy", "precision", "recall")),
         F.round("f1", 3).alias("f1_score"),

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.aggregates import by_name
 from tillwise.functions.ratios import ratio
 from tillwise.ml.evaluation import evaluate, tally_scores, top_lift
 from tillwise.ml.features import category_flag
@@ -19,18 +20,19 @@ def family_counts(labels: DataFrame, categories: Sequence[str] = ADDON_CATEGORIE
 
     ``place`` is the category's position in ``categories``.
     """
-    holding = [F.sum(category_flag(category)) for category in categories]
-    families = labels.groupBy("anchor_family").agg(
-        F.count("*").alias("receipts"),
-        F.map_from_arrays(F.lit(list(categories)), F.array(*holding)).alias("holding"),
-    )
-    counts = families.select(
-        "anchor_family", "receipts", F.posexplode("holding").alias("place", "category", "holding_receipts")
+    holding = by_name({category: F.sum(category_flag(category)) for category in categories})
+    per_category = F.posexplode("holding").alias("place", "category", "holding_receipts")
+    return (
+        labels.groupBy("anchor_family")
+        .agg(F.count("*").alias("receipts"), holding.alias("holding"))
+        .select("anchor_family", "receipts", per_category)
+        .withColumn("rate", ratio("holding_receipts", "receipts"))
     )
-    return counts.withColumn("rate", ratio("holding_receipts", "receipts"))
 
 
-def category_prevalence(labels: DataFrame, categories: Sequence[str] = ADDON_CATEGORIES) -> DataFrame:
+def category_prevalence(
+    labels: DataFrame, categories: Sequence[str] = ADDON_CATEGORIES
+) -> DataFrame:
     """Each category's purchase rate, with ``scope`` "overall" and "family"."""
     receipts, holding = F.sum("receipts"), F.sum("holding_receipts")
     scope = F.when(F.grouping("anchor_family") == 1, "overall").otherwise("family")

@@ -34,7 +34,7 @@ def tally_scores(
     by: Sequence[str] = (),
     size: ColumnOrName | None = None,
 ) -> DataFrame:
-    """Tally rows that have a 0/1 label, or that stand for ``size`` cases with that many positives."""
+    """Tally rows of one case and its 0/1 label, or of ``size`` cases and their positives."""
     cases = F.count("*") if size is None else F.sum(size)
     return scored.groupBy(*by, F.col(score).alias("score")).agg(
         F.sum(positives).alias("positives"), (cases - F.sum(positives)).alias("negatives")

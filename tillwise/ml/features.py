@@ -105,7 +105,7 @@ def addon_labels(
 def with_holdout(
     rows: DataFrame, key: str = "receipt_id", share: float = 0.3, seed: int = SEED
 ) -> DataFrame:
-    """Add ``held_out``, true for a random ``share`` of the keys, whatever the label or row order."""
+    """Add ``held_out``, true for a random ``share`` of the keys, whatever label or row order."""
     return rows.withColumn("held_out", Draws(seed, (key,)).uniform("holdout") < share)
 
 

@@ -44,7 +44,9 @@ def is_scorable() -> Column:
     return reduce(and_, map(F.isnotnull, RESTAURANT_FEATURES))
 
 
-def fit_forest(examples: DataFrame, size: ForestSize = DEFAULT_SIZE, seed: int = SEED) -> PipelineModel:
+def fit_forest(
+    examples: DataFrame, size: ForestSize = DEFAULT_SIZE, seed: int = SEED
+) -> PipelineModel:
     """Fit the forest on scorable, stored examples.
 
     MLlib draws its bootstrap per partition. The rows are therefore laid out by receipt_id, in a
@@ -77,13 +79,15 @@ def decide_coupons(
 ) -> DataFrame:
     """Score receipts, and add ``scorable`` and ``send_coupon``. No score means no coupon."""
     send = F.coalesce(F.col(SCORE) >= threshold, F.lit(False))
-    return score_receipts(model, receipts).withColumns({"scorable": is_scorable(), "send_coupon": send})
+    scored = score_receipts(model, receipts)
+    return scored.withColumns({"scorable": is_scorable(), "send_coupon": send})
 
 
 def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Each feature with its share of the forest's impurity reduction, largest first."""
     shares = model.stages[-1].featureImportances.toArray().tolist()
-    return sorted(zip(RESTAURANT_FEATURES, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
+    pairs = zip(RESTAURANT_FEATURES, shares, strict=True)
+    return sorted(pairs, key=lambda pair: (-pair[1], pair[0]))
 
 
 def importance_report(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -109,7 +113,8 @@ def cross_validate(
     def held_out_tallies(trial: tuple[ForestSize, int]) -> DataFrame:
         size, number = trial
         model = fit_forest(examples.where(fold != number), size, seed)
-        tallies = tally_scores(score_receipts(model, examples.where(fold == number)), SCORE, VISITED)
+        scores = score_receipts(model, examples.where(fold == number))
+        tallies = tally_scores(scores, SCORE, VISITED)
         return tallies.withColumns({"size": F.lit(sizes.index(size)), "fold": F.lit(number)})
 
     trials = run_concurrently(examples.sparkSession, held_out_tallies, product(sizes, range(folds)))
@@ -118,6 +123,6 @@ def cross_validate(
     return {size: means.get(place) for place, size in enumerate(sizes)}
 
 
-def best_size(mean_aucs: dict[ForestSize, float | None]) -> ForestSize:
+def best_size(aucs: dict[ForestSize, float | None]) -> ForestSize:
     """The size with the highest mean area. Ties go to the shallower, then the smaller forest."""
-    return min(mean_aucs, key=lambda size: (-(mean_aucs[size] or 0), size.max_depth, size.num_trees))
+    return min(aucs, key=lambda size: (-(aucs[size] or 0), size.max_depth, size.num_trees))

@@ -71,10 +71,9 @@ def load_latest_model(lake: Lakehouse, model_name: str) -> PipelineModel:
 def run_summary(runs: DataFrame) -> DataFrame:
     """Split sizes, held-out confusion matrix and grade of each of the given runs."""
     metrics = F.col("metrics")
-    counts = {
-        name: metrics[name].cast("bigint") for name in ("train_count", "test_count", *CONFUSION_COUNTS)
-    }
-    note = F.format_string("TP=%d, TN=%d, FP=%d, FN=%d", *(counts[name] for name in CONFUSION_COUNTS))
+    names = ("train_count", "test_count", *CONFUSION_COUNTS)
+    counts = {name: metrics[name].cast("bigint") for name in names}
+    note = F.format_string("TP=%d, TN=%d, FP=%d, FN=%d", *map(counts.get, CONFUSION_COUNTS))
     return runs.select(
         "model_name",
         (counts["train_count"] + counts["test_count"]).alias("input_count"),

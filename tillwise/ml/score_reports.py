@@ -17,9 +17,9 @@ from tillwise.functions.ratios import lift, ratio, report_total, rounded_ratio
 from tillwise.ml.evaluation import CLASSIFICATION_METRICS, CONFUSION_COUNTS, evaluate, tally_scores
 from tillwise.ml.features import VISITED
 from tillwise.ml.propensity import MODEL_NAME, SCORE
+from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import with_rank, with_tile
 from tillwise.operators.restaurant import CUSTOMER_DAY
-from tillwise.operators.joins import lookup
 from tillwise.rules import COUPON_THRESHOLD, TOP_QUANTILE
 
 
@@ -43,23 +43,27 @@ def score_summary(scores: DataFrame, model_name: str = MODEL_NAME) -> DataFrame:
 def score_histogram(scores: DataFrame, bins: int = 10) -> DataFrame:
     """Receipts and their actual visit rate per score bucket. A score of 1 has its own bucket."""
     bucket = F.floor(F.col(SCORE) * bins) / bins
-    return scores.groupBy(bucket.alias("score_bucket")).agg(
+    buckets = scores.groupBy(bucket.alias("score_bucket")).agg(
         F.count("*").alias("num_receipts"),
         F.round(F.avg(VISITED), 3).alias("actual_conversion_rate"),
     )
+    return buckets.orderBy("score_bucket")
 
 
-def score_calibration(scores: DataFrame, edges: Sequence[float] = (0.2, 0.4, 0.6, 0.8)) -> DataFrame:
+def score_calibration(
+    scores: DataFrame, edges: Sequence[float] = (0.2, 0.4, 0.6, 0.8)
+) -> DataFrame:
     """Mean score against actual visit rate per score band. An edge belongs to the band above it."""
     bands = [f"{low}-{high}" for low, high in pairwise([0.0, *edges, 1.0])]
     band = sum((F.col(SCORE) >= edge).cast("int") for edge in edges)
     error = rounded_ratio(F.abs(F.sum(SCORE) - F.sum(VISITED)), F.count("*"), 3)
-    return scores.groupBy(F.lit(bands)[band].alias("predicted_range")).agg(
+    calibration = scores.groupBy(F.lit(bands)[band].alias("predicted_range")).agg(
         F.count("*").alias("num_receipts"),
         F.round(F.avg(SCORE), 3).alias("avg_predicted_prob"),
         F.round(F.avg(VISITED), 3).alias("actual_rate"),
         error.alias("calibration_error"),
     )
+    return calibration.orderBy("predicted_range")
 
 
 def score_evaluation(scores: DataFrame) -> DataFrame:
@@ -81,7 +85,8 @@ def decile_lift(scores: DataFrame, tiles: int = 10) -> DataFrame:
         )
     )
     own = ("actual_visits", "num_receipts")
-    return groups.withColumn("lift", F.round(lift(*own, *map(report_total, own)), 2))
+    against_all = lift(*own, *map(report_total, own))
+    return groups.withColumn("lift", F.round(against_all, 2)).orderBy("decile")
 
 
 def top_share_performance(scores: DataFrame, percent: int = 20) -> DataFrame:

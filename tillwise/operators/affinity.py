@@ -71,8 +71,8 @@ def mine_itemsets(baskets: ProductBaskets) -> DataFrame:
     frequent with that prefix, and equal rows merge into one with a ``weight``, so the work shrinks
     quickly and the subsets of a long basket are never enumerated.
     """
-    pairs = baskets.pairs().select(F.array("left").alias("prefix"), F.col("right").alias("item"), "baskets")
-    levels = [materialize(pairs, "itemsets")]
+    pairs = baskets.pairs().select(F.array("left"), "right", "baskets")
+    levels = [materialize(pairs.toDF("prefix", "item", "baskets"), "itemsets")]
     whole = baskets.rows.select(
         F.array().cast("array<bigint>").alias("prefix"),
         F.col("items").alias("tail"),

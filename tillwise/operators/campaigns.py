@@ -11,7 +11,7 @@ from tillwise.sources.workspace import materialize
 
 
 def campaign_days(campaigns: DataFrame) -> DataFrame:
-    """The distinct family and date that campaigns cover, leaving out those without a real period."""
+    """The distinct family and date that campaigns cover. One without a real period covers none."""
     periods = campaigns.select(
         "family", parse_date("start_date").alias("start"), parse_date("end_date").alias("end")
     ).where(F.isnotnull("family") & (F.col("start") <= F.col("end")))
@@ -48,7 +48,7 @@ def campaign_attach_effect(receipts: DataFrame, campaigns: DataFrame) -> DataFra
 
 
 def _anchor_calendar(receipts: DataFrame) -> DataFrame:
-    """Per date: its anchor ``receipts``, and ``holders``, how many of them hold each add-on family."""
+    """Per date: its anchor ``receipts``, and a map of their ``holders`` of each add-on family."""
     # The null added to each receipt's families counts the receipt itself.
     counts = (
         receipts.where(F.isnotnull("receipt_id") & F.isnotnull("anchor_ts"))

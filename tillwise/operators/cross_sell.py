@@ -40,7 +40,7 @@ def cross_sell_matrix(receipts: DataFrame) -> DataFrame:
             "addon_count": margin(any_anchor, "addon_family"),
         }
     )
-    return matrix.where(~any_anchor & ~any_addon).select(
+    report = matrix.where(~any_anchor & ~any_addon).select(
         "anchor_family",
         "addon_family",
         "addon_receipts",
@@ -49,13 +49,14 @@ def cross_sell_matrix(receipts: DataFrame) -> DataFrame:
         percent("addon_count", "receipts").alias("baseline_rate_pct"),
         F.round(lift("addon_receipts", "anchor_count", "addon_count", "receipts"), 2).alias("lift"),
     )
+    return report.orderBy("anchor_family", F.desc("lift"), "addon_family")
 
 
 def top_addons_per_anchor(lifts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` add-on products with the highest lift for each anchor family, for display."""
     place = F.row_number().over(Window.partitionBy("anchor_family").orderBy(_best_lift_first()))
     best = lifts.withColumn("place", place).where(F.col("place") <= k)
-    return best.select(
+    return best.orderBy("anchor_family", "place").select(
         "anchor_family",
         "addon_family",
         "product_id",
@@ -73,26 +74,30 @@ def top_addons_for_anchor(lifts: DataFrame, family: str, k: int = 10) -> DataFra
 def attach_rate_by_family(metrics: DataFrame) -> DataFrame:
     """Each anchor family's attach rate, pooled over all its days."""
     anchors, attached = F.sum("anchor_receipts"), F.sum("attached_receipts")
-    return metrics.groupBy("anchor_family").agg(
+    families = metrics.groupBy("anchor_family").agg(
         anchors.alias("total_anchor_receipts"),
         attached.alias("total_attached_receipts"),
         percent(attached, anchors).alias("overall_attach_rate_pct"),
     )
+    return families.orderBy(F.desc("overall_attach_rate_pct"), "anchor_family")
 
 
 def attach_trend(metrics: DataFrame, as_of: dt.date | None = None, days: int = 30) -> DataFrame:
     """Daily attach rates from ``days`` days before ``as_of``, by default today, onwards."""
     start = F.date_sub(F.lit(as_of) if as_of else F.current_date(), days)
-    return metrics.where(F.col("date") >= start).select(
+    recent = metrics.where(F.col("date") >= start).orderBy("date", "anchor_family")
+    return recent.select(
         "date", "anchor_family", "attach_rate", _daily_percent().alias("attach_rate_pct")
     )
 
 
 def weekly_attach_trend(metrics: DataFrame) -> DataFrame:
     """The plain mean, per family and week, of the daily percentages that the trend chart shows."""
-    dated = metrics.where(F.isnotnull("date"))
-    return dated.groupBy("anchor_family", week_of("date").alias("week")).agg(
-        F.avg(_daily_percent()).alias("avg_attach_rate_pct")
+    return (
+        metrics.where(F.isnotnull("date"))
+        .groupBy("anchor_family", week_of("date").alias("week"))
+        .agg(F.avg(_daily_percent()).alias("avg_attach_rate_pct"))
+        .orderBy("anchor_family", "week")
     )
 
 
@@ -103,7 +108,8 @@ def underperforming_anchors(metrics: DataFrame) -> DataFrame:
     twelve places, so that equal means compare as equal whatever the order of the rows.
     """
     families = metrics.groupBy("anchor_family").agg(
-        F.sum(F.col("attach_rate").cast("decimal(19,18)")).alias("rates"), F.count("*").alias("days")
+        F.sum(F.col("attach_rate").cast("decimal(19,18)")).alias("rates"),
+        F.count("*").alias("days"),
     )
     means = families.select(
         "anchor_family",
@@ -111,7 +117,7 @@ def underperforming_anchors(metrics: DataFrame) -> DataFrame:
         F.round(report_total("rates") / report_total("days"), 12).alias("overall"),
     )
     own, overall = F.col("own"), F.col("overall")
-    return means.select(
+    return means.orderBy(own, "anchor_family").select(
         "anchor_family",
         F.round(own * 100, 1).cast("double").alias("attach_rate_pct"),
         F.round(overall * 100, 1).cast("double").alias("avg_attach_rate_pct"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import any_row, only, total
+from tillwise.functions.aggregates import any_row, by_name, only, total
 from tillwise.functions.ratios import percent, report_total, rounded_ratio
 from tillwise.rules import IMPULSE_FAMILIES
 
@@ -16,7 +16,8 @@ def impulse_attach_rates(lines: DataFrame, families: Sequence[str] = IMPULSE_FAM
     The anchor lines without a receipt count as one receipt that holds nothing.
     """
     anchors = _holdings(lines, families).where("has_anchor").withColumn("anchors", F.lit(1))
-    return _rates(anchors, families).toDF(
+    rates = _rates(anchors, families).orderBy(F.desc("impulse_receipts"), "family")
+    return rates.toDF(
         "impulse_category", "receipts_with_impulse", "total_anchor_receipts", "attach_rate_pct"
     )
 
@@ -32,7 +33,8 @@ def impulse_by_hour(lines: DataFrame, families: Sequence[str] = IMPULSE_FAMILIES
         .agg(F.count_distinct("ts").alias("anchors"))
     )
     holdings = _holdings(lines.where(F.col("family").isin(*families)), families)
-    return _rates(anchor_hours.join(holdings, "receipt_id", "left"), families, "hour_of_day")
+    rates = _rates(anchor_hours.join(holdings, "receipt_id", "left"), families, "hour_of_day")
+    return rates.orderBy("hour_of_day", "family")
 
 
 def impulse_items_per_basket(
@@ -53,17 +55,19 @@ def impulse_items_per_basket(
             items.alias("total_impulse_items"),
             rounded_ratio(items, receipts, 2).alias("avg_impulse_per_basket"),
         )
+        .orderBy("date")
     )
 
 
 def basket_diversity(receipts: DataFrame, min_families: int = 1) -> DataFrame:
     """How many baskets hold one, two, three or more product families."""
-    counts = (
+    return (
         receipts.groupBy(F.size("families").cast("bigint").alias("family_count"))
         .agg(F.count("*").alias("num_baskets"))
         .where(F.col("family_count") >= min_families)
+        .withColumn("pct_of_baskets", percent("num_baskets", report_total("num_baskets")))
+        .orderBy("family_count")
     )
-    return counts.withColumn("pct_of_baskets", percent("num_baskets", report_total("num_baskets")))
 
 
 def top_impulse_items(
@@ -101,13 +105,11 @@ def _holdings(lines: DataFrame, families: Sequence[str]) -> DataFrame:
 
 def _rates(holdings: DataFrame, families: Sequence[str], *keys: str) -> DataFrame:
     """Per key and family, the rows that hold the family as a percentage of all ``anchors``."""
-    counts = [F.count_if(F.col("holds")[place]) for place in range(len(families))]
-    totals = holdings.groupBy(*keys).agg(
-        F.map_from_arrays(F.lit(list(families)), F.array(*counts)).alias("holders"),
-        F.sum("anchors").alias("anchor_count"),
-    )
+    holders = {name: F.count_if(F.col("holds")[place]) for place, name in enumerate(families)}
     return (
-        totals.select(*keys, F.explode("holders").alias("family", "impulse_receipts"), "anchor_count")
+        holdings.groupBy(*keys)
+        .agg(by_name(holders).alias("holders"), F.sum("anchors").alias("anchor_count"))
+        .select(*keys, F.explode("holders").alias("family", "impulse_receipts"), "anchor_count")
         .where(F.col("impulse_receipts") > 0)
         .withColumn("attach_rate_pct", percent("impulse_receipts", "anchor_count"))
     )

@@ -28,12 +28,14 @@ def running_totals(
     sums = ranges.groupBy(place).agg(*(F.sum(name).alias(name) for name in amounts))
     offsets = sums.select(
         *place,
-        *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"running_{name}") for name in amounts),
+        *(F.zeroifnull(F.sum(name).over(before)).alias(f"running_{name}") for name in amounts),
         *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
     )
 
     so_far = Window.partitionBy(place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts}
+    running = {
+        f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts
+    }
     return ranges.join(offsets, place).withColumns(running).drop("_range")
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import only, total
+from tillwise.functions.aggregates import by_name, only, total
 from tillwise.functions.clock import date_of
 
 
@@ -22,9 +22,8 @@ class Check(NamedTuple):
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the number of rows on which it is null, from one pass over the table."""
-    nulls = [F.count_if(F.isnull(name)) for name in columns]
-    counts = rows.agg(F.map_from_arrays(F.lit(list(columns)), F.array(*nulls)).alias("counts"))
-    return counts.select(F.explode("counts").alias("column_name", "failures"))
+    nulls = by_name({name: F.count_if(F.isnull(name)) for name in columns}).alias("nulls")
+    return rows.agg(nulls).select(F.explode("nulls").alias("column_name", "failures"))
 
 
 def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,7 +61,7 @@ def integrity_audit(
     receipt_lines: DataFrame, products: DataFrame, members: DataFrame, orders: DataFrame
 ) -> DataFrame:
     """Count broken references, receipts that span stores, cards or dates, and repeated orders."""
-    constants = {"stores": F.col("store_id"), "customers": F.col("loyalty_id"), "dates": date_of("ts")}
+    constants = {"stores": "store_id", "customers": "loyalty_id", "dates": date_of("ts")}
     receipts = (
         receipt_lines.where(F.isnotnull("receipt_id"))
         .groupBy("receipt_id")

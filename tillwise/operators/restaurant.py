@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import only, total
+from tillwise.functions.aggregates import by_name, only, total
 from tillwise.functions.clock import clock_second, date_of
 from tillwise.functions.money import mean_amount, to_amount, to_cents
 from tillwise.functions.ratios import percent, ratio
@@ -104,12 +104,13 @@ def conversion_by_family(lines: DataFrame, dining_days: DataFrame) -> DataFrame:
             ate.alias("restaurant_customers"),
             percent(ate, shopped).alias("conversion_rate_pct"),
         )
+        .orderBy(F.desc("conversion_rate_pct"), "anchor_family")
     )
 
 
 def conversion_trend(conversion: DataFrame) -> DataFrame:
     """:func:`.metrics.restaurant_conversion` in percent, for the trend chart."""
-    return conversion.select(
+    return conversion.orderBy("date").select(
         "date",
         percent("restaurant_customers", "anchor_customers").alias("conversion_rate_pct"),
         "anchor_customers",
@@ -120,7 +121,7 @@ def conversion_trend(conversion: DataFrame) -> DataFrame:
 
 def conversion_series(conversion: DataFrame) -> DataFrame:
     """:func:`.metrics.restaurant_conversion` as an unrounded time series."""
-    return conversion.select("date", "restaurant_conversion", "restaurant_value")
+    return conversion.select("date", "restaurant_conversion", "restaurant_value").orderBy("date")
 
 
 def anchor_restaurant_revenue(
@@ -164,10 +165,11 @@ def spend_by_customer_type(baskets: DataFrame, orders: DataFrame) -> DataFrame:
 def restaurant_by_hour(orders: DataFrame) -> DataFrame:
     """Order rows and their mean value by hour of day."""
     cents = to_cents("basket_value")
-    return orders.groupBy(F.hour("ts").alias("hour_of_day")).agg(
+    hours = orders.groupBy(F.hour("ts").alias("hour_of_day")).agg(
         F.count("*").alias("num_orders"),
         mean_amount(F.sum(cents), F.count(cents)).alias("avg_order_value"),
     )
+    return hours.orderBy("hour_of_day")
 
 
 def checkout_to_restaurant_gap(
@@ -187,11 +189,12 @@ def checkout_to_restaurant_gap(
     first_scans = receipt_lines.groupBy("receipt_id").agg(F.min("ts").alias("ts"))
     checkouts = lookup(visits, first_scans, ["receipt_id"], "inner")
     meals = orders.withColumn("date", date_of("ts")).where(_IS_CUSTOMER_DAY)
+    checkout = F.col("checkout")
     timeline = (
         checkouts.select(*CUSTOMER_DAY, "ts", F.lit(True).alias("checkout"))
         .unionByName(meals.select(*CUSTOMER_DAY, "ts", F.lit(False).alias("checkout")))
         .groupBy(*CUSTOMER_DAY, clock_second("ts").alias("second"))
-        .agg(F.count_if("checkout").alias("checkouts"), F.count_if(~F.col("checkout")).alias("meals"))
+        .agg(F.count_if(checkout).alias("checkouts"), F.count_if(~checkout).alias("meals"))
     )
 
     # Half a minute rounds away from zero, so 30 seconds early is already "before".
@@ -210,11 +213,12 @@ def checkout_to_restaurant_gap(
     )
     running = [F.col(bucket) for bucket in last_seconds]
     sizes = [upper - lower for lower, upper in pairwise([F.lit(0), *running])]
-    buckets = F.map_from_arrays(F.lit(list(last_seconds)), F.array(*sizes))
+    buckets = by_name(dict(zip(last_seconds, sizes, strict=True)))
     return (
         reached.select(F.explode(buckets).alias("time_bucket", "num_orders"), running[-1])
         .where(F.col("num_orders") > 0)
-        .select("time_bucket", "num_orders", percent("num_orders", running[-1]).alias("pct_of_orders"))
+        .withColumn("pct_of_orders", percent("num_orders", running[-1]))
+        .drop(running[-1])
     )
 
 

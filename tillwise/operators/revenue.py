@@ -35,7 +35,7 @@ def revenue_mix(receipts: DataFrame, orders: DataFrame) -> DataFrame:
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
     """Anchor and add-on revenue per date."""
-    return _role_revenue(lines, "date").drop("line_count")
+    return _role_revenue(lines, "date").drop("line_count").orderBy("date")
 
 
 def hourly_revenue(lines: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def revenue_per_receipt(lines: DataFrame, per_line: bool = True) -> DataFrame:
         anchor_count.alias("anchor_receipts"),
         receipt_count.alias("total_receipts"),
     )
-    return daily.where(F.isnotnull("date") & F.isnotnull("anchor_receipts"))
+    return daily.where(F.isnotnull("date") & F.isnotnull("anchor_receipts")).orderBy("date")
 
 
 def _role_revenue(lines: DataFrame, *keys: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import lookup
 from tillwise.session import run_concurrently
 from tillwise.sources import exports
 from tillwise.sources.lakehouse import Lakehouse
@@ -40,12 +41,13 @@ def preview_receipt_lines(lake: Lakehouse, rows: int = 5) -> DataFrame:
     return lake.bronze.read("receipt_lines").limit(rows)
 
 
-def judge_till_records(records: DataFrame, products: DataFrame) -> DataFrame:
+def screen_till_records(records: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``reason``: why a typed till record is unusable, or null if it is fine."""
     known = products.select("product_id").distinct().withColumn("known", F.lit(True))
     reasons = [F.when(F.isnull(name), f"null_{name}") for name in REQUIRED_TILL_FIELDS]
     reason = F.coalesce(*reasons, F.when(F.isnull("known"), "unknown_product"))
-    return records.join(known, "product_id", "left").select(*records.columns, reason.alias("reason"))
+    checked = lookup(records, known, ["product_id"])
+    return checked.select(*records.columns, reason.alias("reason"))
 
 
 def quarantine_receipt_lines(lake: Lakehouse, archive: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,10 +56,11 @@ def quarantine_receipt_lines(lake: Lakehouse, archive: DataFrame, products: Data
     A rejected record keeps its file, line number and text, so that it can be traced and repaired.
     """
     records = exports.parse_archive(archive, "receipt_lines")
-    judged = materialize(judge_till_records(records, products), "judged-records")
+    screened = materialize(screen_till_records(records, products), "screened-records")
+    accepted = F.isnull("reason")
     outputs = {
-        "receipt_lines_clean": judged.where(F.isnull("reason")).select(RECORDS["receipt_lines"].names),
-        "receipt_lines_quarantine": judged.where(F.isnotnull("reason")).select(*ARCHIVE.names, "reason"),
+        "receipt_lines_clean": screened.where(accepted).select(RECORDS["receipt_lines"].names),
+        "receipt_lines_quarantine": screened.where(~accepted).select(*ARCHIVE.names, "reason"),
     }
     clean, quarantine = run_concurrently(
         lake.spark, lambda table: lake.bronze.replace(table, outputs[table]), outputs

@@ -110,5 +110,5 @@ def export_dashboards(spark: SparkSession, dashboards: Dashboards, export_dir: s
             nulls.alias("null_cells"),
         )
 
-    entries = [(board, *report) for board, reports in dashboards.items() for report in reports.items()]
+    entries = [(board, *named) for board in dashboards for named in dashboards[board].items()]
     return reduce(DataFrame.unionByName, run_concurrently(spark, export, entries))

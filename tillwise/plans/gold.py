@@ -25,9 +25,9 @@ class ViewInputs:
     @classmethod
     def from_lakehouse(cls, lake: Lakehouse) -> "ViewInputs":
         """The stored bronze and silver tables."""
-        baskets = lake.silver.name("baskets")
+        baskets, products = lake.silver.name("baskets"), lake.silver.name("dim_products")
         return cls(
-            lines=lines_relation(lake.bronze.name("receipt_lines"), lake.silver.name("dim_products")),
+            lines=lines_relation(lake.bronze.name("receipt_lines"), products),
             attached=f"(SELECT DISTINCT receipt_id FROM {baskets} WHERE attached = 1)",
             baskets=baskets,
             restaurant_day=lake.silver.name("restaurant_day"),

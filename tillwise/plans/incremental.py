@@ -14,6 +14,7 @@ from tillwise.operators.attach import BASKET_KEY, attach_baskets
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import enrich_lines
 from tillwise.sources.batched import AppendTable, KeyedTable
+from tillwise.sources.workspace import materialize
 
 # Of two versions of an order, the one that is greater in these columns wins. Null is least.
 ORDER_PRECEDENCE = ("loaded_at", "basket_value", "ts", "loyalty_id", "store_id", "menu_items")
@@ -90,8 +91,9 @@ class DailyRevenueLedger:
         )
         if self.table.exists():
             entries = entries.unionByName(self.table.read(), allowMissingColumns=True)
+        sums = ("line_count", "cents", "late_lines", "late_cents")
         dates = entries.groupBy("date").agg(
-            *(total(name).alias(name) for name in ("line_count", "cents", "late_lines", "late_cents")),
+            *(total(name).alias(name) for name in sums),
             F.max("last_loaded_at").alias("last_loaded_at"),
             F.bool_or("touched").alias("touched"),
         )

@@ -38,7 +38,8 @@ def build_mart(lake: Lakehouse, receipt_lines: str, products: str) -> DataFrame:
     lake.silver.publish_view(TRANSACTIONS, _typed_select("receipt_lines", receipt_lines))
     lake.silver.publish_view(PRODUCTS, _typed_select("products", products))
     lines = lines_relation(lake.silver.name(TRANSACTIONS), lake.silver.name(PRODUCTS))
-    fact = lake.gold.publish_view(FACT, view_text(FACT, lines=lines, attached=attached_relation(lines)))
+    definition = view_text(FACT, lines=lines, attached=attached_relation(lines))
+    fact = lake.gold.publish_view(FACT, definition)
 
     fact_checks = [check for check in MART_CHECKS if check.table == FACT]
     for table, column, check, failures, passed in run_checks({FACT: fact}, fact_checks).collect():
@@ -58,5 +59,8 @@ def check_mart(sales: Sales) -> DataFrame:
 
 
 def _typed_select(table: str, relation: str) -> str:
-    casts = (f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in RECORDS[table])
+    casts = (
+        f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in RECORDS[table]
+    )
     return f"SELECT {', '.join(casts)} FROM {relation}"

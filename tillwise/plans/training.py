@@ -52,7 +52,8 @@ def train_restaurant_model(lake: Lakehouse, examples: DataFrame) -> DataFrame:
     metrics["train_count"] = sum(row.train_receipts for row in balance)
     metrics["test_count"] = sum(row.test_receipts for row in balance)
     metrics |= {f"receipts_labelled_{row[VISITED]}": row.receipts for row in balance}
-    metrics |= {f"importance_{name}": share for name, share in propensity.feature_importances(model)[:5]}
+    top_features = propensity.feature_importances(model)[:5]
+    metrics |= {f"importance_{name}": share for name, share in top_features}
     params = {**propensity.DEFAULT_SIZE._asdict(), "seed": SEED}
     runs.log_runs(lake, [runs.Run(MODEL_NAME, params, metrics, path)])
     logger.info("%s: %s", MODEL_NAME, metrics)
@@ -61,7 +62,7 @@ def train_restaurant_model(lake: Lakehouse, examples: DataFrame) -> DataFrame:
 
 
 def tune_restaurant_model(lake: Lakehouse, examples: DataFrame) -> DataFrame:
-    """Cross-validate the forest sizes and log each. The best is fitted on all examples and saved."""
+    """Cross-validate and log each forest size. The best is fitted on all examples and saved."""
     complete = materialize(examples.where(propensity.is_scorable()), "examples")
     count = complete.count()
     mean_aucs = propensity.cross_validate(complete)

@@ -1,6 +1,6 @@
 """Ready-made jobs over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-Jobs that publish do so in the session's lakehouse; see :func:`.lakehouse.open_lakehouse`.
+Jobs that publish do so in the session's lakehouse; see ``open_lakehouse``.
 """
 
 import importlib
@@ -15,7 +15,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every public function of this package's modules, by name."""
-    modules = [info.name for info in pkgutil.iter_modules(__path__, f"{__name__}.") if not info.ispkg]
+    found = pkgutil.iter_modules(__path__, f"{__name__}.")
+    modules = [info.name for info in found if not info.ispkg]
     return {
         name: function
         for module in modules

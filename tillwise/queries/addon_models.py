@@ -21,7 +21,9 @@ def category_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_rates.category_prevalence(addon_labels(spark, data_dir))
 
 
-def anchor_attachment_profile(spark: SparkSession, data_dir: str, family: str = "SOFAS") -> DataFrame:
+def anchor_attachment_profile(
+    spark: SparkSession, data_dir: str, family: str = "SOFAS"
+) -> DataFrame:
     """What the buyers of one anchor family add, as a briefing for its department."""
     return category_rates.attachment_profile(addon_labels(spark, data_dir), family)
 

@@ -20,7 +20,8 @@ def product_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products, of any size, that are often bought together."""
     sales = Sales.from_folder(spark, data_dir)
-    return affinity.frequent_itemsets(affinity.product_baskets(sales.receipt_lines, ITEMSET_SUPPORT))
+    baskets = affinity.product_baskets(sales.receipt_lines, ITEMSET_SUPPORT)
+    return affinity.frequent_itemsets(baskets)
 
 
 def bundle_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from tillwise.queries.cross_sell import REPORTING_DAY
 from tillwise.sources.lakehouse import open_lakehouse
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = REPORTING_DAY) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, as_of: dt.date = REPORTING_DAY
+) -> DataFrame:
     """Export the 22 reports of the four business dashboards, and list what was written."""
     dashboards = business_dashboards(Sales.from_folder(spark, data_dir), as_of)
     return export_dashboards(spark, dashboards, f"{open_lakehouse(spark).root}/charts")

@@ -15,7 +15,8 @@ def incremental_basket_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue that is restated when late lines arrive, and shows by how much."""
-    job = DailyRevenueLedger(read_table(spark, data_dir, "products"), scratch_folder(spark, "ledger"))
+    products = read_table(spark, data_dir, "products")
+    job = DailyRevenueLedger(products, scratch_folder(spark, "ledger"))
     return _replay(job, read_table(spark, data_dir, "receipt_lines"))
 
 

@@ -14,5 +14,6 @@ reachable AS (
     SELECT r.product_id, e.other FROM reachable r JOIN edges e ON r.other = e.product_id
 )
 SELECT product_id, min(other) AS group_id, count(*) AS group_size, links
-FROM reachable JOIN (SELECT product_id, count(*) AS links FROM edges GROUP BY ALL) USING (product_id)
+FROM reachable
+JOIN (SELECT product_id, count(*) AS links FROM edges GROUP BY ALL) USING (product_id)
 GROUP BY ALL

@@ -1,7 +1,7 @@
 WITH holders AS (
     SELECT *, count(*) OVER (PARTITION BY product_id, is_anchor) AS receipts
-    FROM (SELECT DISTINCT receipt_id, product_id, is_anchor FROM {_lines} WHERE is_anchor OR is_addon)
-    WHERE receipt_id IS NOT NULL
+    FROM (SELECT DISTINCT receipt_id, product_id, is_anchor, is_addon FROM {_lines})
+    WHERE receipt_id IS NOT NULL AND (is_anchor OR is_addon)
 )
 SELECT a.product_id AS anchor_product_id, b.product_id AS addon_product_id,
        count(*) AS pair_receipts, a.receipts AS anchor_receipts, b.receipts AS addon_receipts,

@@ -1,5 +1,6 @@
 WITH nulls AS (
-    SELECT 'stg_transactions' AS table_name, unnest(['receipt_id', 'product_id', 'ts']) AS column_name,
+    SELECT 'stg_transactions' AS table_name,
+           unnest(['receipt_id', 'product_id', 'ts']) AS column_name,
            unnest([receipt_id IS NULL, product_id IS NULL, ts IS NULL]) AS failed
     FROM receipt_lines
     UNION ALL

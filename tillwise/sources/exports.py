@@ -42,15 +42,19 @@ def stream_export(
     """Like :func:`read_export`, as a stream of arriving files and with each one's ``file_name``."""
     reader = spark.readStream.schema(_text_schema(table))
     reader = reader.options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    origin = F.regexp_extract("_metadata.file_path", f"/{_ORIGIN_FOLDER}=([0-9A-F]+)/", 1)
-    name = F.when(origin == "", F.col("_metadata.file_name")).otherwise(F.unhex(origin).cast("string"))
     text = reader.csv(_export_glob(source_dir, table))
-    return text.select(*_typed_fields(table), name.alias("file_name"))
+    return text.select(*_typed_fields(table), _delivered_name().alias("file_name"))
 
 
 def write_export(records: DataFrame, source_dir: str, table: str) -> None:
     """Write a table's records as a new export that :func:`read_export` reads back."""
-    records.select(RECORDS[table].names).write.options(
+    # Left to itself, Spark writes large and small doubles with an exponent.
+    plain = {
+        field.name: F.call_function("format_number", F.col(field.name), F.lit("0.##########"))
+        for field in RECORDS[table]
+        if field.dataType == T.DoubleType()
+    }
+    records.withColumns(plain).select(RECORDS[table].names).write.options(
         header=True,
         escape='"',
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss",
@@ -98,6 +102,13 @@ def _export_glob(source_dir: str, table: str) -> str:
     return f"{source_dir}/{EXPORT_NAMES[table]}*"
 
 
+def _delivered_name() -> Column:
+    """The name of a row's file, or for a part of a restored file, that of the whole."""
+    origin = F.regexp_extract("_metadata.file_path", f"/{_ORIGIN_FOLDER}=([0-9A-F]+)/", 1)
+    own = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.when(origin == "", own).otherwise(F.unhex(origin).cast("string"))
+
+
 def _text_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in RECORDS[table].names])
 

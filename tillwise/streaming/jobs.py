@@ -58,12 +58,13 @@ def track_attach_status(
     which each batch recomputes just the receipts that it touches.
     """
     history = ReceiptHistory(line_stream.sparkSession, f"{folder}/receipt_lines")
-    timed = line_stream.select("receipt_id", "ts", "product_id", "qty").dropna(subset=["receipt_id", "ts"])
+    timed = line_stream.where(F.isnotnull("receipt_id") & F.isnotnull("ts"))
+    scans = timed.select("receipt_id", "ts", "product_id", "qty")
 
     def statuses(batch: DataFrame, batch_id: int) -> DataFrame:
         return attach_status(enrich_lines(history.add(batch, batch_id), products))
 
-    return upsert_stream(timed, ["receipt_id"], folder, interval, statuses)
+    return upsert_stream(scans, ["receipt_id"], folder, interval, statuses)
 
 
 def track_restaurant_conversion(
