@@ -12,7 +12,7 @@ from tillwise.ml import recommender
 from tillwise.ml.forecast import demand_forecast
 from tillwise.operators.customers import customer_reach
 from tillwise.plans.sales import Sales
-from tillwise.queries import addon_models, customers, restaurant
+from tillwise.queries import addon_models, customers, restaurant, stores
 from tillwise.queries.sql import expected_sql
 
 FIRST_DAY = dt.date(2026, 2, 3)
@@ -60,7 +60,7 @@ def test_quantiles_are_real_baskets_of_nearly_the_right_rank(spark, any_dir):
         WHERE value IS NOT NULL
         GROUP BY ALL
     """)
-    estimates = rows_of(customers.basket_value_quantiles(spark, any_dir))
+    estimates = rows_of(stores.basket_value_quantiles(spark, any_dir))
     for estimate, (*key, values) in zip(estimates, rows_of(exact.fetchall()), strict=True):
         assert estimate[:3] == (*key, len(values))
         slack = 0.005 * len(values) + 1

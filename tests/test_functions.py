@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.support import at, rows_of
+from tillwise.functions.aggregates import MAX_VOCABULARY, distinct_names
 from tillwise.functions.clock import clock_second, week_of
 from tillwise.functions.draws import Draws
 from tillwise.functions.money import mean_amount, to_cents
@@ -70,6 +71,20 @@ def test_halves_round_away_from_zero_as_in_integer_arithmetic(spark, rounded, sc
     assert grid.where(rounded("n", "d") != exact).isEmpty()
 
 
+@pytest.mark.parametrize("size", [0, 3, MAX_VOCABULARY, MAX_VOCABULARY + 1])
+def test_name_sets_are_the_same_for_any_size_of_vocabulary(spark, size):
+    names = ["É", "", "a'b", "😀", "ﬁ", *(f"name {n}" for n in range(70))]
+    vocabulary = names[:size]
+    groups = {0: [*names, *names, None], 1: names[::7], 2: [None], 3: names[-1:]}
+    pairs = [(key, name) for key, members in groups.items() for name in members]
+    rows = literal_table(spark, pairs, "key int, name string")
+    sets = rows.groupBy("key").agg(distinct_names("name", vocabulary), distinct_names("name"))
+    assert rows_of(sets) == [
+        (key, sorted(set(members) & set(vocabulary)), sorted(set(members) - {None}))
+        for key, members in groups.items()
+    ]
+
+
 def test_a_zero_divisor_gives_null(spark):
     assert_maps(spark, "int", ratio(F.lit(1), "x"), {4: 0.25, 0: None, None: None})
 

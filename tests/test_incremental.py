@@ -35,7 +35,7 @@ def stop_before_commit(table):
 
 
 def last_written(spark, table, batch_id):
-    return spark.read.parquet(f"{table.location}/data/*_changes_{batch_id}_*")
+    return spark.read.parquet(f"{table.location}/data/*_batch{batch_id}_*")
 
 
 @pytest.fixture
@@ -47,8 +47,8 @@ def line(receipt_id, ts, product_id, loaded_at=None):
     return (receipt_id, 1, at(ts), 100, product_id, 1, at(loaded_at or ts))
 
 
-def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
-    table = batched.KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+def test_keyed_table_keeps_the_newest_row_across_merges(spark, tmp_path):
+    table = batched.KeyedTable(spark, str(tmp_path), ["key"], merge_every=2)
     with pytest.raises(LookupError):
         table.read()
     expected = {}
@@ -61,6 +61,27 @@ def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
     assert len({name.split("/")[-2] for name in table.read().inputFiles()}) == 2
 
 
+def test_merging_keeps_reads_short_and_earlier_states_readable(spark, tmp_path):
+    def folders(rows):
+        return len({name.split("/")[-2] for name in rows.inputFiles()})
+
+    table = batched.AppendTable(spark, str(tmp_path), merge_every=3)
+    for number in range(9):
+        table.append(spark.range(number, number + 1, 1, 1), batch_id=100 - number)
+    with stop_before_commit(table):
+        table.append(spark.range(9, 10), batch_id=91)
+    assert (table.read().count(), folders(table.read())) == (9, 5)
+
+    table.append(spark.range(9, 10), batch_id=91)
+    assert rows_of(table.read()) == rows_of(spark.range(10)) and folders(table.read()) == 2
+    assert spark.read.parquet(f"{table.location}/data/*_batch*").count() == 10
+    assert rows_of(table.append(spark.range(50, 60), batch_id=96)) == [(4,)]
+    assert rows_of(table.read_before(96)) == rows_of(spark.range(4))
+    assert table.read_before(100) is None
+    with pytest.raises(LookupError):
+        table.read_before(7)
+
+
 def test_late_lines_flip_attached_either_way_for_their_receipt_only(spark, products, tmp_path):
     job = BasketMerge(products, str(tmp_path))
     steps = [

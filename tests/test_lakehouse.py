@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, duck, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, duck
 from tillwise.plans import bronze, refresh
 from tillwise.plans.dashboards import TAB_SEPARATED, business_dashboards, export_dashboards
 from tillwise.plans.gold import GOLD_VIEWS

@@ -14,6 +14,7 @@ from tillwise.plans import training
 from tillwise.plans.sales import Sales
 from tillwise.queries import restaurant_model, streams
 from tillwise.sources.lakehouse import open_lakehouse
+from tillwise.sources.workspace import materialize
 
 
 def best_single_feature(examples):
@@ -118,6 +119,21 @@ def test_tuning_logs_every_size_and_saves_the_best(trained, lake):
     assert (forest.getNumTrees, forest.getMaxDepth()) == (best.num_trees, best.max_depth)
 
 
+def test_a_grown_forest_scores_as_the_mean_of_all_its_trees(spark, odd_dir):
+    examples = Sales.from_folder(spark, odd_dir).restaurant_examples
+    examples = materialize(examples.where(propensity.is_scorable()), "examples")
+    grown = propensity.growing_forest_scores(examples, examples, [2, 3], depth=4, seed=1)
+
+    first = propensity.fit_forest(examples, ForestSize(2, 4), seed=1)
+    more = propensity.fit_forest(examples, ForestSize(1, 4), seed=3)
+    trees = first.stages[-1].trees + more.stages[-1].trees
+    rows = first.stages[0].transform(grown).collect()
+    assert len(rows) == 2 * examples.count()
+    for row in rows:
+        votes = [tree.predictProbability(row.features)[1] for tree in trees[: row.num_trees]]
+        assert row[SCORE] == pytest.approx(sum(votes) / row.num_trees)
+
+
 def test_tuning_ties_go_to_the_shallower_then_the_smaller_forest():
     areas = {ForestSize(30, 8): 0.7, ForestSize(50, 5): 0.7, ForestSize(40, 5): 0.7}
     assert propensity.best_size(areas | {ForestSize(10, 2): None}) == ForestSize(40, 5)

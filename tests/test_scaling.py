@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, at, physical_plan, write_folder
 from tillwise.operators.joins import lookup
-from tillwise.operators.ordering import running_totals, with_tile
+from tillwise.operators.ordering import running_totals, tile_edges, with_tile
+from tillwise.plans.sales import Sales
 from tillwise.queries import all_queries
 from tillwise.queries.sql import expected_sql
 
@@ -21,7 +22,16 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
 }
-REPORT_MODULES = ("baskets", "revenue", "cross_sell", "impulse", "restaurant", "customers")
+REPORT_MODULES = (
+    "baskets",
+    "cross_sell",
+    "customers",
+    "impulse",
+    "quality",
+    "restaurant",
+    "revenue",
+    "stores",
+)
 REPORTS = [
     name for name, query in all_queries().items() if query.__module__.endswith(REPORT_MODULES)
 ]
@@ -40,6 +50,19 @@ def test_unused_columns_of_the_receipt_summary_cost_nothing(spark, small_dir):
     assert "ReadSchema: struct<receipt_id:bigint,product_id:bigint,qty:int>" in plan
 
 
+def test_family_sets_are_gathered_without_objects(spark, small_dir):
+    assert "collect_set" not in physical_plan(all_queries()["cross_sell_matrix"](spark, small_dir))
+
+
+@pytest.mark.parametrize("name", ["receipt_rollup", "cross_sell_matrix", "basket_features"])
+def test_a_catalog_may_have_more_families_than_a_number_has_bits(spark, tmp_path, name):
+    products = [(n, f"family {n}", "SMALL" if n % 4 else "LARGE", None, 1.0) for n in range(100)]
+    lines = [(n % 7, 1, at("2026-01-05"), 1, n * n % 101, 1) for n in range(150)]
+    data_dir = write_folder(tmp_path, products=products, receipt_lines=lines)
+    assert Sales.from_folder(spark, data_dir).families is None
+    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, expected_sql(name))
+
+
 def test_lookup_spreads_a_hot_key_even_between_two_aggregations(spark, configure):
     configure(AS_IF_HUGE)
     rows = spark.range(0, 30_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
@@ -65,6 +88,7 @@ def test_lookup_spreads_a_hot_key_even_between_two_aggregations(spark, configure
         "restaurant_training_set",
         "category_rate_evaluation",
         "product_pair_lift",
+        "customer_value_segments",
     ],
 )
 def test_results_are_the_same_when_every_join_shuffles(spark, configure, odd_dir, name):
@@ -90,3 +114,16 @@ def test_tiles_equal_ntile_even_with_heavy_ties(spark, configure, count):
     order = [F.desc("score"), F.asc("id")]
     expected = rows.withColumn("tile", F.ntile(10).over(Window.orderBy(*order)))
     assert_same_rows(with_tile(rows, order, 10), expected)
+
+
+def test_equal_values_share_a_tile(spark, configure):
+    configure(AS_IF_HUGE)
+    rows = spark.range(1000).selectExpr(
+        "id", "greatest(id, 699) AS tied", "7L AS constant", "BIGINT(NULL) AS missing"
+    )
+    assert tile_edges(rows, rows.columns, tiles=4) == {
+        "id": [250, 500, 750],
+        "tied": [700, 700, 750],
+        "constant": [],
+        "missing": [],
+    }

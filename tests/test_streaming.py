@@ -113,6 +113,20 @@ def test_a_running_stream_picks_up_new_lines(feed, sales):
         live.query.stop()
 
 
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_on_disk_unless_the_session_chose_otherwise(spark, configure, feed, sales, chosen):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    if chosen:
+        configure({setting: f"org.apache.spark.sql.execution.streaming.state.{chosen}"})
+    before = spark.conf.get(setting, None)
+    feed.deliver("receipt_lines", [(1, 1, at("2026-01-05"), 101, 2, 1)])
+    live = jobs.track_hourly_revenue(feed.lines, sales.products, feed.folder)
+    assert live.result().count() == 1
+    metrics = live.query.lastProgress.stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics) == (not chosen)
+    assert spark.conf.get(setting, None) == before
+
+
 def test_checkout_scores_equal_those_of_the_complete_receipts(feed, sales, model):
     def run():
         inputs = feed.lines, sales.products, sales.members

@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same_rows, at, rows_of, write_folder
 from tillwise.operators import attach, cross_sell, impulse, metrics, restaurant, revenue
 from tillwise.operators.lines import enrich_lines
+from tillwise.operators.receipts import summarize_receipts
 from tillwise.plans.sales import Sales
 
 SATURDAY, MONDAY = dt.date(2025, 8, 2), dt.date(2025, 8, 4)
@@ -113,7 +114,8 @@ def test_trend_starts_on_the_first_day_of_its_period(sales):
 
 
 def test_impulse_families_can_be_chosen(sales):
-    rates = impulse.impulse_attach_rates(sales.lines, ["TEXTILES", "PLANTS"])
+    receipts = summarize_receipts(sales.lines, impulse_families=["TEXTILES", "PLANTS"])
+    rates = impulse.impulse_attach_rates(receipts)
     assert rows_of(rates) == [("TEXTILES", 1, 4, 25.0)]
 
 
@@ -139,7 +141,7 @@ def test_restaurant_revenue_per_basket_or_per_order(sales, once, expected):
 
 
 def test_gaps_are_rounded_before_they_are_bucketed(sales):
-    inputs = sales.receipt_lines, sales.baskets, sales.orders
+    inputs = sales.all_receipts, sales.baskets, sales.orders
     assert restaurant.checkout_to_restaurant_gap(*inputs).collect() == [
         ("0-30 min", 1, 33.3),
         ("31-60 min", 1, 33.3),

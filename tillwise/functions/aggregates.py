@@ -1,12 +1,15 @@
 """Aggregates with the null handling that the reports need."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwise.functions import ColumnOrName, column
 
+# The most names whose set fits in one number. Its lowest bit stands for any other name.
+MAX_VOCABULARY = 63
+
 
 def only(condition: ColumnOrName, value: ColumnOrName) -> Column:
     """``value`` where the condition holds, and otherwise a null that aggregates skip."""
@@ -23,7 +26,27 @@ def any_row(condition: ColumnOrName) -> Column:
     return F.coalesce(F.bool_or(condition), F.lit(False))
 
 
-def by_name(values: Mapping[str, Column]) -> Column:
+def distinct_names(name: ColumnOrName, vocabulary: Sequence[str] | None = None) -> Column:
+    """A group's distinct non-null names in code point order; with a ``vocabulary``, those in it.
+
+    ``collect_set`` keeps an object per group, which makes Spark sort the rows and leave generated
+    code. Sets from a short vocabulary are gathered as the bits of a number, which avoids both.
+    """
+    name = column(name)
+    if vocabulary is None or len(vocabulary) > MAX_VOCABULARY:
+        wanted = name if vocabulary is None else only(name.isin(*vocabulary), name)
+        return F.sort_array(F.collect_set(wanted))
+    words, none = sorted(vocabulary), F.array().cast("array<string>")
+    place = F.array_position(F.lit(words), name).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    found = (
+        F.when(F.getbit(bits, F.lit(bit)) == 1, F.lit([word])).otherwise(none)
+        for bit, word in enumerate(words, start=1)
+    )
+    return F.concat(none, *found)
+
+
+def by_name(values: Mapping[str | int, Column]) -> Column:
     """A map of several results of one pass. Exploding it gives each a row, in the same order."""
     return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
 

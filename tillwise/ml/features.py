@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import first_row
+from tillwise.functions.aggregates import distinct_names, first_row
 from tillwise.functions.clock import date_of, is_weekend
 from tillwise.functions.draws import Draws
 from tillwise.functions.money import to_amount
@@ -34,10 +34,11 @@ def category_flag(category: str) -> str:
     return f"has_{category.lower()}"
 
 
-def basket_features(lines: DataFrame) -> DataFrame:
+def basket_features(lines: DataFrame, families: Sequence[str] | None = None) -> DataFrame:
     """Per anchor receipt, its first anchor's context and the basket's size and mix.
 
-    ``item_count`` counts units, and the other counts lines. Works on streams.
+    ``item_count`` counts units, and the other counts lines. Naming the catalog's ``families`` saves
+    work. A stream must leave them out, since its state outlives any one catalog.
     """
     family = F.col("family")
     return anchor_context(
@@ -48,7 +49,7 @@ def basket_features(lines: DataFrame) -> DataFrame:
         F.count_if(family == "DECOR").alias("decor_count"),
         F.count_if(family == "KITCHENWARE").alias("kitchen_count"),
         F.count_if(family == "LAMPS").alias("lamp_count"),
-        F.size(F.collect_set(family)).cast("bigint").alias("family_diversity"),
+        F.size(distinct_names(family, families)).cast("bigint").alias("family_diversity"),
     )
 
 
@@ -81,11 +82,13 @@ def with_member(receipts: DataFrame, members: DataFrame, how: str = "inner") ->
     return lookup(receipts, members, ["loyalty_id"], how)
 
 
-def restaurant_examples(lines: DataFrame, members: DataFrame, dining_days: DataFrame) -> DataFrame:
-    """The restaurant model's features, the card, and whether that card ate on the anchor's date."""
-    receipts = lookup(with_member(basket_features(lines), members), dining_days, CUSTOMER_DAY)
+def restaurant_examples(
+    features: DataFrame, members: DataFrame, dining_days: DataFrame
+) -> DataFrame:
+    """:func:`basket_features` with the member's, and whether the card ate on the anchor's date."""
+    receipts = lookup(with_member(features, members), dining_days, CUSTOMER_DAY)
     visited = F.isnotnull("order_rows").cast("int").alias(VISITED)
-    return receipts.select("receipt_id", "loyalty_id", *RESTAURANT_FEATURES, visited)
+    return receipts.select("receipt_id", *CUSTOMER_DAY, *RESTAURANT_FEATURES, visited)
 
 
 def addon_labels(

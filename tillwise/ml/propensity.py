@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
+from itertools import pairwise, product
 from operator import and_
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.aggregates import by_name
 from tillwise.functions.draws import Draws
 from tillwise.ml.evaluation import evaluate, tally_scores
 from tillwise.ml.features import RESTAURANT_FEATURES, VISITED
@@ -24,7 +25,8 @@ from tillwise.sources.literals import literal_table
 MODEL_NAME = "Restaurant Propensity"
 SCORE = "propensity_score"
 
-_ROWS_PER_TASK = 1_000_000
+# Every row walks every tree on every level, so training needs far smaller tasks than a scan.
+_ROWS_PER_TASK = 100_000
 _MIN_TASKS = 4
 
 
@@ -61,7 +63,11 @@ def fit_forest(
         inputCols=list(RESTAURANT_FEATURES), outputCol="features", handleInvalid="keep"
     )
     forest = RandomForestClassifier(
-        labelCol=VISITED, numTrees=size.num_trees, maxDepth=size.max_depth, seed=seed
+        labelCol=VISITED,
+        numTrees=size.num_trees,
+        maxDepth=size.max_depth,
+        featureSubsetStrategy="sqrt",
+        seed=seed,
     )
     # Declaring both classes spares a pass, and gives a chance of 0 if training sees no visit.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -106,21 +112,41 @@ def cross_validate(
 ) -> dict[ForestSize, float | None]:
     """Each size's mean ROC area over the folds, of a forest trained on the other folds.
 
-    The forests train side by side, and all their held-out scores are evaluated in one job.
+    Depths and folds train side by side, and all their held-out scores are evaluated in one job.
     """
     fold = Draws(seed, ("receipt_id",)).integer("fold", 0, folds)
 
-    def held_out_tallies(trial: tuple[ForestSize, int]) -> DataFrame:
-        size, number = trial
-        model = fit_forest(examples.where(fold != number), size, seed)
-        scores = score_receipts(model, examples.where(fold == number))
-        tallies = tally_scores(scores, SCORE, VISITED)
-        return tallies.withColumns({"size": F.lit(sizes.index(size)), "fold": F.lit(number)})
-
-    trials = run_concurrently(examples.sparkSession, held_out_tallies, product(sizes, range(folds)))
-    measures = evaluate(reduce(DataFrame.unionByName, trials), by=["size", "fold"])
-    means = dict(measures.groupBy("size").agg(F.avg("auc")).collect())
-    return {size: means.get(place) for place, size in enumerate(sizes)}
+    def held_out_tallies(trial: tuple[int, int]) -> DataFrame:
+        depth, number = trial
+        counts = sorted({size.num_trees for size in sizes if size.max_depth == depth})
+        training, held_out = examples.where(fold != number), examples.where(fold == number)
+        scores = growing_forest_scores(training, held_out, counts, depth, seed)
+        tallies = tally_scores(scores, SCORE, VISITED, by=["num_trees"])
+        return tallies.withColumns({"max_depth": F.lit(depth), "fold": F.lit(number)})
+
+    trials = product({size.max_depth for size in sizes}, range(folds))
+    tallies = run_concurrently(examples.sparkSession, held_out_tallies, trials)
+    measures = evaluate(reduce(DataFrame.unionByName, tallies), by=[*ForestSize._fields, "fold"])
+    means = measures.groupBy(*ForestSize._fields).agg(F.avg("auc")).collect()
+    return dict.fromkeys(sizes) | {ForestSize(*size): auc for *size, auc in means}
+
+
+def growing_forest_scores(
+    training: DataFrame, receipts: DataFrame, counts: Sequence[int], depth: int, seed: int = SEED
+) -> DataFrame:
+    """The receipts once for each of the rising tree ``counts``, with ``num_trees`` and a score.
+
+    Trees are independent and a forest's score is their mean. Each forest is therefore the one
+    before it with some more trees, and no tree is grown or asked twice.
+    """
+    votes, scores = F.lit(0.0), {}
+    for grown, count in pairwise([0, *counts]):
+        more = fit_forest(training, ForestSize(count - grown, depth), seed + grown)
+        receipts = score_receipts(more, receipts).withColumnRenamed(SCORE, f"trees_to_{count}")
+        votes += F.col(f"trees_to_{count}") * (count - grown)
+        scores[count] = votes / count
+    per_count = receipts.select("*", F.explode(by_name(scores)).alias("num_trees", SCORE))
+    return per_count.drop(*(f"trees_to_{count}" for count in counts))
 
 
 def best_size(aucs: dict[ForestSize, float | None]) -> ForestSize:

@@ -1,5 +1,6 @@
 """The run log, a gold table with one row per trained model, and the saved models it points to."""
 
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -18,6 +19,9 @@ _COLUMNS = """
     model_path string
 """
 
+# Appends to one table share its staging folder, so models that train side by side take turns.
+_LOG_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -49,7 +53,8 @@ def log_runs(lake: Lakehouse, runs: Sequence[Run]) -> None:
         for run in runs
     ]
     entries = literal_table(lake.spark, rows, _COLUMNS).coalesce(1)
-    lake.gold.append(RUN_LOG, entries.withColumn("logged_at", F.current_timestamp()))
+    with _LOG_LOCK:
+        lake.gold.append(RUN_LOG, entries.withColumn("logged_at", F.current_timestamp()))
 
 
 def latest_runs(log: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ Parameter names say what a frame is:
     one row per receipt (:func:`.receipts.summarize_receipts`)
 ``baskets``
     the distinct receipt, store, date and card of anchor lines (:func:`.attach.anchor_baskets`)
+``anchors``
+    anchor purchases at either grain: ``baskets``, or lines (:func:`.lines.anchor_lines`)
 ``dining_days``
     one row per card and date with restaurant orders (:func:`.restaurant.dining_days`)
 """

@@ -4,12 +4,16 @@ A receipt's window opens at its earliest anchor line and closes ``minutes`` late
 included and times cut to the second.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import only
-from tillwise.functions.clock import clock_second, date_of
+from tillwise.functions.aggregates import by_name, only
+from tillwise.functions.clock import clock_second
+from tillwise.functions.ratios import ratio
 from tillwise.operators.joins import lookup
+from tillwise.operators.receipts import receipt_anchor_families
 from tillwise.operators.views import evaluate_view
 from tillwise.rules import ATTACH_MINUTES
 
@@ -80,6 +84,30 @@ def attach_status(lines: DataFrame, minutes: int = ATTACH_MINUTES) -> DataFrame:
     )
 
 
+def attach_rate_by_window(
+    lines: DataFrame, windows: Sequence[int] = (0, 5, 15, 30, 60, 120, 240)
+) -> DataFrame:
+    """Each anchor family's attach rate under several window lengths, given in minutes.
+
+    A receipt counts once per family. Its soonest add-on settles all the windows at once.
+    """
+    soonest = (
+        addons_in_window(lines, max(windows))
+        .groupBy("receipt_id")
+        .agg(F.min("after_anchor_min").alias("delay"))
+    )
+    attached = by_name({minutes: F.count_if(F.col("delay") <= minutes) for minutes in windows})
+    per_window = F.explode("attached").alias("window_minutes", "attached_receipts")
+    return (
+        receipt_anchor_families(lines)
+        .join(soonest, "receipt_id", "left")
+        .groupBy("anchor_family")
+        .agg(attached.alias("attached"), F.count("*").alias("anchor_receipts"))
+        .select("anchor_family", per_window, "anchor_receipts")
+        .withColumn("attach_rate", ratio("attached_receipts", "anchor_receipts"))
+    )
+
+
 def cross_receipt_attach(lines: DataFrame, minutes: int = ATTACH_MINUTES) -> DataFrame:
     """Attachment by customer: add-ons that the same card paid for on other receipts count too.
 
@@ -95,13 +123,16 @@ def cross_receipt_attach(lines: DataFrame, minutes: int = ATTACH_MINUTES) -> Dat
         .agg(F.count_if("is_addon").alias("addons"), F.min(only("is_anchor", "ts")).alias("anchor"))
     )
 
-    opens = F.min("anchor").over(Window.partitionBy("receipt_id", "loyalty_id"))
-    delay = F.col("second") - clock_second("anchor_ts")
+    # Each date of a receipt is worked out by itself, and then the earliest is kept.
+    receipt_day = ["receipt_id", "loyalty_id", "date"]
     own = (
-        ticks.withColumn("anchor_ts", opens)
-        .where(delay.between(0, span) & (F.col("date") == date_of("anchor_ts")))
-        .groupBy("receipt_id", "loyalty_id", "anchor_ts")
-        .agg(F.sum("addons").alias("own"), F.min("second").alias("second"))
+        ticks.withColumn("opens", F.min("anchor").over(Window.partitionBy(receipt_day)))
+        .where((F.col("second") - clock_second("opens")).between(0, span))
+        .groupBy(*receipt_day, "opens")
+        .agg(F.sum("addons").alias("own"))
+        .groupBy("receipt_id", "loyalty_id")
+        .agg(F.min("opens").alias("anchor_ts"), F.min_by("own", "opens").alias("own"))
+        .withColumn("second", clock_second("anchor_ts"))
     )
 
     day = Window.partitionBy("loyalty_id", "date").orderBy("second")

@@ -1,14 +1,27 @@
 """Cross-selling seen per customer. Cards are always aggregated before they are joined."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import any_row, only, total
+from tillwise.functions.aggregates import any_row, distinct_names, only, total
 from tillwise.functions.clock import week_of
-from tillwise.functions.money import to_amount, to_cents
+from tillwise.functions.money import mean_amount, to_amount, to_cents
 from tillwise.functions.ratios import ratio
+from tillwise.operators.ordering import tile_edges
 from tillwise.operators.receipts import revenue_by_role
 from tillwise.operators.restaurant import restaurant_day
+from tillwise.sources.workspace import materialize
+
+# A member falls in the first segment whose condition their scores from 1 to 5 meet.
+VALUE_SEGMENTS = {
+    "Champion": "recency_score >= 4 AND frequency_score >= 4 AND revenue_score >= 4",
+    "At Risk": "recency_score <= 2 AND revenue_score >= 4",
+    "Lapsed": "recency_score <= 2",
+    "Promising": "recency_score >= 4 AND frequency_score <= 2",
+    "Regular": "true",
+}
 
 
 def customer_profile(lines: DataFrame, members: DataFrame, orders: DataFrame) -> DataFrame:
@@ -87,6 +100,92 @@ def follow_up_addons(lines: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def value_segments(profiles: DataFrame) -> DataFrame:
+    """Score each shopper of :func:`customer_profile` by recency, frequency and revenue.
+
+    A score is the member's exact fifth among all who shop, 5 being the best. Equal figures get
+    equal scores.
+    """
+    figures = {
+        "recency": F.unix_date("last_purchase_date"),
+        "frequency": F.col("receipts"),
+        "revenue": to_cents("anchor_revenue") + to_cents("addon_revenue"),
+    }
+    kept = ["loyalty_id", "last_purchase_date", "receipts"]
+    shoppers = profiles.where(F.isnotnull("last_purchase_date")).withColumns(figures)
+    shoppers = materialize(shoppers.select(*kept, *figures), "shoppers")
+    edges = tile_edges(shoppers, list(figures), tiles=5)
+
+    def score(name: str) -> Column:
+        reached = ((F.col(name) >= edge).cast("int") for edge in edges[name])
+        return sum(reached, F.lit(1)).alias(f"{name}_score")
+
+    scored = shoppers.select(*kept, to_amount("revenue").alias("revenue"), *map(score, figures))
+    segments = (F.when(F.expr(condition), name) for name, condition in VALUE_SEGMENTS.items())
+    return scored.withColumn("segment", F.coalesce(*segments))
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Follow the customers who bought their first anchor in the same week through later weeks.
+
+    A row says how many of them shopped in that week, and the add-on revenue per cohort member up
+    to its end. Weeks in which none of them shopped have no row.
+    """
+    joined = F.min(only("anchor", "week")).over(Window.partitionBy("loyalty_id"))
+    age = (F.datediff("week", "cohort_week") / 7).cast("int")
+    weeks = (
+        lines.where(F.isnotnull("loyalty_id") & F.isnotnull("ts"))
+        .groupBy("loyalty_id", week_of("date").alias("week"))
+        .agg(any_row("is_anchor").alias("anchor"), *revenue_by_role())
+        .withColumn("cohort_week", joined)
+        .where(age >= 0)
+        .groupBy("cohort_week", age.alias("weeks_later"))
+        .agg(F.count("*").alias("active_customers"), F.sum("addon_cents").alias("cents"))
+    )
+    so_far = Window.partitionBy("cohort_week").orderBy("weeks_later")
+    size = F.first("active_customers").over(so_far)
+    return weeks.select(
+        "cohort_week",
+        "weeks_later",
+        size.alias("cohort_customers"),
+        "active_customers",
+        ratio("active_customers", size).alias("retention_rate"),
+        mean_amount(F.sum("cents").over(so_far), size).alias("addon_revenue_per_customer"),
+    )
+
+
+def next_visit_families(lines: DataFrame, families: Sequence[str] | None = None) -> DataFrame:
+    """What customers buy on their next shopping day after one with an anchor family.
+
+    ``return_visits`` counts those next days, and ``visits`` the ones that hold ``next_family``.
+    Naming the catalog's ``families`` saves work.
+    """
+    days = (
+        lines.where(F.isnotnull("loyalty_id") & F.isnotnull("ts"))
+        .groupBy("loyalty_id", "date")
+        .agg(
+            distinct_names(only("is_anchor", "family"), families).alias("anchors"),
+            distinct_names("family", families).alias("bought"),
+        )
+    )
+    history = Window.partitionBy("loyalty_id").orderBy("date")
+    previous = {
+        "anchors": F.lag("anchors").over(history),
+        "days": F.datediff("date", F.lag("date").over(history)),
+    }
+    # The null added to each visit's families counts the visit itself.
+    counts = (
+        days.withColumns(previous)
+        .withColumn("anchor_family", F.explode("anchors"))
+        .withColumn("next_family", F.explode(F.array_append("bought", None)))
+        .groupBy("anchor_family", "next_family")
+        .agg(F.count("*").alias("visits"), F.avg("days").alias("avg_days_later"))
+    )
+    returns = F.max("visits").over(Window.partitionBy("anchor_family"))
+    shares = counts.withColumns({"return_visits": returns, "share": ratio("visits", returns)})
+    return shares.where(F.isnotnull("next_family"))
+
+
 def customer_reach(lines: DataFrame, precision: int = 15) -> DataFrame:
     """Estimated distinct anchor customers per family and week, and with a null week, overall.
 

@@ -2,27 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import any_row, by_name, only, total
+from tillwise.functions.aggregates import any_row, only, total
 from tillwise.functions.ratios import percent, report_total, rounded_ratio
 from tillwise.rules import IMPULSE_FAMILIES
 
 
-def impulse_attach_rates(lines: DataFrame, families: Sequence[str] = IMPULSE_FAMILIES) -> DataFrame:
+def impulse_attach_rates(receipts: DataFrame) -> DataFrame:
     """The share of anchor receipts that hold each impulse family.
 
     The anchor lines without a receipt count as one receipt that holds nothing.
     """
-    anchors = _holdings(lines, families).where("has_anchor").withColumn("anchors", F.lit(1))
-    rates = _rates(anchors, families).orderBy(F.desc("impulse_receipts"), "family")
+    anchors = receipts.where("has_anchor").select(
+        only(F.isnotnull("receipt_id"), "impulse_families").alias("impulse_families"),
+        F.lit(1).alias("anchors"),
+    )
+    rates = _rates(anchors).orderBy(F.desc("impulse_receipts"), "family")
     return rates.toDF(
         "impulse_category", "receipts_with_impulse", "total_anchor_receipts", "attach_rate_pct"
     )
 
 
-def impulse_by_hour(lines: DataFrame, families: Sequence[str] = IMPULSE_FAMILIES) -> DataFrame:
+def impulse_by_hour(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """Impulse attach rates by the hour of the anchor purchase.
 
     The numerator counts receipts. The denominator counts each distinct anchor time of a receipt.
@@ -32,9 +35,8 @@ def impulse_by_hour(lines: DataFrame, families: Sequence[str] = IMPULSE_FAMILIES
         .groupBy("receipt_id", F.hour("ts").alias("hour_of_day"))
         .agg(F.count_distinct("ts").alias("anchors"))
     )
-    holdings = _holdings(lines.where(F.col("family").isin(*families)), families)
-    rates = _rates(anchor_hours.join(holdings, "receipt_id", "left"), families, "hour_of_day")
-    return rates.orderBy("hour_of_day", "family")
+    held = anchor_hours.join(receipts, "receipt_id", "left")
+    return _rates(held, "hour_of_day").orderBy("hour_of_day", "family")
 
 
 def impulse_items_per_basket(
@@ -95,21 +97,14 @@ def top_impulse_items(
     return items.orderBy(F.desc_nulls_last("total_qty_sold"), *ties).limit(k)
 
 
-def _holdings(lines: DataFrame, families: Sequence[str]) -> DataFrame:
-    """Per receipt, ``has_anchor`` and the array ``holds`` with a flag for each of ``families``."""
-    holds = [any_row(F.col("family") == name) & F.isnotnull("receipt_id") for name in families]
-    return lines.groupBy("receipt_id").agg(
-        any_row("is_anchor").alias("has_anchor"), F.array(*holds).alias("holds")
-    )
-
-
-def _rates(holdings: DataFrame, families: Sequence[str], *keys: str) -> DataFrame:
+def _rates(held: DataFrame, *keys: str) -> DataFrame:
     """Per key and family, the rows that hold the family as a percentage of all ``anchors``."""
-    holders = {name: F.count_if(F.col("holds")[place]) for place, name in enumerate(families)}
     return (
-        holdings.groupBy(*keys)
-        .agg(by_name(holders).alias("holders"), F.sum("anchors").alias("anchor_count"))
-        .select(*keys, F.explode("holders").alias("family", "impulse_receipts"), "anchor_count")
-        .where(F.col("impulse_receipts") > 0)
+        held.groupBy(*keys, "impulse_families")
+        .agg(F.count("*").alias("rows"), F.sum("anchors").alias("anchors"))
+        .withColumn("anchor_count", F.sum("anchors").over(Window.partitionBy(*keys)))
+        .withColumn("family", F.explode("impulse_families"))
+        .groupBy(*keys, "family")
+        .agg(F.sum("rows").alias("impulse_receipts"), F.max("anchor_count").alias("anchor_count"))
         .withColumn("attach_rate_pct", percent("impulse_receipts", "anchor_count"))
     )

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import any_row
+from tillwise.functions.aggregates import MAX_VOCABULARY, any_row
 from tillwise.functions.clock import clock_second, date_of
 from tillwise.functions.money import to_cents
 from tillwise.rules import ADDON_CLASS, ANCHOR_CLASS
 from tillwise.sources.schemas import RECORDS
 
 # Columns that enrich_lines adds for other operators, and that are of no use to a reader.
-WORKING_COLUMNS = ("second", "revenue_cents", "margin_cents")
+WORKING_COLUMNS = ("is_known", "second", "revenue_cents", "margin_cents")
 
 
 def product_dimension(products: DataFrame) -> DataFrame:
@@ -18,6 +18,12 @@ def product_dimension(products: DataFrame) -> DataFrame:
     return products.select(RECORDS["products"].names)
 
 
+def catalog_families(products: DataFrame) -> list[str] | None:
+    """The catalog's family names, or None if they are too many to serve as a vocabulary."""
+    found = products.select("family").dropna().distinct().limit(MAX_VOCABULARY + 1).collect()
+    return [row.family for row in found] if len(found) <= MAX_VOCABULARY else None
+
+
 def product_roles(
     products: DataFrame, anchor_class: str = ANCHOR_CLASS, addon_class: str = ADDON_CLASS
 ) -> DataFrame:
@@ -41,10 +47,16 @@ def enrich_lines(
     Lines of unknown products are dropped unless ``keep_unknown`` is set. The join carries no hint:
     Spark broadcasts the catalog while its size allows, and shuffles otherwise. Works on streams.
     """
-    joined = receipt_lines.join(
-        product_dimension(products), "product_id", "left" if keep_unknown else "inner"
+    catalog = product_dimension(products).withColumns(
+        {
+            "is_anchor": F.col("size_class") == anchor_class,
+            "is_addon": F.col("size_class") == addon_class,
+            "is_known": F.lit(True),
+            "price_cents": to_cents("price"),
+            "unit_margin_cents": to_cents("margin"),
+        }
     )
-    return joined.select(
+    return receipt_lines.join(catalog, "product_id", "left" if keep_unknown else "inner").select(
         *receipt_lines.columns,
         "family",
         "size_class",
@@ -52,9 +64,17 @@ def enrich_lines(
         "price",
         "margin",
         date_of("ts").alias("date"),
-        (F.col("size_class") == anchor_class).alias("is_anchor"),
-        (F.col("size_class") == addon_class).alias("is_addon"),
+        "is_anchor",
+        "is_addon",
+        "is_known",
         clock_second("ts").alias("second"),
-        (to_cents("price") * F.col("qty")).alias("revenue_cents"),
-        (to_cents("margin") * F.col("qty")).alias("margin_cents"),
+        (F.col("price_cents") * F.col("qty")).alias("revenue_cents"),
+        (F.col("unit_margin_cents") * F.col("qty")).alias("margin_cents"),
+    )
+
+
+def anchor_lines(lines: DataFrame) -> DataFrame:
+    """Who bought which anchor family, where and when: a small part of the lines, worth storing."""
+    return lines.where("is_anchor").select(
+        "receipt_id", "store_id", "loyalty_id", "ts", "date", "family", "is_anchor"
     )

@@ -36,9 +36,9 @@ def addon_lift(lines: DataFrame) -> DataFrame:
     return evaluate_view("addon_lift", lines=lines, baseline=addon_baseline(lines))
 
 
-def restaurant_conversion(baskets: DataFrame, restaurant_day: DataFrame) -> DataFrame:
+def restaurant_conversion(anchors: DataFrame, restaurant_day: DataFrame) -> DataFrame:
     """Per date, the anchor customers, those of them who ate that day, and what they spent.
 
     A day's baskets without a card count as one customer, who never converts.
     """
-    return evaluate_view("restaurant_conv", baskets=baskets, restaurant_day=restaurant_day)
+    return evaluate_view("restaurant_conv", anchors=anchors, restaurant_day=restaurant_day)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import ColumnOrName
+from tillwise.functions.aggregates import only
 from tillwise.sources.workspace import materialize
 
 
@@ -55,3 +56,20 @@ def with_tile(rows: DataFrame, order: Sequence[ColumnOrName], tiles: int) -> Dat
     """
     ranked = with_rank(rows, order)
     return ranked.withColumn("tile", F.expr(tile).cast("int")).drop("rank", "ranked")
+
+
+def tile_edges(rows: DataFrame, columns: Sequence[str], tiles: int) -> dict[str, list]:
+    """For each of some numeric columns, the least value of every tile but the first.
+
+    A value's tile follows from the share of the rows strictly below it, so equal values share a
+    tile. Tiles that this leaves empty repeat the next edge, or have none.
+    """
+    counts = rows.unpivot([], list(columns), "name", "value").dropna().groupBy("name", "value")
+    ranked = running_totals(counts.count(), ["value"], ["count"], by=["name"])
+    below = F.col("running_count") - F.col("count")
+    edges = [
+        F.min(only(below * tiles >= F.col("total_count") * tile, "value"))
+        for tile in range(1, tiles)
+    ]
+    found = ranked.groupBy("name").agg(F.array_compact(F.array(*edges))).collect()
+    return {name: [] for name in columns} | dict(found)

@@ -5,11 +5,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import by_name, only, total
 from tillwise.functions.clock import date_of
+from tillwise.functions.money import to_amount
 
 
 class Check(NamedTuple):
@@ -80,6 +81,33 @@ def integrity_audit(
     )
 
 
+def resent_receipts(lines: DataFrame) -> DataFrame:
+    """The loads that delivered exactly the lines of a receipt that an earlier load had delivered.
+
+    Identical lines are legal, so only a whole delivery can be told to be a repeat. Deliveries are
+    compared by 64 bits of summed line hashes, which ignore order and are added up before the
+    shuffle. ``lines`` needs ``loaded_at``, and should keep unknown products.
+    """
+    fields = ["store_id", "ts", "loyalty_id", "product_id", "qty"]
+    content = [*fields, *map(F.isnull, fields)]
+    checksums = F.sum(F.hash(*content)), F.sum(F.shiftright(F.xxhash64(*content), 32))
+    deliveries = (
+        lines.where(F.isnotnull("receipt_id"))
+        .groupBy("receipt_id", "loaded_at")
+        .agg(
+            F.struct(*checksums).alias("checksum"),
+            F.count("*").alias("repeated_lines"),
+            to_amount(total("revenue_cents")).alias("repeated_revenue"),
+        )
+    )
+    copies = Window.partitionBy("receipt_id", "repeated_lines", "checksum")
+    return (
+        deliveries.withColumn("first_loaded_at", F.min("loaded_at").over(copies))
+        .where(F.col("loaded_at") > F.col("first_loaded_at"))
+        .select("receipt_id", "loaded_at", "first_loaded_at", "repeated_lines", "repeated_revenue")
+    )
+
+
 def dataset_summary(receipt_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row with the exact numbers of receipts, lines, restaurant orders and order rows."""
     dining = F.struct(

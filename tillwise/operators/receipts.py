@@ -1,11 +1,12 @@
 """One row per receipt: the summary from which most reports are a small further step."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import any_row, only, total
+from tillwise.functions.aggregates import any_row, distinct_names, only, total
 from tillwise.functions.money import to_amount
 from tillwise.rules import IMPULSE_FAMILIES
 
@@ -19,29 +20,36 @@ def revenue_by_role() -> list[Column]:
 
 
 def summarize_receipts(
-    lines: DataFrame, impulse_families: Sequence[str] = IMPULSE_FAMILIES
+    lines: DataFrame,
+    families: Sequence[str] | None = None,
+    impulse_families: Sequence[str] = IMPULSE_FAMILIES,
 ) -> DataFrame:
     """Reduce lines to one row per receipt_id. The lines without one share a row.
 
+    Lines of unknown products count only towards ``first_scan_ts``. Naming the catalog's
+    ``families`` changes no result, and makes the family sets cheaper.
+
     Every column is combined before the shuffle and the sets cannot outgrow the catalog, so a
     receipt of any length costs one short row per task. Columns that a caller does not use are
     pruned by the optimizer and never computed.
     """
+    known = partial(only, "is_known")
     return lines.groupBy("receipt_id").agg(
-        F.min("store_id").alias("store_id"),
-        F.min("loyalty_id").alias("loyalty_id"),
-        F.min("ts").alias("checkout_ts"),
+        F.min(known("store_id")).alias("store_id"),
+        F.min(known("loyalty_id")).alias("loyalty_id"),
+        F.min("ts").alias("first_scan_ts"),
+        F.min(known("ts")).alias("checkout_ts"),
         F.min(only("is_anchor", "ts")).alias("anchor_ts"),
         any_row("is_anchor").alias("has_anchor"),
-        any_row(F.col("family").isin(*impulse_families)).alias("has_impulse"),
-        F.count("*").alias("line_count"),
-        F.size(F.collect_set("product_id")).cast("bigint").alias("distinct_products"),
-        F.sum("qty").alias("units"),
+        F.count("is_known").alias("line_count"),
+        F.size(F.collect_set(known("product_id"))).cast("bigint").alias("distinct_products"),
+        F.sum(known("qty")).alias("units"),
         F.sum("revenue_cents").alias("value_cents"),
         *revenue_by_role(),
-        F.collect_set("family").alias("families"),
-        F.collect_set(only("is_anchor", "family")).alias("anchor_families"),
-        F.collect_set(only("is_addon", "family")).alias("addon_families"),
+        distinct_names("family", families).alias("families"),
+        distinct_names(only("is_anchor", "family"), families).alias("anchor_families"),
+        distinct_names(only("is_addon", "family"), families).alias("addon_families"),
+        distinct_names("family", impulse_families).alias("impulse_families"),
     )
 
 
@@ -59,7 +67,7 @@ def receipt_rollup(receipts: DataFrame) -> DataFrame:
         to_amount("anchor_cents").alias("anchor_revenue"),
         to_amount("addon_cents").alias("addon_revenue"),
         F.size("families").cast("bigint").alias("family_count"),
-        F.array_join(F.sort_array("families"), ";").alias("families"),
+        F.array_join("families", ";").alias("families"),
     )
 
 

@@ -41,9 +41,9 @@ def dining_days(orders: DataFrame) -> DataFrame:
     )
 
 
-def shopping_days(baskets: DataFrame) -> DataFrame:
-    """Per customer-day with an anchor purchase, the number of ``baskets``."""
-    return baskets.where(_IS_CUSTOMER_DAY).groupBy(CUSTOMER_DAY).agg(F.count("*").alias("baskets"))
+def shopping_days(anchors: DataFrame) -> DataFrame:
+    """Per customer-day with an anchor purchase, its number of rows in ``anchors``."""
+    return anchors.where(_IS_CUSTOMER_DAY).groupBy(CUSTOMER_DAY).agg(F.count("*").alias("anchors"))
 
 
 def customer_day_conversion(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -68,11 +68,11 @@ def customer_day_conversion(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return days.where("shopped").drop("shopped").withColumn("converted", converted)
 
 
-def overall_conversion(baskets: DataFrame, dining_days: DataFrame) -> DataFrame:
+def overall_conversion(anchors: DataFrame, dining_days: DataFrame) -> DataFrame:
     """One row: the share of all anchor customer-days that include a restaurant order."""
     shopped, ate = F.count("*"), F.count("order_rows")
     return (
-        shopping_days(baskets)
+        shopping_days(anchors)
         .join(dining_days, CUSTOMER_DAY, "left")
         .agg(
             shopped.alias("anchor_customer_days"),
@@ -133,7 +133,7 @@ def anchor_restaurant_revenue(
     """
     credited = lookup(restaurant_day(orders), shopping_days(baskets), CUSTOMER_DAY, "inner")
     # The guest card's baskets times its orders can outgrow a 64-bit sum.
-    times = (F.lit(1) if once_per_order else F.col("baskets")).cast("decimal(18,0)")
+    times = (F.lit(1) if once_per_order else F.col("anchors")).cast("decimal(18,0)")
     cents = to_cents("basket_value")
     revenue, credits = F.sum(cents * times), F.sum(only(cents.isNotNull(), times))
     return credited.agg(
@@ -143,13 +143,13 @@ def anchor_restaurant_revenue(
     )
 
 
-def spend_by_customer_type(baskets: DataFrame, orders: DataFrame) -> DataFrame:
+def spend_by_customer_type(anchors: DataFrame, orders: DataFrame) -> DataFrame:
     """Restaurant spend of customers who bought an anchor on any day, against everyone else's."""
     cents = to_cents("basket_value")
     diners = orders.groupBy("loyalty_id").agg(
         F.count("*").alias("rows"), F.count(cents).alias("priced"), F.sum(cents).alias("cents")
     )
-    shoppers = baskets.select("loyalty_id").distinct().withColumn("shopped", F.lit(True))
+    shoppers = anchors.select("loyalty_id").distinct().withColumn("shopped", F.lit(True))
     customer_type = F.when(F.col("shopped"), "Anchor Customer").otherwise("Non-Anchor")
     return (
         diners.join(shoppers, "loyalty_id", "left")
@@ -173,20 +173,22 @@ def restaurant_by_hour(orders: DataFrame) -> DataFrame:
 
 
 def checkout_to_restaurant_gap(
-    receipt_lines: DataFrame,
+    receipts: DataFrame,
     baskets: DataFrame,
     orders: DataFrame,
     edges: Sequence[int] = (30, 60, 120, 180),
 ) -> DataFrame:
     """How long after an anchor checkout the customer's orders of that day come.
 
+    Checkout is a receipt's first scan, so summarise lines that keep unknown products.
+
     Every combination of an anchor receipt and an order row of a customer-day counts, in the bucket
     of its gap rounded to whole minutes. The combinations are counted, not built: a customer-day
     becomes a timeline of at most one row per second, and each checkout reads off the running
     number of orders at every bucket's last second.
     """
     visits = baskets.select("receipt_id", *CUSTOMER_DAY).where(_IS_CUSTOMER_DAY).distinct()
-    first_scans = receipt_lines.groupBy("receipt_id").agg(F.min("ts").alias("ts"))
+    first_scans = receipts.select("receipt_id", F.col("first_scan_ts").alias("ts"))
     checkouts = lookup(visits, first_scans, ["receipt_id"], "inner")
     meals = orders.withColumn("date", date_of("ts")).where(_IS_CUSTOMER_DAY)
     checkout = F.col("checkout")
@@ -248,16 +250,16 @@ def attribute_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def menu_mix(baskets: DataFrame, orders: DataFrame) -> DataFrame:
+def menu_mix(anchors: DataFrame, orders: DataFrame) -> DataFrame:
     """Servings of each dish for same-day anchor shoppers and for other diners."""
     dated = orders.withColumn("date", date_of("ts"))
     servings = (
-        lookup(dated, shopping_days(baskets), CUSTOMER_DAY)
+        lookup(dated, shopping_days(anchors), CUSTOMER_DAY)
         .withColumn("piece", F.explode(F.split("menu_items", ";")))
         .where(F.trim("piece") != "")
     )
     dishes = servings.groupBy(
-        F.isnotnull("baskets").alias("anchor_shopper"), F.lower(F.trim("piece")).alias("dish")
+        F.isnotnull("anchors").alias("anchor_shopper"), F.lower(F.trim("piece")).alias("dish")
     ).agg(F.count("*").alias("servings"), F.count_distinct("order_id").alias("orders"))
     all_servings = F.sum("servings").over(Window.partitionBy("anchor_shopper"))
     return dishes.withColumn("serving_share", ratio("servings", all_servings))

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import any_row
+from tillwise.functions.aggregates import any_row, by_name
 from tillwise.functions.clock import date_of, week_of
 from tillwise.functions.money import to_amount
 from tillwise.functions.ratios import ratio
 from tillwise.operators.joins import lookup
 from tillwise.operators.receipts import basket_type
 from tillwise.operators.restaurant import CUSTOMER_DAY
+from tillwise.rules import ADDON_CATEGORIES
 
 
 def store_scorecard(receipts: DataFrame, attached: DataFrame, dining_days: DataFrame) -> DataFrame:
@@ -38,13 +39,77 @@ def store_scorecard(receipts: DataFrame, attached: DataFrame, dining_days: DataF
             F.count("*").alias("receipts"),
             F.count_if("has_anchor").alias("anchor_receipts"),
             anchor_share(F.col("attached")).alias("attach_rate"),
-            anchor_share(F.col("has_impulse")).alias("impulse_rate"),
+            anchor_share(F.size("impulse_families") > 0).alias("impulse_rate"),
             anchor_share(F.isnotnull("order_rows")).alias("restaurant_rate"),
             ratio(addon_cents, F.sum("anchor_cents") + addon_cents).alias("addon_revenue_share"),
         )
     )
 
 
+def attach_rate_alerts(
+    receipts: DataFrame, attached: DataFrame, baseline_days: int = 28, limit: float = 3.0
+) -> DataFrame:
+    """A control chart: each store's daily attach rate against its ``baseline_days`` before.
+
+    ``z_score`` is that of the usual test for two proportions, so a quiet store needs a larger
+    swing than a busy one. ``alert`` is "drop" or "surge" from ``limit`` on, and otherwise null.
+    """
+    days = (
+        receipts.dropna(subset=["receipt_id", "store_id", "anchor_ts"])
+        .join(attached.withColumn("attached", F.lit(True)), "receipt_id", "left")
+        .groupBy("store_id", date_of("anchor_ts").alias("date"))
+        .agg(F.count("*").alias("anchor_receipts"), F.count("attached").alias("hits"))
+    )
+    store = Window.partitionBy("store_id").orderBy(F.unix_date("date"))
+    before = store.rangeBetween(-baseline_days, -1)
+    size, hits = F.col("anchor_receipts"), F.col("hits")
+    base_size, base_hits = F.sum(size).over(before), F.sum(hits).over(before)
+    rate, base_rate = ratio(hits, size), ratio(base_hits, base_size)
+    pooled = ratio(hits + base_hits, size + base_size)
+    spread = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / base_size))
+    chart = days.select(
+        "store_id",
+        "date",
+        size,
+        rate.alias("attach_rate"),
+        F.zeroifnull(base_size).alias("baseline_receipts"),
+        base_rate.alias("baseline_rate"),
+        ratio(rate - base_rate, spread).alias("z_score"),
+    )
+    z = F.col("z_score")
+    return chart.withColumn("alert", F.when(z <= -limit, "drop").when(z >= limit, "surge"))
+
+
+def category_benchmark(
+    receipts: DataFrame, categories: Sequence[str] = ADDON_CATEGORIES
+) -> DataFrame:
+    """Per store and add-on category, the anchor receipts that hold it and those expected to.
+
+    A store that sells many tables sells many chairs without trying. Each receipt is therefore
+    expected to do as the whole chain's receipts with the same anchor families do. A
+    ``selling_index`` below 1 marks a category that the store could sell more of.
+    """
+    holders = {name: F.count_if(F.array_contains("addon_families", name)) for name in categories}
+    mixes = (
+        receipts.where(F.col("has_anchor") & F.isnotnull("receipt_id") & F.isnotnull("store_id"))
+        .groupBy("store_id", "anchor_families")
+        .agg(F.count("*").alias("receipts"), by_name(holders).alias("by_category"))
+        .select("*", F.explode("by_category").alias("category", "holders"))
+    )
+    chain = Window.partitionBy("anchor_families", "category")
+    chain_rate = ratio(F.sum("holders").over(chain), F.sum("receipts").over(chain))
+    return (
+        mixes.withColumn("expected", F.col("receipts") * chain_rate)
+        .groupBy("store_id", "category")
+        .agg(
+            F.sum("receipts").alias("anchor_receipts"),
+            F.sum("holders").alias("holding_receipts"),
+            F.sum("expected").alias("expected_receipts"),
+        )
+        .withColumn("selling_index", ratio("holding_receipts", "expected_receipts"))
+    )
+
+
 def basket_value_quantiles(
     lines: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 2000
 ) -> DataFrame:

@@ -4,21 +4,21 @@
 -- counts the receipt itself. The sets and the window's partitions cannot outgrow the catalog.
 WITH receipts AS (
     SELECT collect_set(family) FILTER (WHERE is_anchor) AS families,
-           collect_set(struct(product_id, family)) FILTER (WHERE is_addon) AS addons
+           collect_set(product_id) FILTER (WHERE is_addon) AS addons
     FROM {lines}
     WHERE receipt_id IS NOT NULL
     GROUP BY receipt_id
 ),
 together AS (
     SELECT anchor_family,
-           addon,
+           product_id,
            count(*) AS addon_receipts,
            sum(count_if(coalesce(place, 0) = 0)) OVER (PARTITION BY anchor_family)
                AS anchor_receipts
     FROM receipts
     LATERAL VIEW explode(families) AS anchor_family
-    LATERAL VIEW OUTER posexplode(addons) AS place, addon
-    GROUP BY anchor_family, addon
+    LATERAL VIEW OUTER posexplode(addons) AS place, product_id
+    GROUP BY anchor_family, product_id
 )
 SELECT anchor_family, product_id, addon_family, addon_receipts, anchor_receipts,
        addon_receipts / anchor_receipts AS p_addon_given_anchor,
@@ -27,4 +27,4 @@ SELECT anchor_family, product_id, addon_family, addon_receipts, anchor_receipts,
        IF(p_addon > 0, (addon_receipts / total_qty) * (total_qty_all / anchor_receipts), NULL)
            AS lift
 FROM together
-JOIN {baseline} ON addon.product_id = product_id AND addon.family <=> addon_family
+JOIN {baseline} USING (product_id)

@@ -1,5 +1,5 @@
 -- Daily attach rate per anchor family. Each date and card of a receipt's anchor lines counts
--- once under every anchor family of that receipt. The structs make null a value like any other.
+-- once under every anchor family of that receipt. The struct makes null a card like any other.
 WITH anchors AS (
     SELECT * FROM {lines} WHERE is_anchor AND receipt_id IS NOT NULL
 ),
@@ -9,7 +9,7 @@ receipt_days AS (
     GROUP BY receipt_id, date
 ),
 receipt_families AS (
-    SELECT receipt_id, inline(collect_set(struct(family))) FROM anchors GROUP BY receipt_id
+    SELECT DISTINCT receipt_id, family FROM anchors
 ),
 daily AS (
     SELECT family AS anchor_family,

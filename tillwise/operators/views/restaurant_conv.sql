@@ -2,7 +2,7 @@
 -- Shopping and dining meet in one aggregation, where a busy card shrinks to one row per day.
 WITH visits AS (
     SELECT date, loyalty_id, true AS shopping, NULL AS cents
-    FROM {baskets}
+    FROM {anchors}
     UNION ALL
     SELECT date, loyalty_id, false, try_cast(rint(basket_value * 100) AS BIGINT)
     FROM {restaurant_day}

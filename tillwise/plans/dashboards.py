@@ -26,9 +26,11 @@ TAB_SEPARATED = ("impulse_by_hour", "conversion_by_family")
 
 
 def business_dashboards(sales: Sales, as_of: dt.date | None = None) -> Dashboards:
-    """The four business dashboards. What three or more reports need is computed once."""
-    sales.store("receipts", "baskets", "attach_metrics")
-    lines, receipts, baskets, orders = sales.lines, sales.receipts, sales.baskets, sales.orders
+    """The four business dashboards. Three stored summaries spare most reports the lines."""
+    sales.store("all_receipts", "anchor_lines")
+    sales.store("attach_metrics")
+    lines, anchors, orders = sales.lines, sales.anchor_lines, sales.orders
+    receipts, baskets = sales.receipts, sales.baskets
     return {
         "revenue": {
             "revenue_mix": revenue.revenue_mix(receipts, orders),
@@ -45,21 +47,21 @@ def business_dashboards(sales: Sales, as_of: dt.date | None = None) -> Dashboard
             "underperforming_anchors": cross_sell.underperforming_anchors(sales.attach_metrics),
         },
         "impulse": {
-            "impulse_attach_rates": impulse.impulse_attach_rates(lines),
-            "impulse_by_hour": impulse.impulse_by_hour(lines),
+            "impulse_attach_rates": impulse.impulse_attach_rates(receipts),
+            "impulse_by_hour": impulse.impulse_by_hour(anchors, receipts),
             "impulse_items_per_basket": impulse.impulse_items_per_basket(lines),
             "basket_diversity": impulse.basket_diversity(receipts),
             "top_impulse_items": impulse.top_impulse_items(sales.receipt_lines, sales.products),
         },
         "restaurant": {
-            "overall_conversion": restaurant.overall_conversion(baskets, sales.dining_days),
+            "overall_conversion": restaurant.overall_conversion(anchors, sales.dining_days),
             "anchor_restaurant_revenue": restaurant.anchor_restaurant_revenue(baskets, orders),
             "conversion_trend": restaurant.conversion_trend(sales.conversion),
-            "conversion_by_family": restaurant.conversion_by_family(lines, sales.dining_days),
-            "spend_by_customer_type": restaurant.spend_by_customer_type(baskets, orders),
+            "conversion_by_family": restaurant.conversion_by_family(anchors, sales.dining_days),
+            "spend_by_customer_type": restaurant.spend_by_customer_type(anchors, orders),
             "restaurant_by_hour": restaurant.restaurant_by_hour(orders),
             "checkout_to_restaurant_gap": restaurant.checkout_to_restaurant_gap(
-                sales.receipt_lines, baskets, orders
+                sales.all_receipts, baskets, orders
             ),
         },
     }

@@ -13,60 +13,55 @@ from tillwise.sources.tables import table_relation
 GOLD_VIEWS = ("attach_metrics", "addon_baseline", "addon_lift", "restaurant_conv")
 
 
+def _subquery(view: str, **inputs: str | int) -> str:
+    return f"({view_text(view, lines='lines', **inputs)})"
+
+
 @dataclass(frozen=True)
 class ViewInputs:
-    """The relations, in SQL, that the gold views read."""
+    """The relations, in SQL, that the gold views read.
+
+    A view resolves the first two once, as ``lines``. By default, the attached receipts and the
+    anchor purchases are derived from those.
+    """
 
-    lines: str
-    attached: str
-    baskets: str
-    restaurant_day: str
+    receipt_lines: str
+    products: str
+    restaurant_day: str | None = None
+    attached: str = _subquery("attached_receipts", window_seconds=ATTACH_MINUTES * 60)
+    anchors: str = "(SELECT * FROM lines WHERE is_anchor)"
 
     @classmethod
     def from_lakehouse(cls, lake: Lakehouse) -> "ViewInputs":
         """The stored bronze and silver tables."""
-        baskets, products = lake.silver.name("baskets"), lake.silver.name("dim_products")
+        baskets = lake.silver.name("baskets")
         return cls(
-            lines=lines_relation(lake.bronze.name("receipt_lines"), products),
-            attached=f"(SELECT DISTINCT receipt_id FROM {baskets} WHERE attached = 1)",
-            baskets=baskets,
+            receipt_lines=lake.bronze.name("receipt_lines"),
+            products=lake.silver.name("dim_products"),
             restaurant_day=lake.silver.name("restaurant_day"),
+            attached=f"(SELECT DISTINCT receipt_id FROM {baskets} WHERE attached = 1)",
+            anchors=baskets,
         )
 
     @classmethod
     def from_folder(cls, data_dir: str) -> "ViewInputs":
         """A data folder's typed tables, where they lie and without a silver layer in between."""
-        lines = lines_relation(
-            table_relation(data_dir, "receipt_lines"), table_relation(data_dir, "products")
-        )
         orders = table_relation(data_dir, "restaurant_orders")
         return cls(
-            lines=lines,
-            attached=attached_relation(lines),
-            baskets=f"(SELECT * FROM {lines} WHERE is_anchor)",
+            receipt_lines=table_relation(data_dir, "receipt_lines"),
+            products=table_relation(data_dir, "products"),
             restaurant_day=f"(SELECT *, CAST(ts AS DATE) AS date FROM {orders})",
         )
 
 
-def lines_relation(receipt_lines: str, products: str) -> str:
-    """SQL for the enriched lines of two relations."""
-    text = view_text(
+def publish_gold_view(lake: Lakehouse, view: str, inputs: ViewInputs) -> DataFrame:
+    """Create or redefine a view from its definition in :mod:`.operators.views`, and return it."""
+    lines = view_text(
         "lines",
-        receipt_lines=receipt_lines,
-        products=products,
+        **vars(inputs),
         anchor_class=ANCHOR_CLASS,
         addon_class=ADDON_CLASS,
         clock_origin=CLOCK_ORIGIN,
     )
-    return f"({text})"
-
-
-def attached_relation(lines: str) -> str:
-    """SQL for the attached receipts of a relation of lines."""
-    return f"({view_text('attached_receipts', lines=lines, window_seconds=ATTACH_MINUTES * 60)})"
-
-
-def publish_gold_view(lake: Lakehouse, view: str, inputs: ViewInputs) -> DataFrame:
-    """Create or redefine one of the ``GOLD_VIEWS``, and return it."""
-    baseline = f"({view_text('addon_baseline', lines=inputs.lines)})"
-    return lake.gold.publish_view(view, view_text(view, **vars(inputs), baseline=baseline))
+    result = _subquery(view, **vars(inputs), baseline=_subquery("addon_baseline"))
+    return lake.gold.publish_view(view, f"WITH lines AS ({lines}) SELECT * FROM {result}")

@@ -42,7 +42,7 @@ class ReceiptHistory:
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, and return its lines together with the earlier ones of its receipts."""
         arrived = self.table.append(batch, batch_id)
-        earlier = self.table.read_others(batch_id)
+        earlier = self.table.read_before(batch_id)
         if earlier is None:
             return arrived
         reopened = materialize(touched_rows(earlier, arrived, "receipt_id"), "reopened")

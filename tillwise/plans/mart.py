@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.operators.metrics import attach_rate_fact
 from tillwise.operators.quality import Check, run_checks
-from tillwise.operators.views import view_text
-from tillwise.plans.gold import attached_relation, lines_relation
+from tillwise.plans.gold import ViewInputs, publish_gold_view
 from tillwise.plans.sales import Sales
 from tillwise.sources.lakehouse import Lakehouse
 from tillwise.sources.schemas import RECORDS
@@ -37,9 +36,8 @@ def build_mart(lake: Lakehouse, receipt_lines: str, products: str) -> DataFrame:
     """
     lake.silver.publish_view(TRANSACTIONS, _typed_select("receipt_lines", receipt_lines))
     lake.silver.publish_view(PRODUCTS, _typed_select("products", products))
-    lines = lines_relation(lake.silver.name(TRANSACTIONS), lake.silver.name(PRODUCTS))
-    definition = view_text(FACT, lines=lines, attached=attached_relation(lines))
-    fact = lake.gold.publish_view(FACT, definition)
+    staged = ViewInputs(lake.silver.name(TRANSACTIONS), lake.silver.name(PRODUCTS))
+    fact = publish_gold_view(lake, FACT, staged)
 
     fact_checks = [check for check in MART_CHECKS if check.table == FACT]
     for table, column, check, failures, passed in run_checks({FACT: fact}, fact_checks).collect():

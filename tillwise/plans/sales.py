@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.ml import features
 from tillwise.operators import attach, metrics, restaurant
-from tillwise.operators.lines import enrich_lines
+from tillwise.operators.lines import anchor_lines, catalog_families, enrich_lines
 from tillwise.operators.receipts import summarize_receipts
 from tillwise.session import run_concurrently
 from tillwise.sources.lakehouse import Lakehouse
@@ -16,7 +16,7 @@ from tillwise.sources.workspace import materialize
 
 
 class Sales:
-    """Every attribute is a lazy plan, built on first use. Nothing runs until :meth:`store`."""
+    """Attributes are lazy plans, built on first use. No fact is read until :meth:`store`."""
 
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
         """``read`` returns one of the five typed tables by its name."""
@@ -69,16 +69,25 @@ class Sales:
         return enrich_lines(self.receipt_lines, self.products, keep_unknown=True)
 
     @cached_property
-    def receipts(self) -> DataFrame:
-        return summarize_receipts(self.lines)
+    def anchor_lines(self) -> DataFrame:
+        return anchor_lines(self.lines)
+
+    @cached_property
+    def families(self) -> list[str] | None:
+        return catalog_families(self.products)
 
     @cached_property
     def all_receipts(self) -> DataFrame:
-        return summarize_receipts(self.all_lines)
+        return summarize_receipts(self.all_lines, self.families)
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        """The receipts with a known product."""
+        return self.all_receipts.where("line_count > 0")
 
     @cached_property
     def baskets(self) -> DataFrame:
-        return attach.anchor_baskets(self.lines)
+        return attach.anchor_baskets(self.anchor_lines)
 
     @cached_property
     def attached(self) -> DataFrame:
@@ -90,7 +99,7 @@ class Sales:
 
     @cached_property
     def attach_metrics(self) -> DataFrame:
-        return metrics.attach_metrics(self.lines, self.attached)
+        return metrics.attach_metrics(self.anchor_lines, self.attached)
 
     @cached_property
     def addon_lift(self) -> DataFrame:
@@ -98,11 +107,13 @@ class Sales:
 
     @cached_property
     def conversion(self) -> DataFrame:
-        return metrics.restaurant_conversion(self.baskets, restaurant.restaurant_day(self.orders))
+        orders = restaurant.restaurant_day(self.orders)
+        return metrics.restaurant_conversion(self.anchor_lines, orders)
 
     @cached_property
     def restaurant_examples(self) -> DataFrame:
-        return features.restaurant_examples(self.lines, self.members, self.dining_days)
+        baskets = features.basket_features(self.lines, self.families)
+        return features.restaurant_examples(baskets, self.members, self.dining_days)
 
     @cached_property
     def addon_labels(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Training jobs: they fit and evaluate models, save and log them, and publish their output."""
 
 import logging
+from collections.abc import Callable
 from operator import call
 
 from pyspark.ml import PipelineModel
@@ -40,15 +41,12 @@ def train_restaurant_model(lake: Lakehouse, examples: DataFrame) -> DataFrame:
     The profile of the high and low propensity segments is published beside them.
     """
     model, split = fit_restaurant_model(examples)
-    scores = materialize(propensity.score_receipts(model, split.where("held_out")), "scores")
-    steps = [
+    path, balance, metrics = _side_by_side(
+        lake,
         lambda: runs.save_model(lake, MODEL_NAME, model),
-        lambda: class_balance(split).collect(),
-        lambda: score_reports.score_evaluation(scores).first().asDict(),
-        lambda: lake.gold.replace(SEGMENTS_TABLE, score_reports.propensity_segments(scores)),
-    ]
-    path, balance, metrics, _ = run_concurrently(lake.spark, call, steps)
-
+        class_balance(split).collect,
+        lambda: _publish_scores(lake, propensity.score_receipts(model, split.where("held_out"))),
+    )
     metrics["train_count"] = sum(row.train_receipts for row in balance)
     metrics["test_count"] = sum(row.test_receipts for row in balance)
     metrics |= {f"receipts_labelled_{row[VISITED]}": row.receipts for row in balance}
@@ -57,8 +55,7 @@ def train_restaurant_model(lake: Lakehouse, examples: DataFrame) -> DataFrame:
     params = {**propensity.DEFAULT_SIZE._asdict(), "seed": SEED}
     runs.log_runs(lake, [runs.Run(MODEL_NAME, params, metrics, path)])
     logger.info("%s: %s", MODEL_NAME, metrics)
-    published = scores.select("receipt_id", SCORE, VISITED, "basket_value", "item_count")
-    return lake.gold.replace(SCORES_TABLE, published)
+    return lake.gold.read(SCORES_TABLE)
 
 
 def tune_restaurant_model(lake: Lakehouse, examples: DataFrame) -> DataFrame:
@@ -96,18 +93,23 @@ def train_category_models(lake: Lakehouse, labels: DataFrame) -> DataFrame:
     """Fit, evaluate, save and log a forest per category, and return the published performance."""
     cells = category_forests.label_cells(labels)
     models = category_forests.fit_category_forests(cells)
-    results = materialize(category_forests.evaluate_category_forests(models, cells), "performance")
 
-    def record(result: dict) -> runs.Run:
-        category = result.pop("category")
-        name = _category_model_name(category)
+    def save(category: str) -> tuple[str, str]:
+        return category, runs.save_model(lake, _category_model_name(category), models[category])
+
+    paths, results = _side_by_side(
+        lake,
+        lambda: dict(run_concurrently(lake.spark, save, models)),
+        lambda: materialize(category_forests.evaluate_category_forests(models, cells), "results"),
+    )
+
+    def run(category: str, **metrics: float) -> runs.Run:
         params = {**category_forests.CATEGORY_FOREST._asdict(), "seed": SEED, "category": category}
-        return runs.Run(name, params, result, runs.save_model(lake, name, models[category]))
+        return runs.Run(_category_model_name(category), params, metrics, paths[category])
 
-    per_category = [row.asDict() for row in results.collect()]
-    runs.log_runs(lake, run_concurrently(lake.spark, record, per_category))
+    runs.log_runs(lake, [run(**result.asDict()) for result in results.collect()])
     performance = results.select(*category_forests.PERFORMANCE_COLUMNS)
-    return lake.gold.replace_rows(PERFORMANCE_TABLE, performance)
+    return lake.gold.replace_rows(PERFORMANCE_TABLE, performance).select(performance.columns)
 
 
 def publish_recommendations(lake: Lakehouse, labels: DataFrame) -> DataFrame:
@@ -117,10 +119,14 @@ def publish_recommendations(lake: Lakehouse, labels: DataFrame) -> DataFrame:
 
 def train_all(lake: Lakehouse, sales: Sales) -> None:
     """Train all seven models, and publish everything that the model dashboard shows."""
-    sales.store("addon_labels")
-    train_restaurant_model(lake, sales.restaurant_examples)
-    train_category_models(lake, sales.addon_labels)
-    publish_recommendations(lake, sales.addon_labels)
+
+    def addon_models() -> None:
+        sales.store("addon_labels")
+        train_category_models(lake, sales.addon_labels)
+        publish_recommendations(lake, sales.addon_labels)
+
+    examples = sales.restaurant_examples
+    _side_by_side(lake, lambda: train_restaurant_model(lake, examples), addon_models)
 
 
 def latest_run_summary(lake: Lakehouse) -> DataFrame:
@@ -132,3 +138,20 @@ def latest_run_summary(lake: Lakehouse) -> DataFrame:
 
 def _category_model_name(category: str) -> str:
     return f"{category} Category"
+
+
+def _publish_scores(lake: Lakehouse, scored: DataFrame) -> dict[str, float | None]:
+    """Replace the tables of held-out scores and their segments, and return the scores' metrics."""
+    scores = materialize(scored, "scores")
+    published = scores.select("receipt_id", SCORE, VISITED, "basket_value", "item_count")
+    evaluation, *_ = _side_by_side(
+        lake,
+        lambda: score_reports.score_evaluation(scores).first(),
+        lambda: lake.gold.replace(SCORES_TABLE, published),
+        lambda: lake.gold.replace(SEGMENTS_TABLE, score_reports.propensity_segments(scores)),
+    )
+    return evaluation.asDict()
+
+
+def _side_by_side(lake: Lakehouse, *steps: Callable[[], object]) -> list:
+    return run_concurrently(lake.spark, call, steps)

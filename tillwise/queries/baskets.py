@@ -36,3 +36,13 @@ def attach_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_receipt_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attachment that also credits the add-ons which a customer paid for on another receipt."""
     return attach.cross_receipt_attach(Sales.from_folder(spark, data_dir).lines)
+
+
+def first_anchor_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each receipt's attach window opens."""
+    return attach.first_anchor_time(Sales.from_folder(spark, data_dir).lines)
+
+
+def attach_rate_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each anchor family's attach rate depends on the choice of two hours."""
+    return attach.attach_rate_by_window(Sales.from_folder(spark, data_dir).lines)

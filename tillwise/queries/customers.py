@@ -1,8 +1,8 @@
-"""Views of customers and stores."""
+"""Customers over time, for personalised promotions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import customers, stores
+from tillwise.operators import customers
 from tillwise.plans.sales import Sales
 
 
@@ -22,12 +22,17 @@ def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_reach(Sales.from_folder(spark, data_dir).lines)
 
 
-def store_kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's week in four figures: attach, impulse, restaurant and add-on revenue share."""
-    sales = Sales.from_folder(spark, data_dir)
-    return stores.store_scorecard(sales.receipts, sales.attached, sales.dining_days)
+def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopping member's recency, frequency and revenue scores, to choose whom to address."""
+    return customers.value_segments(customer_profile(spark, data_dir))
+
 
+def anchor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a week's new anchor customers keep shopping, and what their add-ons bring."""
+    return customers.cohort_retention(Sales.from_folder(spark, data_dir).lines)
 
-def basket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and upper percentiles of basket value per store, as trade receipts skew the mean."""
-    return stores.basket_value_quantiles(Sales.from_folder(spark, data_dir).lines)
+
+def next_visit_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the buyers of each anchor family come back for and when, to time follow-up offers."""
+    sales = Sales.from_folder(spark, data_dir)
+    return customers.next_visit_families(sales.lines, sales.families)

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import impulse
+from tillwise.operators.receipts import summarize_receipts
 from tillwise.plans.sales import Sales
 
 
 def impulse_attach_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of anchor receipts that hold each impulse family."""
-    return impulse.impulse_attach_rates(Sales.from_folder(spark, data_dir).lines)
+    lines = Sales.from_folder(spark, data_dir).lines
+    return impulse.impulse_attach_rates(summarize_receipts(lines))
 
 
 def impulse_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether impulse buying depends on the hour at which the anchor is bought."""
-    return impulse.impulse_by_hour(Sales.from_folder(spark, data_dir).lines)
+    lines = Sales.from_folder(spark, data_dir).lines
+    return impulse.impulse_by_hour(lines, summarize_receipts(lines))
 
 
 def impulse_items_per_basket(spark: SparkSession, data_dir: str) -> DataFrame:

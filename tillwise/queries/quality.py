@@ -22,3 +22,8 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of a delivery in receipts, lines and restaurant orders."""
     sales = Sales.from_folder(spark, data_dir)
     return quality.dataset_summary(sales.receipt_lines, sales.orders)
+
+
+def resent_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts that a later load delivered again, and the revenue that they overstate."""
+    return quality.resent_receipts(Sales.from_folder(spark, data_dir).all_lines)

@@ -5,14 +5,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.ml.forecast import demand_forecast
-from tillwise.operators import restaurant
+from tillwise.operators import restaurant, visits
+from tillwise.operators.receipts import summarize_receipts
 from tillwise.plans.sales import Sales
 
 
 def overall_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all anchor customer-days that include a restaurant order."""
     sales = Sales.from_folder(spark, data_dir)
-    return restaurant.overall_conversion(sales.baskets, sales.dining_days)
+    return restaurant.overall_conversion(sales.anchor_lines, sales.dining_days)
 
 
 def conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def restaurant_order_attribution(spark: SparkSession, data_dir: str) -> DataFram
 def spend_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether customers who ever bought an anchor spend more in the restaurant than others."""
     sales = Sales.from_folder(spark, data_dir)
-    return restaurant.spend_by_customer_type(sales.baskets, sales.orders)
+    return restaurant.spend_by_customer_type(sales.anchor_lines, sales.orders)
 
 
 def restaurant_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +58,20 @@ def restaurant_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_to_restaurant_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after an anchor checkout customers eat, to time offers by."""
     sales = Sales.from_folder(spark, data_dir)
-    return restaurant.checkout_to_restaurant_gap(sales.receipt_lines, sales.baskets, sales.orders)
+    receipts = summarize_receipts(sales.all_lines)
+    return restaurant.checkout_to_restaurant_gap(receipts, sales.baskets, sales.orders)
+
+
+def visit_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether store visitors eat before, between or after their purchases, and what they spend."""
+    sales = Sales.from_folder(spark, data_dir)
+    return visits.visit_journeys(visits.store_visits(sales.all_lines, sales.orders))
 
 
 def menu_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What same-day anchor shoppers order compared with other diners, to choose offers by."""
     sales = Sales.from_folder(spark, data_dir)
-    return restaurant.menu_mix(sales.baskets, sales.orders)
+    return restaurant.menu_mix(sales.anchor_lines, sales.orders)
 
 
 def restaurant_demand_forecast(

@@ -1,16 +1,25 @@
 """Predicting which anchor customers will eat, to hand out coupons at the till."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.ml import features, propensity
+from tillwise.ml.drift import feature_drift
 from tillwise.plans import training
 from tillwise.plans.sales import Sales
 from tillwise.sources.lakehouse import open_lakehouse
 
 
+def basket_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and mix of every anchor receipt, with the card and time of its first anchor."""
+    sales = Sales.from_folder(spark, data_dir)
+    return features.basket_features(sales.lines, sales.families)
+
+
 def restaurant_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven features and the same-day restaurant label for each anchor receipt of a member."""
-    return Sales.from_folder(spark, data_dir).restaurant_examples.drop("loyalty_id")
+    return Sales.from_folder(spark, data_dir).restaurant_examples.drop("loyalty_id", "date")
 
 
 def restaurant_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +28,13 @@ def restaurant_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.class_balance(features.with_holdout(examples.where(propensity.is_scorable())))
 
 
+def restaurant_feature_drift(
+    spark: SparkSession, data_dir: str, since: dt.date = dt.date(2026, 1, 27)
+) -> DataFrame:
+    """Which of the restaurant model's features have shifted lately, as a cue to train it again."""
+    return feature_drift(Sales.from_folder(spark, data_dir).restaurant_examples, since)
+
+
 def restaurant_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate, save and log the restaurant model, and publish its held-out scores."""
     examples = Sales.from_folder(spark, data_dir).restaurant_examples

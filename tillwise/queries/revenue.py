@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import revenue
+from tillwise.operators.receipts import summarize_receipts
 from tillwise.plans.sales import Sales
 
 
 def revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline revenue from anchors, add-ons and the restaurant."""
     sales = Sales.from_folder(spark, data_dir)
-    return revenue.revenue_mix(sales.receipts, sales.orders)
+    return revenue.revenue_mix(summarize_receipts(sales.lines), sales.orders)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,8 @@ def margin_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much richer and broader baskets with an anchor are than those without."""
-    return revenue.basket_type_comparison(Sales.from_folder(spark, data_dir).receipts)
+    lines = Sales.from_folder(spark, data_dir).lines
+    return revenue.basket_type_comparison(summarize_receipts(lines))
 
 
 def revenue_per_receipt(spark: SparkSession, data_dir: str) -> DataFrame:

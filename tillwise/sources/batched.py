@@ -2,7 +2,11 @@
 
 A batch is written to a new folder and then made visible by one empty marker file. Readers see
 only marked folders, so a stop at any moment leaves the table as it was before the batch or as it
-is after it. No file is ever rewritten or removed. A table has one writer at a time.
+is after it. No file is ever changed or removed. A table has one writer at a time.
+
+Whenever ``merge_every`` folders hold equally many batches, they are merged into a new one. Both
+the folders that a reader opens and the times that a row is copied thus grow only with the
+logarithm of the number of batches.
 """
 
 import uuid
@@ -12,47 +16,91 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources.workspace import create_marker, list_names
+from tillwise.sources.workspace import count_names, create_marker, list_names
 
 
-class _Commit(NamedTuple):
-    """A marked folder. Its name reads ``SEQUENCE_KIND_BATCH_NONCE``."""
+class _Folder(NamedTuple):
+    """A marked folder with the batches that arrived in places ``start`` up to before ``end``."""
 
-    name: str
-    is_snapshot: bool
-    batch_id: int
+    start: int
+    end: int
+    label: str
+    nonce: str
 
     @classmethod
-    def parse(cls, name: str) -> "_Commit":
-        _, kind, batch_id, _ = name.split("_")
-        return cls(name, kind == "snapshot", int(batch_id))
+    def parse(cls, name: str) -> "_Folder":
+        start, end, label, nonce = name.split("_")
+        return cls(int(start), int(end), label, nonce)
+
+    @property
+    def name(self) -> str:
+        return f"{self.start:010d}_{self.end:010d}_{self.label}_{self.nonce}"
 
 
 class _BatchedTable:
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, merge_every: int = 16):
+        if merge_every < 2:
+            raise ValueError("It takes at least two folders to merge")
         self.spark = spark
         self.location = location
+        self.merge_every = merge_every
+        self._marked: list[_Folder] = []
+        self._schema = None
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
-        return bool(self._commits())
+        return bool(self._folders())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch has been stored."""
-        return any(commit.batch_id == batch_id for commit in self._commits())
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in list_names(self.spark, f"{self.location}/commits")]
+        return _find(self._folders(), batch_id) is not None
+
+    def _folders(self) -> list[_Folder]:
+        # Markers are only ever added, so the same number of them means the same ones.
+        markers = f"{self.location}/commits"
+        if count_names(self.spark, markers) != len(self._marked):
+            self._marked = [_Folder.parse(name) for name in list_names(self.spark, markers)]
+        return self._marked
+
+    def _store(self, rows: DataFrame, batch_id: int) -> _Folder:
+        """The folder of a batch, which is written unless it is there already."""
+        folders = self._folders()
+        if stored := _find(folders, batch_id):
+            return stored
+        current = _cover(folders)
+        while _are_peers(due := current[-self.merge_every :], self.merge_every):
+            merged = self._write(self._combine(due), due[0].start, due[-1].end, "merged")
+            current[-self.merge_every :] = [merged]
+        place = current[-1].end if current else 0
+        placed = rows.withColumn("_place", F.lit(place))
+        return self._write(placed, place, place + 1, _label(batch_id))
+
+    def _write(self, rows: DataFrame, start: int, end: int, label: str) -> _Folder:
+        folder = _Folder(start, end, label, uuid.uuid4().hex)
+        rows.write.parquet(f"{self.location}/data/{folder.name}")
+        create_marker(self.spark, f"{self.location}/commits/{folder.name}")
+        self._marked = list({*self._marked, folder})
+        self._schema = rows.schema
+        return folder
+
+    def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
+        """What several folders amount to."""
+        if not folders:
+            raise LookupError(f"No batch has been stored in {self.location} yet")
+        paths = [f"{self.location}/data/{folder.name}" for folder in folders]
+        return self.spark.read.load(paths, format="parquet", schema=self._schema)
 
-    def _write(self, rows: DataFrame, sequence: int, kind: str, batch_id: int) -> None:
-        name = f"{sequence:010d}_{kind}_{batch_id}_{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/data/{name}")
-        create_marker(self.spark, f"{self.location}/commits/{name}")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._combine(_cover(self._folders())).drop("_place")
 
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            raise LookupError(f"No batch has been stored in {self.location} yet")
-        return self.spark.read.parquet(*(f"{self.location}/data/{c.name}" for c in commits))
+    def read_before(self, batch_id: int) -> DataFrame | None:
+        """The table as it was before a stored batch, or None if that was the first."""
+        folders = self._folders()
+        if not (batch := _find(folders, batch_id)):
+            raise LookupError(f"Batch {batch_id} has not been stored in {self.location}")
+        earlier = _cover([folder for folder in folders if folder.end <= batch.start])
+        return self._combine(earlier).drop("_place") if earlier else None
 
 
 class AppendTable(_BatchedTable):
@@ -60,59 +108,54 @@ class AppendTable(_BatchedTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, unless it is stored already, and return it as stored."""
-        if not self.has_batch(batch_id):
-            self._write(rows, len(self._commits()), "rows", batch_id)
-        return self._read([commit for commit in self._commits() if commit.batch_id == batch_id])
-
-    def read(self) -> DataFrame:
-        """All the stored rows."""
-        return self._read(self._commits())
-
-    def read_others(self, batch_id: int) -> DataFrame | None:
-        """The rows of all the batches but one, or None if there are no others."""
-        others = [commit for commit in self._commits() if commit.batch_id != batch_id]
-        return self._read(others) if others else None
+        return self._combine([self._store(rows, batch_id)]).drop("_place")
 
 
 class KeyedTable(_BatchedTable):
     """A table with one current row per key, null being a key value like any other.
 
-    A batch writes only the rows that it changes. Every ``snapshot_every``-th batch writes the
-    whole table instead, which bounds the number of folders that a reader has to merge.
+    A batch writes only the rows that it changes. A reader's filters on the keys reach the files.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], snapshot_every: int = 48
+        self, spark: SparkSession, location: str, keys: Sequence[str], merge_every: int = 16
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, merge_every)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, one per key, unless the batch is stored already."""
-        if self.has_batch(batch_id):
-            return
-        sequence = len(self._commits())
-        rows = rows.withColumn("_sequence", F.lit(sequence))
-        if sequence % self.snapshot_every:
-            self._write(rows, sequence, "changes", batch_id)
-            return
-        if sequence:
-            rows = self._newest(rows.unionByName(self._read(self._live_commits())))
-        self._write(rows, sequence, "snapshot", batch_id)
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the keys reach the files."""
-        commits = self._live_commits()
-        versions = self._read(commits)
-        return (self._newest(versions) if len(commits) > 1 else versions).drop("_sequence")
+        self._store(rows, batch_id)
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[start:]
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
+        versions = super()._combine(folders)
+        if len(folders) == 1:
+            return versions
         values = [name for name in versions.columns if name not in self.keys]
-        newest = [F.max_by(name, "_sequence").alias(name) for name in values]
+        newest = [F.max_by(name, "_place").alias(name) for name in values]
         return versions.groupBy(self.keys).agg(*newest).select(versions.columns)
+
+    def _write(self, rows: DataFrame, start: int, end: int, label: str) -> _Folder:
+        # A merged folder spans many keys. Sorted, its files can still be skipped by key range.
+        return super()._write(rows.sort(self.keys) if end - start > 1 else rows, start, end, label)
+
+
+def _label(batch_id: int) -> str:
+    return f"batch{batch_id}"
+
+
+def _find(folders: Sequence[_Folder], batch_id: int) -> _Folder | None:
+    return next((folder for folder in folders if folder.label == _label(batch_id)), None)
+
+
+def _cover(folders: Sequence[_Folder]) -> list[_Folder]:
+    """The fewest folders that hold every batch once, oldest first."""
+    chosen = []
+    for folder in sorted(folders, key=lambda folder: (folder.start, -folder.end)):
+        if not chosen or folder.start == chosen[-1].end:
+            chosen.append(folder)
+    return chosen
+
+
+def _are_peers(folders: Sequence[_Folder], count: int) -> bool:
+    return len(folders) == count and len({folder.end - folder.start for folder in folders}) == 1

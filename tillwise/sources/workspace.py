@@ -54,10 +54,12 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+
+
+def count_names(spark: SparkSession, folder: str) -> int:
+    """The length of :func:`list_names`, without fetching each name from the JVM."""
+    return len(_entries(spark, folder))
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -66,6 +68,11 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def _entries(spark: SparkSession, folder: str):
+    file_system, path = _locate(spark, folder)
+    return file_system.listStatus(path) if file_system.exists(path) else []
+
+
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, so that any storage scheme works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -1,7 +1,7 @@
 """The streaming jobs. Each keeps its progress and its result under the ``folder`` it is given.
 
 Lines can arrive many days late and must still count, so no job sets a watermark. State is one
-small, fixed-size row per key and is combined before the shuffle, however busy a key is.
+small row per key, combined before the shuffle however busy the key is, and kept on disk.
 """
 
 from pyspark.ml import PipelineModel

@@ -6,8 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwise.session import default_settings
 from tillwise.sources.batched import KeyedTable
 
+# Spark keeps state on the executors' heaps by default. State that grows with the receipts belongs
+# on their disks, with only each batch's changes going to the checkpoint.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -50,4 +61,5 @@ def upsert_stream(
             table.upsert(to_rows(batch, batch_id), batch_id)
 
     writer = stream_writer(stream, folder, interval).outputMode("update").foreachBatch(write)
-    return LiveTable(writer.start(), table.read)
+    with default_settings(stream.sparkSession, STATE_ON_DISK):
+        return LiveTable(writer.start(), table.read)
