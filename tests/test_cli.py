@@ -1,10 +1,22 @@
 """The command line, from generated exports to chart files."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests import odd_rows
+from tests.support import arrow_table, assert_matches_sql
 from tillwise.cli import main
 from tillwise.plans.bronze import restore_exports
 from tillwise.queries import all_queries
+from tillwise.queries.sql import expected_sql
+from tillwise.sources.lakehouse import ROOT_SETTING
+from tillwise.streaming.live import LIVE_TABLES, Tracker
+
+
+@pytest.fixture(autouse=True)
+def forget_lakehouse(spark):
+    yield
+    spark.conf.unset(ROOT_SETTING)
 
 
 def test_list_describes_every_query(capsys):
@@ -26,6 +38,9 @@ def test_from_nothing_to_dashboards(spark, odd_dir, tmp_path):
     main(["refresh", source, lake])
     main(["check", lake])
     main(["train", lake])
+    main(["coupons", lake])
+    targets = spark.read.parquet(f"{lake}/gold/restaurant_coupon_targets")
+    assert {row.send_coupon for row in targets.collect()} == {True, False}
     main(["dashboards", lake, charts, "--as-of", "2026-01-10"])
     filled = {
         path.parent
@@ -37,3 +52,28 @@ def test_from_nothing_to_dashboards(spark, odd_dir, tmp_path):
     main(["refresh", restore_exports(spark, odd_dir), lake])
     with pytest.raises(SystemExit, match="1"):
         main(["check", lake])
+
+
+def test_every_live_table_is_offered():
+    starters = {name for name, value in vars(Tracker).items() if callable(value) and name[0] != "_"}
+    assert starters == set(LIVE_TABLES)
+
+
+@pytest.mark.parametrize(
+    "table, fact, query",
+    [
+        ("baskets", "receipt_lines", "incremental_basket_merge"),
+        ("daily_revenue", "receipt_lines", "incremental_daily_revenue"),
+        ("current_orders", "restaurant_orders", "restaurant_orders_upsert"),
+    ],
+)
+def test_track_catches_up_with_new_files_on_each_run(spark, odd_dir, tmp_path, table, fact, query):
+    data_dir, job_dir, rows = tmp_path / "data", str(tmp_path / "job"), odd_rows.tables()[fact]
+    (data_dir / f"{fact}.parquet").mkdir(parents=True)
+    pq.write_table(arrow_table("products", odd_rows.PRODUCTS), data_dir / "products.parquet")
+    for part in range(2):
+        delivery = data_dir / f"{fact}.parquet" / f"{part}.parquet"
+        pq.write_table(arrow_table(fact, rows[part::2]), delivery)
+        main(["track", table, str(data_dir), job_dir])
+    stored = getattr(Tracker(spark, str(data_dir), job_dir), table)().result()
+    assert_matches_sql(stored, odd_dir, expected_sql(query))

@@ -12,7 +12,7 @@ from tillwise.sources.charts import read_chart, write_chart
 from tillwise.sources.literals import literal_table
 from tillwise.sources.schemas import RECORDS
 from tillwise.sources.tables import read_table, replay_loads
-from tillwise.sources.workspace import materialize, shared_folder
+from tillwise.sources.workspace import RollingScratch, materialize, shared_folder
 
 
 def test_every_record_of_an_export_is_kept(spark, tmp_path):
@@ -88,6 +88,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark, configure, tmp_path
     assert all(name.startswith(Path(tmp_path).as_uri()) for name in stored.inputFiles())
 
 
+def test_a_loop_keeps_only_its_latest_result(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": str(tmp_path)})
+    start = rows = materialize(spark.range(3), "doubled")
+    scratch = RollingScratch("doubled")
+    for _ in range(3):
+        rows = scratch.replace(rows.selectExpr("id * 2 AS id"))
+    assert (rows_of(rows), start.count()) == ([(0,), (8,), (16,)], 3)
+    assert len(list(tmp_path.rglob("doubled-*"))) == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

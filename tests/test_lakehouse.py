@@ -75,6 +75,14 @@ def test_refresh_recovers_from_a_stop_and_forgets_earlier_contents(
     assert bronze.preview_receipt_lines(lake).count() == 5
     assert_matches_sql(refresh.refresh_overview(lake), odd_dir, expected_sql("full_refresh"))
 
+    layers = lake.gold, lake.silver, lake.bronze
+    for layer, entries in [(layer, contents(layer)) for layer in layers]:
+        for name, kind in entries.items():
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {layer.name(name)}")
+    refresh.restore_catalog(lake)
+    assert set(contents(lake.gold)) == {*GOLD_VIEWS, "fct_attach_rate"}
+    assert_matches_sql(refresh.refresh_overview(lake), odd_dir, expected_sql("full_refresh"))
+
     lake.silver.replace("baskets", spark.createDataFrame([], lake.silver.read("baskets").schema))
     assert lake.gold.read("restaurant_conv").isEmpty()
 

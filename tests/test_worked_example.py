@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tests.support import assert_same_rows, at, rows_of, write_folder
+from tests.support import assert_same_rows, at, frame, rows_of, write_folder
 from tillwise.operators import attach, cross_sell, impulse, metrics, restaurant, revenue
 from tillwise.operators.lines import enrich_lines
 from tillwise.operators.receipts import summarize_receipts
@@ -88,6 +88,15 @@ def test_product_lift_is_against_the_share_of_units(sales):
     )
 
 
+def test_a_product_lift_that_ends_in_an_exact_half_rounds_up(spark):
+    # One of 10 sofa receipts holds a lamp, and lamps are 12 of the 33 add-on units: 0.275.
+    sofas = [(receipt, 1, None, None, 1, 1) for receipt in range(10)]
+    addons = [(0, 1, None, None, 3, 12), (99, 1, None, None, 4, 21)]
+    tables = frame(spark, "receipt_lines", sofas + addons), frame(spark, "products", PRODUCTS)
+    lifts = metrics.addon_lift(enrich_lines(*tables))
+    assert cross_sell.top_addons_per_anchor(lifts).first().lift == 0.28
+
+
 def test_family_lift_is_against_all_receipts_and_sorted(sales):
     matrix = cross_sell.cross_sell_matrix(sales.all_receipts)
     assert matrix.select("anchor_family", "addon_family", "lift").collect() == [

@@ -5,17 +5,18 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans import dashboards, training
 from tillwise.plans.bronze import preview_receipt_lines
 from tillwise.plans.mart import build_mart, check_mart
-from tillwise.plans.refresh import refresh_lakehouse
+from tillwise.plans.refresh import refresh_lakehouse, restore_catalog
 from tillwise.plans.sales import Sales
 from tillwise.queries import all_queries
 from tillwise.session import start_session
 from tillwise.sources.exports import write_export
 from tillwise.sources.lakehouse import ROOT_SETTING, open_lakehouse
+from tillwise.streaming.live import LIVE_TABLES, Tracker
 from tillwise.synthetic.tables import DemoRetailer
 
 
@@ -27,15 +28,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in sorted(all_queries().items()):
             print(f"{name:32}{query.__doc__}")
-    else:
-        args.run(start_session(args.master), args)
+        return
+    spark = start_session(args.master)
+    if args.lakehouse:
+        spark.conf.set(ROOT_SETTING, args.lakehouse)
+    args.run(spark, args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one ready-made query on a data folder."""
-    if args.lakehouse:
-        spark.conf.set(ROOT_SETTING, args.lakehouse)
-    result = all_queries()[args.name](spark, args.data_dir)
+    _deliver(all_queries()[args.name](spark, args.data_dir), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the bronze, silver and gold tables and views."""
+    restore_catalog(open_lakehouse(spark, args.lakehouse))
+    _deliver(spark.sql(args.statement), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -73,6 +84,25 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     training.latest_run_summary(lake).orderBy("model_name").show(truncate=False)
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cross-validate forest sizes for the restaurant model, and save the best."""
+    lake = open_lakehouse(spark, args.lakehouse)
+    training.tune_restaurant_model(lake, Sales.from_lakehouse(lake).restaurant_examples).show()
+
+
+def _coupons(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the anchor receipts with the latest restaurant model, and publish coupon targets."""
+    lake = open_lakehouse(spark, args.lakehouse)
+    targets = training.publish_coupon_targets(lake, Sales.from_lakehouse(lake).member_baskets)
+    targets.groupBy("scorable", "send_coupon").count().show()
+
+
+def _track(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a live table up to date with the files that have arrived, or keep it so."""
+    tracker = Tracker(spark, args.data_dir, args.job_dir, args.interval)
+    getattr(tracker, args.table)().result().show(truncate=False)
+
+
 def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the business dashboards, and the model dashboard once models are trained."""
     lake = open_lakehouse(spark, args.lakehouse)
@@ -91,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_command(name: str, run, *paths: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, lakehouse=None)
         for path in paths:
             command.add_argument(path)
         return command
@@ -100,8 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--lakehouse", help="where the query publishes, if it does")
-    query.add_argument("--output", help="write the result to this new Parquet folder")
-    query.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    for command in (query, add_command("sql", _sql, "lakehouse", "statement")):
+        command.add_argument("--output", help="write the result to this new Parquet folder")
+        command.add_argument("--rows", type=int, default=20, help="rows to show without --output")
 
     generate = add_command("generate", _generate, "source_dir")
     generate.add_argument("--start", type=dt.date.fromisoformat, help="the first trading day")
@@ -111,6 +142,15 @@ def _parser() -> argparse.ArgumentParser:
     add_command("refresh", _refresh, "source_dir", "lakehouse")
     add_command("check", _check, "lakehouse")
     add_command("train", _train, "lakehouse")
+    add_command("tune", _tune, "lakehouse")
+    add_command("coupons", _coupons, "lakehouse")
     boards = add_command("dashboards", _dashboards, "lakehouse", "export_dir")
     boards.add_argument("--as-of", type=dt.date.fromisoformat, help="by default today")
+
+    track = add_command("track", _track)
+    track.add_argument("table", choices=LIVE_TABLES)
+    track.add_argument("data_dir")
+    track.add_argument("job_dir", help="this table's own folder, for its rows and its progress")
+    track.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
+    track.add_argument("--lakehouse", help="where coupon_decisions finds its model")
     return parser

@@ -12,7 +12,7 @@ from tillwise.functions.ratios import rounded_ratio
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """An amount as whole cents; null if it is not a finite number."""
+    """An amount as whole cents; null if it is not a number, or too large for 64 bits."""
     return F.rint(column(amount) * 100).try_cast("bigint")
 
 

@@ -82,11 +82,9 @@ def with_member(receipts: DataFrame, members: DataFrame, how: str = "inner") ->
     return lookup(receipts, members, ["loyalty_id"], how)
 
 
-def restaurant_examples(
-    features: DataFrame, members: DataFrame, dining_days: DataFrame
-) -> DataFrame:
-    """:func:`basket_features` with the member's, and whether the card ate on the anchor's date."""
-    receipts = lookup(with_member(features, members), dining_days, CUSTOMER_DAY)
+def restaurant_examples(member_baskets: DataFrame, dining_days: DataFrame) -> DataFrame:
+    """Label members' :func:`basket_features` with whether the card ate on the anchor's date."""
+    receipts = lookup(member_baskets, dining_days, CUSTOMER_DAY)
     visited = F.isnotnull("order_rows").cast("int").alias(VISITED)
     return receipts.select("receipt_id", *CUSTOMER_DAY, *RESTAURANT_FEATURES, visited)
 

@@ -29,6 +29,21 @@ SCORE = "propensity_score"
 _ROWS_PER_TASK = 100_000
 _MIN_TASKS = 4
 
+# Rows that agree in these features take much the same paths, which is faster if they lie together.
+_ROW_ORDER = (
+    "is_afternoon",
+    "is_weekend",
+    "household_size",
+    "addon_count",
+    "item_count",
+    "family_diversity",
+    "decor_count",
+    "kitchen_count",
+    "lamp_count",
+    "basket_value",
+    "receipt_id",
+)
+
 
 class ForestSize(NamedTuple):
     """The settings of a forest that tuning compares."""
@@ -51,14 +66,15 @@ def fit_forest(
 ) -> PipelineModel:
     """Fit the forest on scorable, stored examples.
 
-    MLlib draws its bootstrap per partition. The rows are therefore laid out by receipt_id, in a
-    number of partitions that depends on their count alone: equal examples give an equal forest.
+    MLlib draws its bootstrap per partition. The rows are therefore dealt out by receipt_id, to a
+    number of partitions that depends on their count alone, and sorted. Equal examples give an equal
+    forest, and a partition that is lost comes back with the same draws.
     """
     count = examples.count()
     if not count:
         raise ValueError("There are no complete examples to train the restaurant model on")
     tasks = max(_MIN_TASKS, math.ceil(count / _ROWS_PER_TASK))
-    laid_out = examples.repartition(tasks, "receipt_id").sortWithinPartitions("receipt_id")
+    laid_out = examples.repartition(tasks, "receipt_id").sortWithinPartitions(*_ROW_ORDER)
     assembler = VectorAssembler(
         inputCols=list(RESTAURANT_FEATURES), outputCol="features", handleInvalid="keep"
     )
@@ -67,6 +83,7 @@ def fit_forest(
         numTrees=size.num_trees,
         maxDepth=size.max_depth,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=seed,
     )
     # Declaring both classes spares a pass, and gives a chance of 0 if training sees no visit.

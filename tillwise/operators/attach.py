@@ -6,7 +6,7 @@ included and times cut to the second.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import by_name, only
@@ -54,33 +54,25 @@ def attach_distribution(flagged_baskets: DataFrame) -> DataFrame:
 
 def addons_in_window(lines: DataFrame, minutes: int = ATTACH_MINUTES) -> DataFrame:
     """The add-on lines inside their own receipt's window, with the minutes since it opened."""
-    addons = lines.where(F.col("is_addon") & F.isnotnull("ts"))
-    timed = lookup(addons, first_anchor_time(lines), ["receipt_id"], "inner")
-    delay = F.col("second") - clock_second("anchor_ts")
-    return timed.where(delay.between(0, minutes * 60)).select(
+    inside = _with_delay(lines).where(_is_window_addon(minutes))
+    return inside.select(
         "receipt_id",
         "product_id",
         "family",
         "qty",
         "ts",
         "anchor_ts",
-        (delay / 60).alias("after_anchor_min"),
+        (F.col("delay") / 60).alias("after_anchor_min"),
     )
 
 
 def attach_status(lines: DataFrame, minutes: int = ATTACH_MINUTES) -> DataFrame:
     """For each receipt with a window: when it opened, and how many add-on lines it holds."""
-    counted = addons_in_window(lines, minutes).groupBy("receipt_id").count()
-    held = F.coalesce("count", F.lit(0))
+    held = F.count_if(_is_window_addon(minutes))
     return (
-        first_anchor_time(lines)
-        .join(counted, "receipt_id", "left")
-        .select(
-            "receipt_id",
-            "anchor_ts",
-            held.alias("window_addon_lines"),
-            (held > 0).cast("int").alias("attached"),
-        )
+        _with_delay(lines)
+        .groupBy("receipt_id", "anchor_ts")
+        .agg(held.alias("window_addon_lines"), (held > 0).cast("int").alias("attached"))
     )
 
 
@@ -154,3 +146,14 @@ def cross_receipt_attach(lines: DataFrame, minutes: int = ATTACH_MINUTES) -> Dat
         (F.col("ahead") - F.col("own")).alias("other_addon_lines"),
         (F.col("ahead") > 0).cast("int").alias("attached"),
     )
+
+
+def _with_delay(lines: DataFrame) -> DataFrame:
+    """The timed lines of receipts with a window, with its ``anchor_ts`` and the seconds since."""
+    timed = lines.where(F.isnotnull("ts"))
+    opened = lookup(timed, first_anchor_time(lines), ["receipt_id"], "inner")
+    return opened.withColumn("delay", F.col("second") - clock_second("anchor_ts"))
+
+
+def _is_window_addon(minutes: int) -> Column:
+    return F.col("is_addon") & F.col("delay").between(0, minutes * 60)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import RollingScratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,8 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
+    scratch = RollingScratch("components")
     while True:
-        links = materialize(_small_star(_large_star(links)).distinct(), "components")
+        links = scratch.replace(_small_star(_large_star(links)).distinct())
         if _are_stars(links):
             break
     centres = links.select(F.col("other").alias("node"), "other").distinct()

@@ -60,7 +60,8 @@ def top_addons_per_anchor(lifts: DataFrame, k: int = 10) -> DataFrame:
         "anchor_family",
         "addon_family",
         "product_id",
-        F.round("lift", 2).alias("lift"),
+        # Lift is a product of two quotients, so an exact half can come out a hair too small.
+        F.round(F.round("lift", 10), 2).alias("lift"),
         percent("addon_receipts", "anchor_receipts").alias("attach_rate_pct"),
     )
 

@@ -1,10 +1,10 @@
 -- Lift of each add-on product for each anchor family, against its share of add-on units.
 --
--- One pass gives both counts: a receipt's first add-on, or the null that stands for none, also
+-- One pass gives both counts: a receipt's least add-on, or the null that stands for none, also
 -- counts the receipt itself. The sets and the window's partitions cannot outgrow the catalog.
 WITH receipts AS (
     SELECT collect_set(family) FILTER (WHERE is_anchor) AS families,
-           collect_set(product_id) FILTER (WHERE is_addon) AS addons
+           sort_array(collect_set(product_id) FILTER (WHERE is_addon)) AS addons
     FROM {lines}
     WHERE receipt_id IS NOT NULL
     GROUP BY receipt_id

@@ -1,10 +1,11 @@
 """Jobs that keep a table current load by load, writing only what a batch touches.
 
-Each job keeps all its state under one folder and has ``apply(batch, batch_id)``, which a scheduler
-or a stream's ``foreachBatch`` may call. A batch whose id has been applied is skipped, so after a
-stop the same batches can simply be offered again.
+Each job keeps all its state under one folder. A scheduler may hand it the batches, or a stream may
+(:func:`.streaming.jobs.feed`).
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tillwise.operators.attach import BASKET_KEY, attach_baskets
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import enrich_lines
 from tillwise.sources.batched import AppendTable, KeyedTable
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import RollingScratch
 
 # Of two versions of an order, the one that is greater in these columns wins. Null is least.
 ORDER_PRECEDENCE = ("loaded_at", "basket_value", "ts", "loyalty_id", "store_id", "menu_items")
@@ -38,18 +39,38 @@ class ReceiptHistory:
 
     def __init__(self, spark: SparkSession, location: str):
         self.table = AppendTable(spark, location)
+        self._reopened = RollingScratch("reopened")
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch, and return its lines together with the earlier ones of its receipts."""
+        """Store a batch, and return all the lines of its receipts, readable until the next."""
         arrived = self.table.append(batch, batch_id)
         earlier = self.table.read_before(batch_id)
         if earlier is None:
             return arrived
-        reopened = materialize(touched_rows(earlier, arrived, "receipt_id"), "reopened")
+        reopened = self._reopened.replace(touched_rows(earlier, arrived, "receipt_id"))
         return arrived.unionByName(reopened)
 
 
-class BasketMerge:
+class IncrementalJob(ABC):
+    """A keyed ``table`` together with the rule by which a batch changes it."""
+
+    table: KeyedTable
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch. A known id is skipped, so after a stop batches can be offered again."""
+        if not self.table.has_batch(batch_id):
+            self.table.upsert(self.changed_rows(batch, batch_id), batch_id)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.table.read()
+
+    @abstractmethod
+    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that a batch inserts or replaces."""
+
+
+class BasketMerge(IncrementalJob):
     """The silver baskets. A late line can add a basket, and flip ``attached`` either way."""
 
     def __init__(self, products: DataFrame, folder: str):
@@ -57,28 +78,20 @@ class BasketMerge:
         self.history = ReceiptHistory(products.sparkSession, f"{folder}/receipt_lines")
         self.table = KeyedTable(products.sparkSession, f"{folder}/baskets", BASKET_KEY)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append receipt lines to bronze, and rebuild the baskets of their receipts."""
-        if not self.table.has_batch(batch_id):
-            lines = enrich_lines(self.history.add(batch, batch_id), self.products)
-            self.table.upsert(attach_baskets(lines), batch_id)
-
-    def read(self) -> DataFrame:
-        """The current baskets."""
-        return self.table.read()
+        return attach_baskets(enrich_lines(self.history.add(batch, batch_id), self.products))
 
 
-class DailyRevenueLedger:
+class DailyRevenueLedger(IncrementalJob):
     """Lines and revenue per date, showing how much of them arrived more than a day late."""
 
     def __init__(self, products: DataFrame, folder: str):
         self.products = products
         self.table = KeyedTable(products.sparkSession, f"{folder}/daily_revenue", ["date"])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Restate the dates of a batch of receipt lines, by adding it to their stored totals."""
-        if self.table.has_batch(batch_id):
-            return
         late = F.col("loaded_at") > F.col("ts") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
         entries = enrich_lines(batch.where(F.isnotnull("ts")), self.products).select(
             "date",
@@ -97,7 +110,7 @@ class DailyRevenueLedger:
             F.max("last_loaded_at").alias("last_loaded_at"),
             F.bool_or("touched").alias("touched"),
         )
-        self.table.upsert(dates.where("touched").drop("touched"), batch_id)
+        return dates.where("touched").drop("touched")
 
     def read(self) -> DataFrame:
         """The current totals."""
@@ -111,22 +124,16 @@ class DailyRevenueLedger:
         )
 
 
-class CurrentOrders:
+class CurrentOrders(IncrementalJob):
     """One row per restaurant order: its latest version, in whatever order the versions arrive."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/restaurant_orders", ["order_id"])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Insert a batch's new orders, and replace the stored ones that it outranks."""
-        if self.table.has_batch(batch_id):
-            return
+    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The winning version of each of a batch's orders, be it the stored one or a new one."""
         versions = batch
         if self.table.exists():
-            versions = batch.unionByName(touched_rows(self.table.read(), batch, "order_id"))
+            versions = batch.unionByName(touched_rows(self.table.versions(), batch, "order_id"))
         winners = versions.groupBy("order_id").agg(F.max(F.struct(*ORDER_PRECEDENCE)).alias("row"))
-        self.table.upsert(winners.select("order_id", "row.*").select(batch.columns), batch_id)
-
-    def read(self) -> DataFrame:
-        """The current orders."""
-        return self.table.read()
+        return winners.select("order_id", "row.*").select(batch.columns)

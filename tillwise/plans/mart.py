@@ -29,16 +29,20 @@ MART_CHECKS = (
 )
 
 
-def build_mart(lake: Lakehouse, receipt_lines: str, products: str) -> DataFrame:
-    """Publish the three models over two SQL relations, test the fact, and return it.
-
-    Failed tests are logged as warnings. They do not withdraw the view.
-    """
+def publish_mart(lake: Lakehouse, receipt_lines: str, products: str) -> DataFrame:
+    """Publish the three models as views over two SQL relations, and return the fact."""
     lake.silver.publish_view(TRANSACTIONS, _typed_select("receipt_lines", receipt_lines))
     lake.silver.publish_view(PRODUCTS, _typed_select("products", products))
     staged = ViewInputs(lake.silver.name(TRANSACTIONS), lake.silver.name(PRODUCTS))
-    fact = publish_gold_view(lake, FACT, staged)
+    return publish_gold_view(lake, FACT, staged)
+
 
+def build_mart(lake: Lakehouse, receipt_lines: str, products: str) -> DataFrame:
+    """Like :func:`publish_mart`, and test the fact.
+
+    Failed tests are logged as warnings. They do not withdraw the view.
+    """
+    fact = publish_mart(lake, receipt_lines, products)
     fact_checks = [check for check in MART_CHECKS if check.table == FACT]
     for table, column, check, failures, passed in run_checks({FACT: fact}, fact_checks).collect():
         level = logging.INFO if passed else logging.WARNING

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.plans.bronze import load_bronze
 from tillwise.plans.gold import GOLD_VIEWS, ViewInputs, publish_gold_view
+from tillwise.plans.mart import publish_mart
 from tillwise.plans.sales import Sales
 from tillwise.plans.silver import build_silver
 from tillwise.sources.lakehouse import NAMESPACES, Lakehouse, open_lakehouse
@@ -26,11 +27,19 @@ def refresh_lakehouse(
     lake = open_lakehouse(spark, root, namespaces)
     load_bronze(lake, source_dir)
     build_silver(lake, Sales.from_lakehouse(lake))
-    for view in GOLD_VIEWS:
-        publish_gold_view(lake, view, ViewInputs.from_lakehouse(lake))
+    _publish_gold(lake)
     return lake
 
 
+def restore_catalog(lake: Lakehouse) -> None:
+    """Make what earlier sessions built available to SQL, where no metastore remembers it."""
+    for layer in (lake.bronze, lake.silver, lake.gold):
+        layer.discover()
+    if lake.silver.exists("baskets") and not all(map(lake.gold.exists, GOLD_VIEWS)):
+        _publish_gold(lake)
+        publish_mart(lake, lake.bronze.name("receipt_lines"), lake.bronze.name("products"))
+
+
 def refresh_overview(lake: Lakehouse) -> DataFrame:
     """The daily attach metrics with that date's conversion and the family's number of lift rows."""
     conversion = lake.gold.read("restaurant_conv").drop("restaurant_conversion")
@@ -42,3 +51,8 @@ def refresh_overview(lake: Lakehouse) -> DataFrame:
         .withColumn("lifted_products", F.zeroifnull("count"))
         .drop("count")
     )
+
+
+def _publish_gold(lake: Lakehouse) -> None:
+    for view in GOLD_VIEWS:
+        publish_gold_view(lake, view, ViewInputs.from_lakehouse(lake))

@@ -110,10 +110,18 @@ class Sales:
         orders = restaurant.restaurant_day(self.orders)
         return metrics.restaurant_conversion(self.anchor_lines, orders)
 
+    @cached_property
+    def basket_features(self) -> DataFrame:
+        return features.basket_features(self.lines, self.families)
+
+    @cached_property
+    def member_baskets(self) -> DataFrame:
+        """All that the restaurant model needs to score a receipt."""
+        return features.with_member(self.basket_features, self.members)
+
     @cached_property
     def restaurant_examples(self) -> DataFrame:
-        baskets = features.basket_features(self.lines, self.families)
-        return features.restaurant_examples(baskets, self.members, self.dining_days)
+        return features.restaurant_examples(self.member_baskets, self.dining_days)
 
     @cached_property
     def addon_labels(self) -> DataFrame:

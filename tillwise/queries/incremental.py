@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.plans.incremental import BasketMerge, CurrentOrders, DailyRevenueLedger
+from tillwise.plans.incremental import (
+    BasketMerge,
+    CurrentOrders,
+    DailyRevenueLedger,
+    IncrementalJob,
+)
 from tillwise.sources.tables import read_table, replay_loads
 from tillwise.sources.workspace import scratch_folder
 
@@ -26,7 +31,7 @@ def restaurant_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(job, read_table(spark, data_dir, "restaurant_orders"))
 
 
-def _replay(job: BasketMerge | DailyRevenueLedger | CurrentOrders, rows: DataFrame) -> DataFrame:
+def _replay(job: IncrementalJob, rows: DataFrame) -> DataFrame:
     for batch_id, batch in replay_loads(rows):
         job.apply(batch, batch_id)
     return job.read()

@@ -13,8 +13,7 @@ from tillwise.sources.lakehouse import open_lakehouse
 
 def basket_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and mix of every anchor receipt, with the card and time of its first anchor."""
-    sales = Sales.from_folder(spark, data_dir)
-    return features.basket_features(sales.lines, sales.families)
+    return Sales.from_folder(spark, data_dir).basket_features
 
 
 def restaurant_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1,2 @@
-SELECT *, ts::DATE AS date, round(basket_value * 100)::BIGINT AS cents FROM restaurant_orders
+SELECT *, ts::DATE AS date, try_cast(round(basket_value * 100) AS BIGINT) AS cents
+FROM restaurant_orders

@@ -1,13 +1,18 @@
-WITH hits AS (
-    SELECT DISTINCT receipt_id, window_minutes
-    FROM {_lines} JOIN {first_anchor_time} USING (receipt_id),
-         unnest([0, 5, 15, 30, 60, 120, 240]) AS w(window_minutes)
+WITH cases AS (
+    SELECT *, unnest([0, 5, 15, 30, 60, 120, 240]) AS window_minutes
+    FROM {receipt_anchor_families}
+),
+delays AS (
+    SELECT receipt_id, sec - epoch(date_trunc('second', anchor_ts)) AS delay
+    FROM {_lines} JOIN {first_anchor_time} USING (receipt_id)
     WHERE is_addon
-      AND sec - epoch(date_trunc('second', anchor_ts)) BETWEEN 0 AND window_minutes * 60
 )
-SELECT anchor_family, w.window_minutes, count(hits.receipt_id) AS attached_receipts,
+SELECT anchor_family, window_minutes, count(*) FILTER (attached) AS attached_receipts,
        count(*) AS anchor_receipts, attached_receipts / anchor_receipts AS attach_rate
-FROM {receipt_anchor_families} AS r
-CROSS JOIN unnest([0, 5, 15, 30, 60, 120, 240]) AS w(window_minutes)
-LEFT JOIN hits ON hits.receipt_id = r.receipt_id AND hits.window_minutes = w.window_minutes
-GROUP BY anchor_family, w.window_minutes
+FROM (
+    SELECT *, EXISTS (
+        FROM delays d WHERE d.receipt_id = c.receipt_id AND delay BETWEEN 0 AND window_minutes * 60
+    ) AS attached
+    FROM cases c
+)
+GROUP BY anchor_family, window_minutes

@@ -2,60 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.ml.propensity import MODEL_NAME
-from tillwise.ml.runs import load_latest_model
 from tillwise.plans.bronze import restore_exports
 from tillwise.plans.sales import Sales
 from tillwise.plans.training import train_restaurant_model
 from tillwise.sources.lakehouse import open_lakehouse
-from tillwise.sources.tables import read_table, stream_table
 from tillwise.sources.workspace import scratch_folder
-from tillwise.streaming import jobs
+from tillwise.streaming.jobs import ingest_report
+from tillwise.streaming.live import Tracker
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load till files into bronze as they land, and return control totals per file."""
     landing_dir = restore_exports(spark, data_dir, ["receipt_lines"])
-    ingest = jobs.ingest_till_files(spark, landing_dir, scratch_folder(spark, "ingest"))
-    return jobs.ingest_report(ingest.result())
+    return ingest_report(_fresh_tracker(spark, landing_dir).till_records().result())
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anchor and add-on revenue per store and hour, kept current as lines stream in."""
-    return jobs.track_hourly_revenue(
-        stream_table(spark, data_dir, "receipt_lines"),
-        read_table(spark, data_dir, "products"),
-        scratch_folder(spark, "hourly-revenue"),
-    ).result()
+    return _fresh_tracker(spark, data_dir).hourly_revenue().result()
 
 
 def stream_attach_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each anchor receipt has attached, as its lines arrive apart and out of order."""
-    return jobs.track_attach_status(
-        stream_table(spark, data_dir, "receipt_lines"),
-        read_table(spark, data_dir, "products"),
-        scratch_folder(spark, "attach-status"),
-    ).result()
+    return _fresh_tracker(spark, data_dir).attach_status().result()
 
 
 def stream_restaurant_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which anchor customers have eaten that day, from the till and restaurant streams."""
-    return jobs.track_restaurant_conversion(
-        stream_table(spark, data_dir, "receipt_lines"),
-        stream_table(spark, data_dir, "restaurant_orders"),
-        read_table(spark, data_dir, "products"),
-        scratch_folder(spark, "conversion"),
-    ).result()
+    return _fresh_tracker(spark, data_dir).restaurant_conversion().result()
 
 
 def stream_checkout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the restaurant model, then decide on coupons as baskets stream in."""
-    lake, sales = open_lakehouse(spark), Sales.from_folder(spark, data_dir)
-    train_restaurant_model(lake, sales.restaurant_examples)
-    return jobs.score_checkouts(
-        stream_table(spark, data_dir, "receipt_lines"),
-        sales.products,
-        sales.members,
-        load_latest_model(lake, MODEL_NAME),
-        scratch_folder(spark, "checkout-scoring"),
-    ).result()
+    examples = Sales.from_folder(spark, data_dir).restaurant_examples
+    train_restaurant_model(open_lakehouse(spark), examples)
+    return _fresh_tracker(spark, data_dir).coupon_decisions().result()
+
+
+def _fresh_tracker(spark: SparkSession, data_dir: str) -> Tracker:
+    return Tracker(spark, data_dir, scratch_folder(spark, "stream"))

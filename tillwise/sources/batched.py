@@ -127,6 +127,10 @@ class KeyedTable(_BatchedTable):
         """Insert or replace ``rows``, one per key, unless the batch is stored already."""
         self._store(rows, batch_id)
 
+    def versions(self) -> DataFrame:
+        """The current rows and some that they replaced. Unlike :meth:`read`, needs no shuffle."""
+        return super()._combine(_cover(self._folders())).drop("_place")
+
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
         versions = super()._combine(folders)
         if len(folders) == 1:

@@ -40,6 +40,11 @@ class Layer:
             self.spark.catalog.recoverPartitions(self.name(table))
         return True
 
+    def discover(self) -> list[str]:
+        """Enter all the stored tables in the catalog, and return their names."""
+        stored = list_names(self.spark, self.location)
+        return [table for table in stored if table.isidentifier() and self.exists(table)]
+
     def read(self, table: str) -> DataFrame:
         """Read a table or view."""
         if not self.exists(table):

@@ -40,10 +40,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage for results that are read several times or built in a loop. Readers
     of the table prune its columns, and the planner knows its true size when it picks a join.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_through(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class RollingScratch:
+    """:func:`materialize` for loops and streams, which need only their latest result."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._own_folder = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may derive from the result before, and then remove that one."""
+        folder = scratch_folder(rows.sparkSession, self._purpose)
+        stored = _write_through(rows, folder)
+        if self._own_folder:
+            file_system, path = _locate(rows.sparkSession, self._own_folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+        self._own_folder = folder
+        return stored
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -68,6 +84,11 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def _write_through(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _entries(spark: SparkSession, folder: str):
     file_system, path = _locate(spark, folder)
     return file_system.listStatus(path) if file_system.exists(path) else []

@@ -15,7 +15,7 @@ from tillwise.operators.attach import attach_status
 from tillwise.operators.lines import enrich_lines
 from tillwise.operators.restaurant import CUSTOMER_DAY, customer_day_conversion
 from tillwise.operators.revenue import hourly_revenue
-from tillwise.plans.incremental import ReceiptHistory
+from tillwise.plans.incremental import IncrementalJob, ReceiptHistory
 from tillwise.sources.exports import stream_export
 from tillwise.streaming.sinks import LiveTable, stream_writer, upsert_stream
 
@@ -100,3 +100,11 @@ def score_checkouts(
     receipts = basket_features(enrich_lines(line_stream, products))
     stored = upsert_stream(receipts, ["receipt_id"], folder, interval, decisions)
     return LiveTable(stored.query, lambda: stored.read().where(F.isnotnull(SCORE)))
+
+
+def feed(
+    job: IncrementalJob, stream: DataFrame, folder: str, interval: str | None = None
+) -> LiveTable:
+    """Let a stream cut and number the batches of an incremental job."""
+    query = stream_writer(stream, folder, interval).foreachBatch(job.apply).start()
+    return LiveTable(query, job.read)
