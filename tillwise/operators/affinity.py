@@ -16,7 +16,7 @@ from tillwise.functions.ratios import lift, ratio
 from tillwise.operators.components import both_directions, connected_components
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import product_roles
-from tillwise.operators.pairs import frequent_pairs, side_counts, two_sided_baskets
+from tillwise.operators.pairs import common_products, frequent_pairs, side_counts, two_sided_baskets
 from tillwise.sources.workspace import materialize
 
 
@@ -192,10 +192,10 @@ def _extend_prefixes(working: DataFrame) -> DataFrame:
 
 def _trim_tails(working: DataFrame, level: DataFrame) -> DataFrame:
     """Keep what is frequent with each prefix. A longer set needs two such products."""
-    extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
+    extensions = level.groupBy("prefix").agg(F.sort_array(F.collect_list("item")).alias("frequent"))
     return (
         lookup(working.where(F.size("tail") > 1), extensions, ["prefix"], "inner")
-        .withColumn("tail", F.array_intersect("tail", "frequent"))
+        .withColumn("tail", common_products("tail", "frequent"))
         .where(F.size("tail") > 1)
         .groupBy("prefix", "tail")
         .agg(F.sum("weight").alias("weight"))

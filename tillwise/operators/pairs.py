@@ -8,6 +8,7 @@ asked about those that can still reach the threshold, one product at a time and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions import ColumnOrName
 from tillwise.functions.aggregates import only
 from tillwise.sources.workspace import materialize
 
@@ -28,6 +29,15 @@ def two_sided_baskets(lines: DataFrame, is_left: Column, is_right: Column) -> Da
     return materialize(receipts.drop("receipt_id"), "two-sided-baskets")
 
 
+def common_products(some: ColumnOrName, others: ColumnOrName) -> Column:
+    """The intersection of two lists, sorted if both are.
+
+    Spark builds a hash set of the second list for every row, so the shorter one goes there.
+    """
+    swapped = F.when(F.size(some) < F.size(others), F.array_intersect(others, some))
+    return swapped.otherwise(F.array_intersect(some, others))
+
+
 def side_counts(baskets: DataFrame, side: str) -> DataFrame:
     """For the side "left", each ``left`` product with its ``left_baskets``; likewise "right"."""
     products = baskets.select(F.explode(f"{side}s").alias(side))
@@ -43,48 +53,47 @@ def frequent_pairs(
     times, so it should be a stored table. ``wanted`` is a condition on ``left`` and ``right``.
     """
     is_short = F.greatest(F.size("lefts"), F.size("rights")) <= short_basket
-    long = baskets.where(~is_short)
     in_short = _count(_per_left(baskets.where(is_short)), wanted)
-    asked = (
-        _per_left(long)
-        .repartition("left", F.hash("rights"))
-        .join(_viable_partners(in_short, long, threshold), "left")
-        .withColumn("rights", F.array_intersect("rights", "partners"))
-    )
+    asked = _viable_rights(baskets.where(~is_short), in_short, threshold)
     return (
-        in_short.unionByName(_count(asked, wanted))
+        in_short.unionByName(_count(asked.repartition("left", F.hash("rights")), wanted))
         .groupBy("left", "right")
         .agg(F.sum("baskets").alias("baskets"))
         .where(F.col("baskets") >= threshold)
     )
 
 
-def _viable_partners(in_short: DataFrame, long: DataFrame, threshold: int) -> DataFrame:
-    """For each ``left``, the ``partners`` with which the long baskets could make it frequent.
+def _viable_rights(long: DataFrame, in_short: DataFrame, threshold: int) -> DataFrame:
+    """Each ``left`` of each long basket, with the ``rights`` that it could be frequent with.
 
-    A pair is in no more long baskets than either of its products. That settles the pairs seen in
-    short baskets. Any other pair needs two staples: products that are frequent in the long baskets
-    alone. A list of partners cannot outgrow the products that the baskets were filtered to.
+    A pair is in no more long baskets than either of its products. So either both are staples,
+    which are frequent in the long baskets alone, or short baskets have made up the difference.
+    No list outgrows the products that the baskets were filtered to.
     """
     products = long.select(F.explode(F.array_union("lefts", "rights")).alias("product"))
     reach = products.groupBy("product").count()
     staples = reach.where(F.col("count") >= threshold).agg(F.collect_list("product")).scalar()
     left_reach, right_reach = reach.toDF("left", "left_reach"), reach.toDF("right", "right_reach")
-    seen = (
+    shortfall = threshold - F.least("left_reach", "right_reach")
+    helped = (
         in_short.join(left_reach, "left")
         .join(right_reach, "right")
-        .where(F.col("baskets") + F.least("left_reach", "right_reach") >= threshold)
+        .where(shortfall.between(1, F.col("baskets")))
         .groupBy("left")
-        .agg(F.collect_list("right").alias("seen"))
+        .agg(F.collect_list("right").alias("helped"))
+    )
+    lists = F.array(
+        only(F.col("left_reach") >= threshold, "staples"), common_products("rights", "helped")
     )
-    lists = F.array("seen", F.when(F.col("left_reach") >= threshold, staples))
-    return left_reach.join(seen, "left", "left").select(
-        "left", F.flatten(F.array_compact(lists)).alias("partners")
+    return (
+        _per_left(long.withColumn("staples", common_products("rights", staples)))
+        .join(left_reach.join(helped, "left", "left"), "left")
+        .select("left", F.flatten(F.array_compact(lists)).alias("rights"))
     )
 
 
 def _per_left(baskets: DataFrame) -> DataFrame:
-    return baskets.select(F.explode("lefts").alias("left"), "rights")
+    return baskets.withColumn("left", F.explode("lefts")).drop("lefts")
 
 
 def _count(rows: DataFrame, wanted: Column) -> DataFrame:
