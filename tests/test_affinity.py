@@ -8,11 +8,12 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 from tillwise.operators import affinity
 from tillwise.operators.components import connected_components
 from tillwise.operators.pairs import frequent_pairs
 from tillwise.sources.literals import literal_table
+from tillwise.sources.workspace import materialize
 
 
 def random_baskets(seed, products, sizes):
@@ -36,6 +37,14 @@ def test_pair_counts_do_not_depend_on_what_counts_as_long(spark, short_basket, t
     assert rows_of(found) == sorted((*pair, n) for pair, n in counts.items() if n >= threshold)
 
 
+def test_long_baskets_are_never_broadcast(spark):
+    catalog = F.sequence(F.col("id"), F.lit(99))
+    baskets = materialize(spark.range(3).select(catalog, catalog).toDF("lefts", "rights"), "long")
+    pairs = frequent_pairs(baskets, F.col("left") < F.col("right"), threshold=3)
+    assert len(pairs.collect()) == 98 * 97 / 2
+    assert "BuildLeft" not in physical_plan(pairs)
+
+
 def test_itemsets_of_every_size_are_found(spark):
     baskets = random_baskets(2, 12, [1, 2, 3, 5, 8] * 8 + [11, 12])
     counts = Counter(

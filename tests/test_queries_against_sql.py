@@ -1,28 +1,48 @@
 """Every query with an exact result is held to its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, rows_of
-from tillwise.queries import all_queries
+from tillwise.queries import all_queries, layers
 from tillwise.queries.sql import expected_sql, stated_queries
 
 # These report on every column or check even without data, which their statements do not.
 ALWAYS_FILLED = {"bronze_load": 25, "quality_report": 9}
 
+# These replace tables and views of the session's one lakehouse, so they must take turns.
+PUBLISHERS = {*vars(layers), "addon_recommendations", "quarantine_receipt_lines"}
+
+CASES = [
+    (name, folder)
+    for name in stated_queries()
+    for folder in ("small_dir", "odd_dir", "empty_dir")
+    if folder != "empty_dir" or name not in ALWAYS_FILLED
+]
+
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_sample_data(spark, small_dir, name):
-    assert_matches_sql(all_queries()[name](spark, small_dir), small_dir, expected_sql(name))
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts all the selected cases at once, since one small query leaves most cores idle."""
 
+    def compare(name, data_dir):
+        assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, expected_sql(name))
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, expected_sql(name))
+    readers, publishers, started = ThreadPoolExecutor(5), ThreadPoolExecutor(1), {}
+    for test in request.session.items:
+        if "comparisons" in test.fixturenames:
+            name, folder = test.callspec.params["name"], test.callspec.params["folder"]
+            pool = publishers if name in PUBLISHERS else readers
+            started[name, folder] = pool.submit(compare, name, request.getfixturevalue(folder))
+    yield started
+    for pool in (readers, publishers):
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(set(stated_queries()) - set(ALWAYS_FILLED)))
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(all_queries()[name](spark, empty_dir), empty_dir, expected_sql(name))
+@pytest.mark.parametrize("name, folder", CASES)
+def test_query_gives_its_stated_result(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", ALWAYS_FILLED)

@@ -1,5 +1,6 @@
 """Aggregates with the null handling that the reports need."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -33,17 +34,15 @@ def distinct_names(name: ColumnOrName, vocabulary: Sequence[str] | None = None)
     code. Sets from a short vocabulary are gathered as the bits of a number, which avoids both.
     """
     name = column(name)
-    if vocabulary is None or len(vocabulary) > MAX_VOCABULARY:
+    if not vocabulary or len(vocabulary) > MAX_VOCABULARY:
         wanted = name if vocabulary is None else only(name.isin(*vocabulary), name)
         return F.sort_array(F.collect_set(wanted))
-    words, none = sorted(vocabulary), F.array().cast("array<string>")
-    place = F.array_position(F.lit(words), name).cast("int")
+    words = sorted(vocabulary)
+    place = F.coalesce(F.array_position(F.lit(words), name).cast("int"), F.lit(0))
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    found = (
-        F.when(F.getbit(bits, F.lit(bit)) == 1, F.lit([word])).otherwise(none)
-        for bit, word in enumerate(words, start=1)
-    )
-    return F.concat(none, *found)
+    # Decoding four bits at a time keeps the generated code small enough for the JVM to compile.
+    starts = range(0, len(words), 4)
+    return F.concat(*(_picked(words[at : at + 4], F.shiftright(bits, at + 1)) for at in starts))
 
 
 def by_name(values: Mapping[str | int, Column]) -> Column:
@@ -60,3 +59,11 @@ def first_row(condition: ColumnOrName, *order: str) -> Column:
     for name in order:
         fields += [F.isnull(name).alias(f"{name}_missing"), F.col(name)]
     return F.min(only(condition, F.struct(*fields)))
+
+
+def _picked(words: Sequence[str], bits: Column) -> Column:
+    """The words that the lowest bits pick, looked up in a constant table of all their subsets."""
+    masks = range(2 ** len(words))
+    subsets = [[word for bit, word in enumerate(words) if mask >> bit & 1] for mask in masks]
+    table = F.from_json(F.lit(json.dumps(subsets)), "array<array<string>>")
+    return table[bits.bitwiseAND(masks[-1])]

@@ -56,8 +56,8 @@ def basket_features(lines: DataFrame, families: Sequence[str] | None = None) ->
 def anchor_context(lines: DataFrame, *aggregates: Column) -> DataFrame:
     """Per anchor receipt, the family, card and time of its first anchor line.
 
-    Ties between lines go to the first family and then the smaller card. Any ``aggregates`` over
-    the receipt's lines are computed in the same pass.
+    Ties between lines go to the first family and then the smaller card. Sunday is ``day_of_week``
+    1. Any ``aggregates`` over the receipt's lines are computed in the same pass.
     """
     anchor = first_row("is_anchor", "ts", "family", "loyalty_id")
     receipts = (
@@ -71,6 +71,8 @@ def anchor_context(lines: DataFrame, *aggregates: Column) -> DataFrame:
         "loyalty_id": F.col("anchor.loyalty_id"),
         "ts": F.col("anchor.ts"),
         "date": date_of("anchor.ts"),
+        "hour_of_day": F.hour("anchor.ts"),
+        "day_of_week": F.dayofweek(date_of("anchor.ts")),
         "is_weekend": is_weekend(date_of("anchor.ts")).cast("int"),
         "is_afternoon": (F.hour("anchor.ts") >= AFTERNOON_FROM_HOUR).cast("int"),
     }

@@ -191,10 +191,14 @@ def _extend_prefixes(working: DataFrame) -> DataFrame:
 
 
 def _trim_tails(working: DataFrame, level: DataFrame) -> DataFrame:
-    """Keep what is frequent with each prefix. A longer set needs two such products."""
+    """Keep what is frequent with each prefix. A longer set needs two such products.
+
+    The working rows are far larger than Spark estimates, so the join is an outer one, which never
+    broadcasts them.
+    """
     extensions = level.groupBy("prefix").agg(F.sort_array(F.collect_list("item")).alias("frequent"))
     return (
-        lookup(working.where(F.size("tail") > 1), extensions, ["prefix"], "inner")
+        lookup(working.where(F.size("tail") > 1), extensions, ["prefix"])
         .withColumn("tail", common_products("tail", "frequent"))
         .where(F.size("tail") > 1)
         .groupBy("prefix", "tail")

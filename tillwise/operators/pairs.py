@@ -53,7 +53,7 @@ def frequent_pairs(
     times, so it should be a stored table. ``wanted`` is a condition on ``left`` and ``right``.
     """
     is_short = F.greatest(F.size("lefts"), F.size("rights")) <= short_basket
-    in_short = _count(_per_left(baskets.where(is_short)), wanted)
+    in_short = materialize(_count(_per_left(baskets.where(is_short)), wanted), "short-pairs")
     asked = _viable_rights(baskets.where(~is_short), in_short, threshold)
     return (
         in_short.unionByName(_count(asked.repartition("left", F.hash("rights")), wanted))
@@ -82,12 +82,14 @@ def _viable_rights(long: DataFrame, in_short: DataFrame, threshold: int) -> Data
         .groupBy("left")
         .agg(F.collect_list("right").alias("helped"))
     )
+    partners = materialize(left_reach.join(helped, "left", "left"), "partners")
     lists = F.array(
         only(F.col("left_reach") >= threshold, "staples"), common_products("rights", "helped")
     )
+    # Spark takes exploded baskets for as small as stored ones. An outer join cannot broadcast them.
     return (
         _per_left(long.withColumn("staples", common_products("rights", staples)))
-        .join(left_reach.join(helped, "left", "left"), "left")
+        .join(partners, "left", "left")
         .select("left", F.flatten(F.array_compact(lists)).alias("rights"))
     )
 

@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Keeps one thread from taking another's passing defaults for the session's choice.
+_SETTINGS_LOCK = threading.RLock()
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,14 +40,15 @@ def start_session(
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` on which the session has made no choice."""
-    undecided = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in undecided:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        undecided = [key for key in settings if spark.conf.get(key, None) is None]
         for key in undecided:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in undecided:
+                spark.conf.unset(key)
 
 
 def run_concurrently(
