@@ -90,3 +90,9 @@ def test_logistic_scores_survive_odd_rows(spark, odd_dir):
     means = result.groupby("category")[["score", "bought"]].mean()
     assert result.score.between(0, 1).all()
     assert means.score.tolist() == pytest.approx(means.bought.tolist(), abs=0.01)
+
+
+@pytest.mark.parametrize("name", ["addon_category_models", "addon_logistic_scores"])
+def test_training_on_nothing_says_so(spark, empty_dir, name):
+    with pytest.raises(ValueError, match="no labelled receipts"):
+        getattr(addon_models, name)(spark, empty_dir)

@@ -47,7 +47,7 @@ def test_from_nothing_to_dashboards(spark, odd_dir, tmp_path):
         for path in tmp_path.glob("charts/*/*/*.csv")
         if len(path.read_text().splitlines()) > 1
     }
-    assert len(filled) == 22 + 2 + 10
+    assert len(filled) == 22 + 2 + 11
 
     main(["refresh", restore_exports(spark, odd_dir), lake])
     with pytest.raises(SystemExit, match="1"):

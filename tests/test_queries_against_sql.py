@@ -12,7 +12,12 @@ from tillwise.queries.sql import expected_sql, stated_queries
 ALWAYS_FILLED = {"bronze_load": 25, "quality_report": 9}
 
 # These replace tables and views of the session's one lakehouse, so they must take turns.
-PUBLISHERS = {*vars(layers), "addon_recommendations", "quarantine_receipt_lines"}
+PUBLISHERS = {
+    *vars(layers),
+    "addon_recommendations",
+    "quarantine_receipt_lines",
+    "stream_addon_offers",
+}
 
 CASES = [
     (name, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import expected_frame, pairwise_auc, rows_of
 from tillwise.ml import propensity, runs
+from tillwise.ml.drift import weekly_backtest
 from tillwise.ml.features import RESTAURANT_FEATURES, VISITED
 from tillwise.ml.propensity import MODEL_NAME, SCORE, ForestSize
 from tillwise.plans import training
@@ -119,6 +120,23 @@ def test_tuning_logs_every_size_and_saves_the_best(trained, lake):
     assert (forest.getNumTrees, forest.getMaxDepth()) == (best.num_trees, best.max_depth)
 
 
+def test_the_backtest_learns_nothing_from_the_weeks_it_measures(trained):
+    since = restaurant_model.RECENT_FROM
+    second_week = F.datediff("date", F.lit(since)) >= 7
+    flipped = F.when(second_week, 1 - F.col(VISITED)).otherwise(F.col(VISITED))
+    weeks = weekly_backtest(trained.examples.withColumn(VISITED, flipped), since)
+    first, second = weeks.orderBy("week_in_service").collect()
+
+    earlier = trained.examples.where(propensity.is_scorable() & (F.col("date") < since))
+    later = trained.examples.where(F.col("date") >= since).withColumn("second", second_week)
+    model = propensity.fit_forest(materialize(earlier, "earlier"))
+    scores = propensity.score_receipts(model, later).toPandas().dropna()
+    for (_, week), row in zip(scores.groupby("second"), (first, second), strict=True):
+        area = pairwise_auc(week[SCORE], week[VISITED])
+        assert row.receipts == len(week) and area > 0.6
+        assert row.auc == pytest.approx(area if row is first else 1 - area)
+
+
 def test_a_grown_forest_scores_as_the_mean_of_all_its_trees(spark, odd_dir):
     examples = Sales.from_folder(spark, odd_dir).restaurant_examples
     examples = materialize(examples.where(propensity.is_scorable()), "examples")

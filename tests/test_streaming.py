@@ -19,6 +19,7 @@ from tillwise.ml.propensity import decide_coupons
 from tillwise.plans.sales import Sales
 from tillwise.plans.training import fit_restaurant_model
 from tillwise.queries.sql import expected_sql
+from tillwise.sources.literals import literal_table
 from tillwise.sources.tables import stream_table
 from tillwise.streaming import jobs
 
@@ -148,6 +149,17 @@ def test_checkout_scores_equal_those_of_the_complete_receipts(feed, sales, model
     assert run().where(f"receipt_id = {decided}").isEmpty()
 
 
+def test_an_offer_moves_on_once_it_is_scanned(spark, feed, sales):
+    ranking = ", ".join(f"top_{place} string, top_{place}_rate double" for place in (1, 2, 3))
+    row = ("BEDS", "CHAIRS", 0.5, "DECOR", 0.4, "LAMPS", 0.3)
+    advice = literal_table(spark, [row], f"anchor_family string, {ranking}")
+    bed, chair, decor, lamp = 2, 16, 11, 10
+    for products, offer in [([bed, decor], "CHAIRS"), ([chair], "LAMPS"), ([lamp], None)]:
+        feed.deliver("receipt_lines", [(1, 1, None, None, product, 1) for product in products])
+        offers = jobs.suggest_addons(feed.lines, sales.products, advice, feed.folder).result()
+        assert rows_of(offers.drop("offer_rate")) == [(1, "BEDS", offer)]
+
+
 def test_each_till_file_is_loaded_exactly_once(spark, tmp_path):
     landing, folder = tmp_path / "landing", str(tmp_path / "job")
     landing.mkdir()

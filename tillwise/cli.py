@@ -152,5 +152,5 @@ def _parser() -> argparse.ArgumentParser:
     track.add_argument("data_dir")
     track.add_argument("job_dir", help="this table's own folder, for its rows and its progress")
     track.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
-    track.add_argument("--lakehouse", help="where coupon_decisions finds its model")
+    track.add_argument("--lakehouse", help="where the model and the recommendations are published")
     return parser

@@ -45,7 +45,7 @@ def distinct_names(name: ColumnOrName, vocabulary: Sequence[str] | None = None)
     return F.concat(*(_picked(words[at : at + 4], F.shiftright(bits, at + 1)) for at in starts))
 
 
-def by_name(values: Mapping[str | int, Column]) -> Column:
+def by_name(values: Mapping[str | float, Column]) -> Column:
     """A map of several results of one pass. Exploding it gives each a row, in the same order."""
     return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
 

@@ -32,6 +32,8 @@ def fit_logistic_models(
         F.count("*").alias("receipts"), *(F.sum(flag).alias(flag) for flag in flags)
     )
     cells = materialize(counts, "logistic-cells")
+    if cells.isEmpty():
+        raise ValueError("There are no labelled receipts to fit the logistic models on")
     assembler = VectorAssembler(inputCols=["family_vector", *_NUMBERS], outputCol="features")
     encoding = Pipeline(stages=[family_encoder(), assembler]).fit(cells)
     encoded = encoding.transform(cells)

@@ -5,13 +5,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import by_name
 from tillwise.functions.ratios import ratio
 from tillwise.ml.evaluation import evaluate, tally_scores, top_lift
 from tillwise.ml.features import category_flag
+from tillwise.operators.joins import lookup
 from tillwise.rules import ADDON_CATEGORIES, ANCHOR_FAMILIES
 
 
@@ -94,6 +95,28 @@ def recommendation_report(recommendations: DataFrame) -> DataFrame:
     )
 
 
+def next_offers(
+    flags: DataFrame,
+    recommendations: DataFrame,
+    k: int = 3,
+    categories: Sequence[str] = ADDON_CATEGORIES,
+) -> DataFrame:
+    """For each receipt of :func:`.features.category_flags`, the best recommendation that it lacks.
+
+    ``offer`` is null if the receipt holds all ``k``, or if its anchor family has none.
+    """
+    holds = by_name({category: F.col(category_flag(category)) for category in categories})
+
+    def unless_held(place: int) -> Column:
+        category, rate = F.col(f"top_{place}"), F.col(f"top_{place}_rate")
+        offer = F.struct(category.alias("offer"), rate.alias("offer_rate"))
+        return F.when(holds[category] == 0, offer)
+
+    best = F.coalesce(*map(unless_held, range(1, k + 1)))
+    offers = lookup(flags, recommendations, ["anchor_family"]).withColumn("best", best)
+    return offers.select("receipt_id", "anchor_family", "best.*")
+
+
 def category_rate_evaluation(
     labels: DataFrame, categories: Sequence[str] = ADDON_CATEGORIES
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Whether a model's inputs still look as they did, which tells when to train it again."""
+"""How the restaurant model and its inputs age, which tells when to train it again."""
 
 import datetime as dt
 from collections.abc import Sequence
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import only, total
 from tillwise.functions.ratios import ratio
-from tillwise.ml.features import RESTAURANT_FEATURES
+from tillwise.ml.evaluation import CONFUSION_COUNTS, evaluate, tally_scores, top_lift
+from tillwise.ml.features import RESTAURANT_FEATURES, VISITED
+from tillwise.ml.propensity import SCORE, fit_forest, is_scorable, score_receipts
+from tillwise.sources.workspace import materialize
 
 # The customary least population stability index for each verdict, worst first.
 DRIFT_VERDICTS = {"Shifted": 0.25, "Watch": 0.1, "Stable": 0.0}
@@ -56,6 +59,29 @@ def feature_drift(
     )
 
 
+def weekly_backtest(examples: DataFrame, since: dt.date) -> DataFrame:
+    """Train on the complete examples before ``since``, and measure every week from then on.
+
+    A random split lets a model learn from the very days on which it is tested. This shows what it
+    would have achieved in service, and how fast that fades.
+    """
+    dated = materialize(examples.where(is_scorable()), "examples")
+    model = fit_forest(dated.where(F.col("date") < since))
+    week = F.floor(F.datediff("date", F.lit(since)) / 7).cast("int") + 1
+    later = dated.where(F.col("date") >= since).withColumn("week_in_service", week)
+    tallies = tally_scores(score_receipts(model, later), SCORE, VISITED, ["week_in_service"])
+    receipts = sum(map(F.col, CONFUSION_COUNTS))
+    visit_rate = ratio(F.col("tp") + F.col("fn"), receipts)
+    return evaluate(tallies, ["week_in_service"]).select(
+        "week_in_service",
+        receipts.alias("receipts"),
+        visit_rate.alias("visit_rate"),
+        "auc",
+        "accuracy",
+        top_lift("top_rate", visit_rate).alias("lift_top_20"),
+    )
+
+
 def _band(value: Column) -> Column:
     """0 below 1, then 1 below 2, 2 below 4, 3 below 8 and so on; mirrored for negative values."""
     whole = value.try_cast("bigint")

@@ -91,16 +91,21 @@ def restaurant_examples(member_baskets: DataFrame, dining_days: DataFrame) -> Da
     return receipts.select("receipt_id", *CUSTOMER_DAY, *RESTAURANT_FEATURES, visited)
 
 
+def category_flags(lines: DataFrame, categories: Sequence[str] = ADDON_CATEGORIES) -> DataFrame:
+    """:func:`anchor_context` with a 0/1 flag for every category. Works on streams."""
+    holds = (
+        F.max(F.col("family").eqNullSafe(category).cast("int")).alias(category_flag(category))
+        for category in categories
+    )
+    return anchor_context(lines, *holds)
+
+
 def addon_labels(
     lines: DataFrame, members: DataFrame, categories: Sequence[str] = ADDON_CATEGORIES
 ) -> DataFrame:
     """Each member's anchor receipt with a 0/1 flag for every category of which it holds a line."""
-    flags = [category_flag(category) for category in categories]
-    holds = [
-        F.max(F.col("family").eqNullSafe(category).cast("int")).alias(flag)
-        for category, flag in zip(categories, flags, strict=True)
-    ]
-    return with_member(anchor_context(lines, *holds), members).select(
+    flags = map(category_flag, categories)
+    return with_member(category_flags(lines, categories), members).select(
         "receipt_id", "loyalty_id", "anchor_family", *flags, "home_distance_km", "household_size"
     )
 

@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import only
+from tillwise.functions.aggregates import by_name, only
 from tillwise.functions.clock import date_of
 from tillwise.functions.money import mean_amount, to_amount
 from tillwise.functions.ratios import lift, ratio, report_total, rounded_ratio
@@ -66,6 +66,25 @@ def score_calibration(
     return calibration.orderBy("predicted_range")
 
 
+def coupon_thresholds(
+    scores: DataFrame, thresholds: Sequence[float] = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
+) -> DataFrame:
+    """What each coupon threshold would cost in coupons, and how many visitors it would reach."""
+    visited = F.col(VISITED) == 1
+
+    def outcome(sent: Column) -> Column:
+        coupons, hits = F.count_if(sent), F.count_if(sent & visited)
+        return F.struct(
+            coupons.alias("coupons"),
+            rounded_ratio(hits, coupons, 3).alias("conversion_rate"),
+            rounded_ratio(hits, F.count_if(visited), 3).alias("share_of_visitors"),
+        )
+
+    outcomes = by_name({least: outcome(F.col(SCORE) >= least) for least in thresholds})
+    rows = scores.agg(outcomes.alias("all")).select(F.explode("all").alias("threshold", "outcome"))
+    return rows.select("threshold", "outcome.*")
+
+
 def score_evaluation(scores: DataFrame) -> DataFrame:
     """One row: exact ROC area, confusion counts and weighted classification metrics."""
     measures = evaluate(tally_scores(scores, SCORE, VISITED))

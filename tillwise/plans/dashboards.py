@@ -80,6 +80,7 @@ def model_dashboard(lake: Lakehouse, sales: Sales) -> Dashboards:
             "decile_lift": score_reports.decile_lift(scores),
             "top_fifth_performance": score_reports.top_share_performance(scores),
             "score_calibration": score_reports.score_calibration(scores),
+            "coupon_thresholds": score_reports.coupon_thresholds(scores),
             "revenue_impact": score_reports.revenue_impact(
                 scores, sales.receipt_lines, sales.dining_days
             ),

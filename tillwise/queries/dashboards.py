@@ -20,7 +20,7 @@ def dashboard_refresh(
 
 
 def model_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train all models, export the ten reports on their quality, and list what was written."""
+    """Train all models, export the eleven reports on their quality, and list what was written."""
     lake, sales = open_lakehouse(spark), Sales.from_folder(spark, data_dir)
     training.train_all(lake, sales)
     return export_dashboards(spark, model_dashboard(lake, sales), f"{lake.root}/charts")

@@ -5,11 +5,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.ml import features, propensity
-from tillwise.ml.drift import feature_drift
+from tillwise.ml.drift import feature_drift, weekly_backtest
 from tillwise.plans import training
 from tillwise.plans.sales import Sales
 from tillwise.sources.lakehouse import open_lakehouse
 
+# The first day that counts as recent, unless the caller names another.
+RECENT_FROM = dt.date(2026, 1, 27)
+
 
 def basket_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and mix of every anchor receipt, with the card and time of its first anchor."""
@@ -28,7 +31,7 @@ def restaurant_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_feature_drift(
-    spark: SparkSession, data_dir: str, since: dt.date = dt.date(2026, 1, 27)
+    spark: SparkSession, data_dir: str, since: dt.date = RECENT_FROM
 ) -> DataFrame:
     """Which of the restaurant model's features have shifted lately, as a cue to train it again."""
     return feature_drift(Sales.from_folder(spark, data_dir).restaurant_examples, since)
@@ -60,6 +63,13 @@ def restaurant_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune_restaurant_model(open_lakehouse(spark), examples)
 
 
+def restaurant_model_backtest(
+    spark: SparkSession, data_dir: str, since: dt.date = RECENT_FROM
+) -> DataFrame:
+    """How a restaurant model trained on earlier days alone would have done in each week since."""
+    return weekly_backtest(Sales.from_folder(spark, data_dir).restaurant_examples, since)
+
+
 def model_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the restaurant model and the six category models, and report them from the run log."""
     lake = open_lakehouse(spark)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans.bronze import restore_exports
 from tillwise.plans.sales import Sales
-from tillwise.plans.training import train_restaurant_model
+from tillwise.plans.training import publish_recommendations, train_restaurant_model
 from tillwise.sources.lakehouse import open_lakehouse
 from tillwise.sources.workspace import scratch_folder
 from tillwise.streaming.jobs import ingest_report
@@ -39,5 +39,11 @@ def stream_checkout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fresh_tracker(spark, data_dir).coupon_decisions().result()
 
 
+def stream_addon_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the recommendations, then tell staff which one each basket still lacks."""
+    publish_recommendations(open_lakehouse(spark), Sales.from_folder(spark, data_dir).addon_labels)
+    return _fresh_tracker(spark, data_dir).addon_offers().result()
+
+
 def _fresh_tracker(spark: SparkSession, data_dir: str) -> Tracker:
     return Tracker(spark, data_dir, scratch_folder(spark, "stream"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import total
-from tillwise.ml.features import basket_features, with_member
+from tillwise.ml.category_rates import next_offers
+from tillwise.ml.features import basket_features, category_flags, with_member
 from tillwise.ml.propensity import SCORE, decide_coupons
 from tillwise.operators.attach import attach_status
 from tillwise.operators.lines import enrich_lines
@@ -102,6 +103,22 @@ def score_checkouts(
     return LiveTable(stored.query, lambda: stored.read().where(F.isnotnull(SCORE)))
 
 
+def suggest_addons(
+    line_stream: DataFrame,
+    products: DataFrame,
+    recommendations: DataFrame,
+    folder: str,
+    interval: str | None = None,
+) -> LiveTable:
+    """The category to suggest for each anchor receipt. It moves on once that one is scanned."""
+
+    def offers(flags: DataFrame, batch_id: int) -> DataFrame:
+        return next_offers(flags, recommendations)
+
+    receipts = category_flags(enrich_lines(line_stream, products))
+    return upsert_stream(receipts, ["receipt_id"], folder, interval, offers)
+
+
 def feed(
     job: IncrementalJob, stream: DataFrame, folder: str, interval: str | None = None
 ) -> LiveTable:

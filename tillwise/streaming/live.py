@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.ml.propensity import MODEL_NAME
 from tillwise.ml.runs import load_latest_model
 from tillwise.plans.incremental import BasketMerge, CurrentOrders, DailyRevenueLedger
+from tillwise.plans.training import RECOMMENDATIONS_TABLE
 from tillwise.sources.lakehouse import open_lakehouse
 from tillwise.sources.tables import read_table, stream_table
+from tillwise.sources.workspace import materialize
 from tillwise.streaming import jobs
 from tillwise.streaming.sinks import LiveTable
 
@@ -18,6 +20,7 @@ LIVE_TABLES = (
     "attach_status",
     "restaurant_conversion",
     "coupon_decisions",
+    "addon_offers",
     "baskets",
     "daily_revenue",
     "current_orders",
@@ -59,6 +62,12 @@ class Tracker:
         model = load_latest_model(open_lakehouse(self.spark), MODEL_NAME)
         return self._start(jobs.score_checkouts, self._lines(), self._products(), members, model)
 
+    def addon_offers(self) -> LiveTable:
+        """What to suggest next, by the recommendations in the session's lakehouse."""
+        # A copy lets training replace the published table while the stream runs.
+        advice = materialize(open_lakehouse(self.spark).gold.read(RECOMMENDATIONS_TABLE), "advice")
+        return self._start(jobs.suggest_addons, self._lines(), self._products(), advice)
+
     def baskets(self) -> LiveTable:
         """The anchor baskets with their attach flag."""
         return self._start(jobs.feed, BasketMerge(self._products(), self.folder), self._lines())
