@@ -12,7 +12,7 @@ from tillwise.sources.charts import read_chart, write_chart
 from tillwise.sources.literals import literal_table
 from tillwise.sources.schemas import RECORDS
 from tillwise.sources.tables import read_table, replay_loads
-from tillwise.sources.workspace import RollingScratch, materialize, shared_folder
+from tillwise.sources.workspace import RollingScratch, list_names, materialize, shared_folder
 
 
 def test_every_record_of_an_export_is_kept(spark, tmp_path):
@@ -72,6 +72,23 @@ def test_charts_read_back_exactly_and_replace_older_files(spark, tmp_path, separ
     assert rows_of(read_chart(spark, folder, report.schema, separator)) == rows_of(rows)
 
 
+@pytest.mark.parametrize("name", ["notes.txt", ".git", "_drafts"])
+def test_a_chart_never_replaces_files_that_are_not_a_chart(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    for target in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError, match=name):
+            write_chart(spark.range(1), str(target))
+    assert (tmp_path / name).read_text() == "keep"
+
+
+def test_a_folder_lists_any_names(spark, tmp_path):
+    assert list_names(spark, str(tmp_path)) == list_names(spark, str(tmp_path / "missing")) == []
+    names = [" a, b", "50%20", "two\nlines"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert list_names(spark, str(tmp_path)) == names
+
+
 def test_replayed_loads_cover_the_table_in_order(spark, odd_dir):
     lines = read_table(spark, odd_dir, "receipt_lines")
     batches = [batch.collect() for _, batch in replay_loads(lines, batches=4)]

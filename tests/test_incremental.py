@@ -5,12 +5,19 @@ import contextlib
 import pytest
 
 from tests import odd_rows
-from tests.support import assert_matches_sql, at, frame, rows_of
-from tillwise.plans.incremental import BasketMerge, CurrentOrders, DailyRevenueLedger
+from tests.support import assert_matches_sql, at, frame, physical_plan, rows_of
+from tillwise.plans.incremental import (
+    BasketMerge,
+    CurrentOrders,
+    DailyRevenueLedger,
+    key_ranges,
+    touched_rows,
+)
 from tillwise.queries.sql import expected_sql
 from tillwise.sources import batched
 from tillwise.sources.literals import literal_table
 from tillwise.sources.tables import read_table, replay_loads
+from tillwise.sources.workspace import materialize
 
 BED, CHAIR = 2, 16
 
@@ -82,6 +89,25 @@ def test_merging_keeps_reads_short_and_earlier_states_readable(spark, tmp_path):
         table.read_before(7)
 
 
+def test_stray_keys_do_not_stretch_the_ranges_of_a_batch(spark):
+    recent, strays = range(9_000_000, 9_001_000), [-(2**63), 5, 2**63 - 1]
+    batch = literal_table(spark, [(key,) for key in [*recent, *strays, None]], "id bigint")
+    ranges = key_ranges(batch, "id")
+    assert sum(high - low + 1 for low, high in ranges) == len(recent) + len(strays)
+    assert all(any(low <= key <= high for low, high in ranges) for key in [*recent, *strays])
+    assert key_ranges(batch.where("id IS NULL"), "id") == []
+
+
+def test_the_ranges_of_a_batch_reach_the_scan_of_the_history(spark, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    history = materialize(spark.range(10_000), "history")
+    batch = literal_table(spark, [(5,), (9998,), (9999,), (10_000,), (None,)], "id bigint")
+    touched = touched_rows(history, batch, "id")
+    assert rows_of(touched) == [(5,), (9998,), (9999,)]
+    assert "LessThanOrEqual(id,5)" in physical_plan(touched)
+    assert "GreaterThanOrEqual(id,9998)" in physical_plan(touched)
+
+
 def test_late_lines_flip_attached_either_way_for_their_receipt_only(spark, products, tmp_path):
     job = BasketMerge(products, str(tmp_path))
     steps = [

@@ -33,6 +33,18 @@ def test_replacing_rows_keeps_old_columns_and_adds_new_ones(spark, lake):
     assert [row.asDict() for row in stored.collect()] == [{"name": "b", "new": 2.0, "old": None}]
 
 
+def test_a_table_is_replaced_only_while_its_folder_holds_nothing_else(spark, lake, tmp_path):
+    numbers = spark.range(4).selectExpr("id", "CAST(id % 2 AS INT) AS parity")
+    lake.gold.replace("t", numbers.limit(1), partition_by=["parity"])
+    lake.gold.replace("t", numbers, partition_by=["parity"])
+    notes = tmp_path / "lake" / lake.gold.namespace / "t" / ".notes"
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="notes"):
+        lake.gold.replace("t", numbers.limit(1))
+    assert notes.exists()
+    assert_same_rows(lake.gold.read("t"), numbers)
+
+
 def test_stored_tables_are_found_by_a_catalog_that_forgot_them(spark, lake):
     numbers = spark.range(4).selectExpr("id", "CAST(id % 2 AS INT) AS parity")
     lake.gold.append("log", numbers)

@@ -1,5 +1,7 @@
 """Properties of the plans that decide whether a job survives a large, skewed table."""
 
+import datetime as dt
+import random
 import re
 
 import pytest
@@ -85,6 +87,7 @@ def test_lookup_spreads_a_hot_key_even_between_two_aggregations(spark, configure
         "addons_in_window",
         "cross_receipt_attach",
         "checkout_to_restaurant_gap",
+        "restaurant_order_attribution",
         "restaurant_training_set",
         "category_rate_evaluation",
         "product_pair_lift",
@@ -96,6 +99,24 @@ def test_results_are_the_same_when_every_join_shuffles(spark, configure, odd_dir
     assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, expected_sql(name))
 
 
+def test_orders_are_attributed_exactly_when_a_card_is_busy_within_seconds(spark, tmp_path):
+    rng = random.Random(4)
+
+    def around_midnight():
+        micros = rng.choice([0, 1, 250_000, 500_000, 999_999])
+        return at("2026-01-06") + dt.timedelta(seconds=rng.randint(-8, 8), microseconds=micros)
+
+    receipts = [-(2**63), 2**63 - 1, None, *range(-20, 20)]
+    data_dir = write_folder(
+        tmp_path,
+        products=[(1, "BEDS", "LARGE")],
+        receipt_lines=[(receipt, 1, around_midnight(), 7, 1, 1) for receipt in receipts],
+        restaurant_orders=[(order, 1, around_midnight(), 7) for order in range(300)],
+    )
+    name = "restaurant_order_attribution"
+    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, expected_sql(name))
+
+
 def test_running_totals_equal_a_single_sorted_pass(spark, configure):
     configure(AS_IF_HUGE)
     rows = spark.range(3000).selectExpr("id", "id % 5 = 0 AS side", "id % 7 AS amount")

@@ -18,6 +18,11 @@ def clock_second(ts: ColumnOrName) -> Column:
     return (column(ts) - F.expr(CLOCK_ORIGIN)).cast("bigint")
 
 
+def has_fraction(ts: ColumnOrName) -> Column:
+    """Whether a timestamp lies between two whole seconds."""
+    return F.extract(F.lit("SECOND"), ts) != F.second(ts)
+
+
 def date_of(ts: ColumnOrName) -> Column:
     """The calendar date of a timestamp."""
     return column(ts).cast("date")

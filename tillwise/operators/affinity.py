@@ -134,7 +134,9 @@ def bundle_rules(
 def affinity_groups(baskets: ProductBaskets, min_overlap: float = 0.1) -> DataFrame:
     """Group the products that chains of links connect, naming each group after its smallest.
 
-    A link is a frequent pair that accounts for ``min_overlap`` of either product's baskets.
+    A link is a frequent pair that accounts for ``min_overlap`` of either product's baskets. Only
+    the products that :func:`product_baskets` keeps can be linked, so neither a product's links nor
+    a group grow with the data.
     """
     counts = baskets.product_counts()
     strong = (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,26 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     route = F.xxhash64(*keys)
     routed_rows, routed_facts = (side.withColumn("_route", route) for side in (rows, facts))
     return routed_rows.join(routed_facts, [*keys, "_route"], how).drop("_route")
+
+
+def greatest_so_far(
+    events: DataFrame, questions: DataFrame, keys: Sequence[str], position: str, value: str
+) -> DataFrame:
+    """The facts for an as-of :func:`lookup`, found without pairing events with questions.
+
+    Each distinct ``keys`` and ``position`` of ``questions`` gets the greatest ``value`` among the
+    ``events`` with those keys and a position up to its own, or no row if there is none. A task
+    orders one row per position of a key, so choose keys that have few positions.
+    """
+    place = [*keys, position]
+    asked = questions.select(*place, F.lit(True).alias("_asked"))
+    return (
+        events.select(*place, value)
+        .unionByName(asked, allowMissingColumns=True)
+        .dropna(subset=place)
+        .groupBy(place)
+        .agg(F.max(value).alias(value), F.bool_or("_asked").alias("_asked"))
+        .withColumn(value, F.max(value).over(Window.partitionBy(*keys).orderBy(position)))
+        .where(F.col("_asked") & F.isnotnull(value))
+        .drop("_asked")
+    )

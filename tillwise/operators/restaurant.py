@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import by_name, only, total
-from tillwise.functions.clock import clock_second, date_of
+from tillwise.functions.clock import clock_second, date_of, has_fraction
 from tillwise.functions.money import mean_amount, to_amount, to_cents
 from tillwise.functions.ratios import percent, ratio
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import greatest_so_far, lookup
 
 CUSTOMER_DAY = ["loyalty_id", "date"]
 _IS_CUSTOMER_DAY = "loyalty_id IS NOT NULL AND date IS NOT NULL"
@@ -227,26 +227,37 @@ def checkout_to_restaurant_gap(
 def attribute_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Credit each order row to the customer's latest anchor line of that day that is not after it.
 
-    Of several receipts at the same moment, the smallest wins. The as-of match runs on a
-    customer-day's distinct times, of which tills that stamp whole seconds yield at most 86,400.
+    Of several receipts at the same moment, the smallest wins. A busy card's day may hold any
+    number of distinct times, so the match is made at two grains, each of which is bounded: over the
+    day's whole seconds, and over the microseconds of the order's own second.
     """
+    clock = {"date": date_of("ts"), "second": clock_second("ts")}
+    meals = orders.withColumns(clock)
+    # Inverting its bits makes the smallest receipt the greatest.
+    anchor = F.struct("ts", F.bitwise_not("receipt_id").alias("receipt"))
     anchors = lines.where(F.col("is_anchor") & F.isnotnull("receipt_id"))
-    moments = (
-        anchors.select("loyalty_id", "ts", "receipt_id")
-        .unionByName(orders.select("loyalty_id", "ts"), allowMissingColumns=True)
-        .where(F.isnotnull("loyalty_id") & F.isnotnull("ts"))
-        .groupBy("loyalty_id", "ts")
-        .agg(F.min("receipt_id").alias("receipt"), F.bool_or(F.isnull("receipt_id")).alias("ate"))
+
+    # An anchor within a second is known to every order from the next whole second on.
+    known_from = F.col("second") + has_fraction("ts").cast("int")
+    rounded_up = anchors.withColumns({"second": known_from, "of_day": anchor})
+    of_day = greatest_so_far(rounded_up, meals, CUSTOMER_DAY, "second", "of_day")
+    of_second = greatest_so_far(
+        anchors.where(has_fraction("ts")).withColumn("of_second", anchor),
+        meals.where(has_fraction("ts")),
+        ["loyalty_id", "second"],
+        "ts",
+        "of_second",
     )
-    day = Window.partitionBy("loyalty_id", date_of("ts")).orderBy("ts")
-    credits = moments.withColumns(
-        {
-            "receipt_id": F.last("receipt", ignorenulls=True).over(day),
-            "anchor_ts": F.max(only(F.isnotnull("receipt"), "ts")).over(day),
-        }
-    ).where(F.col("ate") & F.isnotnull("receipt_id"))
-    return lookup(orders, credits, ["loyalty_id", "ts"]).select(
-        "order_id", "ts", "loyalty_id", "basket_value", "receipt_id", "anchor_ts"
+
+    credited = lookup(meals, of_day, [*CUSTOMER_DAY, "second"])
+    latest = F.coalesce("of_second", "of_day")
+    return lookup(credited, of_second, ["loyalty_id", "second", "ts"]).select(
+        "order_id",
+        "ts",
+        "loyalty_id",
+        "basket_value",
+        F.bitwise_not(latest["receipt"]).alias("receipt_id"),
+        latest["ts"].alias("anchor_ts"),
     )
 
 

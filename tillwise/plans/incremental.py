@@ -5,6 +5,8 @@ Each job keeps all its state under one folder. A scheduler may hand it the batch
 """
 
 from abc import ABC, abstractmethod
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +25,28 @@ ORDER_PRECEDENCE = ("loaded_at", "basket_value", "ts", "loyalty_id", "store_id",
 LATE_AFTER_HOURS = 24
 
 
+def key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """At most 33 ranges that together cover every non-null value of a whole-number ``key``.
+
+    Keys share a range if they lie on the same side of the median and at a like distance from it,
+    so a stray key gets a range of its own instead of stretching that of the others.
+    """
+    keys = rows.select(key).dropna()
+    median = keys.agg(F.percentile_approx(key, 0.5, 100)).first()[0]
+    distance = F.col(key).cast("double") - F.lit(median)
+    band = F.signum(distance) * F.floor(F.log(16.0, F.abs(distance) + 1))
+    bands = keys.groupBy(band).agg(F.min(key), F.max(key)).collect()
+    return sorted((low, high) for _, low, high in bands)
+
+
 def touched_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose ``key`` occurs in the batch.
 
-    The batch's range of keys is also applied as a plain filter. Keys mostly rise with time, so
+    The batch's ranges of keys are also applied as a plain filter. Keys mostly rise with time, so
     Parquet's statistics then let the scan skip nearly all of the history.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    nearby = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+    in_ranges = (F.col(key).between(*bounds) for bounds in key_ranges(batch, key))
+    nearby = stored.where(reduce(or_, in_ranges, F.lit(False)))
     return lookup(nearby, batch.select(key).distinct(), [key], "semi")
 
 

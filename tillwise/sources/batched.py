@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources.workspace import count_names, create_marker, list_names
+from tillwise.sources.workspace import create_marker, list_names
 
 
 class _Folder(NamedTuple):
@@ -44,7 +44,6 @@ class _BatchedTable:
         self.spark = spark
         self.location = location
         self.merge_every = merge_every
-        self._marked: list[_Folder] = []
         self._schema = None
 
     def exists(self) -> bool:
@@ -56,11 +55,7 @@ class _BatchedTable:
         return _find(self._folders(), batch_id) is not None
 
     def _folders(self) -> list[_Folder]:
-        # Markers are only ever added, so the same number of them means the same ones.
-        markers = f"{self.location}/commits"
-        if count_names(self.spark, markers) != len(self._marked):
-            self._marked = [_Folder.parse(name) for name in list_names(self.spark, markers)]
-        return self._marked
+        return [_Folder.parse(name) for name in list_names(self.spark, f"{self.location}/commits")]
 
     def _store(self, rows: DataFrame, batch_id: int) -> _Folder:
         """The folder of a batch, which is written unless it is there already."""
@@ -79,7 +74,6 @@ class _BatchedTable:
         folder = _Folder(start, end, label, uuid.uuid4().hex)
         rows.write.parquet(f"{self.location}/data/{folder.name}")
         create_marker(self.spark, f"{self.location}/commits/{folder.name}")
-        self._marked = list({*self._marked, folder})
         self._schema = rows.schema
         return folder
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillwise.sources.workspace import require_replaceable
+
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 
 # Spark reads an empty field as this text and then turns this text into null. With a marker that
@@ -12,6 +14,7 @@ _NULL_MARKER = "\x00null\x00"
 
 def write_chart(report: DataFrame, folder: str, separator: str = ",") -> None:
     """Replace a chart's files. A null is written as nothing and an empty string as ``""``."""
+    require_replaceable(report.sparkSession, folder)
     report.write.mode("overwrite").options(
         **_DIALECT, sep=separator, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(folder)

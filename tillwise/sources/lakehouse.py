@@ -6,7 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources.workspace import application_folder, list_names, qualified
+from tillwise.sources.workspace import (
+    application_folder,
+    list_names,
+    qualified,
+    require_replaceable,
+)
 
 ROOT_SETTING = "spark.tillwise.lakehouse"
 NAMESPACES = ("bronze", "silver", "gold")
@@ -53,6 +58,7 @@ class Layer:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table in full, columns included, and return it as stored."""
+        require_replaceable(self.spark, self._path(table))
         writer = rows.write.format("parquet").mode("overwrite").option("path", self._path(table))
         writer.partitionBy(*partition_by).saveAsTable(self.name(table))
         return self.spark.table(self.name(table))

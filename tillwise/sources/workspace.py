@@ -1,5 +1,6 @@
 """Working storage in the cluster's shared folder, where data outlives any executor."""
 
+import re
 import tempfile
 import uuid
 
@@ -7,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What a Spark write leaves in its folder: parts, markers, staging areas, checksums and partitions.
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging-).*|\w+=.*")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -70,12 +74,20 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    # Joined into one text, any number of paths come from the JVM in a single call.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
-def count_names(spark: SparkSession, folder: str) -> int:
-    """The length of :func:`list_names`, without fetching each name from the JVM."""
-    return len(_entries(spark, folder))
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder with anything but an earlier output in it, as an overwrite would empty it."""
+    foreign = [name for name in list_names(spark, folder) if not _SPARK_OUTPUT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"Will not replace {folder}: Spark did not write {foreign[0]!r}")
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -89,11 +101,6 @@ def _write_through(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _entries(spark: SparkSession, folder: str):
-    file_system, path = _locate(spark, folder)
-    return file_system.listStatus(path) if file_system.exists(path) else []
-
-
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, so that any storage scheme works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
