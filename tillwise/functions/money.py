@@ -24,3 +24,10 @@ def to_amount(cents: ColumnOrName) -> Column:
 def mean_amount(cents: ColumnOrName, count: ColumnOrName) -> Column:
     """A total in cents spread over ``count`` things, as an amount rounded half-up to the cent."""
     return rounded_ratio(cents, column(count).cast("double") * 100, 2)
+
+
+def even_share(cents: ColumnOrName, parts: ColumnOrName, place: ColumnOrName) -> Column:
+    """Share number ``place``, from 1, of cents cut into ``parts``. The first take the odd cents."""
+    odd = F.pmod(cents, parts)
+    extra = (column(place) <= odd).cast("int")
+    return F.call_function("div", column(cents) - odd, column(parts)) + extra

@@ -1,6 +1,6 @@
-"""Whether promotions change what anchor customers add to their baskets."""
+"""Whether promotions sell more, and change what anchor customers add to their baskets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import only, total
@@ -10,12 +10,57 @@ from tillwise.functions.ratios import ratio
 from tillwise.sources.workspace import materialize
 
 
+def campaign_periods(campaigns: DataFrame) -> DataFrame:
+    """The distinct family, first and last day of the campaigns that have a real period."""
+    days = {name: parse_date(name) for name in ("start_date", "end_date")}
+    real = F.isnotnull("family") & (F.col("start_date") <= F.col("end_date"))
+    return campaigns.withColumns(days).where(real).select("family", *days).distinct()
+
+
 def campaign_days(campaigns: DataFrame) -> DataFrame:
-    """The distinct family and date that campaigns cover. One without a real period covers none."""
-    periods = campaigns.select(
-        "family", parse_date("start_date").alias("start"), parse_date("end_date").alias("end")
-    ).where(F.isnotnull("family") & (F.col("start") <= F.col("end")))
-    return periods.select("family", F.explode(F.sequence("start", "end")).alias("date")).distinct()
+    """The distinct family and date that campaigns cover."""
+    covered = F.explode(F.sequence("start_date", "end_date")).alias("date")
+    return campaign_periods(campaigns).select("family", covered).distinct()
+
+
+def campaign_sales_uplift(
+    lines: DataFrame, campaigns: DataFrame, baseline_days: int = 28
+) -> DataFrame:
+    """Per campaign period, the promoted family's units against those expected without it.
+
+    Weekends and seasons move all families alike. The family is therefore expected to keep the
+    proportion to all other units that it had on its unpromoted days of the ``baseline_days``
+    before. Without such days nothing is expected, and the comparison is null.
+    """
+    entries = F.collect_list(only(F.isnotnull("family"), F.struct("family", "units")))
+    calendar = (
+        lines.groupBy("date", "family")
+        .agg(total("qty").alias("units"))
+        .groupBy("date")
+        .agg(F.sum("units").alias("all_units"), F.map_from_entries(entries).alias("by_family"))
+    )
+    periods = campaign_periods(campaigns)
+    observed = F.sequence(F.date_sub("start_date", baseline_days), "end_date")
+    promoted = campaign_days(campaigns).withColumn("promoted", F.lit(True))
+    days = (
+        periods.withColumn("date", F.explode(observed))
+        .join(promoted, ["family", "date"], "left")
+        .join(calendar, "date", "left")
+    )
+    own = F.zeroifnull(F.try_element_at("by_family", "family"))
+    during, baseline = F.col("date") >= F.col("start_date"), F.isnull("promoted")
+
+    def other_units(period: Column) -> Column:
+        return total(only(period, F.col("all_units") - own)).cast("double")
+
+    units = total(only(during, own))
+    expected = ratio(other_units(during) * total(only(baseline, own)), other_units(baseline))
+    return days.groupBy(periods.columns).agg(
+        F.count(only(baseline, "all_units")).alias("baseline_days"),
+        units.alias("units"),
+        expected.alias("expected_units"),
+        ratio(units, expected).alias("uplift"),
+    )
 
 
 def campaign_attach_effect(receipts: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Data tests, audits and profiles. They count what is wrong, and neither raise nor change data."""
+"""Data tests, audits and profiles. They find what is wrong, and neither raise nor write."""
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.aggregates import by_name, only, total
 from tillwise.functions.clock import date_of
 from tillwise.functions.money import to_amount
+from tillwise.functions.ratios import ratio
+from tillwise.operators.joins import lookup
 
 
 class Check(NamedTuple):
@@ -108,6 +110,27 @@ def resent_receipts(lines: DataFrame) -> DataFrame:
     )
 
 
+def without_resends(receipt_lines: DataFrame, resent: DataFrame) -> DataFrame:
+    """The lines that are left once the deliveries of :func:`resent_receipts` are taken out."""
+    delivery = ["receipt_id", "loaded_at"]
+    kept = lookup(receipt_lines, resent.select(delivery), delivery, "anti")
+    return kept.select(receipt_lines.columns)
+
+
+def load_lateness(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed, the rows loaded so many calendar days after their sale, and the share in by then.
+
+    Rows without a time are counted under a null ``days_late``, and left out of the shares.
+    """
+    delay = F.datediff(date_of("loaded_at"), date_of("ts")).alias("days_late")
+    delays = _union(rows.select(F.lit(name).alias("feed"), delay) for name, rows in feeds.items())
+    feed = Window.partitionBy("feed")
+    timed = F.sum(only(F.isnotnull("days_late"), "row_count"))
+    arrived = ratio(timed.over(feed.orderBy("days_late")), timed.over(feed))
+    counts = delays.groupBy("feed", "days_late").agg(F.count("*").alias("row_count"))
+    return counts.withColumn("share_arrived", arrived)
+
+
 def dataset_summary(receipt_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row with the exact numbers of receipts, lines, restaurant orders and order rows."""
     dining = F.struct(

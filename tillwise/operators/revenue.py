@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import any_row
-from tillwise.functions.money import mean_amount, to_amount, to_cents
+from tillwise.functions.aggregates import any_row, only, total
+from tillwise.functions.money import even_share, mean_amount, to_amount, to_cents
 from tillwise.functions.ratios import percent, report_total, rounded_ratio
 from tillwise.operators.attach import BASKET_KEY
 from tillwise.operators.receipts import basket_type, revenue_by_role
@@ -57,6 +57,36 @@ def margin_contribution(lines: DataFrame) -> DataFrame:
     )
 
 
+def anchor_halo_margin(lines: DataFrame) -> DataFrame:
+    """Per anchor product, its own margin and the add-on margin that its receipts bring with them.
+
+    A receipt's add-on margin is split evenly among its distinct anchor products, so every cent is
+    credited once. A receipt is brought together as one row per anchor product and one for all its
+    add-ons, which cannot outgrow the catalog.
+    """
+    receipt = Window.partitionBy("receipt_id").orderBy("product_id")
+    whole = receipt.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    addon_cents = F.zeroifnull(F.sum(only(F.isnull("product_id"), "cents")).over(whole))
+    anchors = F.count("product_id")
+    shares = (
+        lines.where(F.isnotnull("receipt_id") & (F.col("is_anchor") | F.col("is_addon")))
+        .groupBy("receipt_id", only("is_anchor", "product_id").alias("product_id"))
+        .agg(total("margin_cents").alias("cents"))
+        .withColumns(
+            {"addons": addon_cents, "parts": anchors.over(whole), "place": anchors.over(receipt)}
+        )
+        .where(F.isnotnull("product_id"))
+    )
+    own, halo = F.sum("cents"), F.sum(even_share("addons", "parts", "place"))
+    return shares.groupBy("product_id").agg(
+        F.count("*").alias("receipts"),
+        to_amount(own).alias("own_margin"),
+        to_amount(halo).alias("addon_margin"),
+        to_amount(own + halo).alias("total_margin"),
+        mean_amount(halo, F.count("*")).alias("addon_margin_per_receipt"),
+    )
+
+
 def basket_type_comparison(receipts: DataFrame) -> DataFrame:
     """Mean value and mean number of distinct products of baskets with and without an anchor.
 

@@ -1,11 +1,13 @@
 """Products that sell together."""
 
+import datetime as dt
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import affinity
+from tillwise.operators import affinity, shelf
 from tillwise.plans.sales import Sales
+from tillwise.sources.workspace import materialize
 
 # The least share of all baskets for a set of products to count, and for a pair to be linked.
 ITEMSET_SUPPORT = Fraction(1, 4000)
@@ -17,6 +19,15 @@ def product_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.product_pair_lift(Sales.from_folder(spark, data_dir).all_lines)
 
 
+def shelf_advice_backtest(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2026, 1, 27)
+) -> DataFrame:
+    """Three add-ons to show beside each anchor, chosen before the cut-off and checked after it."""
+    lines = Sales.from_folder(spark, data_dir).all_lines
+    advice = shelf.shelf_advice(affinity.product_pair_lift(lines.where(lines.date < cutoff)))
+    return shelf.check_advice(materialize(advice, "advice"), lines.where(lines.date >= cutoff))
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products, of any size, that are often bought together."""
     sales = Sales.from_folder(spark, data_dir)

@@ -50,3 +50,9 @@ def campaign_attach_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether anchor receipts hold a promoted family more often while its campaigns run."""
     sales = Sales.from_folder(spark, data_dir)
     return campaigns.campaign_attach_effect(sales.receipts, sales.campaigns)
+
+
+def campaign_sales_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more units each campaign sold than its family's earlier share predicts."""
+    sales = Sales.from_folder(spark, data_dir)
+    return campaigns.campaign_sales_uplift(sales.lines, sales.campaigns)

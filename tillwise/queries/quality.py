@@ -27,3 +27,16 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts that a later load delivered again, and the revenue that they overstate."""
     return quality.resent_receipts(Sales.from_folder(spark, data_dir).all_lines)
+
+
+def lines_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt lines with each re-sent delivery counted once, and legal repeats left in."""
+    sales = Sales.from_folder(spark, data_dir)
+    return quality.without_resends(sales.receipt_lines, quality.resent_receipts(sales.all_lines))
+
+
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days the till and restaurant feeds take to arrive, and so when a day is final."""
+    sales = Sales.from_folder(spark, data_dir)
+    feeds = {"receipt_lines": sales.receipt_lines, "restaurant_orders": sales.orders}
+    return quality.load_lateness(feeds)

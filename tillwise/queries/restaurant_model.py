@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.ml import features, propensity
 from tillwise.ml.drift import feature_drift, weekly_backtest
+from tillwise.ml.history import customer_history
 from tillwise.plans import training
 from tillwise.plans.sales import Sales
 from tillwise.sources.lakehouse import open_lakehouse
@@ -24,6 +25,12 @@ def restaurant_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sales.from_folder(spark, data_dir).restaurant_examples.drop("loyalty_id", "date")
 
 
+def customer_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each anchor customer's earlier shopping and dining, as known on the morning of the visit."""
+    sales = Sales.from_folder(spark, data_dir)
+    return customer_history(sales.lines, sales.orders)
+
+
 def restaurant_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors and non-visitors among the complete examples, on either side of the split."""
     examples = Sales.from_folder(spark, data_dir).restaurant_examples

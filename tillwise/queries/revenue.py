@@ -32,3 +32,8 @@ def basket_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_per_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per receipt, beside the revenue per line of anchor receipts."""
     return revenue.revenue_per_receipt(Sales.from_folder(spark, data_dir).lines)
+
+
+def anchor_halo_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each anchor product earns once its add-ons are counted, to price and stock it by."""
+    return revenue.anchor_halo_margin(Sales.from_folder(spark, data_dir).lines)
