@@ -18,9 +18,9 @@ def clock_second(ts: ColumnOrName) -> Column:
     return (column(ts) - F.expr(CLOCK_ORIGIN)).cast("bigint")
 
 
-def has_fraction(ts: ColumnOrName) -> Column:
-    """Whether a timestamp lies between two whole seconds."""
-    return F.extract(F.lit("SECOND"), ts) != F.second(ts)
+def whole_second(ts: ColumnOrName) -> Column:
+    """A timestamp without its fraction of a second."""
+    return F.expr(CLOCK_ORIGIN) + clock_second(ts).cast("interval second")
 
 
 def date_of(ts: ColumnOrName) -> Column:

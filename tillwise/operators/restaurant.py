@@ -8,14 +8,14 @@ first reduced to a row per customer-day.
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import by_name, only, total
-from tillwise.functions.clock import clock_second, date_of, has_fraction
+from tillwise.functions.clock import clock_second, date_of, whole_second
 from tillwise.functions.money import mean_amount, to_amount, to_cents
 from tillwise.functions.ratios import percent, ratio
-from tillwise.operators.joins import greatest_so_far, lookup
+from tillwise.operators.joins import lookup
 
 CUSTOMER_DAY = ["loyalty_id", "date"]
 _IS_CUSTOMER_DAY = "loyalty_id IS NOT NULL AND date IS NOT NULL"
@@ -228,37 +228,28 @@ def attribute_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Credit each order row to the customer's latest anchor line of that day that is not after it.
 
     Of several receipts at the same moment, the smallest wins. A busy card's day may hold any
-    number of distinct times, so the match is made at two grains, each of which is bounded: over the
-    day's whole seconds, and over the microseconds of the order's own second.
+    number of distinct times, so the match is made at two grains, each of which is bounded: up to
+    the start of the order's second, with at most two moments for each second of the day, and then
+    inside that second. Tills that stamp whole seconds leave the latter with no rows.
     """
-    clock = {"date": date_of("ts"), "second": clock_second("ts")}
-    meals = orders.withColumns(clock)
+    scans = lines.where(F.col("is_anchor") & F.isnotnull("receipt_id"))
+    anchors = scans.select("loyalty_id", "ts", "receipt_id")
+    timed = anchors.withColumn("second", F.window("ts", "1 second").start)
+    on_second, between_seconds = timed.where("ts = second"), timed.where("ts > second")
     # Inverting its bits makes the smallest receipt the greatest.
-    anchor = F.struct("ts", F.bitwise_not("receipt_id").alias("receipt"))
-    anchors = lines.where(F.col("is_anchor") & F.isnotnull("receipt_id"))
-
-    # An anchor within a second is known to every order from the next whole second on.
-    known_from = F.col("second") + has_fraction("ts").cast("int")
-    rounded_up = anchors.withColumns({"second": known_from, "of_day": anchor})
-    of_day = greatest_so_far(rounded_up, meals, CUSTOMER_DAY, "second", "of_day")
-    of_second = greatest_so_far(
-        anchors.where(has_fraction("ts")).withColumn("of_second", anchor),
-        meals.where(has_fraction("ts")),
-        ["loyalty_id", "second"],
-        "ts",
-        "of_second",
+    last_receipt = F.max_by("receipt_id", F.struct("ts", F.bitwise_not("receipt_id")))
+    last_between = between_seconds.groupBy("loyalty_id", "second").agg(
+        F.max("ts").alias("ts"), last_receipt.alias("receipt_id")
     )
 
-    credited = lookup(meals, of_day, [*CUSTOMER_DAY, "second"])
-    latest = F.coalesce("of_second", "of_day")
-    return lookup(credited, of_second, ["loyalty_id", "second", "ts"]).select(
-        "order_id",
-        "ts",
-        "loyalty_id",
-        "basket_value",
-        F.bitwise_not(latest["receipt"]).alias("receipt_id"),
-        latest["ts"].alias("anchor_ts"),
-    )
+    meals = orders.withColumn("second", whole_second("ts"))
+    starts = meals.withColumn("ts", F.col("second"))
+    of_day = _latest_anchors(on_second.unionByName(last_between), starts, date_of("ts"))
+    of_second = _latest_anchors(between_seconds, meals.where("ts > second"), whole_second("ts"))
+    for time, credits in (("second", of_day), ("ts", of_second)):
+        meals = lookup(meals, credits.toDF("loyalty_id", time, f"by_{time}"), ["loyalty_id", time])
+    credited = meals.withColumn("anchor", F.coalesce("by_ts", "by_second"))
+    return credited.select("order_id", "ts", "loyalty_id", "basket_value", "anchor.*")
 
 
 def menu_mix(anchors: DataFrame, orders: DataFrame) -> DataFrame:
@@ -274,3 +265,25 @@ def menu_mix(anchors: DataFrame, orders: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("servings"), F.count_distinct("order_id").alias("orders"))
     all_servings = F.sum("servings").over(Window.partitionBy("anchor_shopper"))
     return dishes.withColumn("serving_share", ratio("servings", all_servings))
+
+
+def _latest_anchors(anchors: DataFrame, orders: DataFrame, period: Column) -> DataFrame:
+    """For each card and ``ts`` of the orders, the latest ``anchor`` so far in its ``period``."""
+    moments = (
+        anchors.select("loyalty_id", "ts", "receipt_id")
+        .unionByName(orders.select("loyalty_id", "ts"), allowMissingColumns=True)
+        .where(F.isnotnull("loyalty_id") & F.isnotnull("ts"))
+        .groupBy("loyalty_id", "ts")
+        .agg(F.min("receipt_id").alias("receipt"), F.bool_or(F.isnull("receipt_id")).alias("ate"))
+    )
+    so_far = Window.partitionBy("loyalty_id", "period").orderBy("ts")
+    latest = {
+        "receipt_id": F.last("receipt", ignorenulls=True).over(so_far),
+        "anchor_ts": F.max(only(F.isnotnull("receipt"), "ts")).over(so_far),
+    }
+    return (
+        moments.withColumn("period", period)
+        .withColumns(latest)
+        .where(F.col("ate") & F.isnotnull("receipt_id"))
+        .select("loyalty_id", "ts", F.struct(*latest).alias("anchor"))
+    )

@@ -28,12 +28,12 @@ LATE_AFTER_HOURS = 24
 def key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     """At most 33 ranges that together cover every non-null value of a whole-number ``key``.
 
-    Keys share a range if they lie on the same side of the median and at a like distance from it,
-    so a stray key gets a range of its own instead of stretching that of the others.
+    Keys share a range if they lie on the same side of a typical key and at a like distance from
+    it, so a stray key gets a range of its own instead of stretching that of the others.
     """
     keys = rows.select(key).dropna()
-    median = keys.agg(F.percentile_approx(key, 0.5, 100)).first()[0]
-    distance = F.col(key).cast("double") - F.lit(median)
+    typical = keys.agg(F.min_by(key, F.xxhash64(key))).first()[0]
+    distance = F.col(key).cast("double") - F.lit(typical)
     band = F.signum(distance) * F.floor(F.log(16.0, F.abs(distance) + 1))
     bands = keys.groupBy(band).agg(F.min(key), F.max(key)).collect()
     return sorted((low, high) for _, low, high in bands)
