@@ -1,8 +1,9 @@
 """Connected components of a graph that is held as a DataFrame of edges."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import lookup
 from tillwise.sources.workspace import RollingScratch
 
 
@@ -12,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns, the distinct ends of an edge. The large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), alternate until each
     component is a star around its smallest node. The passes needed grow with the logarithm of a
-    chain's length, and the number of edges never grows.
+    chain's length, the number of edges never grows, and no task gathers all edges of a hub.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
@@ -34,19 +35,21 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
-    smallest = F.least("node", F.min("other").over(Window.partitionBy("node")))
-    neighbours = both_directions(links).withColumn("smallest", smallest)
-    larger = neighbours.where(F.col("other") > F.col("node"))
-    return larger.select("other", "smallest").toDF("node", "other")
+    larger = lookup(links.toDF("larger", "node"), _smallest_neighbours(links), ["node"])
+    return larger.select("larger", F.coalesce("smallest", "node")).toDF("node", "other")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of those."""
-    neighbours = links.withColumn("smallest", F.min("other").over(Window.partitionBy("node")))
+    neighbours = lookup(links, _smallest_neighbours(links), ["node"])
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
     return neighbours.select(moved, "smallest").toDF("node", "other")
 
 
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("other").alias("smallest"))
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     nodes = (

@@ -92,8 +92,17 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, whose existence is its whole message."""
+    write_file(spark, location, b"")
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. It is an error if it exists."""
     file_system, path = _locate(spark, location)
-    file_system.create(path, False).close()
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def _write_through(rows: DataFrame, folder: str) -> DataFrame:
