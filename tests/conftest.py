@@ -80,3 +80,33 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def lose_executors(spark):
+    """A function that drops all shuffle output and cached blocks made since the test began."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.newShuffleId()
+
+    def lose():
+        tracker = context.env().mapOutputTracker()
+        lost = [n for n in range(first, context.newShuffleId()) if tracker.containsShuffle(n)]
+        for shuffle in lost:
+            tracker.unregisterAllMapAndMergeOutput(shuffle)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(cached, True)
+        return len(lost)
+
+    return lose
+
+
+@pytest.fixture
+def loss_after_every_write(spark, monkeypatch, lose_executors):
+    writer = type(spark.range(0).write)
+    write = writer.parquet
+
+    def write_and_lose(*args, **options):
+        write(*args, **options)
+        lose_executors()
+
+    monkeypatch.setattr(writer, "parquet", write_and_lose)
