@@ -90,7 +90,8 @@ class LanguageTagger:
 
     def tag(self, texts: pa.Array) -> pa.Array:
         """Each text's main language, that language's share, and its single-language spans."""
-        words = plain_words(arrays.null_unless(pc.match_substring_regex(texts, _LETTER), texts))
+        legible = pc.and_(pc.match_substring_regex(texts, _LETTER), bool(self.languages))
+        words = plain_words(arrays.null_unless(legible, texts))
         marginals = self.marginals(words)
         shares = arrays.list_sums(marginals, words.bounds, np.float64) / words.counts.clip(1)
         names = pa.array([*self.languages, UNDETERMINED])
