@@ -3,10 +3,12 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_rows import PRODUCTS
-from tests.support import archive, assert_same_rows, at, frame, rows_of
+from tests.support import archive, arrow_table, assert_same_rows, at, frame, rows_of, write_folder
+from tillwise.queries import staging, streams
 from tillwise.sources import exports
 from tillwise.sources.charts import read_chart, write_chart
 from tillwise.sources.literals import literal_table
@@ -54,6 +56,35 @@ def test_a_long_file_is_restored_in_parts_that_read_as_the_whole(spark, tmp_path
     )
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_carriage_return_inside_a_field_ends_no_record(spark, tmp_path, line_end):
+    lines = ["family,start,end,type", "a\rb,c,d,e", 'a,"b\rc",d,"e,f"', "a,b", "a,b,c,", "", "a,"]
+    (tmp_path / "campaigns.csv").write_bytes("".join(line + line_end for line in lines).encode())
+    assert exports.read_export(spark, str(tmp_path), "campaigns").collect() == [
+        ("a\rb", "c", "d", "e"),
+        ("a", "b\rc", "d", "e,f"),
+        ("a", "b", None, None),
+        ("a", "b", "c", None),
+        ("a", None, None, None),
+    ]
+
+
+def test_archives_keep_carriage_returns_and_long_names(spark, tmp_path):
+    names = ["é/" * 123 + ".csv", "é/" * 123 + ".CSV", ""]
+    data_dir = write_folder(
+        tmp_path,
+        products_csv=archive(names[0], "header", "1,A,SMALL,x\ry,1.0,2.0", "2,B,SMALL,z\r"),
+        receipts_csv=[row for name in names for row in archive(name, "header", "1,\r,,,,3", "2")],
+    )
+    assert rows_of(staging.stage_products(spark, data_dir)) == [
+        (1, "A", "SMALL", "x\ry", 1.0, 2.0),
+        (2, "B", "SMALL", "z\r", None, None),
+    ]
+    assert staging.stage_receipt_lines(spark, data_dir).count() == 6
+    report = streams.stream_bronze_ingest(spark, data_dir)
+    assert rows_of(report) == [(name, 2, 2, 2, 3) for name in sorted(names)]
+
+
 def test_only_line_one_of_an_archived_file_is_its_header(spark, tmp_path):
     rows = archive("blank-header.csv", "", "1,1,1") + [("headless.csv", 5, "2,2,2")]
     exports.restore_archive(frame(spark, "loyalty_csv", rows), str(tmp_path), "loyalty_members")
@@ -97,6 +128,18 @@ def test_replayed_loads_cover_the_table_in_order(spark, odd_dir):
     assert len(batches) == 4 and loads == sorted(loads)
 
 
+def test_a_replayed_batch_skips_the_files_of_other_loads(spark, tmp_path):
+    folder = tmp_path / "receipt_lines.parquet"
+    folder.mkdir()
+    for day in range(1, 7):
+        lines = [(day, 1, None, None, 1, 1, at(f"2026-01-0{day}"))] * 100
+        pq.write_table(arrow_table("receipt_lines", lines), folder / f"load {day}%.parquet")
+    for _, batch in replay_loads(read_table(spark, str(tmp_path), "receipt_lines")):
+        assert len(batch.collect()) == 200
+        scan = batch._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() == 200
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": str(tmp_path)})

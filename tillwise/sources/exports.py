@@ -2,7 +2,7 @@
 
 Fields are taken by position. Only a file's first line and blank lines are skipped, so a repeated
 header or a trailer is a record like any other. Missing, empty and unreadable fields are null, and
-extra ones are ignored.
+extra ones are ignored. A line ends with LF or CRLF; any other carriage return is part of its field.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tillwise.functions.parsing import parse_field
 from tillwise.sources.schemas import ARCHIVE, RECORDS
 from tillwise.sources.tables import table_path
+from tillwise.sources.workspace import list_names
 
 # For each table, how the names of its export's files or folders begin.
 EXPORT_NAMES = {
@@ -23,27 +24,36 @@ EXPORT_NAMES = {
 }
 
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+_FILE_OPTIONS = {**_DIALECT, "header": "true", "lineSep": "\n", "recursiveFileLookup": "true"}
 
-# The parts of a restored file share a folder that carries the original name, in hexadecimal so
-# that any name survives any file system.
-_ORIGIN_FOLDER = "restored_from"
+# Each part of a restored file lies in a folder named by a digest, so that a name of any length
+# and alphabet survives any file system. A table beside the export leads back to the names.
+_PART = "restored_part"
 
 
 def read_export(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The typed records of all the files that ``source_dir`` holds for a table."""
     reader = spark.read.schema(_text_schema(table)).options(**_FILE_OPTIONS)
-    return reader.csv(_export_glob(source_dir, table)).select(_typed_fields(table))
+    text = reader.csv(_export_glob(source_dir, table))
+    return text.select(_without_line_end(table)).select(_typed_fields(table))
 
 
 def stream_export(
     spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Like :func:`read_export`, as a stream of arriving files and with each one's ``file_name``."""
+    """Like :func:`read_export`, as a stream of arriving files and with each one's ``file_name``.
+
+    The parts of a file that was restored before the stream started have the name of the whole.
+    """
     reader = spark.readStream.schema(_text_schema(table))
     reader = reader.options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
     text = reader.csv(_export_glob(source_dir, table))
-    return text.select(*_typed_fields(table), _delivered_name().alias("file_name"))
+    text = text.select(*_without_line_end(table), _delivered_name().alias("file_name"))
+    if not list_names(spark, _names_path(source_dir, table)):
+        return text.select(*_typed_fields(table), "file_name")
+    names = spark.read.parquet(_names_path(source_dir, table)).toDF("file_name", "whole")
+    name = F.coalesce("whole", "file_name").alias("file_name")
+    return text.join(names, "file_name", "left").select(*_typed_fields(table), name)
 
 
 def write_export(records: DataFrame, source_dir: str, table: str) -> None:
@@ -87,26 +97,42 @@ def restore_archive(
 
     A long file comes back in several parts, each with a header, so no task writes it whole.
     """
-    header = F.lit(",".join(RECORDS[table].names) + "\n")
-    parts = archived_records(archive).withColumns(
-        {_ORIGIN_FOLDER: F.hex("file_name"), "part": F.floor(F.col("line_no") / lines_per_part)}
-    )
-    position = F.row_number().over(Window.partitionBy(_ORIGIN_FOLDER, "part").orderBy("line_no"))
-    text = F.when(position == 1, F.concat(header, "line_text")).otherwise(F.col("line_text"))
-    parts.select(_ORIGIN_FOLDER, "part", text).write.partitionBy(_ORIGIN_FOLDER, "part").text(
-        f"{source_dir}/{EXPORT_NAMES[table]}"
-    )
+    number = F.floor(F.col("line_no") / lines_per_part)
+    digest = F.md5(F.concat_ws(":", number, "file_name"))
+    parts = archived_records(archive).withColumn(_PART, digest)
+    parts.select(_PART, "file_name").distinct().write.parquet(_names_path(source_dir, table))
+    first = F.row_number().over(Window.partitionBy(_PART).orderBy("line_no")) == 1
+    header = F.when(first, ",".join(RECORDS[table].names) + "\r\n")
+    # With CRLF, a carriage return at the very end of a record stays part of it too.
+    text = F.concat_ws("", header, "line_text", F.lit("\r"))
+    parts.select(_PART, text).write.partitionBy(_PART).text(f"{source_dir}/{EXPORT_NAMES[table]}")
 
 
 def _export_glob(source_dir: str, table: str) -> str:
     return f"{source_dir}/{EXPORT_NAMES[table]}*"
 
 
+def _names_path(source_dir: str, table: str) -> str:
+    return f"{source_dir}/names_of_{EXPORT_NAMES[table]}"
+
+
 def _delivered_name() -> Column:
-    """The name of a row's file, or for a part of a restored file, that of the whole."""
-    origin = F.regexp_extract("_metadata.file_path", f"/{_ORIGIN_FOLDER}=([0-9A-F]+)/", 1)
+    """The name of a row's file, or for a part of a restored file, its digest."""
+    part = F.regexp_extract("_metadata.file_path", f"/{_PART}=([0-9a-f]+)/", 1)
     own = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return F.when(origin == "", own).otherwise(F.unhex(origin).cast("string"))
+    return F.when(part == "", own).otherwise(part)
+
+
+def _without_line_end(table: str) -> list[Column]:
+    """A line's fields, less the carriage return that CRLF leaves in the last of them."""
+    names = RECORDS[table].names
+
+    def field(place: int, name: str) -> Column:
+        is_last = F.isnull(F.coalesce(*names[place + 1 :], F.lit(None)))
+        shortened = F.nullif(F.left(name, F.length(name) - 1), F.lit(""))
+        return F.when(F.col(name).endswith("\r") & is_last, shortened).otherwise(F.col(name))
+
+    return [field(place, name).alias(name) for place, name in enumerate(names)]
 
 
 def _text_schema(table: str) -> T.StructType:

@@ -36,13 +36,20 @@ def stream_table(
 
 
 def replay_loads(rows: DataFrame, batches: int = 3) -> Iterator[tuple[int, DataFrame]]:
-    """Cut a fact table into numbered batches that cover equal spans of ``loaded_at``, in order."""
-    loaded = F.col("loaded_at")
-    first, last = rows.agg(F.min(loaded), F.max(loaded)).first()
-    if first is None:
+    """Cut a stored fact table into numbered batches of equal spans of ``loaded_at``, in order.
+
+    Spark pushes no filter on a zone-less timestamp down to Parquet. So one pass over that column
+    notes each file's first and last load, and a batch opens only the files that overlap it.
+    """
+    loaded, path = F.col("loaded_at"), F.col("_metadata.file_path")
+    files = rows.groupBy(path).agg(F.min(loaded), F.max(loaded)).collect()
+    if not files:
         yield 0, rows
         return
-    span = (last - first) / batches + dt.timedelta(seconds=1)
-    cuts = [F.lit((first + n * span).isoformat()).cast("timestamp_ntz") for n in range(batches + 1)]
+    _, firsts, lasts = zip(*files)
+    span = (max(lasts) - min(firsts)) / batches + dt.timedelta(seconds=1)
+    cuts = [min(firsts) + n * span for n in range(batches + 1)]
     for batch_id, (start, end) in enumerate(pairwise(cuts)):
-        yield batch_id, rows.where((loaded >= start) & (loaded < end))
+        overlapping = [name for name, first, last in files if first < end and last >= start]
+        since, until = (F.lit(cut.isoformat()).cast("timestamp_ntz") for cut in (start, end))
+        yield batch_id, rows.where(path.isin(overlapping) & (loaded >= since) & (loaded < until))
