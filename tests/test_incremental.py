@@ -17,7 +17,7 @@ from tillwise.queries.sql import expected_sql
 from tillwise.sources import batched
 from tillwise.sources.literals import literal_table
 from tillwise.sources.tables import read_table, replay_loads
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import list_names, materialize
 
 BED, CHAIR = 2, 16
 
@@ -32,7 +32,7 @@ def stop_before_commit(table):
     create_marker = batched.create_marker
 
     def failing(spark, location):
-        if location.startswith(table.location):
+        if location.startswith(f"{table.location}/commits/"):
             raise Stopped
         create_marker(spark, location)
 
@@ -89,6 +89,24 @@ def test_merging_keeps_reads_short_and_earlier_states_readable(spark, tmp_path):
         table.read_before(7)
 
 
+def test_a_long_history_is_never_listed(spark, tmp_path, monkeypatch):
+    table, listed = batched.AppendTable(spark, str(tmp_path), merge_every=3), []
+    for number in range(20):
+        table.append(spark.range(number, number + 1, 1, 1), number)
+
+    def counting(spark, folder):
+        listed.extend(names := list_names(spark, folder))
+        return names
+
+    monkeypatch.setattr(batched, "list_names", counting)
+    assert rows_of(table.read()) == rows_of(spark.range(20))
+    assert len(listed) == 10 and len(list(tmp_path.glob("commits/*/[0-9]*"))) == 28
+
+    eager = batched.AppendTable(spark, str(tmp_path), merge_every=2)
+    eager.append(spark.range(20, 21), 20)
+    assert rows_of(eager.read()) == rows_of(spark.range(21))
+
+
 def test_stray_keys_do_not_stretch_the_ranges_of_a_batch(spark):
     recent, strays = range(9_000_000, 9_001_000), [-(2**63), 5, 2**63 - 1]
     batch = literal_table(spark, [(key,) for key in [*recent, *strays, None]], "id bigint")

@@ -4,11 +4,12 @@ A batch is written to a new folder and then made visible by one empty marker fil
 only marked folders, so a stop at any moment leaves the table as it was before the batch or as it
 is after it. No file is ever changed or removed. A table has one writer at a time.
 
-Whenever ``merge_every`` folders hold equally many batches, they are merged into a new one. Both
-the folders that a reader opens and the times that a row is copied thus grow only with the
-logarithm of the number of batches.
+Whenever a run of ``merge_every`` folders hold equally many batches, they are merged into a new
+one, and markers are filed by their run. The markers that are listed, the folders that a reader
+opens and the times that a row is copied thus grow only with the logarithm of the number of batches.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -20,8 +21,12 @@ from tillwise.sources.workspace import create_marker, list_names
 
 
 class _Folder(NamedTuple):
-    """A marked folder with the batches that arrived in places ``start`` up to before ``end``."""
+    """A folder with the batches that arrived in places ``start`` up to before ``end``.
 
+    ``run`` is the start of the first of its equally large neighbours.
+    """
+
+    run: int
     start: int
     end: int
     label: str
@@ -29,12 +34,19 @@ class _Folder(NamedTuple):
 
     @classmethod
     def parse(cls, name: str) -> "_Folder":
-        start, end, label, nonce = name.split("_")
-        return cls(int(start), int(end), label, nonce)
+        *places, label, nonce = name.split("_")
+        return cls(*map(int, places), label, nonce)
+
+    @classmethod
+    def after(cls, before: Sequence["_Folder"], batches: int, label: str) -> "_Folder":
+        """A new folder for so many batches."""
+        start = before[-1].end if before else 0
+        run = before[-1].run if before and before[-1].start == start - batches else start
+        return cls(run, start, start + batches, label, uuid.uuid4().hex)
 
     @property
     def name(self) -> str:
-        return f"{self.start:010d}_{self.end:010d}_{self.label}_{self.nonce}"
+        return "_".join(map(str, self))
 
 
 class _BatchedTable:
@@ -48,34 +60,48 @@ class _BatchedTable:
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
-        return bool(self._folders())
+        return bool(self._cover())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch has been stored."""
-        return _find(self._folders(), batch_id) is not None
-
-    def _folders(self) -> list[_Folder]:
-        return [_Folder.parse(name) for name in list_names(self.spark, f"{self.location}/commits")]
+        return self._find(batch_id) is not None
+
+    def _listed(self, path: str) -> list[_Folder]:
+        return [_Folder.parse(name) for name in list_names(self.spark, f"{self.location}/{path}")]
+
+    def _find(self, batch_id: int) -> _Folder | None:
+        """Of the attempts to store a batch, the one that was marked."""
+        attempts = self._listed(f"attempts/{batch_id}")
+        return next((one for one in attempts if one in self._listed(f"commits/{one.run}")), None)
+
+    def _cover(self, end: float = math.inf) -> list[_Folder]:
+        """The fewest folders that hold every batch before place ``end`` once, oldest first."""
+        chosen, place = [], 0
+        while run := [one for one in self._listed(f"commits/{place}") if one.end <= end]:
+            for folder in sorted(run, key=lambda one: (one.start, -one.end)):
+                if folder.start == place:
+                    chosen.append(folder)
+                    place = folder.end
+        return chosen
 
     def _store(self, rows: DataFrame, batch_id: int) -> _Folder:
         """The folder of a batch, which is written unless it is there already."""
-        folders = self._folders()
-        if stored := _find(folders, batch_id):
+        if stored := self._find(batch_id):
             return stored
-        current = _cover(folders)
-        while _are_peers(due := current[-self.merge_every :], self.merge_every):
-            merged = self._write(self._combine(due), due[0].start, due[-1].end, "merged")
-            current[-self.merge_every :] = [merged]
-        place = current[-1].end if current else 0
-        placed = rows.withColumn("_place", F.lit(place))
-        return self._write(placed, place, place + 1, _label(batch_id))
-
-    def _write(self, rows: DataFrame, start: int, end: int, label: str) -> _Folder:
-        folder = _Folder(start, end, label, uuid.uuid4().hex)
+        cover = self._cover()
+        while len(due := [one for one in cover if one.run == cover[-1].run]) >= self.merge_every:
+            del cover[-len(due) :]
+            cover.append(_Folder.after(cover, due[-1].end - due[0].start, "merged"))
+            self._write(self._combine(due), cover[-1])
+        folder = _Folder.after(cover, 1, f"batch{batch_id}")
+        create_marker(self.spark, f"{self.location}/attempts/{batch_id}/{folder.name}")
+        self._write(rows.withColumn("_place", F.lit(folder.start)), folder)
+        return folder
+
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
         rows.write.parquet(f"{self.location}/data/{folder.name}")
-        create_marker(self.spark, f"{self.location}/commits/{folder.name}")
+        create_marker(self.spark, f"{self.location}/commits/{folder.run}/{folder.name}")
         self._schema = rows.schema
-        return folder
 
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
         """What several folders amount to."""
@@ -86,14 +112,13 @@ class _BatchedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._combine(_cover(self._folders())).drop("_place")
+        return self._combine(self._cover()).drop("_place")
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         """The table as it was before a stored batch, or None if that was the first."""
-        folders = self._folders()
-        if not (batch := _find(folders, batch_id)):
+        if not (batch := self._find(batch_id)):
             raise LookupError(f"Batch {batch_id} has not been stored in {self.location}")
-        earlier = _cover([folder for folder in folders if folder.end <= batch.start])
+        earlier = self._cover(batch.start)
         return self._combine(earlier).drop("_place") if earlier else None
 
 
@@ -123,7 +148,7 @@ class KeyedTable(_BatchedTable):
 
     def versions(self) -> DataFrame:
         """The current rows and some that they replaced. Unlike :meth:`read`, needs no shuffle."""
-        return super()._combine(_cover(self._folders())).drop("_place")
+        return super()._combine(self._cover()).drop("_place")
 
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
         versions = super()._combine(folders)
@@ -133,27 +158,6 @@ class KeyedTable(_BatchedTable):
         newest = [F.max_by(name, "_place").alias(name) for name in values]
         return versions.groupBy(self.keys).agg(*newest).select(versions.columns)
 
-    def _write(self, rows: DataFrame, start: int, end: int, label: str) -> _Folder:
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
         # A merged folder spans many keys. Sorted, its files can still be skipped by key range.
-        return super()._write(rows.sort(self.keys) if end - start > 1 else rows, start, end, label)
-
-
-def _label(batch_id: int) -> str:
-    return f"batch{batch_id}"
-
-
-def _find(folders: Sequence[_Folder], batch_id: int) -> _Folder | None:
-    return next((folder for folder in folders if folder.label == _label(batch_id)), None)
-
-
-def _cover(folders: Sequence[_Folder]) -> list[_Folder]:
-    """The fewest folders that hold every batch once, oldest first."""
-    chosen = []
-    for folder in sorted(folders, key=lambda folder: (folder.start, -folder.end)):
-        if not chosen or folder.start == chosen[-1].end:
-            chosen.append(folder)
-    return chosen
-
-
-def _are_peers(folders: Sequence[_Folder], count: int) -> bool:
-    return len(folders) == count and len({folder.end - folder.start for folder in folders}) == 1
+        super()._write(rows.sort(self.keys) if folder.end - folder.start > 1 else rows, folder)
