@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -69,6 +70,13 @@ def model(sales):
     return fit_restaurant_model(sales.restaurant_examples)[0]
 
 
+@pytest.fixture
+def advice(spark):
+    ranking = ", ".join(f"top_{place} string, top_{place}_rate double" for place in (1, 2, 3))
+    row = ("BEDS", "CHAIRS", 0.5, "DECOR", 0.4, "LAMPS", 0.3)
+    return literal_table(spark, [row], f"anchor_family string, {ranking}")
+
+
 @pytest.mark.parametrize(
     "query, track",
     [
@@ -149,10 +157,24 @@ def test_checkout_scores_equal_those_of_the_complete_receipts(feed, sales, model
     assert run().where(f"receipt_id = {decided}").isEmpty()
 
 
-def test_an_offer_moves_on_once_it_is_scanned(spark, feed, sales):
-    ranking = ", ".join(f"top_{place} string, top_{place}_rate double" for place in (1, 2, 3))
-    row = ("BEDS", "CHAIRS", 0.5, "DECOR", 0.4, "LAMPS", 0.3)
-    advice = literal_table(spark, [row], f"anchor_family string, {ranking}")
+@pytest.mark.parametrize("job", [jobs.score_checkouts, jobs.suggest_addons])
+def test_a_hot_key_and_null_keys_are_spread_over_tasks(configure, feed, sales, model, advice, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bed, without_family, sofa = 2, 3, 4
+    kinds = [(101, bed), (None, without_family), (102, sofa)]
+    feed.deliver("receipt_lines", [(n, 1, at("2026-01-05"), *kinds[n % 3], 1) for n in range(6000)])
+    inputs = [sales.members, model] if job is jobs.score_checkouts else [advice]
+    result = job(feed.lines, sales.products, *inputs, feed.folder).result()
+    assert result.dropna().where("receipt_id % 3 = 0").count() == 2000
+
+    # Each task of the join writes one file.
+    tasks = [pq.read_table(path) for path in Path(feed.folder, "table").rglob("part-*.parquet")]
+    loads = np.array([np.bincount(task["receipt_id"].to_numpy() % 3, minlength=3) for task in tasks])
+    assert loads.sum(axis=0).tolist() == [2000] * 3
+    assert len(tasks) == 8 and loads.max() < 2 * loads.mean()
+
+
+def test_an_offer_moves_on_once_it_is_scanned(feed, sales, advice):
     bed, chair, decor, lamp = 2, 16, 11, 10
     for products, offer in [([bed, decor], "CHAIRS"), ([chair], "LAMPS"), ([lamp], None)]:
         feed.deliver("receipt_lines", [(1, 1, None, None, product, 1) for product in products])

@@ -12,7 +12,6 @@ from tillwise.functions.aggregates import by_name
 from tillwise.functions.ratios import ratio
 from tillwise.ml.evaluation import evaluate, tally_scores, top_lift
 from tillwise.ml.features import category_flag
-from tillwise.operators.joins import lookup
 from tillwise.rules import ADDON_CATEGORIES, ANCHOR_FAMILIES
 
 
@@ -96,13 +95,11 @@ def recommendation_report(recommendations: DataFrame) -> DataFrame:
 
 
 def next_offers(
-    flags: DataFrame,
-    recommendations: DataFrame,
-    k: int = 3,
-    categories: Sequence[str] = ADDON_CATEGORIES,
+    receipts: DataFrame, k: int = 3, categories: Sequence[str] = ADDON_CATEGORIES
 ) -> DataFrame:
-    """For each receipt of :func:`.features.category_flags`, the best recommendation that it lacks.
+    """For each receipt, the best recommendation that it lacks.
 
+    ``receipts`` has :func:`.features.category_flags` and its family's :func:`addon_recommendations`.
     ``offer`` is null if the receipt holds all ``k``, or if its anchor family has none.
     """
     holds = by_name({category: F.col(category_flag(category)) for category in categories})
@@ -113,8 +110,7 @@ def next_offers(
         return F.when(holds[category] == 0, offer)
 
     best = F.coalesce(*map(unless_held, range(1, k + 1)))
-    offers = lookup(flags, recommendations, ["anchor_family"]).withColumn("best", best)
-    return offers.select("receipt_id", "anchor_family", "best.*")
+    return receipts.withColumn("best", best).select("receipt_id", "anchor_family", "best.*")
 
 
 def category_rate_evaluation(

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.sources.workspace import RollingScratch
+
+# Several salts for each task, so that they fall evenly on the tasks.
+_SALTS_PER_TASK = 16
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``facts``, which has one row per key.
@@ -18,3 +23,24 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     route = F.xxhash64(*keys)
     routed_rows, routed_facts = (side.withColumn("_route", route) for side in (rows, facts))
     return routed_rows.join(routed_facts, [*keys, "_route"], how).drop("_route")
+
+
+class SaltedLookup:
+    """:func:`lookup` for the batches of a stateful stream, where adaptive execution is off.
+
+    Rows are salted by their ``identity``, which spreads a hot key and the null keys over all
+    tasks. Only the facts that a batch names are kept, once for each salt with which it names them.
+    """
+
+    def __init__(self, facts: DataFrame, key: str, identity: str):
+        self._facts, self._key, self._identity = facts, key, identity
+        self._batch = RollingScratch("salted")
+
+    def __call__(self, batch: DataFrame) -> DataFrame:
+        """The batch with the columns of the facts, readable until the next."""
+        tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salt = F.pmod(F.xxhash64(self._identity), tasks * _SALTS_PER_TASK)
+        # Stored, the batch has a known size. If that is small, the facts are not shuffled.
+        rows = self._batch.replace(batch.withColumn("_salt", salt))
+        named = rows.select(self._key, "_salt").distinct().join(self._facts, self._key)
+        return rows.join(named, [self._key, "_salt"], "left").drop("_salt")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import total
 from tillwise.ml.category_rates import next_offers
-from tillwise.ml.features import basket_features, category_flags, with_member
+from tillwise.ml.features import basket_features, category_flags
 from tillwise.ml.propensity import SCORE, decide_coupons
 from tillwise.operators.attach import attach_status
+from tillwise.operators.joins import SaltedLookup
 from tillwise.operators.lines import enrich_lines
 from tillwise.operators.restaurant import CUSTOMER_DAY, customer_day_conversion
 from tillwise.operators.revenue import hourly_revenue
@@ -93,9 +94,10 @@ def score_checkouts(
     A late line can change a receipt's customer to one without a profile. Such receipts are stored
     without a score, which withdraws the earlier decision, and are hidden from readers.
     """
+    with_member = SaltedLookup(members, "loyalty_id", "receipt_id")
 
     def decisions(receipts: DataFrame, batch_id: int) -> DataFrame:
-        decided = decide_coupons(model, with_member(receipts, members, "left"))
+        decided = decide_coupons(model, with_member(receipts))
         return decided.select("receipt_id", "basket_value", "item_count", SCORE, "send_coupon")
 
     receipts = basket_features(enrich_lines(line_stream, products))
@@ -111,9 +113,10 @@ def suggest_addons(
     interval: str | None = None,
 ) -> LiveTable:
     """The category to suggest for each anchor receipt. It moves on once that one is scanned."""
+    with_advice = SaltedLookup(recommendations, "anchor_family", "receipt_id")
 
     def offers(flags: DataFrame, batch_id: int) -> DataFrame:
-        return next_offers(flags, recommendations)
+        return next_offers(with_advice(flags))
 
     receipts = category_flags(enrich_lines(line_stream, products))
     return upsert_stream(receipts, ["receipt_id"], folder, interval, offers)
