@@ -108,3 +108,18 @@ def test_drift_tells_shifted_and_vanishing_features_from_steady_ones(spark):
     ]
     nothing_recent = feature_drift(examples, dt.date(2030, 1, 1), features)
     assert {row.verdict for row in nothing_recent.collect()} == {None}
+
+
+def test_drift_sees_a_step_of_one_in_a_count_and_any_move_of_an_amount(spark):
+    examples = spark.range(2000).selectExpr(
+        "DATE '2026-01-04' + INT(id DIV 1000) AS date",
+        "IF(id < 1000, 2, 3) AS addon_count",
+        "IF(id < 1000, 4, 7) AS household_size",
+        "IF(id < 1000, 1100D, 2000D) AS basket_value",
+        "IF(id < 1000, 1100D, 1050D) AS fallen",
+        "1100D + id % 1000 / 10 + IF(id < 1000, 0, 30) AS crept",
+        "1100D + id * 7919 % 2003 / 7 AS unchanged",
+    )
+    drift = feature_drift(examples, MONDAY.date(), examples.columns[1:], examples.columns[3:])
+    verdicts = dict(drift.select("feature", "verdict").collect())
+    assert verdicts == dict.fromkeys(examples.columns[1:], "Shifted") | {"unchanged": "Stable"}

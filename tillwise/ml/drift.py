@@ -3,14 +3,15 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import only, total
 from tillwise.functions.ratios import ratio
 from tillwise.ml.evaluation import CONFUSION_COUNTS, evaluate, tally_scores, top_lift
-from tillwise.ml.features import RESTAURANT_FEATURES, VISITED
+from tillwise.ml.features import CONTINUOUS_FEATURES, RESTAURANT_FEATURES, VISITED
 from tillwise.ml.propensity import SCORE, fit_forest, is_scorable, score_receipts
+from tillwise.operators.ordering import running_totals
 from tillwise.sources.workspace import materialize
 
 # The customary least population stability index for each verdict, worst first.
@@ -18,25 +19,33 @@ DRIFT_VERDICTS = {"Shifted": 0.25, "Watch": 0.1, "Stable": 0.0}
 
 
 def feature_drift(
-    examples: DataFrame, since: dt.date, features: Sequence[str] = RESTAURANT_FEATURES
+    examples: DataFrame,
+    since: dt.date,
+    features: Sequence[str] = RESTAURANT_FEATURES,
+    continuous: Sequence[str] = CONTINUOUS_FEATURES,
 ) -> DataFrame:
     """Per numeric feature, compare the examples dated from ``since`` on with the earlier ones.
 
-    The population stability index is taken over bands that double in width, with one more for
-    missing values. Such bands need no pass of their own, and mean the same in every run. Each
-    starts with half an example, so that an empty one does not make the index infinite.
+    The population stability index is taken over bands: the earlier period's deciles for the
+    ``continuous`` features, each value for counts and flags, and one more for missing values. A
+    band starts with half an example, so that an empty one does not make the index infinite.
     """
-    recent = F.col("date") >= since
-    bands = (
+    recent, periods = F.col("date") >= since, ("earlier", "recent")
+    values = (
         examples.where(F.isnotnull("date"))
-        .unpivot("date", list(features), "feature", "value")
-        .groupBy("feature", _band(F.col("value")).alias("band"))
+        .unpivot("date", list(features), "feature", "band")
+        .groupBy("feature", "band")
         .agg(F.count_if(~recent).alias("earlier"), F.count_if(recent).alias("recent"))
     )
+    values = materialize(values, "feature-values")
+    measured = F.col("feature").isin(*continuous) & F.isnotnull("band")
+    bands = values.where(~measured).unionByName(_deciles(values.where(measured)))
+    totals = bands.groupBy("feature").agg(
+        *(F.sum(F.col(period) + 0.5).alias(f"all_{period}") for period in periods)
+    )
 
     def share(period: str) -> Column:
-        smoothed = F.col(period) + 0.5
-        return smoothed / F.sum(smoothed).over(Window.partitionBy("feature"))
+        return (F.col(period) + 0.5) / F.col(f"all_{period}")
 
     def missing_rate(period: str) -> Column:
         missing = total(only(F.isnull("band"), period))
@@ -46,7 +55,8 @@ def feature_drift(
     comparable = (F.sum("earlier") > 0) & (F.sum("recent") > 0)
     verdicts = [F.when(F.col("stability_index") >= n, name) for name, n in DRIFT_VERDICTS.items()]
     return (
-        bands.withColumn("change", change)
+        bands.join(totals, "feature")
+        .withColumn("change", change)
         .groupBy("feature")
         .agg(
             F.sum("earlier").alias("earlier_receipts"),
@@ -82,7 +92,14 @@ def weekly_backtest(examples: DataFrame, since: dt.date) -> DataFrame:
     )
 
 
-def _band(value: Column) -> Column:
-    """0 below 1, then 1 below 2, 2 below 4, 3 below 8 and so on; mirrored for negative values."""
-    whole = value.try_cast("bigint")
-    return F.signum(whole) * F.length(F.bin(F.abs(whole)))
+def _deciles(values: DataFrame) -> DataFrame:
+    """Merge values by the tenth of the earlier examples in which their middle rank falls.
+
+    A value that most of them share thus lies apart from those below it and those above it.
+    """
+    decile = F.expr("least((2 * running_earlier - earlier) * 5 DIV greatest(total_earlier, 1), 9)")
+    return (
+        running_totals(values, ["band"], ["earlier"], by=["feature"])
+        .groupBy("feature", decile.alias("band"))
+        .agg(F.sum("earlier").alias("earlier"), F.sum("recent").alias("recent"))
+    )

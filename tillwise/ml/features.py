@@ -27,6 +27,7 @@ RESTAURANT_FEATURES = (
     "is_weekend",
     "is_afternoon",
 )
+CONTINUOUS_FEATURES = ("basket_value", "home_distance_km")
 
 
 def category_flag(category: str) -> str:
@@ -54,21 +55,25 @@ def basket_features(lines: DataFrame, families: Sequence[str] | None = None) ->
 
 
 def anchor_context(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per anchor receipt, the family, card and time of its first anchor line.
+    """Per anchor receipt, the family, card, store and time of its first anchor line.
 
-    Ties between lines go to the first family and then the smaller card. Sunday is ``day_of_week``
-    1. Any ``aggregates`` over the receipt's lines are computed in the same pass.
+    Ties between lines go to the first family, then the smaller card, then the smaller store.
+    Sunday is ``day_of_week`` 1. The ``aggregates`` are taken over all of the receipt's lines.
     """
-    anchor = first_row("is_anchor", "ts", "family", "loyalty_id")
-    receipts = (
-        lines.where(F.isnotnull("receipt_id"))
-        .groupBy("receipt_id")
-        .agg(anchor.alias("anchor"), *aggregates)
-        .where(F.isnotnull("anchor"))
-    )
+    anchor = first_row("is_anchor", "ts", "family", "loyalty_id", "store_id").alias("anchor")
+    lines = lines.where(F.isnotnull("receipt_id"))
+    if lines.isStreaming:
+        receipts = lines.groupBy("receipt_id").agg(anchor, *aggregates).where(F.isnotnull("anchor"))
+    else:
+        # Picking a row makes Spark sort. Only a stream, which may aggregate just once, has to put
+        # all lines through that.
+        receipts = lines.where("is_anchor").groupBy("receipt_id").agg(anchor)
+        if aggregates:
+            receipts = receipts.join(lines.groupBy("receipt_id").agg(*aggregates), "receipt_id")
     context = {
         "anchor_family": F.col("anchor.family"),
         "loyalty_id": F.col("anchor.loyalty_id"),
+        "store_id": F.col("anchor.store_id"),
         "ts": F.col("anchor.ts"),
         "date": date_of("anchor.ts"),
         "hour_of_day": F.hour("anchor.ts"),

@@ -3,13 +3,21 @@ WITH examples AS (
     FROM {restaurant_training_set} t JOIN {_first_anchors} USING (receipt_id)
     WHERE date IS NOT NULL
 ),
-bands AS (
-    SELECT feature,
-           sign(value) * len([edge FOR edge IN range(63) IF abs(value) >= 2 ** edge]) AS band,
-           count(*) FILTER (NOT is_recent) AS earlier, count(*) FILTER (is_recent) AS recent
+ranked AS (
+    SELECT feature, value, is_recent,
+           count(*) FILTER (NOT is_recent) OVER (PARTITION BY feature ORDER BY value) AS up_to,
+           count(*) FILTER (NOT is_recent) OVER (PARTITION BY feature, value) AS tied,
+           count(value) FILTER (NOT is_recent) OVER (PARTITION BY feature) AS known
     FROM examples UNPIVOT INCLUDE NULLS (
         value FOR feature IN (COLUMNS(* EXCLUDE (is_recent, receipt_id, visited_restaurant)))
     )
+),
+bands AS (
+    SELECT feature,
+           IF(feature IN ('basket_value', 'home_distance_km') AND value IS NOT NULL,
+              least(floor(10 * (up_to - tied / 2) / greatest(known, 1)), 9), value) AS band,
+           count(*) FILTER (NOT is_recent) AS earlier, count(*) FILTER (is_recent) AS recent
+    FROM ranked
     GROUP BY feature, band
 ),
 shares AS (
