@@ -86,6 +86,7 @@ def recommend(history: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
 
 def backtest(purchases: DataFrame, cutoff: dt.date, k: int = 10) -> DataFrame:
     """Recommend from the purchases before ``cutoff``, and mark what was ``bought_later``."""
+    purchases = materialize(purchases, "purchases")
     history = purchases.where(F.col("date") < cutoff)
     later = (
         purchases.where((F.col("date") >= cutoff) & F.col("is_addon"))

@@ -84,12 +84,13 @@ def mine_itemsets(baskets: ProductBaskets) -> DataFrame:
         if trimmed.isEmpty():
             break
         working = _extend_prefixes(trimmed)
-        levels.append(
+        level = (
             working.select("prefix", F.explode("tail").alias("item"), "weight")
             .groupBy("prefix", "item")
             .agg(F.sum("weight").alias("baskets"))
             .where(F.col("baskets") >= baskets.threshold)
         )
+        levels.append(materialize(level, "itemsets"))
     found = reduce(DataFrame.unionByName, levels)
     return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
