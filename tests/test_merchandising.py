@@ -1,15 +1,19 @@
 """Margins, campaigns, shelf advice and customer history, on cases whose answer is planted."""
 
 import datetime as dt
+from collections import Counter
+from itertools import groupby
 
 import pytest
 
 from tests.odd_rows import PRODUCTS
-from tests.support import at, frame, rows_of
+from tests.support import assert_same_rows, at, duck, frame, rows_of
 from tillwise.ml.history import customer_history
 from tillwise.operators import campaigns, revenue, shelf
 from tillwise.operators.affinity import product_pair_lift
 from tillwise.operators.lines import enrich_lines
+from tillwise.queries.impulse import checkout_zone_assortment
+from tillwise.queries.sql import expected_sql
 
 BED, ODD_ANCHOR, LARGE_LAMP, DECOR, CHAIR = 2, 3, 5, 11, 16
 
@@ -52,6 +56,39 @@ def test_a_busy_week_is_not_mistaken_for_a_campaign_effect(spark):
     ]
 
 
+def test_an_open_ended_campaign_covers_only_trading_days(spark):
+    offers = [("CHAIRS", "2026-01-06", "9999-12-31"), ("DECOR", "0001-01-01", "1999-12-31")]
+    calendar = lines_of(spark, [(n, 1, day(n), None, BED, 1) for n in range(3)])
+    assert rows_of(campaigns.campaign_days(frame(spark, "campaigns", offers), calendar)) == [
+        ("CHAIRS", day(1).date()),
+        ("CHAIRS", day(2).date()),
+        ("DECOR", None),
+    ]
+
+
+def greedy_assortment(data_dir, positions):
+    sold = f"""
+        SELECT store_id, list(product_id) FROM ({expected_sql("_lines")})
+        WHERE is_impulse AND store_id IS NOT NULL AND receipt_id IS NOT NULL
+        GROUP BY store_id, receipt_id ORDER BY store_id
+    """
+    for store, rows in groupby(duck(data_dir).execute(sold).fetchall(), lambda row: row[0]):
+        missed = baskets = [set(items) for _, items in rows]
+        for position in range(1, positions + 1):
+            if gains := Counter(item for basket in missed for item in basket):
+                best = min(gains, key=lambda item: (-gains[item], item))
+                missed = [basket for basket in missed if best not in basket]
+                holders = sum(best in basket for basket in baskets)
+                yield store, position, best, holders, gains[best], 1 - len(missed) / len(baskets)
+
+
+@pytest.mark.parametrize("folder, positions", [("small_dir", 20), ("odd_dir", 8), ("empty_dir", 2)])
+def test_the_checkout_zone_is_filled_greedily(spark, request, folder, positions):
+    data_dir = request.getfixturevalue(folder)
+    chosen = checkout_zone_assortment(spark, data_dir, positions)
+    assert_same_rows(chosen, greedy_assortment(data_dir, positions))
+
+
 def test_what_everybody_buys_is_no_advice(spark):
     def lines(baskets):
         rows = [(n, 1, None, None, item, 1) for n, basket in enumerate(baskets) for item in basket]
@@ -73,3 +110,16 @@ def test_history_knows_nothing_of_the_day_itself_or_later(spark):
     known = (2, 2, 2, 0.5, 28, 9, 500.0)
     assert history([0, 1, 29], [0, 20]) == (*known, 0)
     assert history([0, 1, 29, 29, 30], [0, 20, 29, 30]) == (*known, 1)
+
+
+def test_history_knows_nothing_that_had_not_been_loaded(spark):
+    def history(late_lines, late_orders):
+        visits = [(n, 1, day(n), 7, BED, 1, day(n)) for n in (0, 5, 6)]
+        orders = frame(spark, "restaurant_orders", late_orders)
+        return rows_of(customer_history(lines_of(spark, visits + late_lines), orders))
+
+    on_time = history([], [])
+    late = history([(2, 1, day(2), 7, CHAIR, 1, day(5))], [(1, 1, day(0), 7, None, 5.0, day(5))])
+    assert late[1] == on_time[1]
+    assert on_time[2][2:] == (2, 2, 0, 0.0, 1, None, 1000.0, 0)
+    assert late[2][2:] == (3, 2, 1, 0.5, 1, 6, 1045.0, 0)

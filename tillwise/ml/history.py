@@ -3,52 +3,89 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import any_row, only, total
+from tillwise.functions.aggregates import any_row, by_name, only, total
+from tillwise.functions.clock import date_of
 from tillwise.functions.money import to_amount
 from tillwise.functions.ratios import ratio
 from tillwise.ml.features import VISITED
-from tillwise.operators.restaurant import CUSTOMER_DAY, restaurant_day
+from tillwise.operators.restaurant import CUSTOMER_DAY
 
 
 def customer_history(lines: DataFrame, orders: DataFrame, recent_days: int = 28) -> DataFrame:
-    """Each anchor customer-day with figures from the card's earlier days, and whether it ate.
+    """Each anchor customer-day with what was known of the card that morning, and whether it ate.
 
-    The day itself enters no figure, so a row is the same whenever it is computed. Cards are reduced
-    to one row per date before they are put in order.
+    A line or order enters a figure only if it was both sold and loaded before the day, so the
+    figures are the same whenever they are computed. Only the outcome follows late loads.
     """
-    shopping = lines.select(*CUSTOMER_DAY, "is_anchor", "revenue_cents", F.lit(True).alias("scan"))
-    dining = restaurant_day(orders).select(*CUSTOMER_DAY, F.lit(False).alias("scan"))
-    days = (
+    card = Window.partitionBy("loyalty_id").orderBy("day")
+    earlier = card.rangeBetween(Window.unboundedPreceding, -1)
+    today = card.rangeBetween(Window.currentRow, Window.currentRow)
+
+    def days_with(news: str) -> Column:
+        return F.count_if(news).over(earlier)
+
+    def days_since(news: str) -> Column:
+        return F.col("day") - F.max(only(news, "sold")).over(earlier)
+
+    figures = {
+        "date": F.date_from_unix_date("day"),
+        "earlier_shopping_days": days_with("shopped"),
+        "earlier_anchor_days": days_with("anchored"),
+        "earlier_restaurant_days": days_with("ate"),
+        "earlier_conversion": ratio(days_with("converted"), days_with("anchored")),
+        "days_since_shopping": days_since("shopped"),
+        "days_since_restaurant": days_since("ate"),
+        "recent_revenue": to_amount(F.zeroifnull(F.sum("cents").over(earlier))),
+        VISITED: F.count_if("meal").over(today).cast("int"),
+    }
+    timeline = _timeline(_arrivals(lines, orders), recent_days)
+    return timeline.withColumns(figures).where("visit").select("loyalty_id", *figures)
+
+
+def _arrivals(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per card, day ``sold`` and day ``known``: the cents, and what is news about the day sold.
+
+    However busy a card is, the calendar bounds its rows before they are put in order.
+    """
+    keys = [*CUSTOMER_DAY, "loaded_at"]
+    shopping = lines.select(*keys, "is_anchor", "revenue_cents", F.lit(True).alias("scan"))
+    dining = orders.withColumn("date", date_of("ts")).select(*keys, F.lit(False).alias("scan"))
+    known = F.unix_date(F.greatest("date", date_of("loaded_at")))
+    arrivals = (
         shopping.unionByName(dining, allowMissingColumns=True)
         .dropna(subset=CUSTOMER_DAY)
-        .groupBy(CUSTOMER_DAY)
+        .groupBy("loyalty_id", F.unix_date("date").alias("sold"), known.alias("known"))
         .agg(
             any_row("scan").alias("shopped"),
             any_row("is_anchor").alias("anchored"),
             any_row(~F.col("scan")).alias("ate"),
             total("revenue_cents").alias("cents"),
         )
-        .withColumn("day", F.unix_date("date"))
     )
-    card = Window.partitionBy("loyalty_id").orderBy("day")
-    earlier = card.rangeBetween(Window.unboundedPreceding, -1)
-    anchored, ate = F.col("anchored"), F.col("ate")
-
-    def days_with(condition: Column) -> Column:
-        return F.count_if(condition).over(earlier)
+    first = {
+        name: F.min(only(name, "known")).over(Window.partitionBy("loyalty_id", "sold"))
+        for name in ("shopped", "anchored", "ate")
+    }
+    both = first["anchored"].isNotNull() & first["ate"].isNotNull()
+    first["converted"] = only(both, F.greatest(first["anchored"], first["ate"]))
+    news = {name: F.col("known") == day for name, day in first.items()}
+    return arrivals.repartition("loyalty_id").withColumns(news)
 
-    def days_since(condition: Column) -> Column:
-        return F.col("day") - F.max(only(condition, "day")).over(earlier)
 
-    recent_cents = F.sum("cents").over(card.rangeBetween(-recent_days, -1))
-    figures = {
-        "earlier_shopping_days": days_with(F.col("shopped")),
-        "earlier_anchor_days": days_with(anchored),
-        "earlier_restaurant_days": days_with(ate),
-        "earlier_conversion": ratio(days_with(anchored & ate), days_with(anchored)),
-        "days_since_shopping": days_since(F.col("shopped")),
-        "days_since_restaurant": days_since(ate),
-        "recent_revenue": to_amount(F.zeroifnull(recent_cents)),
-        VISITED: ate.cast("int"),
+def _timeline(arrivals: DataFrame, recent_days: int) -> DataFrame:
+    """Each arrival on three days: as an outcome, as news, and when its cents stop being recent."""
+    days = {
+        "outcome": F.col("sold"),
+        "news": F.col("known"),
+        "expiry": F.greatest("known", F.col("sold") + recent_days),
     }
-    return days.withColumns(figures).where(anchored).select(*CUSTOMER_DAY, *figures)
+    is_outcome, is_news, is_expiry = (F.col("event") == event for event in days)
+    return arrivals.select("*", F.explode(by_name(days)).alias("event", "day")).select(
+        "loyalty_id",
+        "day",
+        "sold",
+        (is_outcome & F.col("anchored")).alias("visit"),
+        (is_outcome & F.col("ate")).alias("meal"),
+        *(only(is_news, name).alias(name) for name in ("shopped", "anchored", "ate", "converted")),
+        F.when(is_news, F.col("cents")).when(is_expiry, -F.col("cents")).alias("cents"),
+    )

@@ -17,10 +17,9 @@ def campaign_periods(campaigns: DataFrame) -> DataFrame:
     return campaigns.withColumns(days).where(real).select("family", *days).distinct()
 
 
-def campaign_days(campaigns: DataFrame) -> DataFrame:
-    """The distinct family and date that campaigns cover."""
-    covered = F.explode(F.sequence("start_date", "end_date")).alias("date")
-    return campaign_periods(campaigns).select("family", covered).distinct()
+def campaign_days(campaigns: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The distinct family and date of ``calendar`` that campaigns cover; null if one covers none."""
+    return _with_dates(campaign_periods(campaigns), calendar).select("family", "date").distinct()
 
 
 def campaign_sales_uplift(
@@ -39,11 +38,10 @@ def campaign_sales_uplift(
         .groupBy("date")
         .agg(F.sum("units").alias("all_units"), F.map_from_entries(entries).alias("by_family"))
     )
-    periods = campaign_periods(campaigns)
-    observed = F.sequence(F.date_sub("start_date", baseline_days), "end_date")
-    promoted = campaign_days(campaigns).withColumn("promoted", F.lit(True))
+    calendar, periods = materialize(calendar, "sales-calendar"), campaign_periods(campaigns)
+    promoted = campaign_days(campaigns, calendar).withColumn("promoted", F.lit(True))
     days = (
-        periods.withColumn("date", F.explode(observed))
+        _with_dates(periods, calendar, baseline_days)
         .join(promoted, ["family", "date"], "left")
         .join(calendar, "date", "left")
     )
@@ -67,7 +65,7 @@ def campaign_attach_effect(receipts: DataFrame, campaigns: DataFrame) -> DataFra
     """Per promoted family, how often anchor receipts hold it on campaign days and on other days."""
     calendar = materialize(_anchor_calendar(receipts), "anchor-calendar")
     promoted = (
-        campaign_days(campaigns)
+        campaign_days(campaigns, calendar)
         .join(calendar, "date", "left")
         .groupBy("family")
         .agg(
@@ -92,6 +90,17 @@ def campaign_attach_effect(receipts: DataFrame, campaigns: DataFrame) -> DataFra
     return rates.withColumn("rate_ratio", ratio("campaign_rate", "other_rate"))
 
 
+def _with_dates(periods: DataFrame, calendar: DataFrame, lead_days: int = 0) -> DataFrame:
+    """Each period with every ``date`` of the calendar in it or in the ``lead_days`` before it.
+
+    Only trading days are listed, so an open-ended campaign costs no more than the calendar.
+    """
+    first = F.date_sub("start_date", lead_days)
+    covered = F.filter("dates", lambda date: date.between(first, F.col("end_date")))
+    listed = periods.withColumn("dates", calendar.agg(F.collect_set("date")).scalar())
+    return listed.select(*periods.columns, F.explode_outer(covered).alias("date"))
+
+
 def _anchor_calendar(receipts: DataFrame) -> DataFrame:
     """Per date: its anchor ``receipts``, and a map of their ``holders`` of each add-on family."""
     # The null added to each receipt's families counts the receipt itself.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import impulse
+from tillwise.operators.assortment import checkout_assortment
 from tillwise.operators.receipts import summarize_receipts
 from tillwise.plans.sales import Sales
 
@@ -33,3 +34,9 @@ def top_impulse_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty impulse products that sell the most units."""
     sales = Sales.from_folder(spark, data_dir)
     return impulse.top_impulse_items(sales.receipt_lines, sales.products)
+
+
+def checkout_zone_assortment(spark: SparkSession, data_dir: str, positions: int = 20) -> DataFrame:
+    """The impulse products for each store's checkout zone that together reach the most baskets."""
+    sales = Sales.from_folder(spark, data_dir)
+    return checkout_assortment(sales.receipt_lines, sales.products, positions)
