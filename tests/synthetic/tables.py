@@ -22,7 +22,7 @@ from tillwise.rules import (
     IMPULSE_FAMILIES,
     SEED,
 )
-from tillwise.synthetic import profile
+from tests.synthetic import profile
 
 _FAMILIES = [*ANCHOR_FAMILIES, *ADDON_CATEGORIES]
 _FIRST_STORE_ID = 1101

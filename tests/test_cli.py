@@ -1,15 +1,19 @@
 """The command line, from generated exports to chart files."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_rows
 from tests.support import arrow_table, assert_matches_sql
+from tests.synthetic.tables import DemoRetailer
 from tillwise.cli import main
 from tillwise.plans.bronze import restore_exports
 from tillwise.queries import all_queries
 from tillwise.queries.sql import expected_sql
-from tillwise.sources.lakehouse import ROOT_SETTING
+from tillwise.sources.exports import write_export
+from tillwise.sources.lakehouse import NAMESPACES_SETTING, ROOT_SETTING
 from tillwise.streaming.live import LIVE_TABLES, Tracker
 
 
@@ -17,6 +21,7 @@ from tillwise.streaming.live import LIVE_TABLES, Tracker
 def forget_lakehouse(spark):
     yield
     spark.conf.unset(ROOT_SETTING)
+    spark.conf.unset(NAMESPACES_SETTING)
 
 
 def test_list_describes_every_query(capsys):
@@ -32,10 +37,11 @@ def test_query_shows_or_stores_its_result(spark, small_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
 
 
-def test_from_nothing_to_dashboards(spark, odd_dir, tmp_path):
+def test_from_exports_to_dashboards(spark, odd_dir, tmp_path, namespaces):
     source, lake, charts = (str(tmp_path / name) for name in ("source", "lake", "charts"))
-    main(["generate", source, "--days", "3", "--start", "2026-01-05"])
-    main(["refresh", source, lake])
+    for table, records in DemoRetailer(spark, dt.date(2026, 1, 5), days=3).tables().items():
+        write_export(records, source, table)
+    main(["--namespaces", ",".join(namespaces), "refresh", source, lake])
     main(["check", lake])
     main(["train", lake])
     main(["coupons", lake])

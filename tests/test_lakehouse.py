@@ -1,17 +1,19 @@
 """Layers, the refresh from CSV files, and what the publishing jobs leave behind."""
 
 import logging
+import os
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, duck
-from tillwise.plans import bronze, refresh
+from tests.support import assert_matches_sql, assert_same_rows, duck, physical_plan, write_folder
+from tillwise.plans import bronze, dashboards, refresh
 from tillwise.plans.dashboards import TAB_SEPARATED, business_dashboards, export_dashboards
 from tillwise.plans.gold import GOLD_VIEWS
 from tillwise.plans.mart import build_mart
 from tillwise.plans.sales import Sales
 from tillwise.plans.silver import build_silver
 from tillwise.queries.cross_sell import REPORTING_DAY
+from tillwise.queries.dashboards import stored_layer_dashboards
 from tillwise.queries.sql import expected_sql
 from tillwise.sources.charts import read_chart
 from tillwise.sources.exports import parse_archive, read_archive
@@ -26,6 +28,14 @@ def contents(layer):
     return {table.name: table.tableType for table in tables}
 
 
+def forget_catalog(lake):
+    """Leave the catalog as a new session without a metastore finds it."""
+    layers = lake.gold, lake.silver, lake.bronze
+    for layer, entries in [(layer, contents(layer)) for layer in layers]:
+        for name, kind in entries.items():
+            lake.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {layer.name(name)}")
+
+
 def test_replacing_rows_keeps_old_columns_and_adds_new_ones(spark, lake):
     lake.gold.replace("t", literal_table(spark, [("a", 1)], "name string, old int"))
     rows = literal_table(spark, [("b", 2.0)], "name string, new double")
@@ -58,14 +68,32 @@ def test_stored_tables_are_found_by_a_catalog_that_forgot_them(spark, lake):
         lake.gold.read("missing")
 
 
-def test_a_relative_root_means_the_same_to_catalog_and_files(spark, namespaces):
-    for namespace in namespaces:
-        spark.sql(f"CREATE NAMESPACE {namespace}")
-    assert open_lakehouse(spark, "lake", namespaces).root.startswith("file:/")
+@pytest.mark.parametrize("count", [0, 2])
+def test_a_partitioned_table_keeps_its_types_without_any_value(spark, lake, count):
+    undated = spark.range(count).selectExpr("DATE(NULL) AS date", "id")
+    assert lake.silver.replace("t", undated, partition_by=["date"]).columns == undated.columns
+    forget_catalog(lake)
+    assert dict(lake.silver.read("t").dtypes) == dict(undated.dtypes)
+    assert lake.silver.read("t").count() == count
+
+
+def test_a_relative_root_means_the_same_to_catalog_and_files(spark, lake, tmp_path, namespaces):
+    assert lake.root.startswith("file:/")
+    assert open_lakehouse(spark, os.path.relpath(tmp_path / "lake"), namespaces) == lake
+
+
+def test_two_roots_never_share_a_table(spark, lake, tmp_path, namespaces):
+    lake.gold.append("log", spark.range(3))
+    with pytest.raises(ValueError, match="choose other namespaces"):
+        open_lakehouse(spark, str(tmp_path / "other"), namespaces)
+    other = open_lakehouse(spark, str(tmp_path / "other"), [f"{name}_b" for name in namespaces])
+    assert not other.gold.exists("log")
+    other.gold.append("log", spark.range(1))
+    assert (lake.gold.read("log").count(), other.gold.read("log").count()) == (3, 1)
 
 
 def test_refresh_recovers_from_a_stop_and_forgets_earlier_contents(
-    spark, small_dir, odd_dir, tmp_path, namespaces, monkeypatch
+    spark, small_dir, odd_dir, tmp_path, namespaces, monkeypatch, caplog
 ):
     target = str(tmp_path / "my lake"), namespaces
     refresh.refresh_lakehouse(spark, bronze.restore_exports(spark, small_dir), *target)
@@ -78,19 +106,20 @@ def test_refresh_recovers_from_a_stop_and_forgets_earlier_contents(
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(refresh, "build_silver", stop_while_writing)
         refresh.refresh_lakehouse(spark, source_dir, *target)
-    lake = refresh.refresh_lakehouse(spark, source_dir, *target)
+    with caplog.at_level(logging.INFO, "tillwise"):
+        caplog.clear()
+        lake = refresh.refresh_lakehouse(spark, source_dir, *target)
 
     assert set(contents(lake.bronze)) == set(RECORDS)
     assert set(contents(lake.silver)) == {"baskets", "dim_products", "restaurant_day"}
     assert contents(lake.gold) == dict.fromkeys(GOLD_VIEWS, "VIEW")
     assert all(lake.bronze.read(name).schema == schema for name, schema in RECORDS.items())
-    assert bronze.preview_receipt_lines(lake).count() == 5
+    assert bronze.preview_receipt_lines(lake).count() == caplog.text.count("receipt_id=") == 5
+    plan = physical_plan(lake.gold.read("attach_metrics").where("date = '2026-01-10'"))
+    assert plan.count(".receipt_lines[") == plan.count("PartitionFilters: [isnotnull(date") == 1
     assert_matches_sql(refresh.refresh_overview(lake), odd_dir, expected_sql("full_refresh"))
 
-    layers = lake.gold, lake.silver, lake.bronze
-    for layer, entries in [(layer, contents(layer)) for layer in layers]:
-        for name, kind in entries.items():
-            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {layer.name(name)}")
+    forget_catalog(lake)
     refresh.restore_catalog(lake)
     assert set(contents(lake.gold)) == {*GOLD_VIEWS, "fct_attach_rate"}
     assert_matches_sql(refresh.refresh_overview(lake), odd_dir, expected_sql("full_refresh"))
@@ -130,7 +159,7 @@ def test_quarantine_and_clean_table_hold_every_record_between_them(spark, lake,
 
 def test_dashboard_files_hold_the_reports_that_the_manifest_describes(spark, odd_dir, tmp_path):
     boards = business_dashboards(Sales.from_folder(spark, odd_dir), REPORTING_DAY)
-    manifest = export_dashboards(spark, boards, str(tmp_path)).collect()
+    manifest = dashboards.manifest(export_dashboards(spark, boards, str(tmp_path))).collect()
     assert len(manifest) == 22
     for name, board, row_count, null_cells in manifest:
         expected = duck(odd_dir).execute(expected_sql(name)).fetchall()
@@ -139,3 +168,23 @@ def test_dashboard_files_hold_the_reports_that_the_manifest_describes(spark, odd
         assert (row_count, null_cells) == (len(expected), sum(r.count(None) for r in expected))
         if name in TAB_SEPARATED:
             assert_same_rows(read_chart(spark, f"{folder}_tsv", schema, "\t"), expected)
+
+
+def test_dashboards_from_the_layers_are_the_reports_on_bronze(spark, odd_dir, tmp_path):
+    totals = {row[:2]: row[2:] for row in stored_layer_dashboards(spark, odd_dir).collect()}
+    lake, reports = open_lakehouse(spark), {report for report, _ in totals}
+    loaded = duck(write_folder(tmp_path, **{n: lake.bronze.read(n).collect() for n in RECORDS}))
+    assert len(reports) == 22
+    for report in reports:
+        for column, values in loaded.sql(expected_sql(report)).to_arrow_table().to_pydict().items():
+            numbers = [value for value in values if isinstance(value, int | float)]
+            total = pytest.approx(sum(numbers)) if numbers else None
+            assert totals.pop((report, column)) == (len(values), values.count(None), total)
+    assert not totals
+
+    lake.silver.replace("baskets", spark.createDataFrame([], lake.silver.read("baskets").schema))
+    forget_catalog(lake)
+    boards = dashboards.layer_dashboards(lake, REPORTING_DAY)
+    assert boards["cross_sell"]["attach_rate_by_family"].isEmpty()
+    assert boards["restaurant"]["overall_conversion"].first().anchor_customer_days == 0
+    assert not boards["revenue"]["daily_revenue"].isEmpty()

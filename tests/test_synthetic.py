@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from tests.synthetic.tables import DemoRetailer
 from tillwise.operators import campaigns, cross_sell, quality, restaurant
 from tillwise.plans.mart import check_mart
 from tillwise.plans.sales import Sales
 from tillwise.sources.workspace import materialize
-from tillwise.synthetic.tables import DemoRetailer
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def test_tables_are_clean_and_of_the_expected_size(sales):
     assert size[:2] == pytest.approx((43_000, 135_000), rel=0.1)
     audit = quality.integrity_audit(sales.receipt_lines, products, members, sales.orders)
     assert not any(row.failures for row in audit.collect() + check_mart(sales).collect())
-    assert campaigns.campaign_days(sales.campaigns).select("family").distinct().count() == 4
+    assert campaigns.campaign_periods(sales.campaigns).select("family").distinct().count() == 4
 
 
 def test_values_follow_the_profile(sales):

@@ -145,7 +145,7 @@ def test_conversion_counts_an_order_once(sales):
 
 @pytest.mark.parametrize("once, expected", [(False, (52.0, 2, 17.33)), (True, (32.0, 2, 16.0))])
 def test_restaurant_revenue_per_basket_or_per_order(sales, once, expected):
-    credited = restaurant.anchor_restaurant_revenue(sales.baskets, sales.orders, once)
+    credited = restaurant.anchor_restaurant_revenue(sales.baskets, sales.restaurant_day, once)
     assert credited.first() == expected
 
 

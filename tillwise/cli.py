@@ -8,16 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans import dashboards, training
-from tillwise.plans.bronze import preview_receipt_lines
 from tillwise.plans.mart import build_mart, check_mart
 from tillwise.plans.refresh import refresh_lakehouse, restore_catalog
 from tillwise.plans.sales import Sales
 from tillwise.queries import all_queries
 from tillwise.session import start_session
-from tillwise.sources.exports import write_export
-from tillwise.sources.lakehouse import ROOT_SETTING, open_lakehouse
+from tillwise.sources.lakehouse import NAMESPACES_SETTING, ROOT_SETTING, open_lakehouse
 from tillwise.streaming.live import LIVE_TABLES, Tracker
-from tillwise.synthetic.tables import DemoRetailer
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,8 +27,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{query.__doc__}")
         return
     spark = start_session(args.master)
-    if args.lakehouse:
-        spark.conf.set(ROOT_SETTING, args.lakehouse)
+    for setting, value in ((ROOT_SETTING, args.lakehouse), (NAMESPACES_SETTING, args.namespaces)):
+        if value:
+            spark.conf.set(setting, value)
     args.run(spark, args)
 
 
@@ -53,19 +51,10 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the CSV exports of a synthetic retailer."""
-    start = args.start or dt.date.today() - dt.timedelta(days=args.days)
-    retailer = DemoRetailer(spark, start, args.days, args.stores, args.members, seed=args.seed)
-    for table, records in retailer.tables().items():
-        write_export(records, args.source_dir, table)
-
-
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild bronze, silver, gold and the mart from CSV exports."""
     lake = refresh_lakehouse(spark, args.source_dir, args.lakehouse)
     build_mart(lake, lake.bronze.name("receipt_lines"), lake.bronze.name("products"))
-    preview_receipt_lines(lake).show()
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,16 +95,17 @@ def _track(spark: SparkSession, args: argparse.Namespace) -> None:
 def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the business dashboards, and the model dashboard once models are trained."""
     lake = open_lakehouse(spark, args.lakehouse)
-    sales = Sales.from_lakehouse(lake)
-    boards = dict(dashboards.business_dashboards(sales, args.as_of))
+    boards = dict(dashboards.layer_dashboards(lake, args.as_of))
     if lake.gold.exists(training.RECOMMENDATIONS_TABLE):
-        boards |= dashboards.model_dashboard(lake, sales)
-    dashboards.export_dashboards(spark, boards, args.export_dir).show(100, truncate=False)
+        boards |= dashboards.model_dashboard(lake, Sales.from_layers(lake))
+    exported = dashboards.export_dashboards(spark, boards, args.export_dir)
+    dashboards.manifest(exported).show(100, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail basket analytics.")
     parser.add_argument("--master", help="Spark master; by default spark-submit's, or local")
+    parser.add_argument("--namespaces", help="the layers' names; by default bronze,silver,gold")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
@@ -134,11 +124,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--rows", type=int, default=20, help="rows to show without --output")
 
-    generate = add_command("generate", _generate, "source_dir")
-    generate.add_argument("--start", type=dt.date.fromisoformat, help="the first trading day")
-    for size in ("days", "stores", "members", "seed"):
-        generate.add_argument(f"--{size}", type=int, default=getattr(DemoRetailer, size))
-
     add_command("refresh", _refresh, "source_dir", "lakehouse")
     add_command("check", _check, "lakehouse")
     add_command("train", _train, "lakehouse")

@@ -16,6 +16,7 @@ from tillwise.functions.clock import clock_second, date_of, whole_second
 from tillwise.functions.money import mean_amount, to_amount, to_cents
 from tillwise.functions.ratios import percent, ratio
 from tillwise.operators.joins import lookup
+from tillwise.sources.workspace import materialize
 
 CUSTOMER_DAY = ["loyalty_id", "date"]
 _IS_CUSTOMER_DAY = "loyalty_id IS NOT NULL AND date IS NOT NULL"
@@ -26,12 +27,11 @@ def restaurant_day(orders: DataFrame) -> DataFrame:
     return orders.select("loyalty_id", date_of("ts").alias("date"), "order_id", "basket_value")
 
 
-def dining_days(orders: DataFrame) -> DataFrame:
+def dining_days(dated_orders: DataFrame) -> DataFrame:
     """Per customer-day with an order: its ``order_rows``, those with a value, and their cents."""
     cents = to_cents("basket_value")
     return (
-        restaurant_day(orders)
-        .where(_IS_CUSTOMER_DAY)
+        dated_orders.where(_IS_CUSTOMER_DAY)
         .groupBy(CUSTOMER_DAY)
         .agg(
             F.count("*").alias("order_rows"),
@@ -125,13 +125,13 @@ def conversion_series(conversion: DataFrame) -> DataFrame:
 
 
 def anchor_restaurant_revenue(
-    baskets: DataFrame, orders: DataFrame, once_per_order: bool = False
+    baskets: DataFrame, dated_orders: DataFrame, once_per_order: bool = False
 ) -> DataFrame:
     """One row: the restaurant revenue credited to anchor baskets of the same customer-day.
 
     An order is credited to each of that day's baskets, unless ``once_per_order`` is set.
     """
-    credited = lookup(restaurant_day(orders), shopping_days(baskets), CUSTOMER_DAY, "inner")
+    credited = lookup(dated_orders, shopping_days(baskets), CUSTOMER_DAY, "inner")
     # The guest card's baskets times its orders can outgrow a 64-bit sum.
     times = (F.lit(1) if once_per_order else F.col("anchors")).cast("decimal(18,0)")
     cents = to_cents("basket_value")
@@ -263,7 +263,9 @@ def menu_mix(anchors: DataFrame, orders: DataFrame) -> DataFrame:
     dishes = servings.groupBy(
         F.isnotnull("anchors").alias("anchor_shopper"), F.lower(F.trim("piece")).alias("dish")
     ).agg(F.count("*").alias("servings"), F.count_distinct("order_id").alias("orders"))
-    all_servings = F.sum("servings").over(Window.partitionBy("anchor_shopper"))
+    dishes, shopper = materialize(dishes, "dishes"), F.col("anchor_shopper")
+    totals = by_name({side: F.sum(only(shopper == side, "servings")) for side in (True, False)})
+    all_servings = dishes.agg(totals).scalar()[shopper]
     return dishes.withColumn("serving_share", ratio("servings", all_servings))
 
 

@@ -1,25 +1,12 @@
 -- Daily attach rate per anchor family. Each date and card of a receipt's anchor lines counts
--- once under every anchor family of that receipt. The struct makes null a card like any other.
-WITH anchors AS (
-    SELECT * FROM {lines} WHERE is_anchor AND receipt_id IS NOT NULL
-),
-receipt_days AS (
-    SELECT receipt_id, date, count(DISTINCT struct(loyalty_id)) AS cards
-    FROM anchors
-    GROUP BY receipt_id, date
-),
-receipt_families AS (
-    SELECT DISTINCT receipt_id, family FROM anchors
-),
-daily AS (
+-- once under every anchor family of that receipt.
+WITH daily AS (
     SELECT family AS anchor_family,
            date,
            sum(cards) AS anchor_receipts,
-           sum(IF(hit.receipt_id IS NULL OR family IS NULL OR date IS NULL, 0, cards))
+           sum(IF(attached AND family IS NOT NULL AND date IS NOT NULL, cards, 0))
                AS attached_receipts
-    FROM receipt_days
-    JOIN receipt_families USING (receipt_id)
-    LEFT JOIN {attached} AS hit USING (receipt_id)
+    FROM {purchases}
     GROUP BY family, date
 )
 SELECT *, attached_receipts / anchor_receipts AS attach_rate FROM daily

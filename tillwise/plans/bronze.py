@@ -1,5 +1,6 @@
 """Loading the CSV exports into the bronze layer."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tillwise.sources.lakehouse import Lakehouse
 from tillwise.sources.schemas import ARCHIVE, RECORDS
 from tillwise.sources.workspace import materialize, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 # A till record needs these fields. The first one that it lacks is the reason for rejecting it.
 REQUIRED_TILL_FIELDS = ("receipt_id", "product_id", "ts")
 
@@ -33,7 +36,10 @@ def load_bronze(lake: Lakehouse, source_dir: str) -> dict[str, DataFrame]:
     def load(table: str) -> DataFrame:
         return lake.bronze.replace(table, exports.read_export(lake.spark, source_dir, table))
 
-    return dict(zip(RECORDS, run_concurrently(lake.spark, load, RECORDS), strict=True))
+    tables = dict(zip(RECORDS, run_concurrently(lake.spark, load, RECORDS), strict=True))
+    for line in preview_receipt_lines(lake).collect():
+        logger.info("Loaded, for example: %s", line)
+    return tables
 
 
 def preview_receipt_lines(lake: Lakehouse, rows: int = 5) -> DataFrame:

@@ -4,15 +4,18 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillwise.functions.aggregates import by_name
 from tillwise.ml import runs, score_reports
 from tillwise.ml.category_forests import category_model_report
 from tillwise.ml.category_rates import recommendation_report
 from tillwise.ml.propensity import MODEL_NAME, importance_report
 from tillwise.operators import cross_sell, impulse, restaurant, revenue
 from tillwise.plans import training
+from tillwise.plans.refresh import restore_catalog
 from tillwise.plans.sales import Sales
 from tillwise.session import run_concurrently
 from tillwise.sources.charts import read_chart, write_chart
@@ -27,8 +30,7 @@ TAB_SEPARATED = ("impulse_by_hour", "conversion_by_family")
 
 def business_dashboards(sales: Sales, as_of: dt.date | None = None) -> Dashboards:
     """The four business dashboards. Three stored summaries spare most reports the lines."""
-    sales.store("all_receipts", "anchor_lines")
-    sales.store("attach_metrics")
+    sales.store("all_receipts", "anchor_lines", "attach_metrics")
     lines, anchors, orders = sales.lines, sales.anchor_lines, sales.orders
     receipts, baskets = sales.receipts, sales.baskets
     return {
@@ -54,11 +56,15 @@ def business_dashboards(sales: Sales, as_of: dt.date | None = None) -> Dashboard
             "top_impulse_items": impulse.top_impulse_items(sales.receipt_lines, sales.products),
         },
         "restaurant": {
-            "overall_conversion": restaurant.overall_conversion(anchors, sales.dining_days),
-            "anchor_restaurant_revenue": restaurant.anchor_restaurant_revenue(baskets, orders),
+            "overall_conversion": restaurant.overall_conversion(baskets, sales.dining_days),
+            "anchor_restaurant_revenue": restaurant.anchor_restaurant_revenue(
+                baskets, sales.restaurant_day
+            ),
             "conversion_trend": restaurant.conversion_trend(sales.conversion),
             "conversion_by_family": restaurant.conversion_by_family(anchors, sales.dining_days),
-            "spend_by_customer_type": restaurant.spend_by_customer_type(anchors, orders),
+            "spend_by_customer_type": restaurant.spend_by_customer_type(
+                baskets, sales.restaurant_day
+            ),
             "restaurant_by_hour": restaurant.restaurant_by_hour(orders),
             "checkout_to_restaurant_gap": restaurant.checkout_to_restaurant_gap(
                 sales.all_receipts, baskets, orders
@@ -67,6 +73,12 @@ def business_dashboards(sales: Sales, as_of: dt.date | None = None) -> Dashboard
     }
 
 
+def layer_dashboards(lake: Lakehouse, as_of: dt.date | None = None) -> Dashboards:
+    """The business dashboards from the layers that a refresh stored, in whichever session."""
+    restore_catalog(lake)
+    return business_dashboards(Sales.from_layers(lake), as_of)
+
+
 def model_dashboard(lake: Lakehouse, sales: Sales) -> Dashboards:
     """The model dashboard, from what :func:`.training.train_all` last published."""
     scores = lake.gold.read(training.SCORES_TABLE)
@@ -92,26 +104,59 @@ def model_dashboard(lake: Lakehouse, sales: Sales) -> Dashboards:
     }
 
 
-def export_dashboards(spark: SparkSession, dashboards: Dashboards, export_dir: str) -> DataFrame:
-    """Replace each report's files in ``export_dir/DASHBOARD/REPORT``, and describe them.
+def export_dashboards(spark: SparkSession, dashboards: Dashboards, export_dir: str) -> Dashboards:
+    """Replace each report's files in ``export_dir/DASHBOARD/REPORT``, and read them back."""
 
-    The manifest has a row per report, whose rows and null cells are counted in the written files.
-    """
-
-    def export(entry: tuple[str, str, DataFrame]) -> DataFrame:
-        dashboard, name, report = entry
-        folder = f"{export_dir}/{dashboard}/{name}"
+    def export(entry: tuple[str, str]) -> DataFrame:
+        board, name = entry
+        folder, report = f"{export_dir}/{board}/{name}", dashboards[board][name]
         write_chart(report, folder)
         exported = read_chart(spark, folder, report.schema)
         if name in TAB_SEPARATED:
             write_chart(exported, f"{folder}_tsv", separator="\t")
-        nulls = sum(F.count_if(F.isnull(column)) for column in exported.columns)
-        return exported.agg(
+        return exported
+
+    entries = [(board, name) for board in dashboards for name in dashboards[board]]
+    files = dict(zip(entries, run_concurrently(spark, export, entries), strict=True))
+    return {board: {name: files[board, name] for name in dashboards[board]} for board in dashboards}
+
+
+def manifest(dashboards: Dashboards) -> DataFrame:
+    """Each report's dashboard, and its numbers of rows and null cells."""
+    entries = [
+        report.agg(
             F.lit(name).alias("report"),
-            F.lit(dashboard).alias("dashboard"),
+            F.lit(board).alias("dashboard"),
             F.count("*").alias("row_count"),
-            nulls.alias("null_cells"),
+            sum(F.count_if(F.isnull(column)) for column in report.columns).alias("null_cells"),
         )
+        for board, reports in dashboards.items()
+        for name, report in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, entries)
 
-    entries = [(board, *named) for board in dashboards for named in dashboards[board].items()]
-    return reduce(DataFrame.unionByName, run_concurrently(spark, export, entries))
+
+def control_totals(dashboards: Dashboards) -> DataFrame:
+    """For each column of each report, its rows and nulls, and its ``total`` if it is numeric."""
+
+    def figures(column: T.StructField) -> Column:
+        total = F.sum(column.name) if isinstance(column.dataType, T.NumericType) else F.lit(None)
+        return F.struct(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column.name)).alias("null_count"),
+            total.cast("double").alias("total"),
+        )
+
+    entries = [
+        report.agg(
+            F.lit(name).alias("report"),
+            by_name({column.name: figures(column) for column in report.schema}).alias("columns"),
+        )
+        for reports in dashboards.values()
+        for name, report in reports.items()
+    ]
+    return (
+        reduce(DataFrame.unionByName, entries)
+        .select("report", F.explode("columns").alias("column_name", "figures"))
+        .select("report", "column_name", "figures.*")
+    )

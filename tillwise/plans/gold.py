@@ -29,6 +29,7 @@ class ViewInputs:
     products: str
     restaurant_day: str | None = None
     attached: str = _subquery("attached_receipts", window_seconds=ATTACH_MINUTES * 60)
+    purchases: str = _subquery("anchor_purchases", window_seconds=ATTACH_MINUTES * 60)
     anchors: str = "(SELECT * FROM lines WHERE is_anchor)"
 
     @classmethod
@@ -39,7 +40,7 @@ class ViewInputs:
             receipt_lines=lake.bronze.name("receipt_lines"),
             products=lake.silver.name("dim_products"),
             restaurant_day=lake.silver.name("restaurant_day"),
-            attached=f"(SELECT DISTINCT receipt_id FROM {baskets} WHERE attached = 1)",
+            purchases=_subquery("stored_anchor_purchases", baskets=baskets),
             anchors=baskets,
         )
 

@@ -10,14 +10,14 @@ from tillwise.plans.gold import GOLD_VIEWS, ViewInputs, publish_gold_view
 from tillwise.plans.mart import publish_mart
 from tillwise.plans.sales import Sales
 from tillwise.plans.silver import build_silver
-from tillwise.sources.lakehouse import NAMESPACES, Lakehouse, open_lakehouse
+from tillwise.sources.lakehouse import Lakehouse, open_lakehouse
 
 
 def refresh_lakehouse(
     spark: SparkSession,
     source_dir: str,
     root: str | None = None,
-    namespaces: Sequence[str] = NAMESPACES,
+    namespaces: Sequence[str] | None = None,
 ) -> Lakehouse:
     """Rebuild the bronze, silver and gold ``namespaces`` from the exports in ``source_dir``.
 

@@ -33,6 +33,18 @@ class Sales:
         """The bronze tables of a lakehouse."""
         return cls(lake.spark, lake.bronze.read)
 
+    @classmethod
+    def from_layers(cls, lake: Lakehouse) -> "Sales":
+        """A refreshed lakehouse. What silver and gold hold is not derived from bronze again."""
+        sales = cls.from_lakehouse(lake)
+        sales.products = lake.silver.read("dim_products")
+        sales.baskets = lake.silver.read("baskets")
+        sales.restaurant_day = lake.silver.read("restaurant_day")
+        sales.attach_metrics = lake.gold.read("attach_metrics")
+        sales.addon_lift = lake.gold.read("addon_lift")
+        sales.conversion = lake.gold.read("restaurant_conv")
+        return sales
+
     def store(self, *names: str) -> None:
         """Compute these attributes now, so that all later uses read them instead of the lines."""
         plans = {name: getattr(self, name) for name in names}
@@ -93,13 +105,17 @@ class Sales:
     def attached(self) -> DataFrame:
         return attach.attached_receipts(self.lines)
 
+    @cached_property
+    def restaurant_day(self) -> DataFrame:
+        return restaurant.restaurant_day(self.orders)
+
     @cached_property
     def dining_days(self) -> DataFrame:
-        return restaurant.dining_days(self.orders)
+        return restaurant.dining_days(self.restaurant_day)
 
     @cached_property
     def attach_metrics(self) -> DataFrame:
-        return metrics.attach_metrics(self.anchor_lines, self.attached)
+        return metrics.attach_metrics(self.lines)
 
     @cached_property
     def addon_lift(self) -> DataFrame:
@@ -107,8 +123,7 @@ class Sales:
 
     @cached_property
     def conversion(self) -> DataFrame:
-        orders = restaurant.restaurant_day(self.orders)
-        return metrics.restaurant_conversion(self.anchor_lines, orders)
+        return metrics.restaurant_conversion(self.anchor_lines, self.restaurant_day)
 
     @cached_property
     def basket_features(self) -> DataFrame:

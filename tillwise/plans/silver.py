@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tillwise.operators.attach import attach_distribution, flag_baskets
 from tillwise.operators.lines import product_dimension
-from tillwise.operators.restaurant import restaurant_day
 from tillwise.plans.sales import Sales
 from tillwise.session import run_concurrently
 from tillwise.sources.lakehouse import Lakehouse
@@ -15,13 +14,15 @@ logger = logging.getLogger(__name__)
 
 
 def build_silver(lake: Lakehouse, sales: Sales) -> DataFrame:
-    """Replace ``dim_products``, ``baskets`` and ``restaurant_day``, and return the baskets."""
-    tables = {
-        "baskets": flag_baskets(sales.baskets, sales.attached),
-        "dim_products": product_dimension(sales.products),
-        "restaurant_day": restaurant_day(sales.orders),
-    }
-    run_concurrently(lake.spark, lambda name: lake.silver.replace(name, tables[name]), tables)
-    baskets = lake.silver.read("baskets")
+    """Replace ``dim_products``, ``baskets`` and ``restaurant_day``, and return the baskets.
+
+    The last two are partitioned by date, so a report on some days reads only those.
+    """
+    tables = [
+        ("baskets", flag_baskets(sales.baskets, sales.attached), ["date"]),
+        ("dim_products", product_dimension(sales.products), []),
+        ("restaurant_day", sales.restaurant_day, ["date"]),
+    ]
+    baskets, *_ = run_concurrently(lake.spark, lambda table: lake.silver.replace(*table), tables)
     logger.info("Baskets per attached value: %s", dict(attach_distribution(baskets).collect()))
     return baskets

@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.plans import training
-from tillwise.plans.dashboards import business_dashboards, export_dashboards, model_dashboard
+from tillwise.plans import dashboards, training
+from tillwise.plans.bronze import restore_exports
+from tillwise.plans.refresh import refresh_lakehouse
 from tillwise.plans.sales import Sales
 from tillwise.queries.cross_sell import REPORTING_DAY
 from tillwise.sources.lakehouse import open_lakehouse
@@ -15,12 +16,24 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, as_of: dt.date = REPORTING_DAY
 ) -> DataFrame:
     """Export the 22 reports of the four business dashboards, and list what was written."""
-    dashboards = business_dashboards(Sales.from_folder(spark, data_dir), as_of)
-    return export_dashboards(spark, dashboards, f"{open_lakehouse(spark).root}/charts")
+    sales = Sales.from_folder(spark, data_dir)
+    return dashboards.manifest(_export(spark, dashboards.business_dashboards(sales, as_of)))
+
+
+def stored_layer_dashboards(
+    spark: SparkSession, data_dir: str, as_of: dt.date = REPORTING_DAY
+) -> DataFrame:
+    """Refresh the layers from CSV, export the business dashboards from them, and total the files."""
+    lake = refresh_lakehouse(spark, restore_exports(spark, data_dir))
+    return dashboards.control_totals(_export(spark, dashboards.layer_dashboards(lake, as_of)))
 
 
 def model_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train all models, export the eleven reports on their quality, and list what was written."""
     lake, sales = open_lakehouse(spark), Sales.from_folder(spark, data_dir)
     training.train_all(lake, sales)
-    return export_dashboards(spark, model_dashboard(lake, sales), f"{lake.root}/charts")
+    return dashboards.manifest(_export(spark, dashboards.model_dashboard(lake, sales)))
+
+
+def _export(spark: SparkSession, boards: dashboards.Dashboards) -> dashboards.Dashboards:
+    return dashboards.export_dashboards(spark, boards, f"{open_lakehouse(spark).root}/charts")

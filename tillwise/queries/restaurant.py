@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.ml.forecast import demand_forecast
-from tillwise.operators import restaurant, visits
+from tillwise.operators import matching, restaurant, visits
 from tillwise.operators.receipts import summarize_receipts
 from tillwise.plans.sales import Sales
 
@@ -32,10 +32,16 @@ def conversion_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return restaurant.conversion_by_family(sales.lines, sales.dining_days)
 
 
+def anchor_restaurant_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much likelier each family's buyers are to eat than like shoppers without an anchor."""
+    sales = Sales.from_folder(spark, data_dir)
+    return matching.anchor_effect(sales.lines, sales.members, sales.dining_days, sales.families)
+
+
 def anchor_restaurant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant revenue credited to the anchor baskets of the same customer and day."""
     sales = Sales.from_folder(spark, data_dir)
-    return restaurant.anchor_restaurant_revenue(sales.baskets, sales.orders)
+    return restaurant.anchor_restaurant_revenue(sales.baskets, sales.restaurant_day)
 
 
 def restaurant_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

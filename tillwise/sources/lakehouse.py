@@ -1,19 +1,26 @@
 """The bronze, silver and gold layers: catalog namespaces of Parquet tables and views."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.sources.workspace import (
+    SCHEMA_FILE,
     application_folder,
     list_names,
     qualified,
+    read_file,
     require_replaceable,
+    write_file,
 )
 
 ROOT_SETTING = "spark.tillwise.lakehouse"
+NAMESPACES_SETTING = "spark.tillwise.namespaces"
 NAMESPACES = ("bronze", "silver", "gold")
 
 
@@ -37,12 +44,18 @@ class Layer:
         """Whether there is such a table. One that is only stored is entered in the catalog."""
         if self.spark.catalog.tableExists(self.name(table)):
             return True
-        stored = list_names(self.spark, self._path(table))
-        if "_SUCCESS" not in stored:
+        if "_SUCCESS" not in list_names(self.spark, self._path(table)):
             return False
-        self.spark.catalog.createTable(self.name(table), self._path(table), "parquet")
-        if any("=" in name for name in stored):
+        if layout := self._layout(table):
+            columns, keys = layout
+            self.spark.sql(
+                f"CREATE TABLE {self.name(table)} ({columns.toDDL()}) USING parquet"
+                f" PARTITIONED BY (`{'`, `'.join(keys)}`) LOCATION {{path}}",
+                path=self._path(table),
+            )
             self.spark.catalog.recoverPartitions(self.name(table))
+        else:
+            self.spark.catalog.createTable(self.name(table), self._path(table), "parquet")
         return True
 
     def discover(self) -> list[str]:
@@ -51,17 +64,27 @@ class Layer:
         return [table for table in stored if table.isidentifier() and self.exists(table)]
 
     def read(self, table: str) -> DataFrame:
-        """Read a table or view."""
+        """Read a table or view, with its columns in the order in which they were written."""
         if not self.exists(table):
             raise LookupError(f"{self.namespace}.{table} has not been built yet")
-        return self.spark.table(self.name(table))
+        rows, layout = self.spark.table(self.name(table)), self._layout(table)
+        return rows.select(layout[0].names) if layout else rows
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table in full, columns included, and return it as stored."""
-        require_replaceable(self.spark, self._path(table))
-        writer = rows.write.format("parquet").mode("overwrite").option("path", self._path(table))
+        """Replace a table in full, columns included, and return it as stored.
+
+        The rows of a partition are brought together so that its files are few. Spark still splits
+        a large one over tasks.
+        """
+        path = self._path(table)
+        require_replaceable(self.spark, path)
+        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+        writer = laid_out.write.format("parquet").mode("overwrite").option("path", path)
         writer.partitionBy(*partition_by).saveAsTable(self.name(table))
-        return self.spark.table(self.name(table))
+        if partition_by:
+            layout = json.dumps([rows.schema.jsonValue(), list(partition_by)])
+            write_file(self.spark, f"{path}/{SCHEMA_FILE}", layout.encode())
+        return self.read(table)
 
     def replace_rows(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows. New columns are added, and old ones are kept as null."""
@@ -85,6 +108,13 @@ class Layer:
     def _path(self, table: str) -> str:
         return f"{self.location}/{table}"
 
+    def _layout(self, table: str) -> tuple[T.StructType, list[str]] | None:
+        """The columns of a partitioned table, and those by which it is partitioned."""
+        if content := read_file(self.spark, f"{self._path(table)}/{SCHEMA_FILE}"):
+            columns, keys = json.loads(content)
+            return T.StructType.fromJson(columns), keys
+        return None
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -98,13 +128,15 @@ class Lakehouse:
 
 
 def open_lakehouse(
-    spark: SparkSession, root: str | None = None, namespaces: Sequence[str] = NAMESPACES
+    spark: SparkSession, root: str | None = None, namespaces: Sequence[str] | None = None
 ) -> Lakehouse:
     """Open the lakehouse under ``root``, creating its three namespaces if they are missing.
 
     ``root`` defaults to the session's ``spark.tillwise.lakehouse``, and without that to a folder
-    of this application's own.
+    of this application's own. ``namespaces`` default to ``spark.tillwise.namespaces``. A namespace
+    belongs to one root, so lakehouses that share a catalog need different ones.
     """
+    namespaces = namespaces or spark.conf.get(NAMESPACES_SETTING, ",".join(NAMESPACES)).split(",")
     root = root or spark.conf.get(ROOT_SETTING, None) or f"{application_folder(spark)}/lakehouse"
     root = qualified(spark, root)
     layers = [Layer(spark, namespace, f"{root}/{namespace}") for namespace in namespaces]
@@ -113,4 +145,9 @@ def open_lakehouse(
             f"CREATE NAMESPACE IF NOT EXISTS `{layer.namespace}` LOCATION {{location}}",
             location=layer.location,
         )
+        found = unquote(spark.catalog.getDatabase(f"`{layer.namespace}`").locationUri)
+        if qualified(spark, found) != layer.location:
+            raise ValueError(
+                f"Namespace {layer.namespace} lies in {found}; choose other namespaces for {root}"
+            )
     return Lakehouse(spark, root, *layers)

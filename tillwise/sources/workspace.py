@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# What a Spark write leaves in its folder: parts, markers, staging areas, checksums and partitions.
-_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging-).*|\w+=.*")
+# Names the columns of a partitioned table, whose own files lack some or, when it is empty, all.
+SCHEMA_FILE = "_schema"
+
+# What a write leaves in its folder: parts, markers, staging areas, checksums and partitions.
+_SPARK_OUTPUT = re.compile(
+    rf"\.?(part-|_SUCCESS|{SCHEMA_FILE}|_temporary|__magic|spark-staging-).*|\w+=.*"
+)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -105,6 +110,18 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file; none if the file does not exist."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return b""
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes()
+    finally:
+        stream.close()
+
+
 def _write_through(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
