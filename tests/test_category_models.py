@@ -3,25 +3,27 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import expected_frame, pairwise_auc
+from tests.support import expected_frame, pairwise_auc, rows_of
 from tillwise.ml import runs
 from tillwise.ml.category_forests import category_model_report
 from tillwise.ml.features import category_flag, with_holdout
 from tillwise.plans import training
 from tillwise.queries import addon_models
 from tillwise.rules import ADDON_CATEGORIES
+from tillwise.sources.lakehouse import open_lakehouse
 from tillwise.sources.literals import literal_table
 
 
 def newton_fit(inputs, outcomes):
-    """The maximum-likelihood probabilities of a logistic regression."""
+    """The maximum-likelihood weights and probabilities of a logistic regression."""
     weights = np.zeros(inputs.shape[1])
     for _ in range(25):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
         curvature = inputs.T @ (inputs * (chance * (1 - chance))[:, None])
         weights += np.linalg.lstsq(curvature, inputs.T @ (outcomes - chance))[0]
-    return chance
+    return weights, chance
 
 
 def test_forests_match_the_observed_rates_and_their_logged_figures(spark, lake, medium_dir):
@@ -53,6 +55,19 @@ def test_forests_match_the_observed_rates_and_their_logged_figures(spark, lake,
     assert report.auc.tolist() == pytest.approx(sorted(performance.auc, reverse=True), abs=5e-4)
 
 
+def test_the_report_rounds_and_grades_what_was_published(spark, odd_dir):
+    report = addon_models.category_model_report(spark, odd_dir).toPandas().set_index("category")
+    published = open_lakehouse(spark).gold.read(training.PERFORMANCE_TABLE).collect()
+    assert len(report) == len(published) == 6
+    for row in published:
+        *figures, lift, tier = report.loc[row.category]
+        assert figures == pytest.approx(row[1:7], abs=5.001e-4)
+        assert figures == [round(figure, 3) for figure in figures]
+        assert lift == round(lift, 2) == pytest.approx(row.lift, abs=5.001e-3)
+        grades = ["Needs Improvement", "Acceptable", "Good", "Excellent"]
+        assert tier == grades[sum(row.auc >= least for least in (0.65, 0.70, 0.75))]
+
+
 def test_the_log_keeps_earlier_runs_and_the_summary_shows_the_latest(spark, lake, odd_dir):
     counts = dict.fromkeys(("train_count", "test_count", "tp", "tn", "fp", "fn"), -1)
     runs.log_runs(lake, [runs.Run("DECOR Category", {}, counts)])
@@ -81,10 +96,49 @@ def test_logistic_scores_are_the_maximum_likelihood_fit(spark, medium_dir):
     for category, unordered in result.set_index("receipt_id").groupby("category"):
         rows, bought = unordered.loc[labels.index], labels[category_flag(category)]
         assert (rows.bought == bought).all()
-        error = rows.score - newton_fit(inputs, bought.to_numpy(dtype=float))
+        error = rows.score - newton_fit(inputs, bought.to_numpy(dtype=float))[1]
         assert error[in_large_family].abs().max() < 0.005
 
 
+def test_logistic_models_are_saved_and_logged_with_their_true_fit(spark, lake, medium_dir):
+    runs.log_runs(lake, [runs.Run(f"LAMPS {kind}", {}, {}) for kind in ("Category", "Logistic")])
+    labelled = addon_models.addon_labels(spark, medium_dir)
+    report = training.train_logistic_models(lake, labelled).collect()
+    assert sorted(row.category for row in report) == sorted(ADDON_CATEGORIES)
+    assert lake.gold.read(runs.RUN_LOG).count() == 8
+    assert training.latest_run_summary(lake).count() == 1
+
+    numbers = ["household_size", "home_distance_km"]
+    labels = expected_frame(medium_dir, "addon_labels").dropna(subset=numbers)
+    spread = labels[numbers].std()
+    inputs = pd.get_dummies(labels.anchor_family.fillna("none")).join(labels[numbers] / spread)
+    for row in report:
+        bought = labels[category_flag(row.category)].to_numpy(dtype=float)
+        weights, chance = newton_fit(inputs.to_numpy(dtype=float), bought)
+        loss = -np.log(np.where(bought, chance, 1 - chance)).mean()
+        assert (row.input_count, row.baseline_rate) == (len(bought), pytest.approx(bought.mean()))
+        assert (spread * row[3:5]).tolist() == pytest.approx(weights[-2:], abs=0.005)
+        assert row.log_loss == pytest.approx(loss, abs=1e-4)
+        assert row.auc == pytest.approx(pairwise_auc(chance, bought), abs=0.002)
+    saved = runs.load_latest_model(lake, f"{row.category} Logistic")
+    assert saved.stages[-1].coefficients[-1] == row.distance_weight
+
+
+def test_logistic_models_of_one_class_or_of_nothing(spark, odd_dir, empty_dir):
+    report = addon_models.addon_logistic_models(spark, odd_dir)
+    assert report.dropna().count() == 6
+    nothing = addon_models.addon_logistic_models(spark, empty_dir)
+    assert (nothing.dtypes, nothing.count()) == (report.dtypes, 0)
+
+    constant = {"has_lamps": F.lit(0), "has_decor": F.lit(1)}
+    labels = addon_models.addon_labels(spark, odd_dir).withColumns(constant)
+    report = training.train_logistic_models(open_lakehouse(spark), labels).where("auc IS NULL")
+    assert rows_of(report.select("category", "baseline_rate", "distance_weight", "log_loss")) == [
+        ("DECOR", 1, 0, 0),
+        ("LAMPS", 0, 0, 0),
+    ]
+
+
 def test_logistic_scores_survive_odd_rows(spark, odd_dir):
     result = addon_models.addon_logistic_scores(spark, odd_dir).toPandas()
     means = result.groupby("category")[["score", "bought"]].mean()

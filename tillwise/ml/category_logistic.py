@@ -1,37 +1,48 @@
 """Logistic regressions that give each anchor receipt its chance of every add-on category."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.aggregates import total
+from tillwise.functions.ratios import ratio
 from tillwise.ml.category_forests import family_encoder
+from tillwise.ml.evaluation import evaluate, tally_scores
 from tillwise.ml.features import category_flag
 from tillwise.rules import ADDON_CATEGORIES
 from tillwise.session import run_concurrently
 from tillwise.sources.workspace import materialize
 
+FIT_COLUMNS = ("baseline_rate", "household_weight", "distance_weight", "log_loss", "auc")
+SOLVER = {"maxIter": 200, "tol": 1e-8, "regParam": 0.0}
+
 _NUMBERS = ["household_size", "home_distance_km"]
 
 
+def logistic_cells(labels: DataFrame, categories: Sequence[str] = ADDON_CATEGORIES) -> DataFrame:
+    """A stored table of ``receipts`` and summed flags for each distinct, complete input.
+
+    Weighting such rows leaves the likelihood unchanged, and keeps the optimizer's many passes off
+    the receipts.
+    """
+    sums = (F.sum(flag).alias(flag) for flag in map(category_flag, categories))
+    inputs = labels.dropna(subset=_NUMBERS).groupBy("anchor_family", *_NUMBERS)
+    return materialize(inputs.agg(F.count("*").alias("receipts"), *sums), "logistic-cells")
+
+
 def fit_logistic_models(
-    labels: DataFrame, categories: Sequence[str] = ADDON_CATEGORIES
-) -> PipelineModel:
+    cells: DataFrame, categories: Sequence[str] = ADDON_CATEGORIES
+) -> dict[str, PipelineModel]:
     """Fit an unpenalised regression per category on anchor family, household size and distance.
 
-    The model adds one vector of class probabilities per category. Receipts with equal inputs are
-    counted first and enter as one weighted row, which leaves the likelihood unchanged and keeps
-    the optimizer's many passes off the receipts.
+    A model is the encoding that all of them share, and a stage that adds its class probabilities.
     """
-    flags = [category_flag(category) for category in categories]
-    counts = labels.groupBy("anchor_family", *_NUMBERS).agg(
-        F.count("*").alias("receipts"), *(F.sum(flag).alias(flag) for flag in flags)
-    )
-    cells = materialize(counts, "logistic-cells")
     if cells.isEmpty():
         raise ValueError("There are no labelled receipts to fit the logistic models on")
     assembler = VectorAssembler(inputCols=["family_vector", *_NUMBERS], outputCol="features")
@@ -47,24 +58,48 @@ def fit_logistic_models(
             probabilityCol=f"{flag}_probability",
             predictionCol="",
             rawPredictionCol="",
-            maxIter=200,
-            tol=1e-8,
+            **SOLVER,
         )
         return regression.fit(outcomes)
 
-    return PipelineModel([encoding, *run_concurrently(labels.sparkSession, fit, flags)])
+    regressions = run_concurrently(cells.sparkSession, fit, map(category_flag, categories))
+    return {name: PipelineModel([encoding, last]) for name, last in zip(categories, regressions)}
 
 
 def logistic_scores(labels: DataFrame, categories: Sequence[str] = ADDON_CATEGORIES) -> DataFrame:
     """Fit on the receipts with a complete profile, and return each one's ``score`` per category."""
     complete = materialize(labels.dropna(subset=_NUMBERS), "logistic-inputs")
-    outcomes = [
-        F.struct(
-            F.lit(category).alias("category"),
-            F.col(category_flag(category)).alias("bought"),
-            vector_to_array(F.col(f"{category_flag(category)}_probability"))[1].alias("score"),
-        )
-        for category in categories
-    ]
-    scored = fit_logistic_models(complete, categories).transform(complete)
-    return scored.select("receipt_id", F.inline(F.array(*outcomes)))
+    first, *others = fit_logistic_models(logistic_cells(complete, categories), categories).values()
+    together = PipelineModel([*first.stages, *(model.stages[-1] for model in others)])
+    outcomes = [F.struct(*_outcome(category)) for category in categories]
+    return together.transform(complete).select("receipt_id", F.inline(F.array(*outcomes)))
+
+
+def evaluate_logistic_models(models: Mapping[str, PipelineModel], cells: DataFrame) -> DataFrame:
+    """Per category, ``input_count`` and the ``FIT_COLUMNS`` of its model over all the cells.
+
+    The weights are the changes in log-odds per person and per kilometre.
+    """
+
+    def score(category: str) -> DataFrame:
+        household, distance = models[category].stages[-1].coefficients.toArray()[-2:].tolist()
+        weights = {"household_weight": F.lit(household), "distance_weight": F.lit(distance)}
+        scored = models[category].transform(cells).select("receipts", *_outcome(category))
+        return scored.withColumns(weights)
+
+    scored = materialize(reduce(DataFrame.unionByName, map(score, models)), "logistic-scores")
+    bought, receipts = F.col("bought"), F.col("receipts")
+    loss = total(-bought * F.log("score")) + total((bought - receipts) * F.log1p(-F.col("score")))
+    fits = scored.groupBy("category", "household_weight", "distance_weight").agg(
+        F.sum(receipts).alias("input_count"),
+        ratio(F.sum(bought), F.sum(receipts)).alias("baseline_rate"),
+        ratio(loss, F.sum(receipts)).alias("log_loss"),
+    )
+    areas = evaluate(tally_scores(scored, "score", "bought", ["category"], receipts), ["category"])
+    return fits.join(areas, "category").select("category", "input_count", *FIT_COLUMNS)
+
+
+def _outcome(category: str) -> list[Column]:
+    flag = category_flag(category)
+    score = vector_to_array(F.col(f"{flag}_probability"))[1]
+    return [F.lit(category).alias("category"), F.col(flag).alias("bought"), score.alias("score")]

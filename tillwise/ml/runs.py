@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.ml.evaluation import CONFUSION_COUNTS, performance_tier
@@ -40,8 +40,8 @@ def save_model(lake: Lakehouse, model_name: str, model: PipelineModel) -> str:
     return path
 
 
-def log_runs(lake: Lakehouse, runs: Sequence[Run]) -> None:
-    """Append runs to the log."""
+def run_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
+    """Runs as rows, each with a new id."""
     rows = [
         (
             uuid.uuid4().hex,
@@ -52,7 +52,12 @@ def log_runs(lake: Lakehouse, runs: Sequence[Run]) -> None:
         )
         for run in runs
     ]
-    entries = literal_table(lake.spark, rows, _COLUMNS).coalesce(1)
+    return literal_table(spark, rows, _COLUMNS)
+
+
+def log_runs(lake: Lakehouse, runs: Sequence[Run]) -> None:
+    """Append runs to the log."""
+    entries = run_table(lake.spark, runs).coalesce(1)
     with _LOG_LOCK:
         lake.gold.append(RUN_LOG, entries.withColumn("logged_at", F.current_timestamp()))
 

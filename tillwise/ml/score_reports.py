@@ -7,7 +7,7 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import by_name, only
@@ -22,6 +22,8 @@ from tillwise.operators.ordering import with_rank, with_tile
 from tillwise.operators.restaurant import CUSTOMER_DAY
 from tillwise.rules import COUPON_THRESHOLD, TOP_QUANTILE
 
+CALIBRATION_EDGES = (0.2, 0.4, 0.6, 0.8)
+
 
 def score_summary(scores: DataFrame, model_name: str = MODEL_NAME) -> DataFrame:
     """One row: the range and mean of the scores, and their mean for visitors and non-visitors."""
@@ -50,18 +52,14 @@ def score_histogram(scores: DataFrame, bins: int = 10) -> DataFrame:
     return buckets.orderBy("score_bucket")
 
 
-def score_calibration(
-    scores: DataFrame, edges: Sequence[float] = (0.2, 0.4, 0.6, 0.8)
-) -> DataFrame:
+def score_calibration(scores: DataFrame, edges: Sequence[float] = CALIBRATION_EDGES) -> DataFrame:
     """Mean score against actual visit rate per score band. An edge belongs to the band above it."""
     bands = [f"{low}-{high}" for low, high in pairwise([0.0, *edges, 1.0])]
-    band = sum((F.col(SCORE) >= edge).cast("int") for edge in edges)
-    error = rounded_ratio(F.abs(F.sum(SCORE) - F.sum(VISITED)), F.count("*"), 3)
-    calibration = scores.groupBy(F.lit(bands)[band].alias("predicted_range")).agg(
+    calibration = scores.groupBy(F.lit(bands)[_band(edges)].alias("predicted_range")).agg(
         F.count("*").alias("num_receipts"),
         F.round(F.avg(SCORE), 3).alias("avg_predicted_prob"),
         F.round(F.avg(VISITED), 3).alias("actual_rate"),
-        error.alias("calibration_error"),
+        _calibration_error(),
     )
     return calibration.orderBy("predicted_range")
 
@@ -108,6 +106,33 @@ def decile_lift(scores: DataFrame, tiles: int = 10) -> DataFrame:
     return groups.withColumn("lift", F.round(against_all, 2)).orderBy("decile")
 
 
+def model_curves(
+    scores: DataFrame, tiles: int = 10, edges: Sequence[float] = CALIBRATION_EDGES
+) -> DataFrame:
+    """The curves "lift" and "calibration" in one table, with the same figures for each bucket.
+
+    The buckets, from 1, are the groups of :func:`decile_lift` and of :func:`score_calibration`.
+    """
+    buckets = by_name({"lift": F.col("tile"), "calibration": _band(edges) + 1})
+    own = ("actual_visits", "num_receipts")
+    of_curve = (F.sum(name).over(Window.partitionBy("curve")) for name in own)
+    return (
+        with_tile(scores.select("receipt_id", SCORE, VISITED), _best_first(), tiles)
+        .select(SCORE, VISITED, F.explode(buckets).alias("curve", "bucket"))
+        .groupBy("curve", "bucket")
+        .agg(
+            F.count("*").alias("num_receipts"),
+            F.sum(VISITED).alias("actual_visits"),
+            F.min(SCORE).alias("min_score"),
+            F.max(SCORE).alias("max_score"),
+            F.round(F.avg(SCORE), 3).alias("avg_score"),
+            F.round(F.avg(VISITED), 3).alias("conversion_rate"),
+            _calibration_error(),
+        )
+        .withColumn("lift", F.round(lift(*own, *of_curve), 2))
+    )
+
+
 def top_share_performance(scores: DataFrame, percent: int = 20) -> DataFrame:
     """Visit rate and lift of the best-scoring ``percent`` of receipts; no row if that is none."""
     chosen = F.col("rank") * 100 <= F.col("ranked") * percent
@@ -178,5 +203,14 @@ def revenue_impact(
     )
 
 
+def _band(edges: Sequence[float]) -> Column:
+    return sum((F.col(SCORE) >= edge).cast("int") for edge in edges)
+
+
+def _calibration_error() -> Column:
+    gap = F.abs(F.sum(SCORE) - F.sum(VISITED))
+    return rounded_ratio(gap, F.count("*"), 3).alias("calibration_error")
+
+
 def _best_first() -> list[Column]:
     return [F.desc(SCORE), F.asc("receipt_id")]

@@ -1,14 +1,14 @@
 """Training jobs: they fit and evaluate models, save and log them, and publish their output."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from operator import call
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.ml import category_forests, propensity, runs, score_reports
+from tillwise.ml import category_forests, category_logistic, propensity, runs, score_reports
 from tillwise.ml.category_rates import addon_recommendations
 from tillwise.ml.features import VISITED, class_balance, with_holdout
 from tillwise.ml.propensity import MODEL_NAME, SCORE
@@ -112,6 +112,32 @@ def train_category_models(lake: Lakehouse, labels: DataFrame) -> DataFrame:
     return lake.gold.replace_rows(PERFORMANCE_TABLE, performance).select(performance.columns)
 
 
+def train_logistic_models(lake: Lakehouse, labels: DataFrame) -> DataFrame:
+    """Fit, save and log a logistic regression per category, and return these runs from the log.
+
+    The figures are those of the models as loaded again. Without input there are no runs.
+    """
+    cells = category_logistic.logistic_cells(labels)
+    if cells.isEmpty():
+        return _logistic_report(runs.run_table(lake.spark, []))
+    models = category_logistic.fit_logistic_models(cells)
+    names = {category: f"{category} Logistic" for category in models}
+
+    def save(category: str) -> tuple[str, str]:
+        return category, runs.save_model(lake, names[category], models[category])
+
+    paths = dict(run_concurrently(lake.spark, save, models))
+    loaded = dict(zip(paths, run_concurrently(lake.spark, PipelineModel.load, paths.values())))
+
+    def run(category: str, **metrics: float) -> runs.Run:
+        params = {**category_logistic.SOLVER, "category": category}
+        return runs.Run(names[category], params, metrics, paths[category])
+
+    results = category_logistic.evaluate_logistic_models(loaded, cells).collect()
+    runs.log_runs(lake, [run(**result.asDict()) for result in results])
+    return _logistic_report(_latest_runs(lake, names.values()))
+
+
 def publish_recommendations(lake: Lakehouse, labels: DataFrame) -> DataFrame:
     """Replace the table of the categories to promote for each anchor family."""
     return lake.gold.replace(RECOMMENDATIONS_TABLE, addon_recommendations(labels))
@@ -132,8 +158,19 @@ def train_all(lake: Lakehouse, sales: Sales) -> None:
 def latest_run_summary(lake: Lakehouse) -> DataFrame:
     """The latest logged run of the restaurant model and of each category model."""
     names = [MODEL_NAME, *map(_category_model_name, ADDON_CATEGORIES)]
-    log = lake.gold.read(runs.RUN_LOG).where(F.col("model_name").isin(names))
-    return runs.run_summary(runs.latest_runs(log))
+    return runs.run_summary(_latest_runs(lake, names))
+
+
+def _latest_runs(lake: Lakehouse, names: Iterable[str]) -> DataFrame:
+    return runs.latest_runs(lake.gold.read(runs.RUN_LOG).where(F.col("model_name").isin(*names)))
+
+
+def _logistic_report(log: DataFrame) -> DataFrame:
+    return log.select(
+        "params.category",
+        F.col("metrics.input_count").cast("bigint").alias("input_count"),
+        *(f"metrics.{name}" for name in category_logistic.FIT_COLUMNS),
+    )
 
 
 def _category_model_name(category: str) -> str:

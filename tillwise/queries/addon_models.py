@@ -59,6 +59,11 @@ def addon_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_scores(addon_labels(spark, data_dir))
 
 
+def addon_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and log a logistic regression per category, and report its weights and fit."""
+    return training.train_logistic_models(open_lakehouse(spark), addon_labels(spark, data_dir))
+
+
 def personal_addon_recommendations(
     spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2026, 1, 27)
 ) -> DataFrame:

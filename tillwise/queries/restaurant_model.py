@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.ml import features, propensity
 from tillwise.ml.drift import feature_drift, weekly_backtest
 from tillwise.ml.history import customer_history
+from tillwise.ml.score_reports import model_curves
 from tillwise.plans import training
 from tillwise.plans.sales import Sales
 from tillwise.sources.lakehouse import open_lakehouse
@@ -16,7 +17,7 @@ RECENT_FROM = dt.date(2026, 1, 27)
 
 
 def basket_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and mix of every anchor receipt, with the card and time of its first anchor."""
+    """The size and mix of every anchor receipt, with its first anchor's card, store and time."""
     return Sales.from_folder(spark, data_dir).basket_features
 
 
@@ -50,6 +51,11 @@ def restaurant_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame
     return training.train_restaurant_model(open_lakehouse(spark), examples)
 
 
+def restaurant_model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the restaurant model, and draw lift and calibration from the scores it publishes."""
+    return model_curves(restaurant_propensity_model(spark, data_dir))
+
+
 def restaurant_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the restaurant model relies on."""
     model, _ = training.fit_restaurant_model(Sales.from_folder(spark, data_dir).restaurant_examples)
