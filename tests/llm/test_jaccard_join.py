@@ -6,6 +6,7 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, shingles, with_clashing_columns
@@ -14,6 +15,7 @@ from tillwise.llm import jaccard_join, queries
 from tillwise.llm.arrays import bounds_of
 from tillwise.llm.divide_skip import InvertedIndex, Search
 from tillwise.llm.shingle_census import Similarity
+from tillwise.operators.components import connected_components
 
 
 def brute_force(texts, rule):
@@ -68,7 +70,7 @@ def test_divide_skip_finds_exactly_the_sets_with_the_required_overlap(threshold)
         search, found = Search(index, tokens, threshold), []
         while match := search.next_match(found[-1][0] + 1 if found else 0):
             found.append(match)
-        similar = [n for n, one in enumerate(sets) if len(query & one) >= threshold * len(query | one)]
+        similar = [n for n, s in enumerate(sets) if len(query & s) >= threshold * len(query | s)]
         assert found == [(n, len(query & sets[n])) for n in similar]
         assert search.short and (search.long or threshold < 0.5)
 
@@ -87,6 +89,35 @@ def test_groups_are_the_components_of_all_links(spark, seed, rule):
     assert rows_of(groups) == expected_groups(texts, rule)
 
 
+def test_near_misses_are_skipped_without_a_probe_each(monkeypatch):
+    writer, rule = Writer(), Similarity()
+    centre = writer.text(300)
+    texts = pa.array([writer.edited(centre, 6) for _ in range(200)])
+    index, probe, probed = InvertedIndex(*rule.sets(texts)), Search._probe, []
+    monkeypatch.setattr(Search, "_probe", lambda *args: probed.append(args) or probe(*args))
+    query = rule.sets(texts[-1:])[0]
+    assert Search(index, query, rule.ratio).next_match(0) == (199, len(query))
+    assert len(probed) < 5
+    assert Search(InvertedIndex(*rule.sets(texts[:0])), query, rule.ratio).next_match(0) is None
+
+
+def test_a_large_cloud_is_joined_by_few_links_although_a_stranger_looks_typical(spark, monkeypatch):
+    writer, links = Writer(), []
+    centre = writer.words(200)
+    texts = [writer.edited(" ".join(centre), 1) for _ in range(1500)]
+    texts += [" ".join(centre[start : start + 5]) for start in range(196)]
+
+    def counted(edges):
+        links.append(edges.count())
+        return connected_components(edges)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", counted)
+    rule = Similarity(block_shingles=20_000)
+    groups = jaccard_join.near_duplicate_groups(documents(spark, texts), rule)
+    assert rows_of(groups.select("component_id")) == [(0,)] * 1500 + list(zip(range(1500, 1696)))
+    assert sum(links) < 3 * 1500
+
+
 def test_pairs_and_members_lose_no_link(spark):
     texts, rule = tangled_corpus(4), Similarity(shard_bytes=30_000, block_shingles=1000)
     sets, expected = brute_force(texts, rule)

@@ -3,12 +3,17 @@
 After Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for Approximate String Searches"
 (2008). A query's longest lists are set aside, the short ones are merged on a heap, and only the
 sets that occur often enough there are looked up in the long ones by binary search.
+
+Among many near misses all lists are long, and the merge alone would stop at every set. So after a
+candidate has failed, the lists also skip the sets that a bitmap rules out (Sandes, Teodoro and
+Melo, "Bitmap filter", 2020).
 """
 
 import heapq
 import math
 from bisect import bisect_left
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -18,6 +23,9 @@ from tillwise.llm import arrays
 # The paper's estimate of what a binary probe costs against a step of the merge.
 _PROBE_COST = 0.0085
 
+# With this many bits for each shingle of a set, few differences between near copies cancel out.
+_BITS_PER_SHINGLE = 8
+
 
 class InvertedIndex:
     """For each shingle of some sets, the rising numbers of the sets that hold it.
@@ -28,7 +36,8 @@ class InvertedIndex:
 
     def __init__(self, shingles: np.ndarray, bounds: np.ndarray):
         order = np.argsort(shingles, kind="stable")
-        self.sizes = np.diff(bounds).tolist()
+        self.sizes = np.diff(bounds)
+        self._sets = shingles, bounds
         self._postings = arrays.owners(bounds)[order]
         self._bounds = np.append(np.flatnonzero(arrays.run_starts(shingles[order])), len(order))
         self._shingles = pd.Index(shingles[order[self._bounds[:-1]]])
@@ -44,6 +53,16 @@ class InvertedIndex:
         found = zip(map(self._list, places.tolist()), weights.tolist())
         return sorted(found, key=lambda entry: -len(entry[0]))
 
+    def overlap_limits(self, shingles: np.ndarray) -> np.ndarray:
+        """The most that each set can share with a query: each differing bit is a shingle lost."""
+        query = _bitmaps(shingles, np.array([0, len(shingles)]), self._bitmaps.shape[1])
+        differences = np.bitwise_count(self._bitmaps ^ query).sum(axis=1, dtype=np.int64)
+        return (self.sizes + len(shingles) - differences) // 2
+
+    @cached_property
+    def _bitmaps(self) -> np.ndarray:
+        return _bitmaps(*self._sets, math.ceil(self.sizes.mean() * _BITS_PER_SHINGLE / 64))
+
     def _list(self, place: int) -> list[int]:
         if place not in self._lists:
             start, end = self._bounds[place : place + 2]
@@ -55,11 +74,11 @@ class Search:
     """The sets of an index whose Jaccard similarity to a query reaches ``threshold``."""
 
     def __init__(self, index: InvertedIndex, shingles: np.ndarray, threshold: Fraction):
-        self._sizes, self._size = index.sizes, len(shingles)
+        self._index, self._shingles = index, shingles
         self._above, self._below = threshold.as_integer_ratio()
         lists = index.lists(shingles)
         # The least overlap with any set: that with a subset of the query.
-        occurrences = math.ceil(threshold * self._size)
+        occurrences = math.ceil(threshold * len(shingles))
         longest = len(lists[0][0]) if lists else 1
         allowance = min(occurrences / (_PROBE_COST * math.log2(longest) + 1), occurrences - 1)
         self.long, self.short, self._long_weight = [], [], 0
@@ -79,13 +98,25 @@ class Search:
         """
         while found := self._merge_skip(start):
             number, overlap = found
-            total = self._size + self._sizes[number]
-            required = -(-total * self._above // (self._above + self._below))
+            required = self._required(self._index.sizes.item(number))
             overlap = self._probe(number, overlap + self._long_weight, required)
             if overlap >= required:
                 return number, overlap
+            later = bisect_left(self._hopeful, number + 1)
+            if later == len(self._hopeful):
+                break
+            start = self._hopeful[later]
         return None
 
+    def _required(self, sizes: np.ndarray | int) -> np.ndarray | int:
+        """The least overlap that makes sets of these sizes similar to the query."""
+        return -(-(len(self._shingles) + sizes) * self._above // (self._above + self._below))
+
+    @cached_property
+    def _hopeful(self) -> list[int]:
+        limits = self._index.overlap_limits(self._shingles)
+        return np.flatnonzero(limits >= self._required(self._index.sizes)).tolist()
+
     def _merge_skip(self, start: int) -> tuple[int, int] | None:
         """The next set that has enough weight in the short lists, and that weight."""
         heap, popped = self._heap, []
@@ -123,3 +154,11 @@ class Search:
             if place == len(postings) or postings[place] != number:
                 possible -= weight
         return possible
+
+
+def _bitmaps(shingles: np.ndarray, bounds: np.ndarray, words: int) -> np.ndarray:
+    """For each set, so many 64-bit words in which each of its shingles has flipped one bit."""
+    bitmaps = np.zeros((len(bounds) - 1, words), np.uint64)
+    places = arrays.owners(bounds) * words + ((shingles >> 6) % words).view(np.int64)
+    np.bitwise_xor.at(bitmaps.ravel(), places, np.uint64(1) << (shingles & 63))
+    return bitmaps

@@ -12,41 +12,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.llm.divide_skip import InvertedIndex, Search
 from tillwise.llm.shingle_census import Similarity, profile_documents
-from tillwise.llm.tasks import store
+from tillwise.llm.tasks import one_row_per_id, store
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup
 
-_LINK = "set_id long, other_id long, jaccard double"
-_LINK_SCHEMA = pa.schema({"set_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
+_LINK = pa.schema(
+    dict.fromkeys(("set_id", "other_id", "gathering", "other_gathering"), pa.int64())
+    | {"jaccard": pa.float64()}
+)
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that a chain of links reaches.
 
     A large group has far more links than are needed to hold it together, so they are not listed.
-    Every set first looks for one link, in the block of the most typical set on its prefix lists.
-    That gathers most of a group around one set. Only the sets that then stand apart from the
+    Every set first looks for one link in each of the two blocks that are likeliest to have one.
+    That joins most of a group into one *gathering*. Only the sets that then stand apart from the
     majority of one of their lists search all of its blocks, for one link to each gathering.
 
     Null and empty texts have no shingles and stay alone. Rows without a ``doc_id`` are left out.
     Rows with the same one are a single document, which has the greatest of their texts.
     """
-    profiles = profile_documents(docs, rule)
+    profiles = profile_documents(one_row_per_id(docs), rule)
     sets = _distinct_sets(profiles, rule)
-    apart = sets.withColumn("gathering", F.col("set_id"))
-    first_links = _search(apart, _to_typical_sets(apart, rule), rule, first_only=True)
-
-    joined = first_links.select("set_id", "other_id")
-    gathered = sets.join(joined, "set_id", "left")
-    gathered = gathered.withColumn("gathering", F.coalesce("other_id", "set_id")).drop("other_id")
-    other_links = _search(gathered, _to_other_gatherings(gathered, rule), rule)
-
-    components = connected_components(joined.union(other_links.select("set_id", "other_id")))
-    groups = sets.join(components, F.col("set_id") == F.col("node"), "left")
-    groups = groups.select("digest", F.coalesce("component", "set_id").alias("component_id"))
+    sets = _gathered(sets, _search(sets, _to_likeliest_blocks(sets, rule), rule, first_only=True))
+    sets = _gathered(sets, _search(sets, _to_other_gatherings(sets, rule), rule))
+    groups = sets.select("digest", F.col("gathering").alias("component_id"))
     return _per_document(profiles, groups, "component_id")
 
 
@@ -57,25 +52,25 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     n_shingles, set_id``, a set being named by its smallest ``doc_id``. Odd rows are treated as in
     :func:`near_duplicate_groups`, which is the better choice where groups are large.
     """
-    profiles = profile_documents(docs, rule)
-    sets = _distinct_sets(profiles, rule).withColumn("gathering", F.col("set_id"))
-    ends = ("set_id", "other_id")
+    profiles = profile_documents(one_row_per_id(docs), rule)
+    sets, ends = _distinct_sets(profiles, rule), ("set_id", "other_id")
     links = _search(sets, _to_other_gatherings(sets, rule), rule)
-    links = links.select(F.least(*ends), F.greatest(*ends), "jaccard").toDF(*links.columns)
+    links = links.select(F.least(*ends), F.greatest(*ends), "jaccard").toDF(*ends, "jaccard")
     return links.distinct(), _per_document(profiles, sets.select("digest", "set_id"), "set_id")
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each of the :func:`near_duplicate_groups`: its smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs, rule)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    greatest = F.max_by("row", F.coalesce("row.text", F.lit(""))).alias("row")
-    return rows.join(kept, "doc_id", "semi").groupBy("doc_id").agg(greatest).select("row.*")
+    docs = one_row_per_id(docs)
+    copies = near_duplicate_groups(docs, rule).where(F.col("doc_id") != F.col("component_id"))
+    return docs.join(store(copies.select("doc_id"), "copies"), "doc_id", "anti").select(docs["*"])
 
 
 def _distinct_sets(profiles: DataFrame, rule: Similarity) -> DataFrame:
-    """One profile for each set that may have a link, with its ``set_id`` and ``block``."""
+    """One profile for each set that may have a link, so far in a ``gathering`` of its own.
+
+    Sets with one MinHash share a ``block``. If they fill several, the first is their ``home``.
+    """
     linkable = profiles.where(F.col("digest").isNotNull())
     alike = ("n_shingles", "n_unique", "min_hash", "prefix", "text")
     sets = linkable.groupBy("digest").agg(
@@ -83,9 +78,17 @@ def _distinct_sets(profiles: DataFrame, rule: Similarity) -> DataFrame:
     )
     total = linkable.agg(F.sum("n_shingles")).first()[0] or 1
     blocks = -(-total // rule.block_shingles)
+    home = F.pmod(F.xxhash64("min_hash"), blocks)
+    places = {"home": home, "block": (home + F.col("part")) % blocks, "gathering": F.col("set_id")}
     sets = _with_part(sets, _parts(sets, "min_hash", rule), "min_hash")
-    block = F.pmod(F.xxhash64("min_hash", "part"), blocks)
-    return store(sets.withColumn("block", block).drop("min_hash", "part"), "shingle-sets")
+    return store(sets.withColumns(places).drop("min_hash", "part"), "shingle-sets")
+
+
+def _gathered(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge the gatherings that links connect, under the smallest of their ids."""
+    merged = connected_components(links.select("gathering", "other_gathering"))
+    sets = lookup(sets, store(merged.toDF("gathering", "merged"), "gatherings"), ["gathering"])
+    return sets.withColumn("gathering", F.coalesce("merged", "gathering")).drop("merged")
 
 
 def _parts(sets: DataFrame, key: str, rule: Similarity) -> DataFrame:
@@ -106,13 +109,13 @@ def _postings(sets: DataFrame, rule: Similarity) -> DataFrame:
     """
     above, below = rule.ratio.as_integer_ratio()
     reach = f"(n_shingles - n_unique - place) * {above + below} DIV {above} - n_shingles"
-    columns = ("set_id", "gathering", "block", "n_shingles", "n_unique")
+    columns = ("set_id", "gathering", "home", "block", "n_shingles", "n_unique")
     postings = sets.select(*columns, F.posexplode("prefix").alias("place", "token"))
     return postings.withColumn("reach", F.expr(reach))
 
 
-def _to_typical_sets(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Route each set to the block of the set on its lists with the fewest shingles of its own."""
+def _to_likeliest_blocks(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Route each set home, and to the set on its lists that has the fewest shingles of its own."""
     postings = _postings(sets, rule)
     lists = (
         postings.groupBy("token")
@@ -121,10 +124,9 @@ def _to_typical_sets(sets: DataFrame, rule: Similarity) -> DataFrame:
     )
     return (
         lookup(postings, lists, ["token"], "inner")
-        .groupBy("set_id", "n_shingles")
-        .agg(F.min("best").alias("best"))
-        .where(F.col("best.set_id") != F.col("set_id"))
-        .select("set_id", "n_shingles", "best.block")
+        .groupBy("set_id", "n_shingles", "home")
+        .agg(F.array_distinct(F.array("home", F.min("best").block)).alias("blocks"))
+        .select("set_id", "n_shingles", F.explode("blocks").alias("block"))
     )
 
 
@@ -133,7 +135,7 @@ def _to_other_gatherings(sets: DataFrame, rule: Similarity) -> DataFrame:
 
     Of two linked sets in different gatherings, at least one is outside, so no link is missed.
     """
-    postings = store(_postings(sets, rule).drop("n_unique", "place"), "prefix-postings")
+    postings = store(_postings(sets, rule).drop("home", "n_unique", "place"), "prefix-postings")
     majorities = (
         postings.groupBy("token", "gathering")
         .count()
@@ -172,12 +174,12 @@ def _search(
     def search(queries: pa.Table, indexed: pa.Table) -> pa.Table:
         indexed = indexed.sort_by([(name, "ascending") for name in order])
         links = list(_block_links(queries, indexed, rule, first_only))
-        return pa.Table.from_pylist(links, _LINK_SCHEMA)
+        return pa.Table.from_pylist(links, _LINK)
 
     # Both sides derive from ``sets``; fresh names let Spark tell their columns apart.
     left = queries.select(columns).toDF(*columns).groupBy("block", "part")
     right = indexed.select(*columns, "n_unique").toDF(*columns, "n_unique").groupBy("block", "part")
-    return store(left.cogroup(right).applyInArrow(search, _LINK), "links")
+    return store(left.cogroup(right).applyInArrow(search, from_arrow_schema(_LINK)), "links")
 
 
 def _block_links(
@@ -195,8 +197,9 @@ def _block_links(
             number, overlap = match
             start = beyond[gatherings[number]]
             if gatherings[number] != own:
-                union = last - first + index.sizes[number] - overlap
-                yield {"set_id": set_id, "other_id": ids[number], "jaccard": overlap / union}
+                jaccard = overlap / (last - first + index.sizes[number] - overlap)
+                link = set_id, ids[number], own, gatherings[number], jaccard
+                yield dict(zip(_LINK.names, link))
                 if first_only:
                     break
 

@@ -66,13 +66,12 @@ def profile_documents(docs: DataFrame, rule: Similarity) -> DataFrame:
     """``doc_id, n_shingles, n_unique`` for each document, and more if it may have a link.
 
     Those get a ``digest`` of their set, the ``min_hash`` of its shared shingles, the shared
-    tokens of their ``prefix`` and their ``text``.
+    tokens of their ``prefix`` and their ``text``. The ids must be distinct.
     """
     ship_library(docs.sparkSession)
     shards = parts_needed(docs, rule.shard_bytes)
     sharded = (
         docs.select(F.col("doc_id").cast("long"), readable_text())
-        .where(F.col("doc_id").isNotNull())
         .withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
         .repartition("shard")
         .groupBy("shard")
@@ -124,9 +123,6 @@ def _profile_shard(shard: pa.Table, answers: pa.Table, rule: Similarity, buckets
     tokens, bounds = arrays.unpack(answers["tokens"], np.uint32)
     shared = pd.Index(np.repeat(answers["bucket"].to_numpy(), np.diff(bounds)) << 32 | tokens)
     totals = np.append(arrays.unpack(answers["counts"], np.float32)[0], np.float32(1))
-    if pc.count_distinct(shard["doc_id"]).as_py() < len(shard):
-        shard = shard.group_by("doc_id", use_threads=False).aggregate([("text", "max")])
-        shard = shard.rename_columns({"text_max": "text"})
     texts = shard["text"].combine_chunks()
 
     def profile(rows: slice) -> pa.Table:

@@ -65,6 +65,16 @@ def per_document(docs: DataFrame, record: Column) -> DataFrame:
     return docs.select("doc_id", record.alias("record")).select("doc_id", "record.*")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The rows that have a ``doc_id``; of several with one id, that with the greatest text."""
+    identified = docs.where(F.col("doc_id").isNotNull())
+    rows, ids = identified.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return identified
+    greatest = F.max_by(F.struct("*"), readable_text()).alias("row")
+    return store(identified.groupBy("doc_id").agg(greatest).select("row.*"), "documents")
+
+
 def parts_needed(texts: DataFrame, part_bytes: int) -> int:
     """Into how many parts the rows must be hashed for each to hold about ``part_bytes`` of text."""
     total = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
