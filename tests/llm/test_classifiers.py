@@ -57,9 +57,8 @@ def models(labelled):
 def chances(ngrams, models, text):
     """Each word's probability in both classes."""
     keys = ngram_keys(mix(np.array(text)), np.array([0, len(text)]), len(ngrams.keys))
-    places = [
-        [known.get_indexer(found) for known, found in zip(*level)] for level in zip(ngrams.keys, keys)
-    ]
+    levels = zip(ngrams.keys, keys)
+    places = [[known.get_indexer(found) for known, found in zip(*level)] for level in levels]
     return models.probabilities(places)
 
 
@@ -120,9 +119,29 @@ def test_subwords_carry_over_to_words_never_seen(spark, models):
     assert scores[0].score > 5 * scores[1].score
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
+    writer = Writer()
+    copied, harmless = rude(writer, 50), "violet lantern meadow"
+    toxic = [f"{writer.edited(copied, 1)} {harmless}" for _ in range(6)]
+    toxic += [rude(writer, 60) for _ in range(94)]
+    docs = documents(spark, toxic + [writer.text(60) for _ in range(300)])
+    labels = docs.selectExpr("doc_id", "doc_id < 100 AS toxic")
+    bystander = documents(spark, [f"{writer.text(12)} {harmless}"])
+    lax, strict = (toxicity.fit_toxicity_model(docs, labels, evidence=[n]) for n in (4, 15))
+    found = [toxicity.score_toxicity(bystander, model).first().predicted for model in (lax, strict)]
+    assert found == [1, 0]
+
+
+def test_cross_validation_passes_over_a_bar_that_nothing_reaches(spark, labelled):
+    model = toxicity.fit_toxicity_model(*labelled, evidence=[1e6, 7])
+    scores = toxicity.score_toxicity(documents(spark, [rude(Writer(seed=2), 50)]), model)
+    assert scores.first().predicted == 1
+
+
 def test_toxicity_does_not_depend_on_length(spark, models):
     text = rude(Writer(seed=2), 100)
-    scores = by_id(toxicity.score_toxicity(documents(spark, [text, f"{text} " * 50]), models["toxic"]))
+    docs = documents(spark, [text, f"{text} " * 50])
+    scores = by_id(toxicity.score_toxicity(docs, models["toxic"]))
     assert scores[0][1:] == pytest.approx(scores[1][1:], rel=0.02)
 
 

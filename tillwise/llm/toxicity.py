@@ -1,5 +1,6 @@
 """Toxicity as the contest of two language models, one of toxic and one of ordinary text."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,13 +81,15 @@ def fit_toxicity_model(
     max_bytes: int = 10 << 20,
     order: int = 2,
     discount: float = 0.75,
-    evidence: float = 7.0,
+    evidence: Sequence[float] = (7.0, 15.0),
 ) -> ToxicityModel:
     """Learn the 0/1 column ``label`` of ``labels``, on at most ``max_texts`` of ``max_bytes``.
 
     That bound is also the bound of the model, which has an entry per word and order at most.
-    Scores are calibrated on cross-validated likelihoods, at the true share of toxic texts. Null
-    labels are ignored. With no toxic text to learn from every score is 0, and with no other, 1.
+    Cross-validation picks the ``evidence`` that an expression needs to leave the shared counts:
+    little where labels are few, and more where near copies make chance look like a pattern. It
+    also calibrates the scores, at the true share of toxic texts. Null labels are ignored. With no
+    toxic text to learn from every score is 0, and with no other, 1.
     """
     flags = labels.select("doc_id", (F.col(label).cast("int") == 1).alias("toxic"))
     sample = training_sample(docs, "toxic", flags, max_texts, max_bytes)
@@ -95,14 +98,15 @@ def fit_toxicity_model(
     hashes, counts = map(np.concatenate, zip(*((words.hashes, words.counts) for words in split)))
     ngrams = Ngrams(hashes, bounds_of(counts), order)
 
-    folds = np.argsort(np.argsort(toxic, kind="stable")) % _FOLDS
-    margins = np.zeros(len(toxic))
-    for fold in range(_FOLDS):
-        models = ngrams.fit(np.where(folds == fold, -1, toxic), discount, evidence)
-        likelihoods = models.mean_log_likelihoods(ngrams.places, ngrams.bounds)
-        np.copyto(margins, likelihoods[1] - likelihoods[0], where=folds == fold)
-    calibration = Calibration.fit(margins, toxic, sample.class_weights[sample.labels])
-    return ToxicityModel(ngrams.keys, ngrams.fit(toxic, discount, evidence), calibration)
+    weights = sample.class_weights[sample.labels]
+
+    def trial(needed: float) -> tuple[float, float, Calibration]:
+        margins = _held_out_margins(ngrams, toxic, discount, needed)
+        calibration = Calibration.fit(margins, toxic, weights)
+        return weights @ (calibration(margins) - toxic) ** 2, needed, calibration
+
+    _, needed, calibration = min(map(trial, set(evidence)))
+    return ToxicityModel(ngrams.keys, ngrams.fit(toxic, discount, needed), calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -117,5 +121,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return scored.select(*scored.columns[:2], predicted, *scored.columns[2:])
 
 
+def _held_out_margins(
+    ngrams: Ngrams, toxic: np.ndarray, discount: float, evidence: float
+) -> np.ndarray:
+    """Each text's toxic less its ordinary log-likelihood, under models that have not seen it."""
+    folds = np.argsort(np.argsort(toxic, kind="stable")) % _FOLDS
+    margins = np.zeros(len(toxic))
+    for fold in range(_FOLDS):
+        models = ngrams.fit(np.where(folds == fold, -1, toxic), discount, evidence)
+        likelihoods = models.mean_log_likelihoods(ngrams.places, ngrams.bounds)
+        np.copyto(margins, likelihoods[1] - likelihoods[0], where=folds == fold)
+    return margins
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
