@@ -1,5 +1,6 @@
 """Content-defined chunks against a byte-by-byte hash and a single pass over the corpus."""
 
+from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -31,6 +32,14 @@ def single_pass(texts, min_bytes=120):
         yield "".join(run for repeat, run in runs if not repeat or len(run.encode()) < min_bytes)
 
 
+def repeated_characters(texts, min_bytes=120):
+    """The length of each text's long runs of chunks that occur more than once."""
+    counts = Counter(chunk for chunks in chunks_of(texts) for chunk in chunks)
+    for chunks in chunks_of(texts):
+        runs = ["".join(run) for often, run in groupby(chunks, lambda c: counts[c] > 1) if often]
+        yield sum(len(run) for run in runs if len(run.encode()) >= min_bytes)
+
+
 def without(text, spans):
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
@@ -44,7 +53,7 @@ def test_the_hash_is_that_of_rolling_byte_by_byte(data):
     assert gear_hashes(np.frombuffer(data, np.uint8)).tolist() == rolled[1:]
 
 
-@given(st.lists(st.tuples(st.text(max_size=90), st.integers(1, 30)), max_size=4), st.integers(4, 20))
+@given(st.lists(st.tuples(st.text(), st.integers(1, 30)), max_size=4), st.integers(4, 20))
 @settings(deadline=None)
 def test_chunks_are_bounded_add_up_to_their_text_and_ignore_other_texts(repeats, radius):
     texts = [text * times for text, times in repeats]
@@ -70,6 +79,7 @@ def test_passages_of_fifty_words_go_and_their_first_occurrence_stays(spark):
     assert [found[n].text for n in range(100)] == texts[:100]
     for n in range(100, 200):
         assert found[n].removed_chars > len(passages[n - 100]) / 2
+        assert found[n - 100].repeated_chars > len(passages[n - 100]) / 2
         assert found[n].text.startswith(sides[n][0]) and found[n].text.endswith(sides[n][1])
 
 
@@ -91,5 +101,6 @@ def test_the_query_equals_a_single_pass_in_the_order_of_ids(spark, medium_dir):
     found = rows_of(deduplicated_passages(spark, medium_dir))
     assert [row[:2] for row in found] == list(zip(ids, single_pass(texts)))
     assert any(row[3] for row in found)
-    for text, (_, kept, _, removed, spans) in zip(texts, found):
+    assert [row[5] for row in found] == list(repeated_characters(texts))
+    for text, (_, kept, _, removed, spans, _) in zip(texts, found):
         assert (kept, removed) == (without(text, spans), len(text) - len(kept))

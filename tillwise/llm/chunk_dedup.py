@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.aggregates import only
 from tillwise.llm import arrays
 from tillwise.llm.tasks import in_slices, readable_text, slices, store
 from tillwise.llm.words import character_places, find_runs
@@ -26,7 +27,7 @@ GEAR = arrays.mix(np.arange(1, 257)).astype(np.uint16)
 
 _RESULT = (
     "doc_id long, text string, n_chunks long, removed_chars long,"
-    " removed_spans array<struct<start: long, end: long>>"
+    " removed_spans array<struct<start: long, end: long>>, repeated_chars long"
 )
 
 
@@ -85,13 +86,14 @@ def cut_chunks(texts: pa.Array, radius: int) -> Chunks:
 
 
 def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int = 120) -> DataFrame:
-    """``doc_id, text, n_chunks, removed_chars, removed_spans`` for every row.
+    """``doc_id, text, n_chunks, removed_chars, removed_spans, repeated_chars`` for every row.
 
     A chunk is a repeat if its 64-bit digest occurs earlier in its text or under a smaller
     ``doc_id``, so the first occurrence of everything stays. Runs of repeats are removed if they
     have ``min_bytes``, which spares common phrases. A passage loses up to a chunk or two at
     either end to its surroundings; with the defaults, those of 50 words are found. The spans are
-    code points of the original text, with the end excluded.
+    code points of the original text, with the end excluded. ``repeated_chars`` also counts the
+    passages that stay because this text had them first.
 
     A null text stays null. Rows with one ``doc_id`` do not count against each other, and a row
     without one loses only its own repeats. Digests are combined before they are shuffled, and a
@@ -111,9 +113,11 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 20, min_bytes: int =
     )
     repeats = (
         lookup(chunks, store(shared, "shared-chunks"), ["digest"], "inner")
-        .where(F.col("doc_id") > F.col("first_id"))
         .groupBy("doc_id")
-        .agg(F.collect_set("digest").alias("repeats"))
+        .agg(
+            F.collect_set(only(F.col("doc_id") > F.col("first_id"), "digest")).alias("repeats"),
+            F.collect_set(only(F.col("doc_id") == F.col("first_id"), "digest")).alias("originals"),
+        )
     )
     texts = rows.select("doc_id", readable_text(), F.isnotnull("text").alias("present"))
 
@@ -133,27 +137,53 @@ def _distinct_digests(radius: int, texts: pa.Array) -> pa.Array:
 def _without_repeats(batch: pa.RecordBatch, radius: int, min_bytes: int) -> pa.RecordBatch:
     """Cut the texts again, which is cheaper than shuffling where each chunk lay."""
     chunks = cut_chunks(batch["text"], radius)
-    earlier = batch["repeats"].flatten().to_numpy().view(np.uint64)
-    earlier_bounds = arrays.bounds_of(batch["repeats"].value_lengths().fill_null(0).to_numpy())
-    own, others = (
-        pd.Index(digests + arrays.owners(bounds).view(np.uint64) * arrays.GOLDEN)
-        for digests, bounds in ((chunks.digests, chunks.bounds), (earlier, earlier_bounds))
-    )
-    runs = chunks.cuts[np.array(find_runs(own.duplicated() | own.isin(others), chunks.bounds))]
-    starts, ends = runs[:, runs[1] - runs[0] >= min_bytes]
-
-    bounds = np.searchsorted(starts, chunks.offsets)
-    kept = np.delete(chunks.data, arrays.ranges(starts, ends - starts))
-    texts = arrays.pack(kept, chunks.offsets - arrays.bounds_of(ends - starts)[bounds])
-    places = np.array((chunks.offsets[arrays.owners(bounds)], starts, ends))
-    origin, start, end = character_places(chunks.data, places)
-    spans = arrays.arrow_records(start=start - origin, end=end - origin)
+    own = _per_text(chunks.digests, chunks.bounds)
+
+    def among(lists: pa.Array) -> np.ndarray:
+        bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        return own.isin(_per_text(lists.flatten().to_numpy().view(np.uint64), bounds))
+
+    is_repeat = own.duplicated() | among(batch["repeats"])
+    is_repeated = is_repeat | own.duplicated(keep=False) | among(batch["originals"])
+    removed = _Passages(chunks, is_repeat, min_bytes)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
-            "text": arrays.null_unless(batch["present"], texts.cast(pa.string())),
+            "text": arrays.null_unless(batch["present"], removed.rest()),
             "n_chunks": np.diff(chunks.bounds),
-            "removed_chars": arrays.list_sums(end - start, bounds),
-            "removed_spans": arrays.arrow_lists(spans, bounds),
+            "removed_chars": removed.characters(),
+            "removed_spans": removed.spans(),
+            "repeated_chars": _Passages(chunks, is_repeated, min_bytes).characters(),
         }
     )
+
+
+def _per_text(digests: np.ndarray, bounds: np.ndarray) -> pd.Index:
+    """Digests that are equal only within one text."""
+    return pd.Index(digests + arrays.owners(bounds).view(np.uint64) * arrays.GOLDEN)
+
+
+class _Passages:
+    """The runs of ``marked`` chunks that have at least ``min_bytes``, for each text."""
+
+    def __init__(self, chunks: Chunks, marked: np.ndarray, min_bytes: int):
+        runs = chunks.cuts[np.array(find_runs(marked, chunks.bounds))]
+        self._chunks, self._bytes = chunks, runs[:, runs[1] - runs[0] >= min_bytes]
+        self._bounds = np.searchsorted(self._bytes[0], chunks.offsets)
+        origins = chunks.offsets[arrays.owners(self._bounds)]
+        places = character_places(chunks.data, np.vstack((origins, self._bytes)))
+        self._starts, self._ends = places[1:] - places[0]
+
+    def characters(self) -> np.ndarray:
+        return arrays.list_sums(self._ends - self._starts, self._bounds)
+
+    def spans(self) -> pa.Array:
+        records = arrays.arrow_records(start=self._starts, end=self._ends)
+        return arrays.arrow_lists(records, self._bounds)
+
+    def rest(self) -> pa.Array:
+        """The texts without these passages."""
+        starts, ends = self._bytes
+        kept = np.delete(self._chunks.data, arrays.ranges(starts, ends - starts))
+        offsets = self._chunks.offsets - arrays.bounds_of(ends - starts)[self._bounds]
+        return arrays.pack(kept, offsets).cast(pa.string())
