@@ -59,7 +59,7 @@ def test_evidence_travels_the_whole_length_of_a_text():
 
 
 def test_switches_are_found_to_the_character(spark, tagger):
-    parts = [("south", fresh("south", 6)), ("east", fresh("east", 20)), ("north", fresh("north", 4))]
+    parts = [(name, fresh(name, n)) for name, n in (("south", 6), ("east", 20), ("north", 4))]
     text = "😀 " + ", ".join(words for _, words in parts)
     [row] = identify_languages(documents(spark, [text]), tagger).collect()
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts

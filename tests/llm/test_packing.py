@@ -73,11 +73,12 @@ def assert_gapless(pieces, window):
 @settings(deadline=None)
 def test_any_task_finds_the_places_that_playing_all_rounds_gives(queues, round_tokens):
     lengths, shares = [sum(sizes) for sizes, _ in queues], [share for _, share in queues]
-    schedule, stream = RoundRobin(lengths, shares, round_tokens), play(lengths, shares, round_tokens)
+    schedule = RoundRobin(lengths, shares, round_tokens)
+    stream = play(lengths, shares, round_tokens)
     for queue, (sizes, _) in enumerate(queues):
         for head, size in zip(np.cumsum([0, *sizes]), sizes):
             _, starts, counts = schedule.stretches(queue, np.array([head]), np.array([size]))
-            places = [at for start, count in zip(starts, counts) for at in range(start, start + count)]
+            places = [start + n for start, count in zip(starts, counts) for n in range(count)]
             assert places == np.flatnonzero(stream == queue)[head : head + size].tolist()
 
 
@@ -123,7 +124,8 @@ def test_odd_rows_are_packed_whole(spark, tokenizer):
     pieces = pack_documents(docs, default_tokenizer(), mixture={"absent": 0.5}).collect()
     assert_gapless(pieces, 2048)
     found = Counter((p.doc_id, *token) for p in pieces for token in enumerate(ids_of(p), p.start))
-    assert found == Counter((r[0], *token) for r in rows for token in enumerate(encode(tokenizer, r[1])))
+    encoded = [(doc_id, encode(tokenizer, text)) for doc_id, text, _ in rows]
+    assert found == Counter((doc_id, *token) for doc_id, ids in encoded for token in enumerate(ids))
     assert pack_documents(docs.limit(0), default_tokenizer()).collect() == []
     with pytest.raises(ValueError):
         pack_documents(docs, default_tokenizer(), mixture={"a": 0.7, "b": 0.7})

@@ -98,7 +98,7 @@ def test_a_learned_format_is_found_without_its_keyword(spark, scanner):
     texts = [frames[n % 3].format(key) for n, key in enumerate(keys)]
     texts += [f"{writer.text(50)} {'-'.join(writer.words(4))} tw_is-no-key-at-all" for _ in keys]
     found = by_id(secret_scan.scan_secrets(documents(spark, texts), scanner))
-    spans = [[(s.kind, text[s.start : s.end]) for s in found[n].spans] for n, text in enumerate(texts)]
+    spans = [[(s.kind, texts[n][s.start : s.end]) for s in found[n].spans] for n in sorted(found)]
     assert spans == [[("learned", key)] for key in keys] + [[]] * len(keys)
 
 

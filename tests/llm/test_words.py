@@ -44,7 +44,8 @@ def test_shingle_hashes_overlap_as_the_shingles_do(texts, width):
     hashes, bounds = arrays.as_sets(*found.shingles(width))
     hashed = [set(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
     plain = [shingles(text.encode().split(), width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    for one, same in zip(hashed, plain, strict=True):
+        assert [len(one & other) for other in hashed] == [len(same & other) for other in plain]
 
 
 @given(st.lists(st.lists(st.integers(0, 2**32 - 1)), min_size=1))

@@ -80,7 +80,10 @@ def _usable(vector: Column) -> Column:
 
 
 def _dealt(vectors: DataFrame, values: int, name: str) -> DataFrame:
-    """The usable vectors, hashed into parts of about ``values`` numbers, numbered in ``name``."""
+    """The usable vectors, hashed into parts of about ``values`` numbers, numbered in ``name``.
+
+    What is broadcast has a row for each length of vector, so no more than one vector has numbers.
+    """
     usable = (
         vectors.select(F.col("vec_id").cast("long"), "embedding")
         .where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))

@@ -37,9 +37,10 @@ def training_sample(
     """At most ``max_texts`` distinct texts of ``max_bytes`` in all, the classes taking turns.
 
     The column ``label`` is in ``labels``, matched on ``doc_id``, or else in ``docs``. Rows
-    without a label are passed over, as is any text that would fill a quarter of the sample. A
-    text with two labels is an example of each. Texts are drawn by their hash, so ids, copies and
-    partitioning do not matter, and only those drawn are ever shuffled.
+    without a label are passed over, as are classes beyond the ``MAX_CLASSES`` largest and any text
+    that would fill a quarter of the sample. A text with two labels is an example of each. Texts
+    are drawn by their hash, so ids, copies and partitioning do not matter, and only those drawn
+    are ever shuffled.
     """
     spark = docs.sparkSession
     text = readable_text()
