@@ -42,8 +42,8 @@ def test_the_curves_are_those_of_the_published_scores(spark, small_dir):
     curves = restaurant_model.restaurant_model_curves(spark, small_dir).toPandas()
     curves, scores = curves.set_index(["curve", "bucket"]).sort_index(), published_scores(spark)
     bands = np.digitize(scores[SCORE], [0, 0.2, 0.4, 0.6, 0.8])
-    for name, buckets in (("lift", scores.groupby("decile")), ("calibration", scores.groupby(bands))):
-        curve = curves.loc[name]
+    for name, bucket in (("lift", "decile"), ("calibration", bands)):
+        curve, buckets = curves.loc[name], scores.groupby(bucket)
         assert curve.num_receipts.to_dict() == buckets.size().to_dict()
         assert curve.actual_visits.tolist() == buckets[VISITED].sum().tolist()
         assert curve.max_score.tolist() == buckets[SCORE].max().tolist()

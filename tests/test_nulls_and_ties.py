@@ -89,7 +89,8 @@ def test_a_profile_breaks_ties_by_name_and_is_zero_without_purchases(run):
     lines = [line(1, product, card=7) for product in (LAMP, DECOR, UNPRICED, UNPRICED)]
     lines += [line(None, BED, None, 7), line(2, UNKNOWN, after(days=9), 7)]
     orders = [(1, 1, MONDAY, 7, None, 4.5)] * 2 + [(2, 1, None, 7, None, -1.0)]
-    assert run("customer_profile", lines, loyalty_members=[(7,), (8,)], restaurant_orders=orders) == [
+    tables = {"loyalty_members": [(7,), (8,)], "restaurant_orders": orders}
+    assert run("customer_profile", lines, **tables) == [
         (7, 1, 0, 100.0, 12.0, 1, 8.0, MONDAY.date(), "DECOR"),
         (8, 0, 0, 0.0, 0.0, 0, 0.0, None, None),
     ]

@@ -169,7 +169,8 @@ def test_a_hot_key_and_null_keys_are_spread_over_tasks(configure, feed, sales, m
 
     # Each task of the join writes one file.
     tasks = [pq.read_table(path) for path in Path(feed.folder, "table").rglob("part-*.parquet")]
-    loads = np.array([np.bincount(task["receipt_id"].to_numpy() % 3, minlength=3) for task in tasks])
+    keys = [task["receipt_id"].to_numpy() % 3 for task in tasks]
+    loads = np.array([np.bincount(of_task, minlength=3) for of_task in keys])
     assert loads.sum(axis=0).tolist() == [2000] * 3
     assert len(tasks) == 8 and loads.max() < 2 * loads.mean()
 

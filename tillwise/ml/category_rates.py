@@ -99,7 +99,7 @@ def next_offers(
 ) -> DataFrame:
     """For each receipt, the best recommendation that it lacks.
 
-    ``receipts`` has :func:`.features.category_flags` and its family's :func:`addon_recommendations`.
+    A row has :func:`.features.category_flags` and its family's :func:`addon_recommendations`.
     ``offer`` is null if the receipt holds all ``k``, or if its anchor family has none.
     """
     holds = by_name({category: F.col(category_flag(category)) for category in categories})

@@ -18,7 +18,7 @@ def campaign_periods(campaigns: DataFrame) -> DataFrame:
 
 
 def campaign_days(campaigns: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The distinct family and date of ``calendar`` that campaigns cover; null if one covers none."""
+    """Each family with the dates of ``calendar`` that a campaign covers; null if it covers none."""
     return _with_dates(campaign_periods(campaigns), calendar).select("family", "date").distinct()
 
 

@@ -23,7 +23,7 @@ def dashboard_refresh(
 def stored_layer_dashboards(
     spark: SparkSession, data_dir: str, as_of: dt.date = REPORTING_DAY
 ) -> DataFrame:
-    """Refresh the layers from CSV, export the business dashboards from them, and total the files."""
+    """Refresh the layers from CSV, export the business dashboards from them, and total these."""
     lake = refresh_lakehouse(spark, restore_exports(spark, data_dir))
     return dashboards.control_totals(_export(spark, dashboards.layer_dashboards(lake, as_of)))
 

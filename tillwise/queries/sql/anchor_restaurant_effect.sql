@@ -11,9 +11,11 @@ WITH days AS (
 cases AS (
     SELECT family AS anchor_family, converted::INT AS meal,
            (SELECT avg(c.converted::INT) FROM days c
-            WHERE c.is_control AND c.lines = d.lines AND c.household IS NOT DISTINCT FROM d.household
+            WHERE c.is_control AND c.lines = d.lines
+              AND c.household IS NOT DISTINCT FROM d.household
               AND c.weekend = d.weekend AND c.afternoon = d.afternoon) AS expected
-    FROM days d JOIN (SELECT DISTINCT loyalty_id, date, family FROM {_anchors}) USING (loyalty_id, date)
+    FROM days d
+    JOIN (SELECT DISTINCT loyalty_id, date, family FROM {_anchors}) USING (loyalty_id, date)
 )
 SELECT anchor_family, count(*) AS customer_days, avg(meal) AS conversion_rate,
        (SELECT avg(converted::INT) FROM days WHERE is_control) AS control_rate,
