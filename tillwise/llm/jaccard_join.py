@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.llm.divide_skip import InvertedIndex, Search
 from tillwise.llm.shingle_census import Similarity, profile_documents
-from tillwise.llm.tasks import one_row_per_id, store
+from tillwise.llm.tasks import one_row_per, readable_text, store
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup
 
@@ -37,7 +37,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     Null and empty texts have no shingles and stay alone. Rows without a ``doc_id`` are left out.
     Rows with the same one are a single document, which has the greatest of their texts.
     """
-    profiles = profile_documents(one_row_per_id(docs), rule)
+    profiles = profile_documents(_documents(docs), rule)
     sets = _distinct_sets(profiles, rule)
     sets = _gathered(sets, _search(sets, _to_likeliest_blocks(sets, rule), rule, first_only=True))
     sets = _gathered(sets, _search(sets, _to_other_gatherings(sets, rule), rule))
@@ -52,7 +52,7 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     n_shingles, set_id``, a set being named by its smallest ``doc_id``. Odd rows are treated as in
     :func:`near_duplicate_groups`, which is the better choice where groups are large.
     """
-    profiles = profile_documents(one_row_per_id(docs), rule)
+    profiles = profile_documents(_documents(docs), rule)
     sets, ends = _distinct_sets(profiles, rule), ("set_id", "other_id")
     links = _search(sets, _to_other_gatherings(sets, rule), rule)
     links = links.select(F.least(*ends), F.greatest(*ends), "jaccard").toDF(*ends, "jaccard")
@@ -61,11 +61,15 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each of the :func:`near_duplicate_groups`: its smallest ``doc_id``."""
-    docs = one_row_per_id(docs)
+    docs = _documents(docs)
     copies = near_duplicate_groups(docs, rule).where(F.col("doc_id") != F.col("component_id"))
     return docs.join(store(copies.select("doc_id"), "copies"), "doc_id", "anti").select(docs["*"])
 
 
+def _documents(rows: DataFrame) -> DataFrame:
+    return one_row_per(rows, "doc_id", readable_text())
+
+
 def _distinct_sets(profiles: DataFrame, rule: Similarity) -> DataFrame:
     """One profile for each set that may have a link, so far in a ``gathering`` of its own.
 

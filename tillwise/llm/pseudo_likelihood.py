@@ -6,6 +6,7 @@ lower case. The most frequent are tokens of the network by themselves. The other
 their endings, and divide a token's probability by their exact counts in the corpus.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import arrays
-from tillwise.llm.tasks import in_slices, readable_text, ship_library, slices, store
+from tillwise.llm.tasks import (
+    by_part,
+    in_slices,
+    one_row_per,
+    readable_text,
+    ship_library,
+    slices,
+    store,
+)
 from tillwise.llm.window_network import Architecture, WindowNetwork
 from tillwise.llm.words import Words, letters_and_signs, split_words
 from tillwise.operators.joins import lookup
@@ -89,7 +98,7 @@ def pseudo_log_likelihood(
     ``broadcast_words`` words are broadcast, and those of all others joined, with the same result.
     The log-likelihood is in nats, and the perplexity is per word: the lower, the more ordinary
     the text. A text that is null or has no words has 0 tokens, log-likelihood 0 and a null
-    perplexity. Repeated rows are each scored and each learned from.
+    perplexity. Repeated rows are each scored and counted, and the network trains on one of them.
     """
     learned_from = docs if corpus is None else corpus
     counts = _count_words(learned_from, shape.tokens // 4)
@@ -176,13 +185,13 @@ def _train(
 ) -> WindowNetwork:
     network = WindowNetwork.untrained(shape, vocabulary.token_counts, training.seed)
     per_round = vocabulary.token_counts.sum() / training.rounds
-    shards = training.rounds * int(np.ceil(per_round / training.shard_tokens))
-    examples = encoded.where(F.col("n_tokens") > 0).select(
-        F.pmod("draw", shards).alias("shard"), "draw", "tokens"
-    )
+    shards = math.ceil(per_round / training.shard_tokens)
+    shard = F.pmod(F.xxhash64("draw"), shards).cast("int").alias("shard")
+    examples = encoded.where(F.col("n_tokens") > 0).select(shard, "draw", "tokens")
+    examples = one_row_per(examples, "draw", F.col("tokens"))
     steps = training.epochs * training.rounds
     for step in range(steps):
-        turn = examples.where(F.col("shard") % training.rounds == step % training.rounds)
+        turn = examples.where(F.pmod("draw", training.rounds) == step % training.rounds)
         rate = training.learning_rate * (1 - step / steps)
         network = _average_copies(turn, network, training.batch_size, rate, training.seed + step)
     return network
@@ -200,7 +209,7 @@ def _average_copies(
         return pa.table({"seen": [len(tokens)], "weights": [copy.weights.astype(np.float64)]})
 
     means = (
-        examples.groupBy("shard")
+        by_part(examples, "shard")
         .applyInArrow(train, "seen long, weights array<double>")
         .select("seen", F.posexplode("weights").alias("place", "weight"))
         .groupBy("place")

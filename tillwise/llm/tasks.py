@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 import tillwise
@@ -65,14 +65,14 @@ def per_document(docs: DataFrame, record: Column) -> DataFrame:
     return docs.select("doc_id", record.alias("record")).select("doc_id", "record.*")
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The rows that have a ``doc_id``; of several with one id, that with the greatest text."""
-    identified = docs.where(F.col("doc_id").isNotNull())
-    rows, ids = identified.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    if rows == ids:
-        return identified
-    greatest = F.max_by(F.struct("*"), readable_text()).alias("row")
-    return store(identified.groupBy("doc_id").agg(greatest).select("row.*"), "documents")
+def one_row_per(rows: DataFrame, key: str, greatest: Column) -> DataFrame:
+    """For each non-null ``key``, its ``greatest`` row. If none repeats, only keys are shuffled."""
+    keyed = rows.where(F.col(key).isNotNull())
+    count, distinct = keyed.agg(F.count("*"), F.count_distinct(key)).first()
+    if count == distinct:
+        return keyed
+    chosen = keyed.groupBy(key).agg(F.max_by(F.struct("*"), greatest).alias("row"))
+    return store(chosen.select("row.*"), "distinct")
 
 
 def parts_needed(texts: DataFrame, part_bytes: int) -> int:
@@ -81,6 +81,12 @@ def parts_needed(texts: DataFrame, part_bytes: int) -> int:
     return -(-(total or 1) // part_bytes)
 
 
+def by_part(rows: DataFrame, part: str) -> GroupedData:
+    """Group by a column of part numbers. Tasks get them in turn, as hashing would pile some up."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, part).groupBy(part)
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to shared scratch storage, and free the shuffle files that made them."""
     with default_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
