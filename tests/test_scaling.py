@@ -9,11 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, physical_plan, write_folder
-from tillwise.operators.attach import attach_baskets
+from tillwise.operators.attach import addons_in_window, attached_receipts
 from tillwise.operators.joins import lookup
-from tillwise.operators.metrics import attach_metrics
 from tillwise.operators.ordering import running_totals, tile_edges, with_tile
-from tillwise.operators.views import evaluate_view
 from tillwise.plans.sales import Sales
 from tillwise.queries import all_queries
 from tillwise.queries.sql import expected_sql
@@ -59,19 +57,17 @@ def test_family_sets_are_gathered_without_objects(spark, small_dir):
     assert "collect_set" not in physical_plan(all_queries()["cross_sell_matrix"](spark, small_dir))
 
 
-def test_attach_metrics_scan_the_lines_once(spark, small_dir):
+def test_attach_metrics_scan_once_for_the_anchors_and_once_for_the_windows(spark, small_dir):
     plan = physical_plan(Sales.from_folder(spark, small_dir).attach_metrics)
-    assert plan.count("ReadSchema: struct<receipt_id") == 1
-    assert plan.count("Exchange hashpartitioning") == 4
+    assert plan.count("ReadSchema: struct<receipt_id") == 2
+    assert plan.count("Exchange hashpartitioning") == 6
 
 
 @pytest.mark.parametrize("minutes", [0, 30, 3000])
-def test_attach_metrics_agree_with_the_flagged_baskets_for_any_window(spark, odd_dir, minutes):
+def test_time_slots_find_the_attached_receipts_for_any_window(spark, odd_dir, minutes):
     lines = Sales.from_folder(spark, odd_dir).lines
-    baskets = attach_baskets(lines, minutes)
-    purchases = evaluate_view("stored_anchor_purchases", lines=lines, baskets=baskets)
-    expected = evaluate_view("attach_metrics", purchases=purchases)
-    assert_same_rows(attach_metrics(lines, minutes), expected)
+    expected = addons_in_window(lines, minutes).select("receipt_id").distinct()
+    assert_same_rows(attached_receipts(lines, minutes), expected)
 
 
 @pytest.mark.parametrize("name", ["receipt_rollup", "cross_sell_matrix", "basket_features"])

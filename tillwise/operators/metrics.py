@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 
 from tillwise.operators.views import evaluate_view
-from tillwise.rules import ATTACH_MINUTES
 
 
-def attach_metrics(lines: DataFrame, minutes: int = ATTACH_MINUTES) -> DataFrame:
+def attach_metrics(lines: DataFrame, attached: DataFrame) -> DataFrame:
     """Per anchor family and date, the anchor receipts and the share of them that attached.
 
     A receipt counts under every anchor family that it holds, once for each date and card of its
     anchor lines. A row without a family or date counts none as attached.
     """
-    purchases = evaluate_view("anchor_purchases", lines=lines, window_seconds=minutes * 60)
+    purchases = evaluate_view("anchor_purchases", lines=lines, attached=attached)
     return evaluate_view("attach_metrics", purchases=purchases)
 
 

@@ -1,43 +1,21 @@
 -- Each anchor family of a receipt with each date of its anchor lines, their distinct cards on that
--- date, and whether the receipt attached.
+-- date, and whether the receipt attached. A struct makes null a value like any other.
 --
--- One pass over the lines finds a receipt-day's cards, its families, and the first and last add-on
--- of each time slot (see attached_receipts). Cards are only counted, so the lists of a receipt of
--- any length are bounded by the catalog and the calendar.
-WITH marks AS (
-    SELECT receipt_id, date, kind, family, min(second) AS earliest, max(second) AS latest
-    FROM (
-        SELECT receipt_id, date, kind, second,
-               IF(kind = 'family', family, NULL) AS family,
-               CASE kind WHEN 'card' THEN loyalty_id
-                         WHEN 'slot' THEN second DIV ({window_seconds} + 1) END AS number
-        FROM {lines}
-        LATERAL VIEW explode(IF(is_anchor, array('card', 'family'), array('slot'))) AS kind
-        WHERE receipt_id IS NOT NULL AND (is_anchor OR is_addon)
-    )
-    GROUP BY receipt_id, date, kind, family, number
-),
-days AS (
+-- Cards are only counted, so the catalog and the calendar bound a receipt of any length.
+WITH days AS (
     SELECT receipt_id, date,
-           count_if(kind = 'card') AS cards,
-           min(earliest) FILTER (WHERE kind = 'card') AS first_anchor,
-           collect_list(struct(family)) FILTER (WHERE kind = 'family') AS families,
-           flatten(collect_list(array(earliest, latest)) FILTER (WHERE kind = 'slot')) AS addons
-    FROM marks
+           count(DISTINCT struct(loyalty_id)) AS cards,
+           collect_set(struct(family)) AS families
+    FROM {lines}
+    WHERE is_anchor AND receipt_id IS NOT NULL
     GROUP BY receipt_id, date
-    -- A day without an anchor matters only if a window of an earlier day can reach its add-ons.
-    HAVING cards > 0 OR array_min(addons) % 86400 < {window_seconds}
 ),
 receipts AS (
-    SELECT min(first_anchor) AS opens,
-           collect_list(struct(date, cards)) FILTER (WHERE cards > 0) AS days,
-           array_distinct(flatten(collect_list(families))) AS families,
-           flatten(collect_list(addons)) AS addons
+    SELECT receipt_id, date, cards,
+           collect_list(families) OVER (PARTITION BY receipt_id) AS families
     FROM days
-    GROUP BY receipt_id
 )
-SELECT family, date, cards,
-       exists(addons, addon -> addon >= opens AND addon <= opens + {window_seconds}) AS attached
+SELECT inline(array_distinct(flatten(families))), date, cards,
+       hit.receipt_id IS NOT NULL AS attached
 FROM receipts
-LATERAL VIEW inline(days) AS date, cards
-LATERAL VIEW inline(families) AS family
+LEFT JOIN {attached} AS hit USING (receipt_id)

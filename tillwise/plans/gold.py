@@ -29,7 +29,7 @@ class ViewInputs:
     products: str
     restaurant_day: str | None = None
     attached: str = _subquery("attached_receipts", window_seconds=ATTACH_MINUTES * 60)
-    purchases: str = _subquery("anchor_purchases", window_seconds=ATTACH_MINUTES * 60)
+    purchases: str = _subquery("anchor_purchases", attached=attached)
     anchors: str = "(SELECT * FROM lines WHERE is_anchor)"
 
     @classmethod
