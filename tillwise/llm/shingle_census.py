@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import arrays
-from tillwise.llm.tasks import parts_needed, readable_text, ship_library, slices, store
+from tillwise.llm.tasks import by_part, parts_needed, readable_text, ship_library, slices, store
 from tillwise.llm.words import between_blanks, split_words
 
-_PACKET = "shard long, bucket long, tokens binary, counts binary"
+_PACKET = "shard int, bucket int, tokens binary, counts binary"
 _PROFILE = (
     "doc_id long, n_shingles long, n_unique long, digest binary, min_hash long,"
     " prefix array<long>, text string"
@@ -70,15 +70,11 @@ def profile_documents(docs: DataFrame, rule: Similarity) -> DataFrame:
     """
     ship_library(docs.sparkSession)
     shards = parts_needed(docs, rule.shard_bytes)
-    sharded = (
-        docs.select(F.col("doc_id").cast("long"), readable_text())
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
-        .repartition("shard")
-        .groupBy("shard")
-    )
+    number = F.pmod(F.xxhash64("doc_id"), shards).cast("int").alias("shard")
+    sharded = by_part(docs.select(F.col("doc_id").cast("long"), readable_text(), number), "shard")
     counts = sharded.applyInArrow(lambda shard: _count_shard(shard, rule, shards), _PACKET)
-    totals = counts.groupBy("bucket").applyInArrow(_total_bucket, _PACKET)
-    profiles = sharded.cogroup(totals.groupBy("shard")).applyInArrow(
+    totals = by_part(counts, "bucket").applyInArrow(_total_bucket, _PACKET)
+    profiles = sharded.cogroup(by_part(totals, "shard")).applyInArrow(
         lambda shard, answers: _profile_shard(shard, answers, rule, shards), _PROFILE
     )
     return store(profiles, "shingle-profiles")
@@ -96,8 +92,8 @@ def _count_shard(shard: pa.Table, rule: Similarity, buckets: int) -> pa.Table:
     bounds = np.append(firsts, len(tokens))
     return pa.table(
         {
-            "shard": np.full(len(firsts), shard["shard"][0].as_py()),
-            "bucket": tokens[firsts] >> 32,
+            "shard": np.full(len(firsts), shard["shard"][0].as_py(), np.int32),
+            "bucket": (tokens[firsts] >> 32).astype(np.int32),
             "tokens": arrays.pack(tokens.astype(np.uint32), bounds),
             "counts": arrays.pack(counts.astype(np.float32), bounds),
         }
@@ -121,7 +117,8 @@ def _total_bucket(packets: pa.Table) -> pa.Table:
 
 def _profile_shard(shard: pa.Table, answers: pa.Table, rule: Similarity, buckets: int) -> pa.Table:
     tokens, bounds = arrays.unpack(answers["tokens"], np.uint32)
-    shared = pd.Index(np.repeat(answers["bucket"].to_numpy(), np.diff(bounds)) << 32 | tokens)
+    high_bits = answers["bucket"].to_numpy().astype(np.int64) << 32
+    shared = pd.Index(np.repeat(high_bits, np.diff(bounds)) | tokens)
     totals = np.append(arrays.unpack(answers["counts"], np.float32)[0], np.float32(1))
     texts = shard["text"].combine_chunks()
 
