@@ -20,6 +20,7 @@ from tillwise.llm.tokenizing import CachingTokenizer
 from tillwise.sources.literals import literal_table
 
 AWKWARD = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", " ", "'s", "'", "<|endoftext|>", "a", "7"]
+AWKWARD += [".", ",", "!?", "e\u0301"]
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,8 @@
 """Token ids of many texts, with each distinct word encoded only once."""
 
 import json
+import re
+import string
 from functools import lru_cache
 from itertools import chain
 
@@ -9,10 +11,16 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tillwise.llm import arrays
-from tillwise.llm.words import GAP, letters_and_signs
+from tillwise.llm.words import GAP, letters_and_signs, translate
 
 _WORDS_PER_CALL = 256
 
+# Cutting these off lets a word be remembered once, wherever in a sentence it stands.
+_STOPS = ".,!?"
+_IS_STOP, _IS_LETTER = (
+    bytes(chr(byte) in members for byte in range(256)) for members in (_STOPS, string.ascii_letters)
+)
+
 
 class TextEncoder:
     """Turns texts into packed ids that end with ``end_id``, by a file of the tokenizers library.
@@ -36,9 +44,9 @@ class TextEncoder:
 class CachingTokenizer:
     """A tokenizer that remembers the ids of up to ``slots`` words, by their 64-bit hashes.
 
-    Plain byte-level BPE never lets a token run from a word into the white space after it, so a
-    text's ids are those of its words, each with the white space before it. Other kinds of
-    tokenizer make no such promise, and are given whole texts.
+    Plain byte-level BPE never lets a token run from a word into the white space or punctuation
+    after it, so a text's ids are those of its words, each with the white space before it. Other
+    kinds of tokenizer make no such promise, and are given whole texts.
     """
 
     def __init__(self, definition: str, slots: int = 1 << 22):
@@ -65,6 +73,7 @@ class CachingTokenizer:
         edges = np.zeros(len(data) + 1, bool)
         blank = (data == ord(" ")) | (data == ord("\n"))
         edges[1:-1] = blank[1:] & (letters_and_signs(data)[:-1] != GAP)
+        edges[1:-1] |= (translate(data, _IS_STOP)[1:] & translate(data, _IS_LETTER)[:-1]).view(bool)
         edges[offsets] = True
         cuts = np.flatnonzero(edges)
         hashes = arrays.hash_ranges(data, cuts[:-1], cuts[1:])
@@ -121,7 +130,7 @@ def _splits_at_white_space(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(model.get(mark) for mark in marks)
         and not any(
-            added["rstrip"] or added["content"].split() != [added["content"]]
+            added["rstrip"] or re.search(rf"[\s{_STOPS}]", added["content"])
             for added in settings["added_tokens"]
         )
     )
