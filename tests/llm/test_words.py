@@ -1,8 +1,9 @@
 """Splitting and hashing in bulk, against plain Python on arbitrary text."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
-import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -24,7 +25,7 @@ def spelled(texts, kinds):
 @given(TEXTS)
 @settings(deadline=None)
 def test_words_between_blanks_are_those_of_the_pattern(texts):
-    expected = [regex.findall(r"[^\x20\x09-\x0D]+", text) for text in texts]
+    expected = [re.findall(r"[^\x20\x09-\x0D]+", text) for text in texts]
     assert spelled(texts, words.between_blanks) == expected
 
 

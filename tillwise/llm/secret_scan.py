@@ -6,6 +6,7 @@ from such values then recognize the same formats where nothing announces them.
 
 import re
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -92,13 +93,13 @@ class SecretScanner:
         starts, ends = starts[likely], ends[likely]
         rows = np.searchsorted(offsets, starts, "right") - 1
         origins, starts, ends = character_places(data, np.array((offsets[rows], starts, ends)))
-        for row in np.unique(rows).tolist():
+        places = zip(rows.tolist(), (starts - origins).tolist(), (ends - origins).tolist())
+        for row, own in groupby(places, key=lambda place: place[0]):
             text, spans = found.setdefault(row, (texts[row].as_py(), []))
             covered = np.zeros(len(text), bool)
             for span in spans:
                 covered[span.start : span.end] = True
-            own = np.array((starts, ends))[:, rows == row] - origins[rows == row]
-            spans += [Span(LEARNED, a, b) for a, b in own.T.tolist() if not covered[a:b].all()]
+            spans += [Span(LEARNED, a, b) for _, a, b in own if not covered[a:b].all()]
         return {
             row: (text, sorted(spans, key=lambda span: span.start))
             for row, (text, spans) in sorted(found.items())
