@@ -4,11 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns of ``docs``, and any of them turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm import decontamination, jaccard_join, language_id, packing, secret_scan
 from tillwise.llm.queries import default_tokenizer, read_corpus_table
-from tillwise.llm.tasks import store
+from tillwise.session import start_session
+from tillwise.sources.workspace import RollingScratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +56,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, storing each result as Parquet."""
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    """Apply the stages to a folder's ``documents``.
+
+    Each result is written as Parquet to the shared folder, where it replaces the one before.
+    """
+    docs, scratch = read_corpus_table(spark, sf_dir), RollingScratch("stage")
+    for _, stage in STAGES:
+        docs = scratch.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the windows")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(start_session(), args.data_dir)).write.parquet(args.output)
