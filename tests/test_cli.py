@@ -45,7 +45,7 @@ def test_from_exports_to_dashboards(spark, odd_dir, tmp_path, namespaces):
     main(["check", lake])
     main(["train", lake])
     main(["coupons", lake])
-    targets = spark.read.parquet(f"{lake}/gold/restaurant_coupon_targets")
+    targets = spark.read.parquet(f"{lake}/{namespaces[-1]}/restaurant_coupon_targets")
     assert {row.send_coupon for row in targets.collect()} == {True, False}
     main(["dashboards", lake, charts, "--as-of", "2026-01-10"])
     filled = {

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,7 +138,7 @@ def open_lakehouse(
     belongs to one root, so lakehouses that share a catalog need different ones.
     """
     namespaces = namespaces or spark.conf.get(NAMESPACES_SETTING, ",".join(NAMESPACES)).split(",")
-    root = root or spark.conf.get(ROOT_SETTING, None) or f"{application_folder(spark)}/lakehouse"
+    root = root or spark.conf.get(ROOT_SETTING, None) or _own_root(spark)
     root = qualified(spark, root)
     layers = [Layer(spark, namespace, f"{root}/{namespace}") for namespace in namespaces]
     for layer in layers:
@@ -151,3 +152,9 @@ def open_lakehouse(
                 f"Namespace {layer.namespace} lies in {found}; choose other namespaces for {root}"
             )
     return Lakehouse(spark, root, *layers)
+
+
+@cache
+def _own_root(spark: SparkSession) -> str:
+    """Chosen once, since the namespaces stay behind if the shared folder is changed later."""
+    return f"{application_folder(spark)}/lakehouse"
