@@ -6,10 +6,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.llm.tasks import ship_library, store
 from tillwise.llm.vantage_tree import VantageTree
 
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
+# Enough queries to keep numpy busy, and few enough to bound what one leaf can offer them.
+_QUERIES_PER_DESCENT = 1024
+
 
 def build_index(vectors: DataFrame, shard_values: int = 1 << 20, leaf_size: int = 64) -> DataFrame:
     """A stored row with the ``tree`` of each ``shard`` of about ``shard_values`` numbers.
@@ -34,7 +40,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     relaxation: float = 2.0,
-    block_values: int = 1 << 16,
+    block_values: int = 1 << 20,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` largest inner products found.
 
@@ -44,7 +50,8 @@ def nearest_neighbours(
 
     ``queries`` is read like the vectors of :func:`build_index`. A query meets all vectors of its
     length but the one with its own id. Each block of about ``block_values`` numbers visits each
-    shard once, and only the best ``k`` from a shard are shuffled.
+    shard once, which copies least if both are equally large. Only the best ``k`` from a shard are
+    shuffled.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("Both k and the relaxation must be at least 1")
@@ -54,15 +61,17 @@ def nearest_neighbours(
     trees = _copied(index, asking, "block").groupBy(cell)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        rows, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        if len(block) and len(shard):
-            tree = pickle.loads(shard["tree"][0].as_py())
-            rows, ids, scores, _ = tree.search(_matrix(block), k + 1, relaxation)
-        query_ids = block["vec_id"].to_numpy()[rows]
-        found = pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
-        return found.filter(query_ids != ids)
-
-    found = blocks.cogroup(trees).applyInArrow(search, "query_id long, vec_id long, score double")
+        found = [_FOUND.empty_table()]
+        for tree in map(pickle.loads, shard["tree"].to_pylist()):
+            for start in range(0, len(block), _QUERIES_PER_DESCENT):
+                some = block.slice(start, _QUERIES_PER_DESCENT)
+                rows, ids, scores, _ = tree.search(_matrix(some), k + 1, relaxation)
+                query_ids = some["vec_id"].to_numpy()[rows]
+                best = pa.table([query_ids, ids, scores], schema=_FOUND)
+                found.append(best.filter(query_ids != ids))
+        return pa.concat_tables(found)
+
+    found = blocks.cogroup(trees).applyInArrow(search, from_arrow_schema(_FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
