@@ -59,6 +59,20 @@ def test_a_larger_factor_prunes_more_and_stays_within_its_promise():
     assert work[8] < work[2] < work[1] < 100 * 5000 / 4
 
 
+@pytest.mark.parametrize("dimensions", [4, 12, 64])
+@pytest.mark.parametrize("spread, longest", [(0, 100), (0.5, 1)])
+def test_unequal_lengths_cost_little_recall(dimensions, spread, longest):
+    rng = np.random.default_rng(1)
+    points = rng.normal(size=(3000, dimensions))
+    points *= rng.lognormal(0, spread, (3000, 1)) / np.linalg.norm(points, axis=1, keepdims=True)
+    points[7] *= longest
+    tree, queries = VantageTree(np.arange(3000), points), points[:100]
+    last = np.sort(queries @ points.T)[:, -20] - 1e-9
+    for factor, least in [(1, 1), (2, 0.9)]:
+        asking, _, products, _ = tree.search(queries, 20, factor)
+        assert len(products) == 2000 and (products >= last[asking]).mean() >= least
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(10, [1.0, 0.0]), (11, [-2.0, 0.0]), (11, [-2.0, 0.0]), (12, [0.0, 2.0**100])]

@@ -44,9 +44,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` largest inner products found.
 
-    ``relaxation`` 1 is exact. Above 1, more branches are skipped, and the k-th neighbour found
-    may be that many times farther than the true one. Scores are always exact, in double
-    precision, and ties go to the smaller ``vec_id``.
+    ``relaxation`` 1 is exact. Above 1, branches are taken to point that many times farther from
+    the query than is proven, so more are skipped. Scores are always exact, in double precision,
+    and ties go to the smaller ``vec_id``.
 
     ``queries`` is read like the vectors of :func:`build_index`. A query meets all vectors of its
     length but the one with its own id. Each block of about ``block_values`` numbers visits each

@@ -1,8 +1,8 @@
 """A vantage-point tree for the largest inner products, searched for many queries at once.
 
-The inner product is no metric. Scaling the vectors into the unit ball and lifting them onto the
-sphere with one more coordinate makes it one: the nearer a lifted vector is to the normalized
-query, the larger their product (Bachrach et al., 2014).
+The inner product is no metric, but the distance between directions is. The tree is built on that,
+and each branch also knows how long its vectors are. The triangle inequality limits how closely a
+branch can point along a query, and so, with its lengths, the products that it can hold.
 """
 
 from dataclasses import dataclass
@@ -18,11 +18,12 @@ _PRODUCT_SLACK = 1e-12
 
 @dataclass(frozen=True)
 class _Fork:
-    """The nearer and the farther half of some points, each with its range of distances."""
+    """The nearer and the farther half of some points, with their ranges of distance and length."""
 
-    vantage: int
+    vantage: np.ndarray
     halves: tuple
     shells: np.ndarray
+    lengths: np.ndarray
 
 
 class VantageTree:
@@ -39,25 +40,24 @@ class VantageTree:
         self._id_bounds = bounds_of(copies)
 
         norms = np.linalg.norm(self._points, axis=1)
-        self._scale = norms.max()
-        height = np.sqrt((1 - (norms / self._scale) ** 2).clip(0))
-        lifted = np.column_stack((self._points / self._scale, height))
-        self._root = _grow(lifted, np.arange(len(lifted)), leaf_size)
+        self._longest = norms.max()
+        self._root = _grow(self._points / norms[:, None], norms, np.arange(len(norms)), leaf_size)
 
     def search(
         self, queries: np.ndarray, k: int, relaxation: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
         """The query number, id and product of each query's best ``k``, and the products computed.
 
-        A branch is skipped when, by the triangle inequality, nothing in it can be ``relaxation``
-        times nearer than the k-th best so far.
+        A branch is skipped if it could not match the k-th best so far, were it ``relaxation`` times
+        as far off as the triangle inequality proves.
         """
-        best = _Best(queries, self._points, self._scale, k)
+        best = _Best(queries, self._points, self._longest, k)
         everyone = np.arange(len(queries))
         homes = np.empty(len(queries), np.int64)
 
         def gaps(fork: _Fork, asking: np.ndarray) -> np.ndarray:
-            distance = best.distance(asking, queries[asking] @ self._points[fork.vantage])
+            cosine = queries[asking] @ fork.vantage / best.norms[asking]
+            distance = np.sqrt((2 - 2 * cosine).clip(0))
             return np.maximum(fork.shells[:, :1] - distance, distance - fork.shells[:, 1:])
 
         def go_home(node, asking: np.ndarray) -> None:
@@ -70,13 +70,13 @@ class VantageTree:
                     go_home(half, asking[sides == side])
 
         def visit(node, asking: np.ndarray, least: np.ndarray) -> None:
-            hopeful = (least - _DISTANCE_SLACK) * relaxation <= best.radius(asking)
-            asking, least = asking[hopeful], least[hopeful]
             if not isinstance(node, _Fork):
                 best.offer(asking[homes[asking] != node[0]], node)
             elif len(asking):
-                for half, gap in zip(node.halves, gaps(node, asking)):
-                    visit(half, asking, np.maximum(least, gap))
+                distances = np.maximum(least, gaps(node, asking) - _DISTANCE_SLACK)
+                for half, distance, lengths in zip(node.halves, distances, node.lengths):
+                    hopeful = best.within_reach(asking, distance * relaxation, lengths)
+                    visit(half, asking[hopeful], distance[hopeful])
 
         # The leaf in which a query itself would lie gives it a first radius to prune with.
         go_home(self._root, everyone)
@@ -95,25 +95,28 @@ class VantageTree:
 class _Best:
     """The ``k`` points with the largest products so far, for each query."""
 
-    def __init__(self, queries: np.ndarray, vectors: np.ndarray, scale: float, k: int):
+    def __init__(self, queries: np.ndarray, vectors: np.ndarray, longest: float, k: int):
         self._queries, self._vectors, self._k = queries, vectors, k
-        self._greatest = scale * np.linalg.norm(queries, axis=1)
+        self.norms = np.linalg.norm(queries, axis=1)
+        self._slack = _PRODUCT_SLACK * longest * self.norms
         self.products = np.full((len(queries), k), -np.inf)
         self.points = np.zeros((len(queries), k), np.int64)
         self.computed = 0
 
-    def distance(self, asking: np.ndarray, products: np.ndarray) -> np.ndarray:
-        """The distance on the sphere that stands for a product."""
-        return np.sqrt((2 - 2 * products / self._greatest[asking]).clip(0))
+    def within_reach(
+        self, asking: np.ndarray, distance: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Whether a vector in a range of ``lengths`` that points so far off could be kept."""
+        along = self.norms[asking] * (1 - distance**2 / 2)
+        return np.outer(lengths, along).max(axis=0) >= self._floor(asking)
 
-    def radius(self, asking: np.ndarray) -> np.ndarray:
-        return self.distance(asking, self.products[asking, -1])
+    def _floor(self, asking: np.ndarray) -> np.ndarray:
+        return self.products[asking, -1] - self._slack[asking]
 
     def offer(self, asking: np.ndarray, points: np.ndarray) -> None:
         self.computed += len(asking) * len(points)
-        floor = self.products[asking, -1] - _PRODUCT_SLACK * self._greatest[asking]
         rough = self._queries[asking] @ self._vectors[points].T
-        rows, columns = np.nonzero(rough >= floor[:, None])
+        rows, columns = np.nonzero(rough >= self._floor(asking)[:, None])
         asking, points = asking[rows], points[columns]
         # Summed from left to right, a product is the same whichever block computes it.
         products = (self._queries[asking] * self._vectors[points]).cumsum(axis=1)[:, -1]
@@ -126,16 +129,22 @@ class _Best:
         self.points[improved], self.products[improved] = points[kept], products[kept]
 
 
-def _grow(lifted: np.ndarray, points: np.ndarray, leaf_size: int) -> _Fork | np.ndarray:
+def _grow(
+    directions: np.ndarray, norms: np.ndarray, points: np.ndarray, leaf_size: int
+) -> _Fork | np.ndarray:
     if len(points) <= leaf_size:
         return points
-    vectors = lifted[points]
+    own = directions[points]
     # Seen from the rim, the distances of the others are spread most widely.
-    vantage = points[np.argmin(vectors @ vectors.mean(axis=0))]
-    distances = np.linalg.norm(vectors - lifted[vantage], axis=1)
+    vantage = own[np.argmin(own @ own.mean(axis=0))].copy()
+    distances = np.linalg.norm(own - vantage, axis=1)
     halves = np.array_split(np.argsort(distances, kind="stable"), 2)
-    shells = np.array([distances[half[[0, -1]]] for half in halves])
-    return _Fork(vantage, tuple(_grow(lifted, points[half], leaf_size) for half in halves), shells)
+    return _Fork(
+        vantage,
+        tuple(_grow(directions, norms, points[half], leaf_size) for half in halves),
+        np.array([distances[half[[0, -1]]] for half in halves]),
+        np.array([np.sort(norms[points[half]])[[0, -1]] for half in halves]),
+    )
 
 
 def _first_k(asking: np.ndarray, products: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
