@@ -45,7 +45,7 @@ class Similarity:
     width: int = 5
     threshold: float = 0.8
     shard_bytes: int = 6 << 20
-    block_shingles: int = 1 << 16
+    block_shingles: int = 1 << 18
 
     def __post_init__(self):
         if not (self.width > 0 and 0 < self.ratio <= 1):
