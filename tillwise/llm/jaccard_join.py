@@ -8,7 +8,6 @@ inverted index decides which sets reach the required overlap.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
