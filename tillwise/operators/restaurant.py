@@ -82,14 +82,19 @@ def overall_conversion(anchors: DataFrame, dining_days: DataFrame) -> DataFrame:
     )
 
 
-def conversion_by_family(lines: DataFrame, dining_days: DataFrame) -> DataFrame:
-    """Conversion per anchor family. A receipt's customer-days count under each of its families."""
+def conversion_by_family(
+    lines: DataFrame, dining_days: DataFrame, baskets: DataFrame | None = None
+) -> DataFrame:
+    """Conversion per anchor family. A receipt's customer-days count under each of its families.
+
+    They are taken from the anchor ``baskets`` where these are at hand.
+    """
     anchors = lines.where(F.col("is_anchor") & F.isnotnull("receipt_id"))
     # Wrapped in a struct, a null family stays in the sets.
     family = F.struct(F.col("family").alias("anchor_family"))
     receipts = anchors.groupBy("receipt_id").agg(F.collect_set(family).alias("families"))
     days = (
-        lookup(anchors, receipts, ["receipt_id"], "inner")
+        lookup(anchors if baskets is None else baskets, receipts, ["receipt_id"], "inner")
         .select(*CUSTOMER_DAY, F.explode("families").alias("family"))
         .groupBy(CUSTOMER_DAY)
         .agg(F.collect_set("family").alias("families"))

@@ -62,7 +62,9 @@ def business_dashboards(sales: Sales, as_of: dt.date | None = None) -> Dashboard
                 baskets, sales.restaurant_day
             ),
             "conversion_trend": restaurant.conversion_trend(sales.conversion),
-            "conversion_by_family": restaurant.conversion_by_family(anchors, sales.dining_days),
+            "conversion_by_family": restaurant.conversion_by_family(
+                anchors, sales.dining_days, baskets
+            ),
             "spend_by_customer_type": restaurant.spend_by_customer_type(
                 baskets, sales.restaurant_day
             ),

@@ -21,5 +21,5 @@ COUPON_THRESHOLD = 0.6
 # Receipts at or above this score quantile form the high-propensity segment.
 TOP_QUANTILE = 0.8
 
-# Seed of every split, forest and synthetic draw.
+# Seed of every split and forest.
 SEED = 42

@@ -45,7 +45,8 @@ class Layer:
         """Whether there is such a table. One that is only stored is entered in the catalog."""
         if self.spark.catalog.tableExists(self.name(table)):
             return True
-        if "_SUCCESS" not in list_names(self.spark, self._path(table)):
+        stored = list_names(self.spark, self._path(table))
+        if "_SUCCESS" not in stored:
             return False
         if layout := self._layout(table):
             columns, keys = layout
@@ -54,9 +55,10 @@ class Layer:
                 f" PARTITIONED BY (`{'`, `'.join(keys)}`) LOCATION {{path}}",
                 path=self._path(table),
             )
-            self.spark.catalog.recoverPartitions(self.name(table))
         else:
             self.spark.catalog.createTable(self.name(table), self._path(table), "parquet")
+        if any("=" in name for name in stored):
+            self.spark.catalog.recoverPartitions(self.name(table))
         return True
 
     def discover(self) -> list[str]:
@@ -80,8 +82,8 @@ class Layer:
         path = self._path(table)
         require_replaceable(self.spark, path)
         laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-        writer = laid_out.write.format("parquet").mode("overwrite").option("path", path)
-        writer.partitionBy(*partition_by).saveAsTable(self.name(table))
+        writer = laid_out.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
+        writer.saveAsTable(self.name(table), path=path, partitionOverwriteMode="static")
         if partition_by:
             layout = json.dumps([rows.schema.jsonValue(), list(partition_by)])
             write_file(self.spark, f"{path}/{SCHEMA_FILE}", layout.encode())
