@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from tillwise.llm import arrays
 from tillwise.llm.chains import Chains
 from tillwise.llm.sampling import training_sample
-from tillwise.llm.tasks import in_slices, per_document, readable_text
+from tillwise.llm.tasks import SLICE_BYTES, in_slices, per_document, readable_text
 from tillwise.llm.words import HashedFeatures, Words, character_places, plain_words
 
 UNDETERMINED = "und"
@@ -176,7 +176,7 @@ def keep_identified(docs: DataFrame, tagger: LanguageTagger, min_share: float =
 
 
 def _tags(docs: DataFrame, tagger: LanguageTagger) -> Column:
-    slice_bytes = (8 << 20) // max(len(tagger.languages), 4)
+    slice_bytes = 4 * SLICE_BYTES // max(len(tagger.languages), 4)
     return in_slices(docs.sparkSession, tagger.tag, _RESULT, slice_bytes=slice_bytes)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwise.llm.tasks import ship_library, store
+from tillwise.llm.tasks import prepare_workers, store
 from tillwise.llm.vantage_tree import VantageTree
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -25,7 +25,7 @@ def build_index(vectors: DataFrame, shard_values: int = 1 << 20, leaf_size: int
     with the least of their vectors. Shards are hashes of the id, so they are even however many
     vectors are equal, and each holds vectors of one length, its ``dimensions``.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
 
     def grow(key: tuple, shard: pa.Table) -> pa.Table:
         tree = VantageTree(shard["vec_id"].to_numpy(), _matrix(shard), leaf_size)

@@ -22,8 +22,8 @@ from tillwise.llm.tasks import (
     by_part,
     in_slices,
     one_row_per,
+    prepare_workers,
     readable_text,
-    ship_library,
     slices,
     store,
 )
@@ -147,7 +147,7 @@ def _count_words(docs: DataFrame, endings: int) -> DataFrame:
                 }
                 yield pa.record_batch(found)
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counted = docs.select(readable_text()).mapInArrow(count, "word long, ending int, count long")
     return store(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")), "words")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import arrays
 from tillwise.llm.automata import ALPHABET, END, SYMBOLS, Automaton, infer_automaton, to_symbols
 from tillwise.llm.sampling import training_sample
-from tillwise.llm.tasks import in_slices, readable_text, ship_library, slices, store
+from tillwise.llm.tasks import in_slices, prepare_workers, readable_text, slices, store
 from tillwise.llm.words import character_places, find_runs
 
 _KEYWORD = "(?i:password|passwd|secret|token|api_?key)"
@@ -242,7 +242,7 @@ def _count_symbol_pairs(docs: DataFrame, min_length: int) -> np.ndarray:
                 totals += np.bincount(_symbol_pairs(*candidates)[0], minlength=len(totals))
         yield pa.record_batch({"pair": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counted = docs.select(readable_text()).mapInArrow(count, "pair long, count long")
     totals = np.zeros((SYMBOLS, SYMBOLS))
     for pair, total in counted.groupBy("pair").sum("count").collect():

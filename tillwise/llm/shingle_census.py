@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import arrays
-from tillwise.llm.tasks import by_part, parts_needed, readable_text, ship_library, slices, store
+from tillwise.llm.tasks import by_part, parts_needed, prepare_workers, readable_text, slices, store
 from tillwise.llm.words import between_blanks, split_words
 
 _PACKET = "shard int, bucket int, tokens binary, counts binary"
@@ -68,7 +68,7 @@ def profile_documents(docs: DataFrame, rule: Similarity) -> DataFrame:
     Those get a ``digest`` of their set, the ``min_hash`` of its shared shingles, the shared
     tokens of their ``prefix`` and their ``text``. The ids must be distinct.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shards = parts_needed(docs, rule.shard_bytes)
     number = F.pmod(F.xxhash64("doc_id"), shards).cast("int").alias("shard")
     sharded = by_part(docs.select(F.col("doc_id").cast("long"), readable_text(), number), "shard")

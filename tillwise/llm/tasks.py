@@ -25,6 +25,9 @@ _ROW_BYTES = 32
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Batches to Python lie outside the heap, several times over. Spark's default is 64 MB.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def readable_text() -> Column:
     """The column ``text`` as the operators see it: null is empty, and broken UTF-8 is replaced."""
@@ -50,7 +53,7 @@ def in_slices(
 
     ``function`` is broadcast with any model that it is bound to, so the model must be bounded.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(function)
 
     @F.arrow_udf(result_type)
@@ -94,8 +97,10 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, so that it need not be installed on them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, and keep batches small unless the session sizes them."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
     package = Path(tillwise.__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

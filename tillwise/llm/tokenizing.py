@@ -14,6 +14,7 @@ from tillwise.llm import arrays
 from tillwise.llm.words import GAP, letters_and_signs, translate
 
 _WORDS_PER_CALL = 256
+_IDS_PER_SLOT = 4
 
 # Cutting these off lets a word be remembered once, wherever in a sentence it stands.
 _STOPS = ".,!?"
@@ -49,7 +50,7 @@ class CachingTokenizer:
     kinds of tokenizer make no such promise, and are given whole texts.
     """
 
-    def __init__(self, definition: str, slots: int = 1 << 22):
+    def __init__(self, definition: str, slots: int = 1 << 21):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -59,7 +60,7 @@ class CachingTokenizer:
         sizes |= {added["id"]: len(added["content"].encode()) for added in settings["added_tokens"]}
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
         self._slots = np.zeros(slots, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
-        self._ids = np.empty(2 * slots, np.uint32)
+        self._ids = np.empty(_IDS_PER_SLOT * slots, np.min_scalar_type(max(sizes)))
         self._used = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +95,7 @@ class CachingTokenizer:
         """Forget all words if so many more ids might not fit."""
         if self._used + ids > len(self._ids):
             self._slots["hash"], self._used = 0, 0
-            self._ids = np.empty(max(ids, 2 * len(self._slots)), np.uint32)
+            self._ids = np.empty(max(ids, _IDS_PER_SLOT * len(self._slots)), self._ids.dtype)
 
     def _learn(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
         """Encode new words, many in each call, and tell their ids apart by counting bytes."""
@@ -117,7 +118,11 @@ class CachingTokenizer:
 @lru_cache(maxsize=1)
 def _shared_tokenizer(definition: str) -> CachingTokenizer:
     """One cache for all the tasks that a Python worker runs."""
-    return CachingTokenizer(definition)
+    tokenizer = CachingTokenizer(definition)
+    # The cache should not come on top of what earlier tasks and the parsed file have left behind.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return tokenizer
 
 
 def _splits_at_white_space(settings: dict) -> bool:
