@@ -4,6 +4,7 @@ import os
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests import odd_rows
 from tests.support import write_folder
@@ -92,7 +93,12 @@ def lose_executors(spark):
         tracker = context.env().mapOutputTracker()
         lost = [n for n in range(first, context.newShuffleId()) if tracker.containsShuffle(n)]
         for shuffle in lost:
-            tracker.unregisterAllMapAndMergeOutput(shuffle)
+            try:
+                tracker.unregisterAllMapAndMergeOutput(shuffle)
+            except Py4JJavaError:
+                # Spark frees finished shuffles in the background, and may just have been quicker.
+                if tracker.containsShuffle(shuffle):
+                    raise
         for cached in spark.sparkContext._jsc.getPersistentRDDs():
             context.env().blockManager().master().removeRdd(cached, True)
         return len(lost)
