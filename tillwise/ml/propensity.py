@@ -1,6 +1,5 @@
 """The random forest that predicts a same-day restaurant visit from an anchor basket."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise, product
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import by_name
 from tillwise.functions.draws import Draws
+from tillwise.ml import counted_forest
 from tillwise.ml.evaluation import evaluate, tally_scores
 from tillwise.ml.features import RESTAURANT_FEATURES, VISITED
 from tillwise.rules import COUPON_THRESHOLD, SEED
@@ -25,9 +25,9 @@ from tillwise.sources.literals import literal_table
 MODEL_NAME = "Restaurant Propensity"
 SCORE = "propensity_score"
 
-# Every row walks every tree on every level, so training needs far smaller tasks than a scan.
-_ROWS_PER_TASK = 100_000
-_MIN_TASKS = 4
+# MLlib holds its examples in memory while it trains. From more, a forest is grown by counting.
+MAX_CACHED_EXAMPLES = 200_000
+_TASKS = 4
 
 # Rows that agree in these features take much the same paths, which is faster if they lie together.
 _ROW_ORDER = (
@@ -66,18 +66,22 @@ def fit_forest(
 ) -> PipelineModel:
     """Fit the forest on scorable, stored examples.
 
+    Beyond ``MAX_CACHED_EXAMPLES``, :mod:`.counted_forest` grows it, also from all of them.
+
     MLlib draws its bootstrap per partition. The rows are therefore dealt out by receipt_id, to a
-    number of partitions that depends on their count alone, and sorted. Equal examples give an equal
-    forest, and a partition that is lost comes back with the same draws.
+    fixed number of partitions, and sorted. Equal examples give an equal forest, and a partition
+    that is lost comes back with the same draws.
     """
     count = examples.count()
     if not count:
         raise ValueError("There are no complete examples to train the restaurant model on")
-    tasks = max(_MIN_TASKS, math.ceil(count / _ROWS_PER_TASK))
-    laid_out = examples.repartition(tasks, "receipt_id").sortWithinPartitions(*_ROW_ORDER)
     assembler = VectorAssembler(
         inputCols=list(RESTAURANT_FEATURES), outputCol="features", handleInvalid="keep"
     )
+    if count > MAX_CACHED_EXAMPLES:
+        model = counted_forest.to_model(examples.sparkSession, _grow(examples, size, seed), seed)
+        return PipelineModel([assembler, model])
+    laid_out = examples.repartition(_TASKS, "receipt_id").sortWithinPartitions(*_ROW_ORDER)
     forest = RandomForestClassifier(
         labelCol=VISITED,
         numTrees=size.num_trees,
@@ -130,6 +134,7 @@ def cross_validate(
     """Each size's mean ROC area over the folds, of a forest trained on the other folds.
 
     Depths and folds train side by side, and all their held-out scores are evaluated in one job.
+    Beyond ``MAX_CACHED_EXAMPLES``, each fold grows one forest that holds those of all the sizes.
     """
     fold = Draws(seed, ("receipt_id",)).integer("fold", 0, folds)
 
@@ -141,8 +146,18 @@ def cross_validate(
         tallies = tally_scores(scores, SCORE, VISITED, by=["num_trees"])
         return tallies.withColumns({"max_depth": F.lit(depth), "fold": F.lit(number)})
 
-    trials = product({size.max_depth for size in sizes}, range(folds))
-    tallies = run_concurrently(examples.sparkSession, held_out_tallies, trials)
+    def nested_tallies(number: int) -> DataFrame:
+        forest = _grow(examples.where(fold != number), ForestSize(*map(max, zip(*sizes))), seed)
+        held_out = examples.where(fold == number)
+        scores = counted_forest.nested_scores(forest, held_out, VISITED, sizes)
+        tallies = tally_scores(scores, "score", VISITED, by=ForestSize._fields)
+        return tallies.withColumn("fold", F.lit(number))
+
+    if examples.count() > MAX_CACHED_EXAMPLES:
+        tallies = run_concurrently(examples.sparkSession, nested_tallies, range(folds))
+    else:
+        trials = product({size.max_depth for size in sizes}, range(folds))
+        tallies = run_concurrently(examples.sparkSession, held_out_tallies, trials)
     measures = evaluate(reduce(DataFrame.unionByName, tallies), by=[*ForestSize._fields, "fold"])
     means = measures.groupBy(*ForestSize._fields).agg(F.avg("auc")).collect()
     return dict.fromkeys(sizes) | {ForestSize(*size): auc for *size, auc in means}
@@ -169,3 +184,8 @@ def growing_forest_scores(
 def best_size(aucs: dict[ForestSize, float | None]) -> ForestSize:
     """The size with the highest mean area. Ties go to the shallower, then the smaller forest."""
     return min(aucs, key=lambda size: (-(aucs[size] or 0), size.max_depth, size.num_trees))
+
+
+def _grow(examples: DataFrame, size: ForestSize, seed: int) -> counted_forest.Forest:
+    columns = RESTAURANT_FEATURES, VISITED, "receipt_id"
+    return counted_forest.grow_forest(examples, *columns, size, seed)
