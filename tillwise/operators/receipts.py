@@ -1,5 +1,6 @@
 """One row per receipt: the summary from which most reports are a small further step."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,6 +11,21 @@ from tillwise.functions.aggregates import any_row, distinct_names, only, total
 from tillwise.functions.money import to_amount
 from tillwise.rules import IMPULSE_FAMILIES
 
+# A task sorts and groups so many lines without spilling.
+LINES_PER_BUCKET = 1_000_000
+
+# How many times that a bucket may hold before it keeps all other tasks waiting.
+_MAX_OVERLOAD = 4
+
+
+def receipt_buckets(lines: DataFrame) -> int | None:
+    """Into how many buckets to hash lines by receipt_id; None if a receipt would swamp its own."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, math.ceil(lines.count() / LINES_PER_BUCKET))
+    sizes = lines.groupBy(F.pmod(F.hash("receipt_id"), buckets)).count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    return buckets if largest <= _MAX_OVERLOAD * LINES_PER_BUCKET else None
+
 
 def revenue_by_role() -> list[Column]:
     """The aggregates ``anchor_cents`` and ``addon_cents`` over a group of lines."""

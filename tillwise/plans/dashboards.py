@@ -27,9 +27,14 @@ Dashboards = Mapping[str, Mapping[str, DataFrame]]
 # Reports that are also delivered tab-separated.
 TAB_SEPARATED = ("impulse_by_hour", "conversion_by_family")
 
+# Columns of the receipt summary that no business dashboard reads.
+_UNREPORTED = ("store_id", "loyalty_id", "checkout_ts", "anchor_ts", "units")
+
 
 def business_dashboards(sales: Sales, as_of: dt.date | None = None) -> Dashboards:
     """The four business dashboards. Three stored summaries spare most reports the lines."""
+    sales = sales.by_receipt()
+    sales.all_receipts = sales.all_receipts.drop(*_UNREPORTED)
     sales.store("all_receipts", "anchor_lines")
     sales.store("attach_metrics")
     lines, anchors, orders = sales.lines, sales.anchor_lines, sales.orders
@@ -70,7 +75,7 @@ def business_dashboards(sales: Sales, as_of: dt.date | None = None) -> Dashboard
             ),
             "restaurant_by_hour": restaurant.restaurant_by_hour(orders),
             "checkout_to_restaurant_gap": restaurant.checkout_to_restaurant_gap(
-                sales.all_receipts, baskets, orders
+                sales.all_receipts.where("has_anchor"), baskets, orders
             ),
         },
     }

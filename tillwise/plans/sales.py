@@ -1,6 +1,7 @@
 """A retailer's tables together with the intermediate results that many jobs start from."""
 
 from collections.abc import Callable
+from copy import copy
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.ml import features
 from tillwise.operators import attach, metrics, restaurant
 from tillwise.operators.lines import anchor_lines, catalog_families, enrich_lines
-from tillwise.operators.receipts import summarize_receipts
+from tillwise.operators.receipts import receipt_buckets, summarize_receipts
 from tillwise.session import run_concurrently
 from tillwise.sources.lakehouse import Lakehouse
 from tillwise.sources.tables import read_table
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import materialize, materialize_buckets
 
 
 class Sales:
@@ -22,6 +23,7 @@ class Sales:
         """``read`` returns one of the five typed tables by its name."""
         self.spark = spark
         self._read = read
+        self._buckets = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Sales":
@@ -48,9 +50,28 @@ class Sales:
     def store(self, *names: str) -> None:
         """Compute these attributes now, so that all later uses read them instead of the lines."""
         plans = {name: getattr(self, name) for name in names}
-        stored = run_concurrently(self.spark, lambda name: materialize(plans[name], name), names)
+        stored = run_concurrently(self.spark, lambda name: self._stored(plans[name], name), names)
         vars(self).update(zip(names, stored, strict=True))
 
+    def by_receipt(self) -> "Sales":
+        """These sales with the lines, less their load times, stored in buckets by receipt.
+
+        One shuffle then serves every grouping by receipt, also of what is stored later. Where one
+        receipt is too long for a task, the lines stay as they are, and each grouping combines its
+        rows before it shuffles them.
+        """
+        sales = copy(self)
+        sales._buckets = receipt_buckets(self.receipt_lines)
+        if sales._buckets:
+            sales.receipt_lines = self.receipt_lines.drop("loaded_at")
+            sales.store("receipt_lines")
+        return sales
+
+    def _stored(self, rows: DataFrame, name: str) -> DataFrame:
+        if self._buckets and "receipt_id" in rows.columns:
+            return materialize_buckets(rows, name, "receipt_id", self._buckets)
+        return materialize(rows, name)
+
     @cached_property
     def receipt_lines(self) -> DataFrame:
         return self._read("receipt_lines")

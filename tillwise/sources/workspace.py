@@ -52,6 +52,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_through(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def materialize_buckets(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """:func:`materialize` in buckets, so that readers group and join by ``key`` without a shuffle.
+
+    Spark learns of buckets only from a catalog table, which is needed just until it is resolved.
+    """
+    spark, table = rows.sparkSession, f"spark_catalog.default.{purpose}_{uuid.uuid4().hex}"
+    folder = qualified(spark, scratch_folder(spark, purpose))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(table, format="parquet", path=folder)
+    try:
+        return spark.table(table).select(rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 class RollingScratch:
     """:func:`materialize` for loops and streams, which need only their latest result."""
 
