@@ -123,3 +123,13 @@ def test_history_knows_nothing_that_had_not_been_loaded(spark):
     assert late[1] == on_time[1]
     assert on_time[2][2:] == (2, 2, 0, 0.0, 1, None, 1000.0, 0)
     assert late[2][2:] == (3, 2, 1, 0.5, 1, 6, 1045.0, 0)
+
+
+def test_history_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    lines = lines_of(spark, [(n, 1, day(n % 7), n // 7, BED, 1) for n in range(1400)])
+    orders = frame(spark, "restaurant_orders", [])
+    expected = rows_of(customer_history(lines, orders))
+    monkeypatch.setattr("tillwise.ml.history.ROWS_PER_TASK", 50, raising=False)
+    tasks = customer_history(lines, orders).selectExpr("*", "spark_partition_id()").collect()
+    assert rows_of(row[:-1] for row in tasks) == expected
+    assert max(Counter(row[-1] for row in tasks).values()) <= 150

@@ -1,5 +1,7 @@
 """What was known about a customer before a visit, as model inputs that cannot leak its outcome."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,14 @@ from tillwise.functions.money import to_amount
 from tillwise.functions.ratios import ratio
 from tillwise.ml.features import VISITED
 from tillwise.operators.restaurant import CUSTOMER_DAY
+from tillwise.session import default_settings
+from tillwise.sources.workspace import materialize
+
+# A task sorts its arrivals twice, the second time as up to three rows each. That takes many
+# times the bytes that they have in the shuffle, by which Spark would size the task.
+ROWS_PER_TASK = 250_000
+
+_INITIAL_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def customer_history(lines: DataFrame, orders: DataFrame, recent_days: int = 28) -> DataFrame:
@@ -45,15 +55,16 @@ def customer_history(lines: DataFrame, orders: DataFrame, recent_days: int = 28)
 def _arrivals(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per card, day ``sold`` and day ``known``: the cents, and what is news about the day sold.
 
-    However busy a card is, the calendar bounds its rows before they are put in order.
+    However busy a card is, the calendar bounds its rows before they are put in order. The number of
+    tasks follows the number of rows, so a task's memory does not grow with the tables.
     """
     keys = [*CUSTOMER_DAY, "loaded_at"]
     shopping = lines.select(*keys, "is_anchor", "revenue_cents", F.lit(True).alias("scan"))
     dining = orders.withColumn("date", date_of("ts")).select(*keys, F.lit(False).alias("scan"))
     known = F.unix_date(F.greatest("date", date_of("loaded_at")))
+    events = shopping.unionByName(dining, allowMissingColumns=True)
     arrivals = (
-        shopping.unionByName(dining, allowMissingColumns=True)
-        .dropna(subset=CUSTOMER_DAY)
+        events.dropna(subset=CUSTOMER_DAY)
         .groupBy("loyalty_id", F.unix_date("date").alias("sold"), known.alias("known"))
         .agg(
             any_row("scan").alias("shopped"),
@@ -62,6 +73,8 @@ def _arrivals(lines: DataFrame, orders: DataFrame) -> DataFrame:
             total("revenue_cents").alias("cents"),
         )
     )
+    with default_settings(lines.sparkSession, {_INITIAL_TASKS_SETTING: str(_tasks_for(events))}):
+        arrivals = materialize(arrivals, "arrivals")
     first = {
         name: F.min(only(name, "known")).over(Window.partitionBy("loyalty_id", "sold"))
         for name in ("shopped", "anchored", "ate")
@@ -69,7 +82,12 @@ def _arrivals(lines: DataFrame, orders: DataFrame) -> DataFrame:
     both = first["anchored"].isNotNull() & first["ate"].isNotNull()
     first["converted"] = only(both, F.greatest(first["anchored"], first["ate"]))
     news = {name: F.col("known") == day for name, day in first.items()}
-    return arrivals.repartition("loyalty_id").withColumns(news)
+    return arrivals.repartition(_tasks_for(arrivals), "loyalty_id").withColumns(news)
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
 
 
 def _timeline(arrivals: DataFrame, recent_days: int) -> DataFrame:
@@ -80,7 +98,10 @@ def _timeline(arrivals: DataFrame, recent_days: int) -> DataFrame:
         "expiry": F.greatest("known", F.col("sold") + recent_days),
     }
     is_outcome, is_news, is_expiry = (F.col("event") == event for event in days)
-    return arrivals.select("*", F.explode(by_name(days)).alias("event", "day")).select(
+    has_outcome = F.col("anchored") | F.col("ate")
+    matters = is_news | (is_outcome & has_outcome) | (is_expiry & (F.col("cents") != 0))
+    events = arrivals.select("*", F.explode(by_name(days)).alias("event", "day"))
+    return events.where(matters).select(
         "loyalty_id",
         "day",
         "sold",
