@@ -16,12 +16,14 @@ from tests.support import (
     rows_of,
     write_folder,
 )
+from tillwise.ml.features import RESTAURANT_FEATURES
 from tillwise.ml.propensity import decide_coupons
 from tillwise.plans.sales import Sales
 from tillwise.plans.training import fit_restaurant_model
 from tillwise.queries.sql import expected_sql
 from tillwise.sources.literals import literal_table
 from tillwise.sources.tables import stream_table
+from tillwise.sources.workspace import RollingScratch
 from tillwise.streaming import jobs
 
 FACTS = ("receipt_lines", "restaurant_orders")
@@ -157,6 +159,20 @@ def test_checkout_scores_equal_those_of_the_complete_receipts(feed, sales, model
     assert run().where(f"receipt_id = {decided}").isEmpty()
 
 
+def test_checkouts_store_only_what_a_decision_needs(feed, sales, model, monkeypatch):
+    stored, replace = set(), RollingScratch.replace
+
+    def note_columns(scratch, rows):
+        stored.update(rows.columns)
+        return replace(scratch, rows)
+
+    monkeypatch.setattr(RollingScratch, "replace", note_columns)
+    feed.deliver("receipt_lines", [(1, 1, at("2026-01-05"), 101, 2, 1)])
+    live = jobs.score_checkouts(feed.lines, sales.products, sales.members, model, feed.folder)
+    assert live.result().count() == 1
+    assert stored - set(RESTAURANT_FEATURES) == {"receipt_id", "loyalty_id", "_salt"}
+
+
 @pytest.mark.parametrize("job", [jobs.score_checkouts, jobs.suggest_addons])
 def test_a_hot_key_and_null_keys_are_spread_over_tasks(configure, feed, sales, model, advice, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

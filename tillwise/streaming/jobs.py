@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.aggregates import total
 from tillwise.ml.category_rates import next_offers
-from tillwise.ml.features import basket_features, category_flags
+from tillwise.ml.features import RESTAURANT_FEATURES, basket_features, category_flags
 from tillwise.ml.propensity import SCORE, decide_coupons
 from tillwise.operators.attach import attach_status
 from tillwise.operators.joins import SaltedLookup
@@ -97,7 +97,9 @@ def score_checkouts(
     with_member = SaltedLookup(members, "loyalty_id", "receipt_id")
 
     def decisions(receipts: DataFrame, batch_id: int) -> DataFrame:
-        decided = decide_coupons(model, with_member(receipts))
+        features = [name for name in RESTAURANT_FEATURES if name in receipts.columns]
+        baskets = receipts.select("receipt_id", "loyalty_id", *features)
+        decided = decide_coupons(model, with_member(baskets))
         return decided.select("receipt_id", "basket_value", "item_count", SCORE, "send_coupon")
 
     receipts = basket_features(enrich_lines(line_stream, products))
