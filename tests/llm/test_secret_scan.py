@@ -35,7 +35,7 @@ def base_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in searches
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -122,7 +122,7 @@ def test_without_examples_the_patterns_still_work(spark):
         nothing, literal_table(spark, useless, "kind string, text string")
     )
     [row] = secret_scan.scan_secrets(documents(spark, ["PASSWD='abcdef'"]), blind).collect()
-    assert row.spans == [("assign", 8, 14, None, None)]
+    assert row.spans == [("assign", 0, 14, None, None, 8)]
     assert secret_scan.scan_secrets(nothing, blind).collect() == []
 
 
@@ -135,3 +135,20 @@ def test_the_query_counts_and_digests_the_spans_of_the_patterns(spark, medium_di
         assert row[1:4] == (counts["assign"], counts["access"], counts["hex"])
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == listed
+
+
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    digest, access = "0123456789abcdef" * 2, "AKIA" + "ABCD1234" * 2
+    expected = {
+        f'😀 Token = "{digest}"': "assign:2:43,hex:11:43",
+        f"{{'API_KEY': '{access}'}}": "assign:2:33,access:13:33",
+        f"{digest}api_key=abcdef": "hex:0:33,assign:32:46",
+        "password=abcde secret:abcdef": "assign:15:28",
+        None: "",
+    }
+    documents(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(secret_findings(spark, str(tmp_path)))
+    for doc_id, listed in enumerate(expected.values()):
+        counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
+        assert found[doc_id][1:6] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)

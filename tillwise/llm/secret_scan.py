@@ -35,13 +35,22 @@ LEARNED = "learned"
 MAX_EXAMPLE_LENGTH = 200
 
 _ANY_PATTERN = "|".join(pattern for pattern, _ in PATTERNS.values())
-_SPANS = "array<struct<kind: string, start: long, end: long, format: string, log_odds: double>>"
+_SPANS = (
+    "array<struct<kind: string, start: long, end: long, format: string, log_odds: double,"
+    " secret_start: long>>"
+)
 
 
 class Span(NamedTuple):
+    """A whole match. Its secret runs from ``secret_start``, past any keyword, to its end."""
+
     kind: str
     start: int
     end: int
+    secret_start: int
+
+    def secret(self, text: str) -> str:
+        return text[self.secret_start : self.end]
 
 
 @dataclass(frozen=True)
@@ -58,7 +67,7 @@ class SecretScanner:
         """Each text's spans, with the format that fits each best and its log-odds."""
         found = self._spans(texts)
         spans = [span for _, spans in found.values() for span in spans]
-        values = [text[span.start : span.end] for text, spans in found.values() for span in spans]
+        values = [span.secret(text) for text, spans in found.values() for span in spans]
         data, cuts = arrays.unpack(pa.array(values, pa.string()), np.uint8)
         formats, log_odds = self._best_formats(to_symbols(data), cuts[:-1], cuts[1:])
         unfit = log_odds == -np.inf
@@ -68,18 +77,19 @@ class SecretScanner:
             end=pa.array([span.end for span in spans], pa.int64()),
             format=pa.array(list(self.formats), pa.string()).take(pa.array(formats, mask=unfit)),
             log_odds=pa.array(log_odds, mask=unfit),
+            secret_start=pa.array([span.secret_start for span in spans], pa.int64()),
         )
         counts = [len(found[row][1]) if row in found else 0 for row in range(len(texts))]
         return arrays.arrow_lists(records, arrays.bounds_of(counts))
 
     def redact(self, texts: pa.Array, mask: str = "[SECRET]") -> pa.Array:
-        """Each text with one ``mask`` for every run of overlapping spans; null if it has none."""
+        """Each text with one ``mask`` for every run of overlapping secrets; null if it has none."""
         redacted = [None] * len(texts)
         for row, (text, spans) in self._spans(texts).items():
             parts, done = [], 0
-            for span in spans:
-                if span.start >= done:
-                    parts += [text[done : span.start], mask]
+            for span in sorted(spans, key=lambda span: span.secret_start):
+                if span.secret_start >= done:
+                    parts += [text[done : span.secret_start], mask]
                 done = max(done, span.end)
             redacted[row] = "".join(parts) + text[done:]
         return pa.array(redacted, pa.string())
@@ -98,8 +108,8 @@ class SecretScanner:
             text, spans = found.setdefault(row, (texts[row].as_py(), []))
             covered = np.zeros(len(text), bool)
             for span in spans:
-                covered[span.start : span.end] = True
-            spans += [Span(LEARNED, a, b) for _, a, b in own if not covered[a:b].all()]
+                covered[span.secret_start : span.end] = True
+            spans += [Span(LEARNED, a, b, a) for _, a, b in own if not covered[a:b].all()]
         return {
             row: (text, sorted(spans, key=lambda span: span.start))
             for row, (text, spans) in sorted(found.items())
@@ -156,15 +166,17 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
     """``doc_id, spans`` for every row, from its whole text, without a shuffle.
 
     A span has a ``kind``, and ``start`` and ``end`` in code points with the end excluded. Each
-    pattern's matches are leftmost and do not overlap; a ``learned`` span is added unless they
-    cover it. Spans are ordered by start, then kind. ``format`` and ``log_odds`` tell which format
-    fits best and how well, and are null if none does. A null text has no spans.
+    pattern's matches are leftmost and do not overlap. A span is the whole match, so an assignment
+    starts at its keyword, and the secret itself at ``secret_start``. A ``learned`` span is added
+    unless those secrets cover it. Spans are ordered by start, then kind. ``format`` and
+    ``log_odds`` tell which format fits the secret best and how well, and are null if none does.
+    A null text has no spans.
     """
     return docs.select("doc_id", in_slices(docs.sparkSession, scanner.scan, _SPANS).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """All rows, with ``[SECRET]`` in place of what :func:`scan_secrets` finds.
+    """All rows, with ``[SECRET]`` in place of each secret that :func:`scan_secrets` finds.
 
     Where a text changes, so does ``n_chars`` if there is such a column. Nothing else does.
     """
@@ -185,7 +197,7 @@ def _pattern_spans(texts: pa.Array) -> dict[int, tuple[str, list[Span]]]:
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_PATTERN)).to_pylist():
         text = texts[row].as_py()
         spans = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(), match.start(1))
             for kind, (pattern, shortest) in PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= shortest
@@ -198,7 +210,7 @@ def _pattern_spans(texts: pa.Array) -> dict[int, tuple[str, list[Span]]]:
 def _harvest(texts: pa.Array) -> pa.Array:
     found = [[] for _ in range(len(texts))]
     for row, (text, spans) in _pattern_spans(texts).items():
-        found[row] = [(span.kind, text[span.start : span.end].removesuffix(".")) for span in spans]
+        found[row] = [(span.kind, span.secret(text).removesuffix(".")) for span in spans]
     return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "text": pa.string()})))
 
 
