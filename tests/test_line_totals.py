@@ -1,0 +1,34 @@
+"""The totals from which the dashboards take every figure that only adds lines up."""
+
+import pytest
+
+from tests.support import physical_plan, rows_of
+from tillwise.operators import metrics, revenue, totals
+from tillwise.plans.dashboards import business_dashboards
+from tillwise.plans.sales import Sales
+
+
+def test_dashboards_add_the_lines_up_once(spark, odd_dir):
+    boards = business_dashboards(Sales.from_folder(spark, odd_dir))
+
+    def line_scans(board, name):
+        steps = physical_plan(boards[board][name]).splitlines()
+        return sum("FileScan" in step and "receipt_lines" in step for step in steps)
+
+    assert line_scans("revenue", "daily_revenue") == 0
+    assert line_scans("revenue", "margin_contribution") == 0
+    assert line_scans("cross_sell", "top_addons_per_anchor") == 1
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_totals_give_the_same_reports_as_the_lines(spark, request, folder):
+    sales = Sales.from_folder(spark, request.getfixturevalue(folder))
+    sums = totals.line_totals(sales.all_lines)
+    assert totals.line_count(sums) == sales.all_lines.count()
+    for report, grain in [
+        (revenue.daily_revenue, totals.by_date),
+        (revenue.margin_contribution, totals.by_date),
+        (metrics.addon_baseline, totals.by_product),
+    ]:
+        assert report(grain(sums)).dtypes == report(sales.lines).dtypes
+        assert rows_of(report(grain(sums))) == rows_of(report(sales.lines))

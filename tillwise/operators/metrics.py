@@ -28,13 +28,15 @@ def addon_baseline(lines: DataFrame) -> DataFrame:
     return evaluate_view("addon_baseline", lines=lines)
 
 
-def addon_lift(lines: DataFrame) -> DataFrame:
+def addon_lift(lines: DataFrame, sold: DataFrame | None = None) -> DataFrame:
     """The share of an anchor family's receipts that hold an add-on, over the add-on's ``p_addon``.
 
     The divisor is a share of units, not of receipts, so a lift of 1 does not mean independence.
-    It ranks the products within a family.
+    It ranks the products within a family. The units are taken from ``sold``, the lines' totals by
+    product, where these are at hand.
     """
-    return evaluate_view("addon_lift", lines=lines, baseline=addon_baseline(lines))
+    baseline = addon_baseline(lines if sold is None else sold)
+    return evaluate_view("addon_lift", lines=lines, baseline=baseline)
 
 
 def restaurant_conversion(anchors: DataFrame, restaurant_day: DataFrame) -> DataFrame:

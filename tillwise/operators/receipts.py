@@ -18,10 +18,14 @@ LINES_PER_BUCKET = 1_000_000
 _MAX_OVERLOAD = 4
 
 
-def receipt_buckets(lines: DataFrame) -> int | None:
-    """Into how many buckets to hash lines by receipt_id; None if a receipt would swamp its own."""
+def receipt_buckets(lines: DataFrame, count: int | None = None) -> int | None:
+    """Into how many buckets to hash lines by receipt_id; None if a receipt would swamp its own.
+
+    A caller that knows the ``count`` of lines to allow for saves a pass over them.
+    """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, math.ceil(lines.count() / LINES_PER_BUCKET))
+    count = lines.count() if count is None else count
+    buckets = max(cores, math.ceil(count / LINES_PER_BUCKET))
     sizes = lines.groupBy(F.pmod(F.hash("receipt_id"), buckets)).count()
     largest = sizes.agg(F.max("count")).first()[0] or 0
     return buckets if largest <= _MAX_OVERLOAD * LINES_PER_BUCKET else None

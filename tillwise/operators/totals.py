@@ -1,0 +1,40 @@
+"""Sums of the lines, which stand in for them in reports that only add lines up."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.aggregates import only, total
+
+_ROLE = ["is_known", "size_class", "is_anchor", "is_addon"]
+_PRODUCT = ["product_id", "family"]
+_SUMS = ["qty", "revenue_cents", "margin_cents"]
+
+
+def line_totals(lines: DataFrame) -> DataFrame:
+    """Units, revenue and margin of each size class by date, and again by product, from one pass.
+
+    The sums keep the names of the lines' columns. Dates are never crossed with products, so the
+    rows cannot outgrow the calendar plus the catalog. Unknown products share a row.
+    """
+    known = lines.withColumn("product_id", only("is_known", "product_id"))
+    grains = [[*_ROLE, "date"], [*_ROLE, *_PRODUCT]]
+    return known.groupingSets(grains, *_ROLE, "date", *_PRODUCT).agg(
+        (F.grouping("date") == 0).alias("by_date"),
+        F.count("*").alias("line_count"),
+        *(F.sum(name).alias(name) for name in _SUMS),
+    )
+
+
+def by_date(totals: DataFrame) -> DataFrame:
+    """The lines of known products, as one for each date and size class."""
+    return totals.where("is_known AND by_date").select("date", *_ROLE, *_SUMS)
+
+
+def by_product(totals: DataFrame) -> DataFrame:
+    """The lines of known products, as one for each product, family and size class."""
+    return totals.where("is_known AND NOT by_date").select(*_PRODUCT, *_ROLE, *_SUMS)
+
+
+def line_count(totals: DataFrame) -> int:
+    """How many lines were added up, those of unknown products included."""
+    return totals.where("by_date").agg(total("line_count")).first()[0]

@@ -13,13 +13,14 @@ from tillwise.ml import runs, score_reports
 from tillwise.ml.category_forests import category_model_report
 from tillwise.ml.category_rates import recommendation_report
 from tillwise.ml.propensity import MODEL_NAME, importance_report
-from tillwise.operators import cross_sell, impulse, restaurant, revenue
+from tillwise.operators import cross_sell, impulse, restaurant, revenue, totals
 from tillwise.plans import training
 from tillwise.plans.refresh import restore_catalog
 from tillwise.plans.sales import Sales
 from tillwise.session import run_concurrently
 from tillwise.sources.charts import read_chart, write_chart
 from tillwise.sources.lakehouse import Lakehouse
+from tillwise.sources.workspace import materialize
 
 # For each dashboard, its reports by name.
 Dashboards = Mapping[str, Mapping[str, DataFrame]]
@@ -32,18 +33,20 @@ _UNREPORTED = ("store_id", "loyalty_id", "checkout_ts", "anchor_ts", "units")
 
 
 def business_dashboards(sales: Sales, as_of: dt.date | None = None) -> Dashboards:
-    """The four business dashboards. Three stored summaries spare most reports the lines."""
-    sales = sales.by_receipt()
+    """The four business dashboards. Four stored summaries spare most reports the lines."""
+    sums = materialize(totals.line_totals(sales.all_lines), "line_totals")
+    sales = sales.by_receipt(totals.line_count(sums))
+    sales.sold = totals.by_product(sums)
     sales.all_receipts = sales.all_receipts.drop(*_UNREPORTED)
     sales.store("all_receipts", "anchor_lines")
     sales.store("attach_metrics")
     lines, anchors, orders = sales.lines, sales.anchor_lines, sales.orders
-    receipts, baskets = sales.receipts, sales.baskets
+    receipts, baskets, days = sales.receipts, sales.baskets, totals.by_date(sums)
     return {
         "revenue": {
             "revenue_mix": revenue.revenue_mix(receipts, orders),
-            "daily_revenue": revenue.daily_revenue(lines),
-            "margin_contribution": revenue.margin_contribution(lines),
+            "daily_revenue": revenue.daily_revenue(days),
+            "margin_contribution": revenue.margin_contribution(days),
             "basket_type_comparison": revenue.basket_type_comparison(receipts),
             "revenue_per_receipt": revenue.revenue_per_receipt(lines),
         },

@@ -53,18 +53,21 @@ class Sales:
         stored = run_concurrently(self.spark, lambda name: self._stored(plans[name], name), names)
         vars(self).update(zip(names, stored, strict=True))
 
-    def by_receipt(self) -> "Sales":
+    def by_receipt(self, line_count: int | None = None) -> "Sales":
         """These sales with the lines, less their load times, stored in buckets by receipt.
 
         One shuffle then serves every grouping by receipt, also of what is stored later. Where one
         receipt is too long for a task, the lines stay as they are, and each grouping combines its
-        rows before it shuffles them.
+        rows before it shuffles them. The lines are counted first, unless ``line_count`` is given.
         """
         sales = copy(self)
-        sales._buckets = receipt_buckets(self.receipt_lines)
+        sales._buckets = receipt_buckets(self.receipt_lines, line_count)
         if sales._buckets:
             sales.receipt_lines = self.receipt_lines.drop("loaded_at")
             sales.store("receipt_lines")
+            # Plans that were built before would go on reading the lines from where they came.
+            for name in ("lines", "all_lines"):
+                vars(sales).pop(name, None)
         return sales
 
     def _stored(self, rows: DataFrame, name: str) -> DataFrame:
@@ -138,9 +141,14 @@ class Sales:
     def attach_metrics(self) -> DataFrame:
         return metrics.attach_metrics(self.anchor_lines, self.attached)
 
+    @cached_property
+    def sold(self) -> DataFrame:
+        """The units of each product: its lines, unless a job puts their totals here."""
+        return self.lines
+
     @cached_property
     def addon_lift(self) -> DataFrame:
-        return metrics.addon_lift(self.lines)
+        return metrics.addon_lift(self.lines, self.sold)
 
     @cached_property
     def conversion(self) -> DataFrame:
