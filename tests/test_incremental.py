@@ -126,6 +126,53 @@ def test_the_ranges_of_a_batch_reach_the_scan_of_the_history(spark, configure):
     assert "GreaterThanOrEqual(id,9998)" in physical_plan(touched)
 
 
+def test_the_ranges_of_a_batch_take_one_scan(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            rows_read.add(part.num_rows)
+            yield part
+
+    ranges = key_ranges(spark.range(0, 50_000, 1, 2).mapInArrow(counted, "id bigint"), "id")
+    assert [key for low, high in ranges for key in range(low, high + 1)] == list(range(50_000))
+    assert rows_read.value == 50_000
+
+
+def test_keys_beyond_the_history_are_not_looked_up(spark, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    history = materialize(spark.range(3000), "history")
+    touched = touched_rows(history, materialize(spark.range(30_000), "batch"), "id")
+    assert rows_of(touched) == rows_of(history)
+    assert "LessThanOrEqual(id,2999)" in physical_plan(touched)
+
+
+@pytest.mark.parametrize("hot", [-(2**62), 0, 2**62])
+@pytest.mark.parametrize("end", [9000, 10_100, 12_000, 50_000])
+def test_touched_rows_are_found_wherever_the_history_ends(spark, hot, end):
+    def keys(*bounds):
+        return spark.range(*bounds).selectExpr(f"IF(id % 5 = 0, {hot}, id) AS id")
+
+    history, batch = keys(end), keys(10_000, 30_000)
+    assert rows_of(touched_rows(history, batch, "id")) == rows_of(history.join(batch, "id", "semi"))
+
+
+@pytest.mark.parametrize(
+    "stored, arrived",
+    [
+        ([], [1, None]),
+        ([1, None], []),
+        ([1, None], [None, None]),
+        ([1, 2], [3, 4]),
+        ([-(2**63), -1, 0, 0, 7, None, 2**63 - 1], [-(2**63), -1, -1, 0, 8, None, 2**63 - 1]),
+    ],
+)
+def test_touched_rows_keep_repeats_and_never_match_null(spark, stored, arrived):
+    history, batch = (literal_table(spark, [*zip(ids)], "id bigint") for ids in (stored, arrived))
+    expected = [(key,) for key in stored if key is not None and key in arrived]
+    assert rows_of(touched_rows(history, batch, "id")) == expected
+
+
 def test_late_lines_flip_attached_either_way_for_their_receipt_only(spark, products, tmp_path):
     job = BasketMerge(products, str(tmp_path))
     steps = [

@@ -24,18 +24,29 @@ ORDER_PRECEDENCE = ("loaded_at", "basket_value", "ts", "loyalty_id", "store_id",
 
 LATE_AFTER_HOURS = 24
 
+# Keys that differ only in so many low bits are too close for a scan to skip what lies between.
+_NEIGHBOUR_BITS = 10
+
 
 def key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     """At most 33 ranges that together cover every non-null value of a whole-number ``key``.
 
     Keys share a range if they lie on the same side of a typical key and at a like distance from
-    it, so a stray key gets a range of its own instead of stretching that of the others.
+    it, so a stray key gets a range of its own instead of stretching that of the others. One scan
+    reduces the keys to blocks of neighbours, whose shuffle gives the typical key and the ranges.
     """
-    keys = rows.select(key).dropna()
-    typical = keys.agg(F.min_by(key, F.xxhash64(key))).first()[0]
-    distance = F.col(key).cast("double") - F.lit(typical)
+    blocks = (
+        rows.where(F.isnotnull(key))
+        .groupBy(F.shiftright(key, _NEIGHBOUR_BITS))
+        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    )
+    # The typical key opens the first of the widest blocks, or any block if all keys stand alone.
+    width = F.col("high") - F.col("low")
+    widest = blocks.orderBy(width.desc(), only(width > 0, "low"), F.xxhash64("low")).limit(1)
+    placed = blocks.withColumn("typical", widest.select("low").scalar())
+    distance = F.col("low").cast("double") - F.col("typical")
     band = F.signum(distance) * F.floor(F.log(16.0, F.abs(distance) + 1))
-    bands = keys.groupBy(band).agg(F.min(key), F.max(key)).collect()
+    bands = placed.groupBy(band).agg(F.min("low"), F.max("high")).collect()
     return sorted((low, high) for _, low, high in bands)
 
 
@@ -43,11 +54,27 @@ def touched_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose ``key`` occurs in the batch.
 
     The batch's ranges of keys are also applied as a plain filter. Keys mostly rise with time, so
-    Parquet's statistics then let the scan skip nearly all of the history.
+    Parquet's statistics then let the scan skip nearly all of the history. Likewise most of the
+    batch is skipped, since keys above the last stored one have nothing to match.
     """
-    in_ranges = (F.col(key).between(*bounds) for bounds in key_ranges(batch, key))
+    ranges = key_ranges(batch, key)
+    in_ranges = (F.col(key).between(*bounds) for bounds in ranges)
     nearby = stored.where(reduce(or_, in_ranges, F.lit(False)))
-    return lookup(nearby, batch.select(key).distinct(), [key], "semi")
+    candidates = batch.where(F.col(key) <= _key_ceiling(nearby, key, ranges)) if ranges else batch
+    return lookup(nearby, candidates.select(key).distinct(), [key], "semi")
+
+
+def _key_ceiling(rows: DataFrame, key: str, ranges: list[tuple[int, int]]) -> int:
+    """A key that none of ``rows``, which lie in ``ranges``, exceeds.
+
+    Asking for their maximum would scan the whole history if a hot key is in all of its files. So
+    one row in the top range ends the search, and the lower ranges are not searched at all.
+    """
+    (middle, _), (top, highest) = ranges[len(ranges) // 2], ranges[-1]
+    if not rows.where(F.col(key) >= top).isEmpty():
+        return highest
+    last = rows.where(F.col(key) > middle).agg(F.max(key)).first()[0]
+    return middle if last is None else last
 
 
 class ReceiptHistory:
