Shuffle ordinary cards' lines once in cross_receipt_attach

Symptom: cross_receipt_attach wrote 341 MB and read 410 MB of shuffle for 0.07 GB of input.
Evidence: Every card took the route that only the guest card needs: 3.5 million per-second rows were shuffled four times, and a million windows three more times to join them back.
Fix: Ordinary cards are shuffled once by card and date, into tasks sized by their lines, and counted there without a join; a first pass sets busy cards aside for the bounded per-second route. Only the catalog is broadcast, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 579 -> 476 s, shuffle 3.76 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 2.05 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 2359 -> 1629 s, shuffle 22.71 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 12.36 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 628 -> 587 s, shuffle 4.27 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 2.11 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 772 -> 302 MB.

@@ -4,6 +4,7 @@ A receipt's window opens at its earliest anchor line and closes ``minutes`` late
 included and times cut to the second.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,12 @@ from tillwise.rules import ATTACH_MINUTES
 
 BASKET_KEY = ("receipt_id", "store_id", "date", "loyalty_id")
 
+# A card is busy if it has more lines than a day has seconds.
+BUSY_CARD_LINES = 86_400
+
+# A task sorts so many lines by card and time in a few dozen megabytes.
+LINES_PER_TASK = 250_000
+
 
 def anchor_baskets(lines: DataFrame) -> DataFrame:
     """The distinct receipt, store, date and card of anchor lines, null being a value."""
@@ -104,15 +111,77 @@ def cross_receipt_attach(lines: DataFrame, minutes: int = ATTACH_MINUTES) -> Dat
     """Attachment by customer: add-ons that the same card paid for on other receipts count too.
 
     There is one window per receipt and card of anchor lines, and it ends at midnight at the
-    latest. Anchors are never paired with add-ons. A card's lines are reduced to one row per
-    second, and a window's count is the difference of two running totals, so the guest card costs
-    at most 86,400 rows a day however often it is scanned.
+    latest. Anchors are never paired with add-ons: a window's count is the difference of two
+    running totals. The lines of ordinary cards are shuffled once, by card and date. A first pass
+    sets aside busy cards, such as the guest card, whose day could swamp a task. Both ways give
+    the same counts.
     """
     span = minutes * 60
-    ticks = (
-        lines.where(F.isnotnull("receipt_id") & F.isnotnull("loyalty_id") & F.isnotnull("ts"))
-        .groupBy("receipt_id", "loyalty_id", "date", "second")
-        .agg(F.count_if("is_addon").alias("addons"), F.min(only("is_anchor", "ts")).alias("anchor"))
+    identified = F.isnotnull("receipt_id") & F.isnotnull("loyalty_id") & F.isnotnull("ts")
+    scans = lines.where(identified & (F.col("is_anchor") | F.col("is_addon")))
+    busy_cards, other_lines = _busy_cards(scans)
+    busy = F.col("loyalty_id").isin(busy_cards)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(other_lines / LINES_PER_TASK))
+    ordinary = _windows_by_line(scans.where(~busy), span, tasks)
+    return ordinary.unionByName(_windows_by_second(scans.where(busy), span)).select(
+        "receipt_id",
+        "loyalty_id",
+        "anchor_ts",
+        F.col("own").alias("own_addon_lines"),
+        (F.col("ahead") - F.col("own")).alias("other_addon_lines"),
+        (F.col("ahead") > 0).cast("int").alias("attached"),
+    )
+
+
+def _busy_cards(scans: DataFrame) -> tuple[list[int], int]:
+    """The cards with more than ``BUSY_CARD_LINES``, and about how many lines all others have.
+
+    A sketch of fixed size finds them without shuffling the cards. It can only overlook one that
+    holds less than about a thousandth of the lines.
+    """
+    count, busiest = scans.agg(F.count("*"), F.expr("approx_top_k(loyalty_id, 1000)")).first()
+    busy = {card: held for card, held in busiest if held > BUSY_CARD_LINES}
+    return list(busy), count - sum(busy.values())
+
+
+def _windows_by_line(scans: DataFrame, span: int, tasks: int) -> DataFrame:
+    """Each window's ``anchor_ts``, its ``own`` add-ons and all those ``ahead`` on its card."""
+    day = Window.partitionBy("loyalty_id", "date").orderBy("second")
+    so_far, before, until_close = (
+        day.rangeBetween(Window.unboundedPreceding, end) for end in (0, -1, span)
+    )
+    addons = F.count_if("is_addon")
+    in_any_window = (
+        scans.select("receipt_id", "loyalty_id", "date", "ts", "is_anchor", "is_addon")
+        .repartition(tasks, "loyalty_id", "date")
+        .withColumn("second", clock_second("ts"))
+        .withColumn("last_anchor", F.max(only("is_anchor", "second")).over(so_far))
+        .where(F.col("second") - F.col("last_anchor") <= span)
+        .withColumn("ahead", addons.over(until_close) - addons.over(before))
+    )
+
+    # Each date of a receipt is worked out by itself, and then the earliest is kept.
+    receipt_day = Window.partitionBy("loyalty_id", "date", "receipt_id")
+    inside = F.col("is_addon") & (F.col("second") - clock_second("opens")).between(0, span)
+    earliest = (F.min_by(name, "opens").alias(name) for name in ("own", "ahead"))
+    return (
+        in_any_window.withColumn("opens", F.min(only("is_anchor", "ts")).over(receipt_day))
+        .withColumn("own", F.count_if(inside).over(receipt_day))
+        .where(F.col("is_anchor") & (F.col("ts") == F.col("opens")))
+        .groupBy("receipt_id", "loyalty_id")
+        .agg(F.min("opens").alias("anchor_ts"), *earliest)
+    )
+
+
+def _windows_by_second(scans: DataFrame, span: int) -> DataFrame:
+    """:func:`_windows_by_line` for busy cards, at the price of more shuffles.
+
+    Lines are first reduced to one row per second, so a card costs a task at most 86,400 rows a
+    day however often it is scanned.
+    """
+    ticks = scans.groupBy("receipt_id", "loyalty_id", "date", "second").agg(
+        F.count_if("is_addon").alias("addons"), F.min(only("is_anchor", "ts")).alias("anchor")
     )
 
     # Each date of a receipt is worked out by itself, and then the earliest is kept.
@@ -138,14 +207,7 @@ def cross_receipt_attach(lines: DataFrame, minutes: int = ATTACH_MINUTES) -> Dat
         .select("loyalty_id", "second", "ahead")
     )
 
-    return lookup(own, on_card, ["loyalty_id", "second"]).select(
-        "receipt_id",
-        "loyalty_id",
-        "anchor_ts",
-        F.col("own").alias("own_addon_lines"),
-        (F.col("ahead") - F.col("own")).alias("other_addon_lines"),
-        (F.col("ahead") > 0).cast("int").alias("attached"),
-    )
+    return lookup(own, on_card, ["loyalty_id", "second"]).drop("second")
 
 
 def _with_delay(lines: DataFrame) -> DataFrame:
